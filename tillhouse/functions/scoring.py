@@ -122,6 +122,6 @@ def customer_status(recency_days: Column) -> Column:
     )
 
 
-def lifecycle_stage(status: Column, is_repeat: Column) -> Column:
+def lifecycle_stage(status: Column, bought_once: Column) -> Column:
     """New until the second receipt, however long that takes; from then on it follows the status."""
-    return F.when(~is_repeat, "New").when(status == "Inactive", "Lapsed").otherwise(status)
+    return F.when(bought_once, "New").when(status == "Inactive", "Lapsed").otherwise(status)

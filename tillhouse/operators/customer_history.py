@@ -63,9 +63,10 @@ def status_backfill(lines: DataFrame, first_month: date, last_month: date) -> Da
     first_end, last_end = month_end(first_month), month_end(last_month)
     if last_end < first_end:
         raise ValueError("the last month lies before the first")
+    counts_from = F.greatest(F.last_day("transaction_date"), F.lit(first_end))
     active_months = (
         _dated_up_to(lines, last_end)
-        .groupBy("client_id", F.greatest(F.last_day("transaction_date"), F.lit(first_end)).alias("end"))
+        .groupBy("client_id", counts_from.alias("end"))
         .agg(
             F.max("transaction_date").alias("last_date"),
             F.min("transaction_id").alias("lowest_receipt"),
@@ -76,15 +77,13 @@ def status_backfill(lines: DataFrame, first_month: date, last_month: date) -> Da
     # A client's standing after an active month holds until the month before the next active one.
     history = Window.partitionBy("client_id").orderBy("end")
     holds_until = F.coalesce(F.add_months(F.lead("end").over(history), -1), F.lit(last_end))
+    months = F.sequence(month_of("end"), month_of(holds_until), F.expr("interval 1 month"))
+    bought_once = F.min("lowest_receipt").over(history) == F.max("highest_receipt").over(history)
     standings = active_months.select(
         "last_date",
         total("spend", over=history).alias("monetary_value"),
-        (F.min("lowest_receipt").over(history) < F.max("highest_receipt").over(history)).alias(
-            "is_repeat"
-        ),
-        F.sequence(month_of("end"), month_of(holds_until), F.expr("interval 1 month")).alias(
-            "months"
-        ),
+        bought_once.alias("bought_once"),
+        months.alias("months"),
     )
     as_of = F.last_day("month")
     status = customer_status(age_in_days("last_date", as_of))
@@ -93,7 +92,7 @@ def status_backfill(lines: DataFrame, first_month: date, last_month: date) -> Da
         .groupBy(
             as_of.alias("as_of_date"),
             status.alias("customer_status"),
-            lifecycle_stage(status, F.col("is_repeat")).alias("customer_lifecycle_stage"),
+            lifecycle_stage(status, F.col("bought_once")).alias("customer_lifecycle_stage"),
         )
         .agg(
             F.count("*").alias("client_count"),

@@ -56,13 +56,13 @@ def with_scores(metrics: DataFrame, rules: RfmRules = CURRENT_RULES) -> DataFram
 
 def with_labels(metrics: DataFrame, rules: RfmRules = CURRENT_RULES) -> DataFrame:
     """Add the scores, the marketing segment, the status and the lifecycle stage."""
-    status, is_repeat = customer_status(F.col("recency_days")), F.col("frequency") > 1
+    status, frequency = customer_status(F.col("recency_days")), F.col("frequency")
     return with_scores(metrics, rules).withColumns(
         {
             "rfm_segment": rules.segment(),
             "customer_status": status,
-            "customer_lifecycle_stage": lifecycle_stage(status, is_repeat),
-            "is_repeat_customer": is_repeat,
+            "customer_lifecycle_stage": lifecycle_stage(status, frequency == 1),
+            "is_repeat_customer": frequency > 1,
         }
     )
 
