@@ -1,22 +1,41 @@
-"""The warehouse's arithmetic: sums are kept to six decimals and halves go away from zero."""
+"""The warehouse's arithmetic: sums are kept to six decimals and halves go away from zero.
+
+Amounts are worked with as millionths. Those are whole numbers, which doubles add without error, so
+results do not depend on the order of the rows and need no slow decimal arithmetic. A total is exact
+up to a billion, and has the precision of a double beyond that.
+"""
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 SUM_DECIMALS = 6
-_MILLIONTHS = 10.0**SUM_DECIMALS
-_EXACT = f"decimal(20,{SUM_DECIMALS})"
+_MILLION = 10.0**SUM_DECIMALS
+_NEXT_AFTER_ONE = 1 + 2.0**-52
 
 
-def total(values: Column | str, over: WindowSpec | None = None) -> Column:
-    """The sum to six decimals, skipping nulls; null when there is nothing to add.
+def _scaled(value: Column | str, factor: float) -> Column:
+    return F.try_multiply(value, F.lit(factor))
 
-    Amounts are added as millionths. Those are whole numbers, which doubles add without error, so
-    the result does not depend on the order of the rows and needs no slow decimal arithmetic.
-    """
-    values = F.col(values) if isinstance(values, str) else values
-    millionths = F.sum(values * _MILLIONTHS)
-    return F.round(millionths if over is None else millionths.over(over)) / _MILLIONTHS
+
+def _nearest_whole(number: Column) -> Column:
+    """``rint`` would round a half to even, so it is nudged outwards. Adding zero rules out -0.0."""
+    return F.rint(_scaled(number, _NEXT_AFTER_ONE)) + 0.0
+
+
+def in_millionths(amount: Column | str) -> Column:
+    """An amount as a whole number of millionths."""
+    return _nearest_whole(_scaled(amount, _MILLION))
+
+
+def at_sum_precision(amount: Column | str) -> Column:
+    """An amount rounded to six decimals."""
+    return in_millionths(amount) / _MILLION
+
+
+def total(values: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum to six decimals, skipping nulls; null when there is nothing to add."""
+    millionths = F.sum(_scaled(values, _MILLION))
+    return _nearest_whole(millionths if over is None else millionths.over(over)) / _MILLION
 
 
 def mean(values: Column | str) -> Column:
@@ -24,16 +43,13 @@ def mean(values: Column | str) -> Column:
     return F.try_divide(total(values), F.count(values))
 
 
-def rounded_ratio(dividend: Column, divisor: Column, decimals: int) -> Column:
+def rounded_ratio(dividend: Column | str, divisor: Column | str, decimals: int) -> Column:
     """A quotient rounded half away from zero; null when the divisor is zero.
 
-    It is worked out in decimals, because in doubles a tie such as 3.015 / 3 can land just under
-    1.005. Only operands too large for that fall back to doubles.
+    In doubles 3.015 / 3 lands just under 1.005. One division of whole numbers hits a tie exactly.
     """
-    exact = F.try_divide(dividend.try_cast(_EXACT), divisor.try_cast(_EXACT))
-    return F.coalesce(
-        F.round(exact, decimals).cast("double"), F.round(F.try_divide(dividend, divisor), decimals)
-    )
+    steps = F.try_divide(_scaled(in_millionths(dividend), 10.0**decimals), in_millionths(divisor))
+    return _nearest_whole(steps) / 10.0**decimals
 
 
 def rounded_mean(values: Column | str, decimals: int = 2) -> Column:

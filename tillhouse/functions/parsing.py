@@ -1,99 +1,119 @@
 """Reading typed values out of hand-made text. Whatever cannot be read becomes null.
 
-Spark's casts accept more than a till may write (``1d``, ``0x1p3``, ``NaN``, a bare year for a
-date), so each cast is guarded by the pattern that the feed allows.
-"""
+Spark's casts accept more than a till may write (``1d``, ``0x1p3``, ``NaN``, control characters as
+padding, a bare year for a date), so each cast is guarded. These expressions run on every value of
+every feed; ordinary numbers therefore pass on a look at their ends, and only the rest are put
+through a regular expression.
 
-import math
+``text`` is the name of a string column, or a SQL expression for one.
+"""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER = r"\s*+[+-]?\d++\s*+"
 _NUMBER = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
-_EVERYDAY_NUMBER = r"-?\d{1,15}+(?:\.\d++)?"
 
 # The date layouts that the sales files use.
-_YEAR = r"((?!0000)\d{4})"
-_YMD = rf"{_YEAR}-\d\d?-\d\d?"
-_DMY = rf"(\d\d?)/(\d\d?)/{_YEAR}"
-_MDY = rf"(\d\d?)-(\d\d?)-{_YEAR}"
+_YEAR = r"(?!0000)\d{4}"
 _TIME = r"T(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+_YMD = rf" *+{_YEAR}-\d\d?-\d\d?(?:{_TIME})? *+"
+_DMY = rf" *+\d\d?/\d\d?/{_YEAR} *+"
+_MDY = rf" *+\d\d?-\d\d?-{_YEAR} *+"
+_STRICT_YMD = rf"{_YEAR}-\d\d-\d\d"
 
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d|24:00"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text, not just a part of it, fits a regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _fits(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
+def _has_digits_at_both_ends(text: str) -> str:
+    return f"{text} >= '0' AND {text} < ':' AND contains('0123456789', right({text}, 1))"
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(text: str) -> Column:
     """Whether the text is null, empty or only ASCII white space."""
-    return text.isNull() | matches(text, r"\s*+")
+    is_blank = _fits(text, r"\s*+")
+    return F.expr(f"{text} IS NULL OR {is_blank}")
 
 
-def read_integer(text: Column, data_type: str = "bigint") -> Column:
+def read_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit ``data_type``; padding is ignored."""
-    return F.when(matches(text, _INTEGER), text.try_cast(data_type))
+    is_ordinary = f"{_has_digits_at_both_ends(text)} AND NOT contains({text}, '.')"
+    is_safe = f"{is_ordinary} OR {_fits(text, _INTEGER)}"
+    return F.expr(f"try_cast(if({is_safe}, {text}, NULL) AS {data_type})")
 
 
-def read_number(text: Column) -> Column:
-    """A finite decimal with optional sign, point and exponent; padding is ignored.
-
-    Everyday numbers cannot overflow, which spares nearly all rows the test for infinity.
-    """
-    number = text.try_cast("double")
-    return F.when(matches(text, _EVERYDAY_NUMBER), number).when(
-        matches(text, _NUMBER) & (F.abs(number) < math.inf), number
-    )
+def read_number(text: str) -> Column:
+    """A finite decimal with optional sign, point and exponent; padding is ignored."""
+    is_hexadecimal = f"startswith({text}, '0x') OR startswith({text}, '0X')"
+    is_ordinary = f"{_has_digits_at_both_ends(text)} AND NOT ({is_hexadecimal})"
+    number = f"try_cast(if({is_ordinary} OR {_fits(text, _NUMBER)}, {text}, NULL) AS DOUBLE)"
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    return F.expr(f"nanvl({number} % double('infinity'), NULL)")
 
 
-def read_numeric(text: Column, data_type: str) -> Column:
+def read_numeric(text: str, data_type: str) -> Column:
     """Read text as ``double`` or as one of the integer types."""
     return read_number(text) if data_type == "double" else read_integer(text, data_type)
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> Column:
     """A date written as 2026-3-7, 7/3/2026, 3-7-2026 or 2026-3-7T9:05:00, zero-filled or not."""
-    text = F.trim(text)
-    year_first = (
-        F.when(matches(text, f"{_YMD}(?:{_TIME})?"), text)
-        .when(matches(text, _DMY), F.regexp_replace(text, _DMY, "$3-$2-$1"))
-        .when(matches(text, _MDY), F.regexp_replace(text, _MDY, "$3-$1-$2"))
-    )
-    return year_first.try_cast("date")
 
+    def fields(separator: str, count: int, of: str = f"trim({text})") -> str:
+        return f"substring_index({of}, '{separator}', {count})"
+
+    day, month, year = fields("/", 1), fields("/", -1, of=fields("/", 2)), fields("/", -1)
+    year_first = f"""CASE
+        WHEN {_fits(text, _YMD)} THEN {text}
+        WHEN {_fits(text, _DMY)} THEN concat_ws('-', {year}, {month}, {day})
+        WHEN {_fits(text, _MDY)} THEN concat_ws('-', {fields("-", -1)}, {fields("-", 2)})
+    END"""
+    return F.expr(f"try_cast({year_first} AS DATE)")
 
-def read_strict_date(text: Column) -> Column:
+
+def read_strict_date(text: str) -> Column:
     """A date written exactly as 2026-03-07, the only layout that the older jobs know."""
-    return F.when(matches(text, rf"{_YEAR}-\d\d-\d\d"), text.try_cast("date"))
-
-
-def date_format_name(text: Column, day: Column) -> Column:
-    """Name the layout of ``text``, given the ``day`` that :func:`read_date` made of it."""
-    text = F.trim(text)
-    return (
-        F.when(text.isNull() | (text == ""), "missing")
-        .when(day.isNull(), "unreadable")
-        .when(text.contains("T"), "iso_timestamp")
-        .when(text.contains("/"), "dmy")
-        .when(matches(text, _YMD), "ymd")
-        .otherwise("mdy")
+    return F.expr(f"try_cast(if({_fits(text, _STRICT_YMD)}, {text}, NULL) AS DATE)")
+
+
+def date_format_name(text: str, day: str) -> Column:
+    """Name the layout of ``text``, given the column ``day`` that :func:`read_date` made of it."""
+    return F.expr(
+        f"""CASE
+            WHEN {day} IS NULL THEN if(trim({text}) != '', 'unreadable', 'missing')
+            WHEN contains({text}, 'T') THEN 'iso_timestamp'
+            WHEN contains({text}, '/') THEN 'dmy'
+            WHEN instr(trim({text}), '-') = 5 THEN 'ymd'
+            ELSE 'mdy'
+        END"""
     )
 
 
-def read_clock_minutes(text: Column) -> Column:
+def read_clock_minutes(text: str) -> Column:
     """Minutes after midnight of a time written exactly as H:MM or HH:MM, from 0:00 to 24:00."""
-    hours, minutes = (F.substring_index(text, ":", side).try_cast("int") for side in (1, -1))
-    return F.when(matches(text, _CLOCK), hours * 60 + minutes)
+    hours, minutes = (f"try_cast(split_part({text}, ':', {part}) AS INT)" for part in (1, 2))
+    return F.expr(f"if({_fits(text, _CLOCK)}, {hours} * 60 + {minutes}, NULL)")
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(text: Column | str) -> Column:
     """The text without surrounding spaces, or null when nothing else is left."""
     return F.nullif(F.trim(text), F.lit(""))
 
 
-def spelling(text: Column) -> Column:
+def spelling(text: Column | str) -> Column:
     """The form in which labels are compared: lower case, without surrounding spaces."""
     return F.lower(F.trim(text))
+
+
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept on the parsed columns.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it, which
+    would parse a column again for every condition on it. It does not move one past a column that
+    depends on the task. Unused columns are still pruned from the scan.
+    """
+    return rows.selectExpr("*", "spark_partition_id() AS _task").where("_task >= 0").drop("_task")

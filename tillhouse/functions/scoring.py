@@ -38,11 +38,9 @@ class Segment:
     monetary: ScoreRange = ANY_SCORE
 
     def applies(self) -> Column:
-        return (
-            F.col("recency_score").between(*self.recency)
-            & F.col("frequency_score").between(*self.frequency)
-            & F.col("monetary_score").between(*self.monetary)
-        )
+        ranges = zip(SCORE_COLUMNS, (self.recency, self.frequency, self.monetary))
+        bounds = (f"{score} BETWEEN {lowest} AND {highest}" for score, (lowest, highest) in ranges)
+        return F.expr(" AND ".join(bounds))
 
 
 @dataclass(frozen=True)
@@ -65,9 +63,9 @@ class RfmRules:
         A null measure meets no cut point and scores 1.
         """
         cut_points_met = (
-            [F.col("recency_days") <= cut for cut in self.recency_at_most],
-            [F.col("frequency") >= cut for cut in self.frequency_at_least],
-            [F.col("monetary_value") >= cut for cut in self.monetary_at_least],
+            [F.expr(f"recency_days <= {cut}") for cut in self.recency_at_most],
+            [F.expr(f"frequency >= {cut}") for cut in self.frequency_at_least],
+            [F.expr(f"monetary_value >= {cut}") for cut in self.monetary_at_least],
         )
         return {
             name: first_match(zip(met, SCORES), SCORES[-1])

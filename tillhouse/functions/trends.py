@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import SUM_DECIMALS, rounded_ratio
+from tillhouse.functions.measures import at_sum_precision, rounded_ratio
 
 WINDOW_DAYS = {"sales_30d": 30, "sales_60d": 60, "sales_90d": 90}
 DIRECTIONS = ("Increasing", "Decreasing", "Stable")
@@ -11,7 +11,7 @@ DIRECTIONS = ("Increasing", "Decreasing", "Stable")
 
 def prior_sales() -> Column:
     """What was sold 31 to 60 days ago."""
-    return F.round(F.col("sales_60d") - F.col("sales_30d"), SUM_DECIMALS)
+    return at_sum_precision(F.expr("sales_60d - sales_30d"))
 
 
 def direction(change: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import age_in_days
@@ -23,6 +23,20 @@ def baskets(lines: DataFrame, key: Sequence[str] = BASKET_KEY) -> DataFrame:
     )
 
 
+def sightings(lines: DataFrame, *cell: Column | str) -> DataFrame:
+    """Each receipt and each known client (``is_client``) as an ``id``, once per ``cell``.
+
+    Quantity and spend come with the receipts only, so every line adds to them once.
+    """
+    client_and_receipt = """stack(2,
+        true, client_id, NULL, NULL,
+        false, transaction_id, quantity, spend) AS (is_client, id, quantity, spend)"""
+    seen = lines.select(*cell, F.expr(client_and_receipt)).where("id IS NOT NULL")
+    return seen.groupBy(*seen.drop("quantity", "spend").columns).agg(
+        F.sum("quantity").alias("quantity"), F.sum("spend").alias("spend")
+    )
+
+
 def basket_contents(lines: DataFrame) -> DataFrame:
     """One row per basket, listing its products.
 

@@ -68,7 +68,7 @@ def alias_suggestions(
     )
     unknown = (
         identified(raw_products, PRODUCTS)
-        .groupBy(spelling(F.col("brand")).alias("spelling"))
+        .groupBy(spelling("brand").alias("spelling"))
         .agg(F.count_distinct("product_id").alias("product_count"))
         .where(F.col("spelling") != "")
         .join(known, F.col("spelling") == F.col("name"), "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import (
     blank_to_null,
     is_missing,
+    parsed_once,
     read_date,
     read_integer,
     read_number,
@@ -36,9 +37,9 @@ LINE_COLUMNS = (
 
 
 def typed(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every raw row with its numeric columns read and its id under the feed's key name."""
-    numbers = {name: read_numeric(F.col(name), kind) for name, kind in feed.numeric_columns.items()}
-    return raw.withColumns(numbers).withColumnRenamed(feed.id_column, feed.key)
+    """Every raw row with its numeric columns read, under the column names of the cleaned table."""
+    numbers = {name: read_numeric(name, kind) for name, kind in feed.numeric_columns.items()}
+    return raw.withColumns(numbers).toDF(*map(feed.cleaned_name, raw.columns))
 
 
 def identified(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -46,25 +47,28 @@ def identified(raw: DataFrame, feed: Feed) -> DataFrame:
     return typed(raw, feed).where(F.col(feed.key).isNotNull())
 
 
-def typed_lines(raw: DataFrame, date_reader: Callable[[Column], Column] = read_date) -> DataFrame:
-    """Every raw sales row with typed columns; nothing is left out or corrected yet."""
-    lines = typed(raw, TRANSACTIONS).withColumn("date", date_reader(F.col("date")))
-    return lines.withColumnRenamed("date", "transaction_date")
+def typed_lines(raw: DataFrame, date_reader: Callable[[str], Column] = read_date) -> DataFrame:
+    """Every raw sales row with typed columns; nothing is left out or corrected yet.
+
+    To read only some deliveries, filter ``raw``: that filter reaches the scan.
+    """
+    lines = typed(raw, TRANSACTIONS)
+    return parsed_once(lines.withColumn("transaction_date", date_reader("transaction_date")))
 
 
 def is_usable_line() -> Column:
     """Whether a typed sales row belongs to a receipt and moves some quantity."""
-    return F.col("transaction_id").isNotNull() & (F.col("quantity") != 0)
+    return F.expr("transaction_id IS NOT NULL AND quantity != 0")
 
 
 def has_wrong_sign() -> Column:
     """Whether a typed line's spend differs in sign from its quantity; zero is a sign of its own."""
-    return F.coalesce(F.signum("spend") != F.signum("quantity"), F.lit(False))
+    return F.expr("coalesce(sign(spend) != sign(quantity), false)")
 
 
 def corrected_spend() -> Column:
     """The spend with the sign of the quantity. Adding zero turns -0.0 into 0.0."""
-    return F.abs("spend") * F.signum("quantity") + 0.0
+    return F.expr("abs(spend) * sign(quantity) + 0")
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -80,28 +84,24 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
 def clean_clients(raw: DataFrame) -> DataFrame:
     """Client records with trimmed text. An unreadable card number is null and rejects nothing."""
-    trimmed = {name: blank_to_null(F.col(name)) for name in ("name", "job", "email")}
+    trimmed = {name: blank_to_null(name) for name in ("name", "job", "email")}
     return identified(raw, CLIENTS).withColumns(trimmed)
 
 
 def clean_stores(raw: DataFrame) -> DataFrame:
     """Store records with one spelling per type; ``latlng`` fills in a missing coordinate."""
-    pieces = F.split("latlng", ",")
     coordinates = {
-        name: F.coalesce(name, read_number(F.get(pieces, index)))
-        for index, name in enumerate(("latitude", "longitude"))
+        name: F.coalesce(name, read_number(f"split_part(latlng, ',', {part})"))
+        for part, name in enumerate(("latitude", "longitude"), 1)
     }
-    stores = identified(raw, STORES).withColumns({"type": spelling(F.col("type")), **coordinates})
-    return stores.withColumnRenamed("type", "store_type")
+    stores = identified(raw, STORES)
+    return stores.withColumns({"store_type": spelling("store_type"), **coordinates})
 
 
 def clean_products(raw: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     """Product records under their canonical brand, looked up once. Barcodes stay text."""
     products = identified(raw, PRODUCTS).withColumns(
-        {
-            "brand_alias": spelling(F.col("brand")),
-            "description": blank_to_null(F.col("description")),
-        }
+        {"brand_alias": spelling("brand"), "description": blank_to_null("description")}
     )
     return (
         lookup(products, brand_mapping, "brand_alias")
@@ -122,17 +122,17 @@ def clean(raw: DataFrame, feed: Feed, brand_mapping: DataFrame | None = None) ->
 
 def rejection_reason(feed: Feed) -> Column:
     """The first reason why cleaning leaves a raw row out; null for a row that it keeps."""
-    raw_id = F.col(feed.id_column)
+    raw_id = feed.id_column
     reason = F.when(
         read_integer(raw_id).isNull(),
         F.when(is_missing(raw_id), "missing_id").otherwise("unreadable_id"),
     )
     if feed is not TRANSACTIONS:
         return reason
-    quantity = read_number(F.col("quantity"))
+    quantity = read_number("quantity")
     return (
         reason.when(quantity != 0, None)
-        .when(is_missing(F.col("quantity")), "missing_quantity")
+        .when(is_missing("quantity"), "missing_quantity")
         .when(quantity.isNull(), "unreadable_quantity")
         .otherwise("zero_quantity")
     )

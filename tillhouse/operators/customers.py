@@ -6,11 +6,11 @@ lines is reduced by many tasks before its partial results meet.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import age_in_days
-from tillhouse.functions.measures import rounded_mean, rounded_ratio, total
+from tillhouse.functions.measures import in_millionths, rounded_mean, rounded_ratio, total
 from tillhouse.functions.scoring import (
     CURRENT_RULES,
     SCORE_COLUMNS,
@@ -90,57 +90,93 @@ def quintile_scores(metrics: DataFrame) -> DataFrame:
     )
 
 
-def store_visits(lines: DataFrame, counted: str = "*") -> DataFrame:
-    """Lines, quantity and spend per known client and store; a null store is a store of its own.
+def _visit_measures() -> list[Column]:
+    return [
+        F.count("transaction_id").alias("line_count"),
+        F.count("quantity").alias("quantities"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("spend").alias("spend"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    ]
 
-    With a column name for ``counted``, lines that are null there do not add to ``line_count``.
-    """
-    return (
-        lines.where(F.col("client_id").isNotNull())
-        .groupBy("client_id", "store_id")
-        .agg(
-            F.count(counted).alias("line_count"),
-            total("quantity").alias("quantity"),
-            F.sum("spend").alias("spend"),
-        )
-    )
 
+def store_visits(lines: DataFrame) -> DataFrame:
+    """Lines, sums and extreme dates per client and store, null being a value of its own in both."""
+    return lines.groupBy("client_id", "store_id").agg(*_visit_measures())
+
+
+def purchase_dates(as_of: date) -> list[Column]:
+    """A client's recency and extreme dates, as aggregates over its :func:`store_visits`."""
+    return [
+        age_in_days(F.max("last_date"), as_of).alias("recency_days"),
+        F.min("first_date").alias("first_purchase_date"),
+        F.max("last_date").alias("last_purchase_date"),
+    ]
 
-def primary_stores(visits: DataFrame) -> DataFrame:
-    """Each client's main store, and the percentage of the client's lines rung up there.
+
+def store_preference() -> list[Column]:
+    """A client's main store and its percentage of the lines, as aggregates over the visits.
 
     The most lines win, then the highest quantity, then the smallest store id; nulls lose.
+    Anonymous sales have no main store.
     """
-    standing = F.struct("line_count", "quantity", F.bitwise_not("store_id"))
-    return visits.groupBy("client_id").agg(
-        F.max_by("store_id", standing).alias("primary_store_id"),
-        F.max("line_count").alias("primary_store_transaction_count"),
-        rounded_ratio(F.max("line_count") * 100, F.sum("line_count"), 2).alias(
-            "store_loyalty_score"
-        ),
-    )
+    standing = F.struct("line_count", in_millionths("quantity"), F.bitwise_not("store_id"))
+    most_lines = F.max("line_count")
+    measures = {
+        "primary_store_id": F.max_by("store_id", standing),
+        "primary_store_transaction_count": most_lines,
+        "store_loyalty_score": rounded_ratio(most_lines * 100, F.sum("line_count"), 2),
+    }
+    return [F.when(F.isnotnull("client_id"), value).alias(name) for name, value in measures.items()]
 
 
-def store_loyalty(visits: DataFrame, stores: DataFrame) -> DataFrame:
-    """:func:`primary_stores` with the type of each store, taken from the current ``stores``."""
-    types = stores.select(
-        F.col("store_id").alias("primary_store_id"), F.col("store_type").alias("primary_store_type")
-    )
-    described = lookup(primary_stores(visits), types, "primary_store_id")
+def primary_stores(visits: DataFrame) -> DataFrame:
+    """The :func:`store_preference` of each known client."""
+    return visits.where(F.isnotnull("client_id")).groupBy("client_id").agg(*store_preference())
+
+
+def with_primary_store_type(profiles: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the type of each client's main store, from the current ``stores``."""
+    types = stores.select("store_id", "store_type").toDF("primary_store_id", "primary_store_type")
+    return lookup(profiles, types, "primary_store_id")
+
+
+def store_loyalty(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each known client's main store, its type, and the share of the shopping done there."""
+    described = with_primary_store_type(primary_stores(store_visits(lines)), stores)
     return described.select("client_id", *PRIMARY_STORE_COLUMNS)
 
 
-def customer_profiles(
-    lines: DataFrame, stores: DataFrame, as_of: date, rules: RfmRules = CURRENT_RULES
-) -> DataFrame:
-    """The customer table without names and addresses, for reports that only count clients."""
-    labelled = with_labels(rfm_metrics(lines, as_of), rules)
-    return labelled.join(store_loyalty(store_visits(lines), stores), "client_id", "left")
+def customer_profiles(lines: DataFrame, as_of: date, rules: RfmRules = CURRENT_RULES) -> DataFrame:
+    """All that the lines say about each client, in one scan and without a join.
+
+    Two grouping sets give a client's visits and its receipts. The receipts are only counted.
+    """
+    is_visit = F.grouping("store_id") == 0
+    visits_and_receipts = (
+        lines.groupingSets(
+            [["client_id", "store_id"], ["client_id", "transaction_id"]],
+            *("client_id", "store_id", "transaction_id"),
+        )
+        .agg(F.when(is_visit, F.struct(*_visit_measures())).alias("visit"))
+        .select("client_id", "store_id", "transaction_id", "visit.*")
+    )
+    mean_quantity = rounded_ratio(total("quantity"), F.sum("quantities"), 2)
+    metrics = visits_and_receipts.groupBy("client_id").agg(
+        F.count("transaction_id").alias("frequency"),
+        F.count("transaction_id").alias("total_transactions"),
+        total("spend").alias("monetary_value"),
+        mean_quantity.alias("avg_quantity_per_transaction"),
+        *purchase_dates(as_of),
+        *store_preference(),
+    )
+    return with_labels(metrics, rules)
 
 
-def with_identity(profiles: DataFrame, clients: DataFrame) -> DataFrame:
-    """Add who each client is, from the current ``clients``, and put the columns in table order."""
-    return profiles.join(clients, "client_id", "left").select(
+def with_details(profiles: DataFrame, clients: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add who each client is and the type of its main store, and put the columns in table order."""
+    return with_primary_store_type(profiles.join(clients, "client_id", "left"), stores).select(
         "client_id",
         *(F.col(name).alias(f"client_{name}") for name in ("name", "job", "email")),
         "account_id",
@@ -163,5 +199,4 @@ def customer_table(
     rules: RfmRules = CURRENT_RULES,
 ) -> DataFrame:
     """The wide customer table: one row per client with lines, and one for anonymous sales."""
-    profiles = customer_profiles(lines, stores, as_of, rules)
-    return with_identity(profiles.withColumn("total_transactions", F.col("frequency")), clients)
+    return with_details(customer_profiles(lines, as_of, rules), clients, stores)

@@ -40,10 +40,9 @@ def type_drift(raw: DataFrame, feed: Feed) -> DataFrame:
     """The drops and numeric columns with unreadable values; a flip has no readable one at all."""
 
     def unread(name: str, data_type: str) -> Column:
-        text = F.col(name)
-        junk = F.when(~is_missing(text), text).alias("junk")
+        junk = F.when(~is_missing(name), F.col(name)).alias("junk")
         finding = F.struct(F.lit(name).alias("column_name"), junk)
-        return F.when(read_numeric(text, data_type).isNull(), finding)
+        return F.when(read_numeric(name, data_type).isNull(), finding)
 
     findings = F.array(*(unread(*column) for column in feed.numeric_columns.items()))
     per_column = (
@@ -74,10 +73,10 @@ def type_drift(raw: DataFrame, feed: Feed) -> DataFrame:
 def date_format_census(raw_transactions: DataFrame) -> DataFrame:
     """Rows and drops per month of deposit and date layout."""
     return (
-        raw_transactions.withColumn("day", read_date(F.col("date")))
+        raw_transactions.withColumn("day", read_date("date"))
         .groupBy(
             month_of("dropped_at").alias("drop_month"),
-            date_format_name(F.col("date"), F.col("day")).alias("format_name"),
+            date_format_name("date", "day").alias("format_name"),
         )
         .agg(
             F.count("*").alias("row_count"),
@@ -174,7 +173,7 @@ def arrival_gaps(raw_transactions: DataFrame) -> DataFrame:
 
 def store_type_variants(raw_stores: DataFrame) -> DataFrame:
     """Every spelling of a store type, what it is cleaned to, and when it was delivered."""
-    store_type = spelling(F.col("raw_type"))
+    store_type = spelling("raw_type")
     return (
         cleaning.identified(raw_stores, STORES)
         .withColumnRenamed("type", "raw_type")

@@ -6,34 +6,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table`` in the form in which Spark can always split a hot key.
 
-    No broadcast is forced: Spark broadcasts ``table`` while it measures it to be small, and beyond
+    No broadcast is forced: Spark broadcasts ``table`` while it finds it to be small, and beyond
     that shuffles both sides and lets adaptive execution cut up oversized partitions. It only does
     so when the join has its own two shuffles and no later step relies on their partitioning.
     Joining on throw-away copies of the keys guarantees both; ``greatest(key, null)`` is a copy
     that the optimizer does not trace back to the key.
+
+    An inner lookup is a left join less the unmatched rows. Spark is then never free to broadcast
+    ``rows``, whose compressed files can look smaller than ``table``.
     """
-    copies = {f"_{key}_copy": F.greatest(F.col(key), F.lit(None)) for key in keys}
-    joined = rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how)
-    return joined.drop(*copies)
 
+    def with_copies(side: DataFrame, name: str) -> DataFrame:
+        return side.selectExpr("*", *(f"greatest({key}, NULL) AS _{name}_{key}" for key in keys))
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Left-join a stream to a ``table`` with one row per key, spreading each key over ``salts``.
+    def for_all_keys(condition: str) -> str:
+        return " AND ".join(condition.format(key) for key in keys)
 
-    Streams run without adaptive execution, so a hot key has to be split by hand. Spark still
-    broadcasts the table, copies included, while it estimates that to be small.
-    """
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    joined = with_copies(rows, "sought").join(
+        with_copies(table, "found").drop(*keys),
+        F.expr(for_all_keys("_sought_{0} = _found_{0}")),
+        "left" if how == "inner" else how,
+    )
+    if how == "inner":
+        joined = joined.where(for_all_keys("_sought_{0} <=> _found_{0} AND {0} IS NOT NULL"))
+    return joined.drop(*(f"_{name}_{key}" for name in ("sought", "found") for key in keys))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of DataFrames that have the same columns, or nulls for those that they lack."""
+    return reduce(lambda some, more: some.unionByName(more, fill_missing), frames)

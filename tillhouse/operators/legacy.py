@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import age_in_days
 from tillhouse.functions.measures import mean, total
 from tillhouse.functions.parsing import read_strict_date
 from tillhouse.functions.scoring import LEGACY_RULES
@@ -18,8 +17,6 @@ from tillhouse.functions.trends import WINDOW_DAYS, direction, prior_sales
 from tillhouse.operators import cleaning, customers, store_kpis
 from tillhouse.sources.feeds import TRANSACTIONS, Feed
 
-STORE_DETAILS = ("type", "latitude", "longitude", "opening", "closing")
-
 
 def uncleaned_records(raw: DataFrame, feed: Feed) -> DataFrame:
     """A feed as the older jobs read it: typed, but with its text as it was delivered."""
@@ -29,41 +26,31 @@ def uncleaned_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_store_details(per_store: DataFrame, stores: DataFrame) -> DataFrame:
-    figures = [name for name in per_store.columns if name != "store_id"]
-    return per_store.join(stores, "store_id", "left").select("store_id", *STORE_DETAILS, *figures)
+    details = stores.select("store_id", *store_kpis.STORE_DETAILS)
+    return details.withColumnRenamed("store_type", "type").join(per_store, "store_id", "right")
 
 
-def labelled_clients(lines: DataFrame, as_of: date) -> DataFrame:
-    """Metrics, scores and labels per client."""
-    metrics = lines.groupBy("client_id").agg(
-        age_in_days(F.max("transaction_date"), as_of).alias("recency_days"),
-        F.count("transaction_id").alias("frequency"),
+def customer_profiles(lines: DataFrame, as_of: date) -> DataFrame:
+    """Metrics, scores, labels and main store per client."""
+    visits = customers.store_visits(lines)
+    metrics = visits.groupBy("client_id").agg(
+        F.sum("line_count").alias("frequency"),
+        F.when(F.isnotnull("client_id"), F.sum("line_count")).alias("total_transactions"),
         total("quantity").alias("monetary_value"),
-        F.min("transaction_date").alias("first_purchase_date"),
-        F.max("transaction_date").alias("last_purchase_date"),
-        mean("quantity").alias("avg_quantity_per_transaction"),
+        F.try_divide(total("quantity"), F.sum("quantities")).alias("avg_quantity_per_transaction"),
+        *customers.purchase_dates(as_of),
+        *customers.store_preference(),
     )
     return customers.with_labels(metrics, LEGACY_RULES)
 
 
-def _store_visits(lines: DataFrame) -> DataFrame:
-    """Visits per client and store, counting only the lines that have a receipt number."""
-    return customers.store_visits(lines, counted="transaction_id")
-
-
 def customer_table(
     lines: DataFrame, clients: DataFrame, stores: DataFrame, as_of: date
 ) -> DataFrame:
     """The wide customer table."""
-    loyalty = customers.store_loyalty(
-        _store_visits(lines), stores.withColumnRenamed("type", "store_type")
-    )
-    profiles = labelled_clients(lines, as_of).join(loyalty, "client_id", "left")
-    differences = {
-        "store_loyalty_score": F.col("store_loyalty_score").cast("decimal(5,2)"),
-        "total_transactions": F.when(F.col("client_id").isNotNull(), F.col("frequency")),
-    }
-    return customers.with_identity(profiles.withColumns(differences), clients)
+    table = customers.with_details(customer_profiles(lines, as_of), clients, stores)
+    loyalty = F.col("store_loyalty_score").cast("decimal(5,2)")
+    return table.withColumn("store_loyalty_score", loyalty)
 
 
 def basket_analysis(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -87,14 +74,11 @@ def product_trend(
     lines: DataFrame, products: DataFrame, stores: DataFrame, as_of: date
 ) -> DataFrame:
     """Unrounded trends per store and product; sales after an empty period are an increase."""
-    windows = store_kpis.sales_windows(lines, as_of, counted="transaction_id")
-    described = store_kpis.with_store_type(
-        store_kpis.with_product_details(windows, products),
-        stores.withColumnRenamed("type", "store_type"),
-    )
+    windows = store_kpis.sales_windows(lines, as_of)
+    branded = store_kpis.with_product_details(windows, products)
     change = F.col("sales_30d") - prior_sales()
     percentage = F.when(F.col("sales_60d") > 0, F.try_divide(change, prior_sales()) * 100)
-    return described.select(
+    return store_kpis.with_store_type(branded, stores).select(
         "store_id",
         "store_type",
         "product_id",
@@ -123,20 +107,18 @@ def store_clients(lines: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def migration_diff(uncleaned_lines: DataFrame, cleaned_lines: DataFrame, as_of: date) -> DataFrame:
-    """Known clients per pair of older and current segment, and how many change status or store."""
+    """Known clients per older and current segment, and how many change status or main store."""
 
-    def side(name: str, labelled: DataFrame, visits: DataFrame) -> DataFrame:
+    def side(name: str, profiles: DataFrame) -> DataFrame:
         compared = F.struct("rfm_segment", "customer_status", "primary_store_id").alias(name)
-        profiles = labelled.join(customers.primary_stores(visits), "client_id")
-        return profiles.select("client_id", compared)
+        return profiles.where(F.isnotnull("client_id")).select("client_id", compared)
 
     def changed(column: str) -> Column:
         in_both = F.col("older").isNotNull() & F.col("newer").isNotNull()
         return F.count_if(in_both & ~F.col("older")[column].eqNullSafe(F.col("newer")[column]))
 
-    labelled_now = customers.with_labels(customers.rfm_metrics(cleaned_lines, as_of))
-    newer = side("newer", labelled_now, customers.store_visits(cleaned_lines))
-    older = side("older", labelled_clients(uncleaned_lines, as_of), _store_visits(uncleaned_lines))
+    older = side("older", customer_profiles(uncleaned_lines, as_of))
+    newer = side("newer", customers.customer_profiles(cleaned_lines, as_of))
     return (
         older.join(newer, "client_id", "full")
         .groupBy(

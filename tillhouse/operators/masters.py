@@ -1,10 +1,10 @@
 """Master data: which of the records delivered for an id counts, and merging in new ones."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.feeds import Feed
+
 DELIVERY_ORDER = ("dropped_at", "drop_id", "line_no")
 
 
@@ -20,19 +20,20 @@ def current(records: DataFrame, key: str) -> DataFrame:
     return last_delivered(records, key).drop(*DELIVERY_ORDER)
 
 
-def changes(stored: DataFrame, incoming: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def changes(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFrame:
     """The rows to upsert into ``stored``, with a ``merge_action`` of inserted or updated.
 
-    The last incoming record of an id replaces all its ``values``, nulls included, except those
-    named in its ``absent_columns``: a file without a column says nothing about it.
+    The last incoming record of an id replaces all its values, nulls included. A null in one of its
+    ``absent_columns`` is the exception: a file without a column says nothing about it.
     """
+    key = feed.key
+    values = {feed.cleaned_name(name): name for name in feed.columns if name != feed.id_column}
     before = stored.select(key, F.struct(*values).alias("before"))
-    merged = {
-        name: F.when(F.array_contains("absent_columns", name), F.col("before")[name]).otherwise(
-            F.col(name)
-        )
-        for name in values
-    }
+
+    def kept(name: str) -> Column:
+        return F.when(F.array_contains("absent_columns", values[name]), F.col("before")[name])
+
+    merged = {name: F.coalesce(name, kept(name)) for name in values}
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
         current(incoming, key)

@@ -12,6 +12,7 @@ from tillhouse.functions.trends import WINDOW_DAYS, trend_columns
 from tillhouse.operators.baskets import BASKET_KEY, baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.store_kpis import with_product_details, with_store_type
+from tillhouse.operators.subtotals import sales_cube
 
 
 def _with_brand_and_store_type(
@@ -79,19 +80,9 @@ def sales_subtotals(lines: DataFrame, products: DataFrame, stores: DataFrame) ->
 
     ``total_level`` adds 4 when months are totalled, 2 for store types and 1 for brands.
     """
-    dimensions = ("sale_month", "store_type", "brand")
-    return (
-        _with_brand_and_store_type(lines, products, stores, "left")
-        .withColumn("sale_month", month_of("transaction_date"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count_distinct("transaction_id").alias("num_transactions"),
-            F.count_distinct("client_id").alias("unique_clients"),
-            *sales_totals(),
-        )
-        .select("total_level", *dimensions, "num_transactions", "unique_clients", "total_quantity", "total_spend")
-    )
+    described = _with_brand_and_store_type(lines, products, stores, "left")
+    by_month = described.withColumn("sale_month", month_of("transaction_date"))
+    return sales_cube(by_month, ("sale_month", "store_type", "brand"))
 
 
 def rfm_by_store_type(customers: DataFrame) -> DataFrame:

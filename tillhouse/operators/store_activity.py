@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.functions.parsing import read_clock_minutes
+from tillhouse.operators.baskets import sightings
 from tillhouse.operators.customers import primary_stores, store_visits
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.neighbours import nearest_stores
@@ -17,17 +18,13 @@ def hourly_traffic(lines: DataFrame, stores: DataFrame) -> DataFrame:
     A closing time before the opening time runs past midnight, and equal times mean always open.
     ``closed_lines`` is null when the store's hours are not known.
     """
-    hours = stores.select(
-        "store_id", *(read_clock_minutes(F.col(name)).alias(name) for name in ("opening", "closing"))
-    ).dropna()
-    timed = lines.where(
-        F.col("store_id").isNotNull() & F.col("hour").between(0, 23) & F.col("minute").between(0, 59)
-    )
+    clock_times = (read_clock_minutes(name).alias(name) for name in ("opening", "closing"))
+    hours = stores.select("store_id", *clock_times).dropna()
+    timed = lines.where("store_id IS NOT NULL AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59")
     opening, closing = F.col("opening"), F.col("closing")
     time = F.col("hour") * 60 + F.col("minute")
-    is_closed = F.when(opening < closing, (time < opening) | (time >= closing)).otherwise(
-        (time < opening) & (time >= closing)
-    )
+    too_early, too_late = time < opening, time >= closing
+    is_closed = F.when(opening < closing, too_early | too_late).otherwise(too_early & too_late)
     return (
         lookup(timed, hours, "store_id")
         .groupBy("store_id", "hour")
@@ -47,35 +44,19 @@ def rolling_activity(lines: DataFrame, look_back_days: int = 30) -> DataFrame:
     to its store's count on that day and takes it off again when it is next seen or drops out of
     reach; the counts are the running sums of these changes. Both windows hold one row per day.
     """
-    client_and_receipt = F.stack(
-        F.lit(2),
-        *(F.lit(True), "client_id", F.lit(None), F.lit(None)),
-        *(F.lit(False), "transaction_id", "quantity", "spend"),
-    )
-    sightings = (
-        lines.where(F.col("store_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .select(
-            "store_id",
-            F.unix_date("transaction_date").alias("day"),
-            client_and_receipt.alias("is_client", "id", "quantity", "spend"),
-        )
-        .where(F.col("id").isNotNull())
-        .groupBy("store_id", "is_client", "id", "day")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("spend").alias("spend"))
-    )
-    next_seen = F.lead("day").over(Window.partitionBy("store_id", "is_client", "id").orderBy("day"))
-    entry_and_exit = F.stack(
-        F.lit(2),
-        *("day", F.lit(1), "quantity", "spend"),
-        *("exit_day", F.lit(-1), F.lit(None), F.lit(None)),
-    )
+    dated = lines.dropna(subset=["store_id", "transaction_date"])
+    seen = sightings(dated, "store_id", F.unix_date("transaction_date").alias("day"))
+    next_seen = F.lead("day").over(Window.partitionBy("id", "store_id", "is_client").orderBy("day"))
+    entry_and_exit = """stack(2,
+        day, 1, quantity, spend,
+        exit_day, -1, NULL, NULL) AS (day, change, quantity, spend)"""
 
     def net_change(applies: Column) -> Column:
         return F.sum(F.when(applies, F.col("change")).otherwise(0))
 
     days = (
-        sightings.withColumn("exit_day", F.least(next_seen, F.col("day") + look_back_days + 1))
-        .select("store_id", "is_client", entry_and_exit.alias("day", "change", "quantity", "spend"))
+        seen.withColumn("exit_day", F.least(next_seen, F.col("day") + look_back_days + 1))
+        .selectExpr("store_id", "is_client", entry_and_exit)
         .groupBy("store_id", "day")
         .agg(
             net_change(F.col("is_client")).alias("clients"),

@@ -51,11 +51,10 @@ def store_clients(lines: DataFrame, stores: DataFrame) -> DataFrame:
     return _with_store_details(per_store, stores)
 
 
-def sales_windows(lines: DataFrame, as_of: date, counted: str = "*") -> DataFrame:
+def sales_windows(lines: DataFrame, as_of: date) -> DataFrame:
     """Quantity per store and product over the last 30, 60 and 90 days, and over all time.
 
-    Future dates fall in every window and undated lines in none. With a column name for
-    ``counted``, lines that are null there do not add to ``transaction_count``.
+    Future dates fall in every window and undated lines in none.
     """
 
     def sold_within(days: int) -> Column:
@@ -65,13 +64,13 @@ def sales_windows(lines: DataFrame, as_of: date, counted: str = "*") -> DataFram
     return lines.groupBy("store_id", "product_id").agg(
         *(sold_within(days).alias(name) for name, days in WINDOW_DAYS.items()),
         total("quantity").alias("total_sales_all_time"),
-        F.count(counted).alias("transaction_count"),
+        F.count("transaction_id").alias("transaction_count"),
     )
 
 
 def sales_trends(lines: DataFrame, as_of: date) -> DataFrame:
     """:func:`sales_windows` with the trend's direction and size, and the units sold per day."""
-    velocity = rounded_ratio(F.col("sales_30d"), F.lit(WINDOW_DAYS["sales_30d"]), 4)
+    velocity = rounded_ratio("sales_30d", F.lit(WINDOW_DAYS["sales_30d"]), 4)
     return sales_windows(lines, as_of).withColumns(
         {**trend_columns(), "sales_velocity_30d": velocity}
     )

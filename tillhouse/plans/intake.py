@@ -1,21 +1,22 @@
 """Taking deliveries in: every record ends up either cleaned or in a quarantine."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cleaning, masters
+from tillhouse.operators import cleaning
 from tillhouse.plans.layers import publish_all
-from tillhouse.session import materialize
-from tillhouse.sources import landing
-from tillhouse.sources.feeds import CLIENTS, FEEDS, Feed
-from tillhouse.sources.raw import read_raw
+from tillhouse.sources import bulk, landing
+from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.sources.raw import RAW_FORMATS, read_raw
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
-# Besides exports of the raw tables, a feed's folder may hold hand-deposited CSV files.
-HAND_DEPOSITED = "landing"
-SOURCE_FORMATS = ("csv", "parquet", HAND_DEPOSITED)
+# CSV files that hold only a feed's own columns: large ones with a common header, or small ones
+# deposited by hand, each with its own.
+RECORD_READERS = {"csv": bulk.read_records, "landing": landing.read_folder}
+SOURCE_FORMATS = (*RECORD_READERS, *RAW_FORMATS)
 
 LANDED = {
     feed: TableSpec.of("landed", feed.entity, "Cleaned records of the hand-deposited files.")
@@ -25,9 +26,6 @@ LANDED_QUARANTINE = {
     feed: TableSpec.of("quarantine", f"landed_{feed.entity}", "Malformed and rejected records.")
     for feed in FEEDS
 }
-CLIENT_MASTER = TableSpec.of("master", "clients", "One row per client.", key=("client_id",))
-CLIENT_MASTER_QUARANTINE = TableSpec.of("quarantine", "client_merges", "Records never merged.")
-CLIENT_VALUES = ("name", "job", "email", "account_id")
 
 
 class Sifted(NamedTuple):
@@ -37,78 +35,57 @@ class Sifted(NamedTuple):
     rejected: DataFrame
 
 
-def sift_raw(raw: DataFrame, feed: Feed, brand_mapping: DataFrame | None = None) -> Sifted:
-    return Sifted(cleaning.clean(raw, feed, brand_mapping), cleaning.rejected(raw, feed))
-
-
-def _unusable(records: DataFrame, feed: Feed) -> DataFrame:
+def unusable_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The CSV records that are malformed or that cleaning rejects, each with its ``reason``."""
     reason = F.when(F.col("is_malformed"), "malformed_record")
     return (
         records.withColumn("reason", reason.otherwise(cleaning.rejection_reason(feed)))
-        .where(F.col("reason").isNotNull())
+        .where(F.isnotnull("reason"))
         .drop("is_malformed", "absent_columns")
     )
 
 
-def sift_records(records: DataFrame, feed: Feed, brand_mapping: DataFrame | None = None) -> Sifted:
-    """Sift the records of hand-deposited files; those set aside keep their text and position."""
-    cleaned = cleaning.clean(landing.well_formed(records, feed), feed, brand_mapping)
-    return Sifted(cleaned, _unusable(records, feed))
+@dataclass(frozen=True)
+class Source:
+    """Where the feeds' files lie, and which of the ``SOURCE_FORMATS`` they are in.
+
+    A feed is read from ``<path>/<entity>``, unless the path says where the entity's name goes, as
+    ``data/{entity}_*.csv`` does.
+    """
 
+    path: str
+    file_format: str = "csv"
 
-def sift_folder(
-    spark: SparkSession,
-    folder: str,
-    feed: Feed,
-    source_format: str,
-    brand_mapping: DataFrame | None = None,
-) -> Sifted:
-    """Sift a feed's folder, whose files are in one of the ``SOURCE_FORMATS``."""
-    if source_format != HAND_DEPOSITED:
-        return sift_raw(read_raw(spark, folder, feed, source_format), feed, brand_mapping)
-    records = landing.read_records(landing.read_folder(spark, folder, feed), feed)
-    return sift_records(materialize(records, "records"), feed, brand_mapping)
+    def path_of(self, feed: Feed) -> str:
+        if "{entity}" in self.path:
+            return self.path.replace("{entity}", feed.entity)
+        return f"{self.path}/{feed.entity}"
 
+    def records(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """A feed's CSV records, malformed ones included."""
+        return RECORD_READERS[self.file_format](spark, self.path_of(feed), feed)
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed, source_format: str) -> DataFrame:
-    """The raw rows in a feed's folder, whose files are in one of the ``SOURCE_FORMATS``."""
-    if source_format != HAND_DEPOSITED:
-        return read_raw(spark, folder, feed, source_format)
-    records = landing.read_records(landing.read_folder(spark, folder, feed), feed)
-    return landing.well_formed(records, feed)
+    def raw(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """A feed's rows in the shape of its raw table."""
+        if self.file_format in RAW_FORMATS:
+            return read_raw(spark, self.path_of(feed), feed, self.file_format)
+        return landing.well_formed(self.records(spark, feed), feed)
 
+    def sift(self, spark: SparkSession, feed: Feed, brand_mapping: DataFrame | None) -> Sifted:
+        if self.file_format in RAW_FORMATS:
+            raw = self.raw(spark, feed)
+            return Sifted(cleaning.clean(raw, feed, brand_mapping), cleaning.rejected(raw, feed))
+        records = self.records(spark, feed)
+        cleaned = cleaning.clean(landing.well_formed(records, feed), feed, brand_mapping)
+        return Sifted(cleaned, unusable_records(records, feed))
 
-def load_landing_folder(
-    warehouse: Warehouse, folder: str, feed: Feed, brand_mapping: DataFrame | None = None
+
+def load_feed(
+    warehouse: Warehouse, source: Source, feed: Feed, brand_mapping: DataFrame | None = None
 ) -> DataFrame:
-    """Load a folder of hand-deposited files into the ``landed`` schema and read the rows back."""
-    sifted = sift_folder(warehouse.spark, folder, feed, HAND_DEPOSITED, brand_mapping)
+    """Load one feed's files into the ``landed`` schema and read the cleaned rows back."""
+    sifted = source.sift(warehouse.spark, feed, brand_mapping)
     loaded, _ = publish_all(
         warehouse, {LANDED[feed]: sifted.cleaned, LANDED_QUARANTINE[feed]: sifted.rejected}
     )
     return loaded
-
-
-def start_client_master(warehouse: Warehouse, clients: DataFrame) -> None:
-    """Store the current ``clients`` as the master that later files are merged into."""
-    untouched = F.lit(None).cast("string")
-    warehouse.table(CLIENT_MASTER).replace(
-        clients.withColumns({"merge_action": untouched, "merge_id": untouched})
-    )
-
-
-def merge_client_files(warehouse: Warehouse, landing_files: DataFrame, merge_id: str) -> DataFrame:
-    """Merge client files into the master, and read it back with what this merge did to each row.
-
-    Only new and changed clients are written, in one commit. Repeating a ``merge_id`` does nothing.
-    """
-    master = warehouse.table(CLIENT_MASTER)
-    records = landing.read_records(landing_files, CLIENTS)
-    warehouse.table(CLIENT_MASTER_QUARANTINE).append(_unusable(records, CLIENTS), merge_id)
-
-    incoming = cleaning.clean_clients(records.where(~F.col("is_malformed")))
-    changed = masters.changes(master.read(), incoming, CLIENTS.key, CLIENT_VALUES)
-    master.upsert(changed.withColumn("merge_id", F.lit(merge_id)), merge_id)
-
-    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("unchanged")
-    return master.read().withColumn("merge_action", action).drop("merge_id")

@@ -78,7 +78,8 @@ def layout_benefits(warehouse: Warehouse, as_of: date) -> DataFrame:
     Savings are against the same rows spread over the same number of files in no order.
     """
     bounds = _typical_filters(warehouse.read(BRONZE_TRANSACTIONS), as_of)
-    copies = run_together(warehouse.spark, [partial(l.write_copy, warehouse) for l in LAYOUTS])
+    writes = [partial(layout.write_copy, warehouse) for layout in LAYOUTS]
+    copies = run_together(warehouse.spark, writes)
 
     def trial(layout: Layout, stored: DataFrame, column: str) -> DataFrame:
         elapsed = milliseconds_to_run(lambda: stored.where(F.col(column).between(*bounds[column])))

@@ -5,14 +5,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import legacy
-from tillhouse.plans.intake import read_feed
+from tillhouse.plans.intake import Source
 from tillhouse.plans.layers import Bronze
 from tillhouse.plans.retries import Retry
-from tillhouse.session import run_together, small_frame
+from tillhouse.session import materialize_all, run_together, small_frame
 from tillhouse.sources import files
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import stamped
@@ -102,24 +103,24 @@ def validate_outputs(spark: SparkSession, output_path: str, outputs: Iterable[Ou
 
 def run_legacy_job(
     spark: SparkSession,
-    data_path: str,
+    source: Source,
     output_path: str,
     as_of: date,
-    source_format: str = "csv",
     skip_silver: bool = False,
     skip_gold: bool = False,
     retry: Retry = Retry(),
 ) -> DataFrame:
-    """Run either or both layers on ``<data_path>/<entity>/`` and validate what they wrote."""
+    """Run either or both layers on a source's files and validate what they wrote."""
     skipped = {"silver": skip_silver, "gold": skip_gold}
-
-    def run_layer(outputs: Iterable[Output]) -> None:
-        data = uncleaned(lambda feed: read_feed(spark, f"{data_path}/{feed.entity}", feed, source_format))
-        run_together(spark, [partial(write_output, out, data, output_path, as_of) for out in outputs])
-
-    written = []
-    for layer, outputs in LAYERS.items():
-        if not skipped[layer]:
-            retry.run(layer, partial(run_layer, outputs))
-            written.extend(outputs)
-    return validate_outputs(spark, output_path, written)
+    layers = {layer: outputs for layer, outputs in LAYERS.items() if not skipped[layer]}
+
+    def read_once() -> Bronze:
+        typed = uncleaned(partial(source.raw, spark)).records
+        stored = materialize_all(**{feed.entity: typed(feed) for feed in FEEDS})
+        return Bronze(dict(zip(FEEDS, stored)).get)
+
+    data = retry.run("sources", read_once)
+    for layer, outputs in layers.items():
+        writes = [partial(write_output, output, data, output_path, as_of) for output in outputs]
+        retry.run(layer, partial(run_together, spark, writes))
+    return validate_outputs(spark, output_path, chain(*layers.values()))

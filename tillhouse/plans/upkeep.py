@@ -17,6 +17,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
+SMALLEST_FILE_BYTES = 2**20
 
 MONTH = "transaction_month"
 MONTHLY_TRANSACTIONS = TableSpec.of(
@@ -37,7 +38,10 @@ class RewriteError(RuntimeError):
 
 
 def files_needed(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(table.size_in_bytes() / target_file_bytes))
+    """Files of the target size, or smaller ones where that leaves cores without a file to read."""
+    size = table.size_in_bytes()
+    one_per_core = min(table.spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
+    return max(1, one_per_core, math.ceil(size / target_file_bytes))
 
 
 def optimize_table(

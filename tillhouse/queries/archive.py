@@ -5,9 +5,10 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, masters
+from tillhouse.plans.intake import Source
 from tillhouse.plans.layers import Bronze
-from tillhouse.session import run_together, scratch_folder
+from tillhouse.session import materialize, run_together, scratch_folder, tune
 from tillhouse.sources.feeds import FEEDS, LANDING_FILES_SCHEMA, MASTER_FEEDS, PRODUCTS, Feed
 from tillhouse.sources.raw import read_brand_mapping, read_raw, write_raw
 
@@ -20,7 +21,7 @@ class Archive(Bronze):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(self._clean)
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = folder
 
     def path(self, table: str) -> str:
@@ -37,6 +38,12 @@ class Archive(Bronze):
     def landing_files(self) -> DataFrame:
         return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(self.path("landing_files"))
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """Stored first, since Spark cannot tell how small they are after their brand lookup."""
+        current = masters.current(self.records(PRODUCTS), PRODUCTS.key)
+        return materialize(current.drop("description"), "products")
+
     def known_ids(self) -> dict[str, DataFrame]:
         """The ids in each master table, repeats included, by the name of their column."""
         return {
@@ -44,14 +51,12 @@ class Archive(Bronze):
             for feed in MASTER_FEEDS
         }
 
-    def export_csv(self) -> str:
+    def export_csv(self) -> Source:
         """Lay the four raw tables down in a new scratch folder, one subfolder of CSV files each."""
-        target = scratch_folder(self.spark, "csv")
-        exports = [
-            partial(write_raw, self.raw(feed), f"{target}/{feed.entity}") for feed in FEEDS
-        ]
+        source = Source(scratch_folder(self.spark, "csv"), "export")
+        exports = [partial(write_raw, self.raw(feed), source.path_of(feed)) for feed in FEEDS]
         run_together(self.spark, exports)
-        return target
+        return source
 
     def _clean(self, feed: Feed) -> DataFrame:
         brand_mapping = self.brand_mapping if feed is PRODUCTS else None

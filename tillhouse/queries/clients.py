@@ -16,7 +16,8 @@ def _metrics(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 def _profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     archive = Archive(spark, data_dir)
-    return customers.customer_profiles(archive.lines, archive.stores, as_of)
+    profiles = customers.customer_profiles(archive.lines, as_of)
+    return customers.with_primary_store_type(profiles, archive.stores)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -38,7 +39,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def primary_store_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's main store and the share of their shopping done there."""
     archive = Archive(spark, data_dir)
-    return customers.store_loyalty(customers.store_visits(archive.lines), archive.stores)
+    return customers.store_loyalty(archive.lines, archive.stores)
 
 
 def rfm_by_store_type(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,20 +1,27 @@
-"""Inspecting and loading the hand-deposited files that have not been loaded yet."""
+"""Inspecting, loading and merging the hand-deposited files that have not been loaded yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import intake
+from tillhouse.operators import masters
+from tillhouse.plans import intake, master_merge
 from tillhouse.queries.archive import Archive
 from tillhouse.session import scratch_folder
 from tillhouse.sources import landing
-from tillhouse.sources.feeds import PRODUCTS, STORES, TRANSACTIONS, Feed
+from tillhouse.sources.feeds import CLIENTS, PRODUCTS, STORES, TRANSACTIONS, Feed
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _load(archive: Archive, feed: Feed, brand_mapping: DataFrame | None = None) -> DataFrame:
-    warehouse, folder = Warehouse.scratch(archive.spark), scratch_folder(archive.spark, "landing")
-    landing.deposit(archive.landing_files, feed, folder)
-    loaded = intake.load_landing_folder(warehouse, folder, feed, brand_mapping)
-    return loaded.drop("line_no", "dropped_at")
+def _load(archive: Archive, feed: Feed) -> DataFrame:
+    source = intake.Source(scratch_folder(archive.spark, "landing"), "landing")
+    landing.deposit(archive.landing_files, feed, source.path_of(feed))
+    return intake.load_feed(Warehouse.scratch(archive.spark), source, feed, archive.brand_mapping)
+
+
+def _merge(archive: Archive, feed: Feed) -> DataFrame:
+    warehouse = Warehouse.scratch(archive.spark)
+    master_merge.start_master(warehouse, feed, masters.current(archive.records(feed), feed.key))
+    records = landing.read_records(archive.landing_files, feed)
+    return master_merge.merge_records(warehouse, feed, records, "landing", archive.brand_mapping)
 
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,22 +31,34 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines of the sales files, whatever columns each has and in whatever order."""
-    return _load(Archive(spark, data_dir), TRANSACTIONS)
+    return _load(Archive(spark, data_dir), TRANSACTIONS).drop("dropped_at")
+
+
+def landing_clients_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records of the client files, also of those without a card number column."""
+    return _load(Archive(spark, data_dir), CLIENTS).drop("line_no", "dropped_at")
 
 
 def landing_stores_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of the store files, also of those without coordinate columns."""
-    return _load(Archive(spark, data_dir), STORES)
+    return _load(Archive(spark, data_dir), STORES).drop("line_no", "dropped_at")
 
 
 def landing_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of the product files, with barcodes and descriptions intact."""
-    archive = Archive(spark, data_dir)
-    return _load(archive, PRODUCTS, archive.brand_mapping)
+    return _load(Archive(spark, data_dir), PRODUCTS).drop("line_no", "dropped_at")
 
 
 def client_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client master after merging the client files; a column that a file lacks is kept."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
-    intake.start_client_master(warehouse, archive.clients)
-    return intake.merge_client_files(warehouse, archive.landing_files, merge_id="landing")
+    return _merge(Archive(spark, data_dir), CLIENTS)
+
+
+def store_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store master after merging the store files; no file wipes coordinates that it lacks."""
+    return _merge(Archive(spark, data_dir), STORES)
+
+
+def product_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master after merging the product files; a brand's new spelling is no change."""
+    return _merge(Archive(spark, data_dir), PRODUCTS)

@@ -25,7 +25,7 @@ def legacy_silver_gold_run(spark: SparkSession, data_dir: str, as_of: date = AS_
 def legacy_rfm_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Scores and segments with lines as frequency and quantity as value."""
     lines = legacy_run.uncleaned(Archive(spark, data_dir).raw).lines
-    return legacy.labelled_clients(lines, as_of).select(
+    return legacy.customer_profiles(lines, as_of).select(
         "client_id", *customers.RFM_MEASURES, *SCORE_COLUMNS, "rfm_segment"
     )
 

@@ -1,13 +1,14 @@
 """The data checks of each layer, and the rows and totals behind a failed check."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import checks, expectations, store_kpis, table_audits
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import quality
-from tillhouse.plans.layers import publish_business_tables
+from tillhouse.plans.layers import build, publish_business_tables
 from tillhouse.queries.archive import AS_OF, Archive
 from tillhouse.session import materialize_all
 from tillhouse.sources import dictionary
@@ -75,4 +76,5 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Control totals from the raw sales to the reports, showing where anything goes missing."""
     archive = Archive(spark, data_dir)
-    return quality.reconciliation(archive.raw(TRANSACTIONS), archive, as_of)
+    built = partial(build, bronze=archive, as_of=as_of)
+    return quality.reconciliation(archive.raw(TRANSACTIONS), archive, built)

@@ -2,72 +2,64 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.layout import MONTH_NUMBER
 from tillhouse.queries.archive import AS_OF, Archive
-from tillhouse.session import materialize_all
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming import ingest, totals
 from tillhouse.streaming.inbox import replay
-from tillhouse.streaming.sinks import keep_current
 
 
-def _final_totals(
-    archive: Archive, spec: TableSpec, aggregate: Callable[[DataFrame], DataFrame]
+def _table_after(
+    archive: Archive,
+    job: Callable[[DataFrame, Warehouse], StreamingQuery],
+    spec: TableSpec,
+    file_format: str = "parquet",
 ) -> DataFrame:
     warehouse = Warehouse.scratch(archive.spark)
-    table = warehouse.table(spec)
-    replay(archive.raw(TRANSACTIONS), lambda drops: keep_current(aggregate(drops), table))
+    replay(archive.raw(TRANSACTIONS), lambda drops: job(drops, warehouse), file_format)
     return warehouse.read(spec)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that arriving CSV drops leave in the bronze table, each exactly once."""
-    raw, warehouse = Archive(spark, data_dir).raw(TRANSACTIONS), Warehouse.scratch(spark)
-    replay(raw, lambda drops: ingest.ingest_lines(drops, warehouse), file_format="csv")
-    return warehouse.read(ingest.STREAMED_LINES)
+    archive = Archive(spark, data_dir)
+    return _table_after(archive, ingest.ingest_lines, ingest.STREAMED_LINES, file_format="export")
 
 
 def stream_redelivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that remain when sales deposited again, wholly or in part, are kept out."""
-    raw, warehouse = Archive(spark, data_dir).raw(TRANSACTIONS), Warehouse.scratch(spark)
-    replay(raw, lambda drops: ingest.filter_redeliveries(drops, warehouse))
-    return warehouse.read(ingest.FIRST_DELIVERIES).drop(MONTH_NUMBER)
+    archive = Archive(spark, data_dir)
+    kept = _table_after(archive, ingest.filter_redeliveries, ingest.FIRST_DELIVERIES)
+    return kept.drop(MONTH_NUMBER)
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per store, kept current as drops arrive, late uploads included."""
     archive = Archive(spark, data_dir)
-    return _final_totals(archive, totals.HOURLY_STORE_SALES, totals.hourly_store_sales)
+    return _table_after(archive, totals.track_hourly_sales, totals.HOURLY_STORE_SALES)
 
 
 def stream_brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per brand and store type, kept current as drops arrive."""
     archive = Archive(spark, data_dir)
-    masters = materialize_all(
-        brands=archive.products.select("product_id", "brand"),
-        store_types=archive.stores.select("store_id", "store_type"),
-    )
-    return _final_totals(
-        archive, totals.BRAND_DAILY_SALES, lambda drops: totals.brand_daily_sales(drops, *masters)
-    )
+    job = partial(totals.track_brand_sales, products=archive.products, stores=archive.stores)
+    return _table_after(archive, job, totals.BRAND_DAILY_SALES)
 
 
 def stream_customer_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each client's metrics and segment, updated by the drops that touch the client."""
-    archive = Archive(spark, data_dir)
-    return _final_totals(
-        archive, totals.LIVE_CUSTOMERS, lambda drops: totals.customer_standings(drops, as_of)
-    )
+    job = partial(totals.track_customers, as_of=as_of)
+    return _table_after(Archive(spark, data_dir), job, totals.LIVE_CUSTOMERS)
 
 
 def stream_drop_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected and suspicious rows of every sales drop, counted on arrival."""
     archive = Archive(spark, data_dir)
-    known_ids = archive.known_ids()
-    return _final_totals(
-        archive, totals.DROP_REPORT, lambda drops: totals.drop_report(drops, known_ids)
-    )
+    job = partial(totals.monitor_drops, master_records=archive.known_ids())
+    return _table_after(archive, job, totals.DROP_REPORT)

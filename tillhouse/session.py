@@ -12,10 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.sources import files
+
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# Settings that suit this work. None changes a result, and each yields to the session's own choice.
+TUNING = {
+    # Parsing a compressed megabyte takes far longer than opening a file, so split small files too.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM interprets longer methods instead of compiling them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Hash a join's smaller side instead of sorting both, once its partitions are seen to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Running totals outgrow the heap, so streams keep them on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Sets what this process keeps in scratch space apart from what any other does.
+_RUN = uuid.uuid4().hex[:12]
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``TUNING`` settings that the session has not set itself."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -23,14 +51,12 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Storage credentials and sizing come in through ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    at_start = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.appName(app_name).config(map={**at_start, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -38,7 +64,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared.rstrip('/')}/tillhouse-{_RUN}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_schema_prefix() -> str:
+    """A start for schema names that cannot displace any real ones."""
+    return f"scratch_{_RUN}_{uuid.uuid4().hex[:8]}_"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder and schemas that this process made, once their results are used."""
+    for (schema,) in spark.sql(f"SHOW SCHEMAS LIKE 'scratch_{_RUN}_*'").collect():
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    files.remove_folder(spark, _scratch_root(spark))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The four feeds that the chain delivers, and the schemas of their raw tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -21,15 +21,19 @@ class Feed:
     """One kind of CSV file.
 
     ``columns`` maps the file's columns, id first, to the type that each is meant to hold; a raw
-    table keeps them all as text. ``key`` is the id's name after cleaning, and ``delivery_columns``
-    say which file ("drop") a record came in.
+    table keeps them all as text. ``key`` is the id's name after cleaning, ``renamed`` has the other
+    names that change, and ``delivery_columns`` say which file ("drop") a record came in.
     """
 
     entity: str
     key: str
     columns: Mapping[str, str]
+    renamed: Mapping[str, str] = field(default_factory=dict)
     delivery_columns: tuple[str, ...] = ("drop_id", "line_no", "dropped_at")
 
+    def cleaned_name(self, column: str) -> str:
+        return self.key if column == self.id_column else self.renamed.get(column, column)
+
     @property
     def raw_table(self) -> str:
         return f"raw_{self.entity}"
@@ -68,6 +72,7 @@ TRANSACTIONS = Feed(
         "spend": "double",
         "store_id": "bigint",
     },
+    renamed={"date": "transaction_date"},
     delivery_columns=("drop_id", "dropped_at"),
 )
 CLIENTS = Feed(
@@ -93,6 +98,7 @@ STORES = Feed(
         "latitude": "double",
         "longitude": "double",
     },
+    renamed={"type": "store_type"},
 )
 PRODUCTS = Feed(
     entity="products",

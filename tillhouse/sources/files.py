@@ -50,6 +50,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all in it. Only for the scratch folder that this process made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

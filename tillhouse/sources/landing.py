@@ -5,11 +5,12 @@ that ends in empty fields. These files differ in their columns, so each is taken
 (``csv_text``) and cut into RFC 4180 records and fields with Spark's regular-expression functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.dates import from_micros, to_micros
-from tillhouse.functions.parsing import matches, spelling
+from tillhouse.functions.parsing import parsed_once, spelling
+from tillhouse.sources import deliveries
 from tillhouse.sources.feeds import FEEDS, Feed
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -20,48 +21,28 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
 _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 
-_DROP_FOLDER = r"/drop=(-?\d+)_(-?\d+)/[^/]*\z"
-_NUMBERED_FILE = r"_(\d+)\.[^.]*\z"
-
 
 def deposit(landing_files: DataFrame, feed: Feed, folder: str) -> None:
-    """Lay a feed's file texts down in a new folder, one file each.
-
-    Each goes to a subfolder that is named after its drop id and time, since Spark chooses the file
-    names and a copy would not keep the time of deposit.
-    """
-    micros = to_micros(F.col("dropped_at"))
-    (
-        landing_files.where(F.col("entity") == feed.entity)
-        .select(F.concat_ws("_", "drop_id", micros).alias("drop"), "csv_text")
-        .write.partitionBy("drop")
-        .text(folder)
-    )
-
-
-def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """One row per non-empty file under a feed's folder, shaped like the ``landing_files`` table.
+    """Lay a feed's file texts down in a new folder, each as one file in a subfolder of its own."""
+    texts = landing_files.where(F.col("entity") == feed.entity)
+    writer = texts.select(deliveries.drop_folder(), "csv_text").write
+    writer.partitionBy(deliveries.DROP_FOLDER).text(folder)
 
-    A file that :func:`deposit` did not write takes its drop id from the number that ends its name
-    (``sales_4711.csv``), or else from a hash of its path, and its time from the file system.
-    """
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-
-    def number_in(text: Column, pattern: str, group: int) -> Column:
-        return F.regexp_extract(text, pattern, group).try_cast("bigint")
 
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(
-            number_in(path, _DROP_FOLDER, 1), number_in(name, _NUMBERED_FILE, 1), F.xxhash64(path)
-        ).alias("drop_id"),
+def records_in(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
+    """:func:`read_records` of all files under a feed's folder, as a batch or as a stream."""
+    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        deliveries.drop_id(),
+        deliveries.dropped_at(),
         F.lit(feed.entity).alias("entity"),
-        name.alias("file_name"),
-        F.coalesce(
-            from_micros(number_in(path, _DROP_FOLDER, 2)),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        ).alias("dropped_at"),
         F.col("value").alias("csv_text"),
     )
+    return read_records(texts, feed)
+
+
+def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The records of the files that lie under a feed's folder now."""
+    return records_in(spark.read, folder, feed)
 
 
 def _fields(record: Column) -> Column:
@@ -71,7 +52,8 @@ def _fields(record: Column) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & matches(field, _QUOTED), inside).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+    return F.when(is_quoted, inside).otherwise(field)
 
 
 def _split_files(landing_files: DataFrame) -> DataFrame:
@@ -110,7 +92,7 @@ def read_records(landing_files: DataFrame, feed: Feed) -> DataFrame:
         text = F.get("fields", (F.col("positions")[index] - 1).cast("int"))
         return F.when(~text.isin("", '""'), _unquoted(text))
 
-    return records.select(
+    parsed = records.select(
         *(field(index).alias(name) for index, name in enumerate(feed.columns)),
         "drop_id",
         (F.col("index") + 1).cast("bigint").alias("line_no"),
@@ -119,6 +101,7 @@ def read_records(landing_files: DataFrame, feed: Feed) -> DataFrame:
         (F.size("fields") != F.col("width")).alias("is_malformed"),
         "record",
     )
+    return parsed_once(parsed)
 
 
 def well_formed(records: DataFrame, feed: Feed) -> DataFrame:
@@ -126,6 +109,13 @@ def well_formed(records: DataFrame, feed: Feed) -> DataFrame:
     return records.where(~F.col("is_malformed")).select(*feed.raw_schema.names)
 
 
+def as_raw_rows(records: DataFrame, feed: Feed) -> DataFrame:
+    """Every record as a raw row. A malformed one is all in the id column, for cleaning to reject."""
+    values = {name: F.when(~F.col("is_malformed"), F.col(name)) for name in feed.columns}
+    values[feed.id_column] = values[feed.id_column].otherwise(F.col("record"))
+    return records.withColumns(values).select(*feed.raw_schema.names)
+
+
 def header_drift(landing_files: DataFrame) -> DataFrame:
     """Per file: missing, unknown and reordered columns, and how many records are malformed."""
     by_entity = F.map_from_arrays(

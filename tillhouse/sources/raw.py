@@ -1,4 +1,4 @@
-"""Reading and writing raw tables, as Parquet or as CSV, always with a declared schema."""
+"""Raw tables with their delivery columns, as Parquet or as a CSV "export" that loses nothing."""
 
 import uuid
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import BRAND_MAPPING_SCHEMA, Feed
 
+RAW_FORMATS = {"export": "csv", "parquet": "parquet"}
+
 # A quoted field may span lines, so a CSV file cannot be split between tasks and has to stay small.
 RECORDS_PER_CSV_FILE = 1_000_000
 
@@ -20,7 +22,7 @@ _CSV_DIALECT = {
 # A null is written as nothing and empty text as "". Spark reads both as null unless its null
 # marker is set to some other text, so it is set to one that no file holds.
 READ_OPTIONS = {
-    "csv": {
+    "export": {
         **_CSV_DIALECT,
         "multiLine": True,
         "nullValue": uuid.uuid4().hex,
@@ -30,7 +32,7 @@ READ_OPTIONS = {
     "parquet": {},
 }
 WRITE_OPTIONS = {
-    "csv": {
+    "export": {
         **_CSV_DIALECT,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "maxRecordsPerFile": RECORDS_PER_CSV_FILE,
@@ -45,14 +47,16 @@ def read_raw(spark: SparkSession, path: str, feed: Feed, file_format: str = "par
     A CSV header that differs from the schema fails the read instead of shifting values between
     columns; files whose headers drift go through :mod:`tillhouse.sources.landing`.
     """
-    return spark.read.load(path, file_format, feed.raw_schema, **READ_OPTIONS[file_format])
+    reader = spark.read.format(RAW_FORMATS[file_format]).options(**READ_OPTIONS[file_format])
+    return reader.schema(feed.raw_schema).load(path)
 
 
 def write_raw(
-    raw: DataFrame, folder: str, file_format: str = "csv", partition_by: str | None = None
+    raw: DataFrame, folder: str, file_format: str = "export", partition_by: str | None = None
 ) -> None:
     """Lay a raw table down in a new folder, so that reading it gives back every value."""
-    raw.write.save(folder, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
+    writer = raw.write.format(RAW_FORMATS[file_format]).options(**WRITE_OPTIONS[file_format])
+    writer.save(folder, partitionBy=partition_by)
 
 
 def read_brand_mapping(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """The warehouse: a folder of tables by layer, each also reachable by name in Spark's catalog."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, scratch_schema_prefix, tune
 from tillhouse.sources import files
 from tillhouse.sources.tables import Table
 
@@ -42,6 +41,10 @@ def stamped(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("*", *(F.current_timestamp().alias(column) for column in columns))
 
 
+def _described(column: str, description: str) -> Column:
+    return F.col(column).alias(column, metadata={"comment": description})
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -56,7 +59,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, catalog: str | None = None, schema_prefix: str = ""
     ):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = files.absolute(spark, root)
         self.catalog = catalog
         self.schema_prefix = schema_prefix
@@ -64,8 +67,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new warehouse in shared scratch space, whose names cannot displace the real ones."""
-        prefix = f"scratch_{uuid.uuid4().hex[:8]}_"
-        return cls(spark, scratch_folder(spark, "warehouse"), schema_prefix=prefix)
+        return cls(spark, scratch_folder(spark, "warehouse"), schema_prefix=scratch_schema_prefix())
 
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{spec.layer}/{spec.table}"
@@ -81,8 +83,7 @@ class Warehouse:
         A table that the same ``run_id`` has published already is left as it is.
         """
         if spec.columns:
-            comments = spec.columns.items()
-            rows = rows.select([F.col(c).alias(c, metadata={"comment": text}) for c, text in comments])
+            rows = rows.select([_described(*column) for column in spec.columns.items()])
         self.table(spec).replace(stamped(rows, *spec.stamps), run_id)
         self.register(spec)
         return self.read(spec)

@@ -8,28 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import to_micros
 from tillhouse.session import scratch_folder
-from tillhouse.sources import files
+from tillhouse.sources import files, landing
 from tillhouse.sources.feeds import TRANSACTIONS
-from tillhouse.sources.raw import READ_OPTIONS, write_raw
+from tillhouse.sources.raw import RAW_FORMATS, READ_OPTIONS, write_raw
+
+INBOX_FORMATS = ("landing", *RAW_FORMATS)
 
 # A backlog after an outage is worked off in batches of this size, not in one.
 MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_drops(
-    spark: SparkSession, inbox: str, file_format: str = "csv", max_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, inbox: str, file_format: str = "landing", max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The raw sales rows of the files that appear under ``inbox``, oldest file first."""
-    return spark.readStream.load(
-        inbox,
-        file_format,
-        TRANSACTIONS.raw_schema,
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=max_bytes,
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        maxFileAge="36500d",
-        **READ_OPTIONS[file_format],
-    )
+    # By default Spark ignores a file that is a week older than the newest that it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    if file_format == "landing":
+        return landing.as_raw_rows(landing.records_in(reader, inbox, TRANSACTIONS), TRANSACTIONS)
+    reader = reader.options(recursiveFileLookup=True, **READ_OPTIONS[file_format])
+    return reader.load(inbox, RAW_FORMATS[file_format], TRANSACTIONS.raw_schema)
 
 
 def replay(

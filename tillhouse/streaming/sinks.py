@@ -5,34 +5,14 @@ table skips a label that it has committed, so the repeat changes nothing. A stre
 lies inside its table's folder, because neither makes sense without the other.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.tables import Table
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started here keep state in RocksDB, off the heap, unless the session chooses."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def start(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, str], None], every: str | None
@@ -46,12 +26,11 @@ def start(
         .foreachBatch(lambda rows, batch_id: write(rows, f"batch-{batch_id}"))
         .option("checkpointLocation", f"{table.path}/_stream")
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        return writer.start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
-def keep_current(totals: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def keep_current(totals: DataFrame, table: Table, every: str | None) -> StreamingQuery:
     """After each batch, upsert the rows of a streaming aggregation that the batch changed."""
 
     def write(changed: DataFrame, label: str) -> None:
@@ -63,3 +42,35 @@ def keep_current(totals: DataFrame, table: Table, every: str | None = None) -> S
 
     table.create_if_missing(totals.schema)
     return start(totals, table, write, every)
+
+
+def keep_adding(
+    stream: DataFrame,
+    table: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    combiners: Mapping[str, Callable[[str], Column]],
+    every: str | None,
+) -> StreamingQuery:
+    """Summarize each batch by the table's key and add the outcome to the stored rows.
+
+    This is for summaries that join. A stream with state runs without adaptive execution, whereas
+    here each batch is an ordinary job in which Spark sizes the joins and splits their hot keys.
+    Columns are summed, unless ``combiners`` has another aggregate for them.
+    """
+    schema = summarize(stream).schema
+    measures = [name for name in schema.names if name not in table.key]
+    combined = [combiners.get(name, F.sum)(name).alias(name) for name in measures]
+
+    def write(batch: DataFrame, label: str) -> None:
+        touched = (
+            summarize(batch)
+            .withColumn("is_touched", F.lit(True))
+            .unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(*combined, F.bool_or("is_touched").alias("is_touched"))
+            .where("is_touched")
+        )
+        table.upsert(touched.select(*schema.names), label)
+
+    table.create_if_missing(schema)
+    return start(stream, table, write, every)

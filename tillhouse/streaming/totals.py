@@ -1,22 +1,26 @@
 """Running totals over the arriving sales, and the tables that they are kept in.
 
 None has a watermark, on purpose: uploads come months late and must still count, and one wrongly
-future date would make every later line look late. The state is one small entry per output row
-(plus one per receipt for the clients), kept on disk, and a batch costs only what it touches.
+future date would make every later line look late. The two large tables, per store and per client,
+are streaming aggregations with their state on disk, so a batch costs only what it touches. The two
+small ones need master data; they summarize each batch and add it to the stored rows.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import age_in_days, at_hour
 from tillhouse.functions.measures import sales_totals, total
 from tillhouse.operators import cleaning
 from tillhouse.operators.customers import with_labels
-from tillhouse.operators.joins import salted_lookup
-from tillhouse.sources.warehouse import TableSpec
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.sinks import keep_adding, keep_current
 
 LATE_AFTER = "interval 24 hours"
 
@@ -39,47 +43,36 @@ LIVE_CUSTOMERS = TableSpec.of(
 DROP_REPORT = TableSpec.of("live", "drop_report", "Problems per sales drop.", key=("drop_id",))
 
 
-def hourly_store_sales(drops: DataFrame) -> DataFrame:
+def hourly_store_sales(lines: DataFrame) -> DataFrame:
     """Sales per store and clock hour, with the lines that were deposited over a day later."""
-    hour_start = at_hour(F.col("transaction_date"), F.col("hour"))
+    is_late = F.col("dropped_at") > F.col("hour_start") + F.expr(LATE_AFTER)
     return (
-        cleaning.clean_transactions(drops)
-        .where(F.col("transaction_date").isNotNull() & F.col("hour").between(0, 23))
-        .withColumn("hour_start", hour_start)
+        lines.where("transaction_date IS NOT NULL AND hour BETWEEN 0 AND 23")
+        .withColumn("hour_start", at_hour(F.col("transaction_date"), F.col("hour")))
         .groupBy(*HOURLY_STORE_SALES.key)
         .agg(
             F.count("*").alias("line_count"),
             *sales_totals(),
-            F.count_if(F.col("dropped_at") > F.col("hour_start") + F.expr(LATE_AFTER)).alias(
-                "late_lines"
-            ),
+            F.count_if(is_late).alias("late_lines"),
         )
     )
 
 
-def brand_daily_sales(drops: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sales per day, brand and store type. Lines of unknown products or stores count too."""
-    brands = products.select("product_id", "brand", F.lit(True).alias("has_product"))
-    types = stores.select("store_id", "store_type", F.lit(True).alias("has_store"))
-    lines = cleaning.clean_transactions(drops)
-    return (
-        salted_lookup(salted_lookup(lines, brands, "product_id"), types, "store_id")
-        .groupBy(*BRAND_DAILY_SALES.key)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.isnull("has_product") | F.isnull("has_store")).alias("unmatched_lines"),
-            *sales_totals(),
-        )
-    )
+def track_hourly_sales(
+    drops: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep :func:`hourly_store_sales` current."""
+    totals = hourly_store_sales(cleaning.clean_transactions(drops))
+    return keep_current(totals, warehouse.table(HOURLY_STORE_SALES), every)
 
 
-def customer_standings(drops: DataFrame, as_of: date) -> DataFrame:
+def customer_standings(lines: DataFrame, as_of: date) -> DataFrame:
     """Metrics, segment and status per known client, with when it was first and last touched.
 
     Streams cannot count distinct values, so each receipt's first sighting joins the lines as a row
     of its own, and those rows are counted.
     """
-    lines = cleaning.clean_transactions(drops).where(F.col("client_id").isNotNull())
+    lines = lines.where(F.isnotnull("client_id"))
     new_receipts = lines.select("client_id", "transaction_id").dropDuplicates()
     metrics = (
         lines.select("client_id", "transaction_date", "spend")
@@ -91,20 +84,65 @@ def customer_standings(drops: DataFrame, as_of: date) -> DataFrame:
             total("spend").alias("monetary_value"),
             F.min("transaction_date").alias("first_purchase_date"),
             F.max("transaction_date").alias("last_purchase_date"),
-            age_in_days(F.max("transaction_date"), as_of).alias("recency_days"),
             F.min("batch_time").alias("created_at"),
             F.max("batch_time").alias("updated_at"),
         )
     )
-    return with_labels(metrics).select(*metrics.columns, "rfm_segment", "customer_status")
+    return standings_as_of(metrics, as_of)
+
+
+def standings_as_of(customers: DataFrame, as_of: date) -> DataFrame:
+    """Work out recency, segment and status for a day. Stored rows can be aged this way too."""
+    aged = customers.withColumn("recency_days", age_in_days("last_purchase_date", as_of))
+    labels = ("rfm_segment", "customer_status")
+    return with_labels(aged).select(*aged.drop(*labels).columns, *labels)
 
 
-def drop_report(drops: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
+def track_customers(
+    drops: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+) -> StreamingQuery:
+    """Keep :func:`customer_standings` current for the clients that each batch touches."""
+    standings = customer_standings(cleaning.clean_transactions(drops), as_of)
+    return keep_current(standings, warehouse.table(LIVE_CUSTOMERS), every)
+
+
+def brand_daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales per day, brand and store type. Lines of unknown products or stores count too."""
+    brands = products.select("product_id", "brand", F.lit(True).alias("has_product"))
+    types = stores.select("store_id", "store_type", F.lit(True).alias("has_store"))
+    return (
+        lookup(lookup(lines, brands, "product_id"), types, "store_id")
+        .groupBy(*BRAND_DAILY_SALES.key)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull("has_product") | F.isnull("has_store")).alias("unmatched_lines"),
+            *sales_totals(),
+        )
+    )
+
+
+def track_brand_sales(
+    drops: DataFrame,
+    warehouse: Warehouse,
+    products: DataFrame,
+    stores: DataFrame,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep :func:`brand_daily_sales` current, with the master data as it is at the start."""
+    return keep_adding(
+        drops,
+        warehouse.table(BRAND_DAILY_SALES),
+        lambda raw: brand_daily_sales(cleaning.clean_transactions(raw), products, stores),
+        {"total_quantity": total, "total_spend": total},
+        every,
+    )
+
+
+def drop_report(raw: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
     """Per drop: its rejected rows and its suspicious lines. Master tables come by key column."""
-    rows, is_orphan = cleaning.typed_lines(drops), F.lit(False)
+    rows, is_orphan = cleaning.typed_lines(raw), F.lit(False)
     for key, records in master_records.items():
-        known = records.select(key, F.lit(True).alias(f"has_{key}")).distinct()
-        rows = salted_lookup(rows, known, key)
+        rows = lookup(rows, records.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key)
         is_orphan |= F.isnotnull(key) & F.isnull(f"has_{key}")
 
     usable = F.coalesce(cleaning.is_usable_line(), F.lit(False))
@@ -123,3 +161,14 @@ def drop_report(drops: DataFrame, master_records: Mapping[str, DataFrame]) -> Da
         lines_where(delay > 1).alias("late_lines"),
         lines_where(is_orphan).alias("orphan_lines"),
     )
+
+
+def monitor_drops(
+    drops: DataFrame,
+    warehouse: Warehouse,
+    master_records: Mapping[str, DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep :func:`drop_report` current; a drop that is split over batches still has one row."""
+    summarize = partial(drop_report, master_records=master_records)
+    return keep_adding(drops, warehouse.table(DROP_REPORT), summarize, {"dropped_at": F.min}, every)
