@@ -1,4 +1,4 @@
-"""Geometry on a spherical Earth. A place is a struct of ``latitude`` and ``longitude`` in degrees."""
+"""A spherical Earth, on which a place is a struct of ``latitude`` and ``longitude`` in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -35,7 +35,7 @@ def visit_days(lines: DataFrame) -> DataFrame:
 
 
 def client_features(visits: DataFrame, cutoff: date) -> DataFrame:
-    """Per client seen by ``cutoff``: features from up to that day, and ``churned`` from after it."""
+    """Per client seen by ``cutoff``: features up to that day, and ``churned`` from after it."""
     age = age_in_days("transaction_date", cutoff)
     past_age = F.when(age >= 0, age)
     absence, tenure = F.min(past_age), F.least(F.max(past_age), F.lit(VISIT_WINDOWS[-1]))
@@ -96,3 +96,9 @@ def run_churn_job(warehouse: Warehouse, lines: DataFrame, cutoff: date) -> DataF
         {CHURN_MODEL: model.to_table(warehouse.spark), CHURN_QUALITY: evaluate(predictions)},
     )
     return predictions
+
+
+def apply_stored_model(warehouse: Warehouse, lines: DataFrame, as_of: date) -> DataFrame:
+    """Each client's chance of staying away for the 90 days after ``as_of``."""
+    model = LinearModel.from_table(warehouse.read(CHURN_MODEL))
+    return predict(model, visit_days(lines), as_of).drop("churned")

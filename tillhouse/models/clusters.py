@@ -60,8 +60,9 @@ def learn_centres(positions: DataFrame, groups: int) -> list[Point]:
         centres = points.select(*AXES).take(groups + 1)
         if len(centres) > groups:
             vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
+            k_means = KMeans(k=groups, weightCol="count", maxIter=60, tol=0.005)
             for seed in SEEDS:
-                fitted = KMeans(k=groups, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(vectors)
+                fitted = k_means.setSeed(seed).fit(vectors)
                 centres = fitted.clusterCenters()
                 if len(centres) == groups and all(fitted.summary.clusterSizes):
                     break
@@ -87,11 +88,20 @@ def run_cluster_job(warehouse: Warehouse, metrics: DataFrame, groups: int = 8) -
     centres = learn_centres(positions, groups)
 
     scaling_rows = [(axis, *moments) for axis, moments in scaling.items()]
+    scaling_schema = "axis string, mean double, spread double"
     centre_rows = [(index, *centre) for index, centre in enumerate(centres)]
     centre_schema = ", ".join(["cluster_id int", *(f"{axis} double" for axis in AXES)])
     model = {
-        CLUSTER_SCALING: small_frame(spark, scaling_rows, "axis string, mean double, spread double"),
+        CLUSTER_SCALING: small_frame(spark, scaling_rows, scaling_schema),
         CLUSTER_CENTRES: small_frame(spark, centre_rows, centre_schema),
     }
     publish_all(warehouse, model)
     return positions.withColumn("cluster_id", nearest_centre(centres))
+
+
+def apply_stored_model(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
+    """Put clients into the groups learned before, so that a group keeps its meaning over time."""
+    moments = warehouse.read(CLUSTER_SCALING).collect()
+    centres = [row[1:] for row in sorted(warehouse.read(CLUSTER_CENTRES).collect())]
+    positions = standardised(fully_measured(metrics), {row.axis: row[1:] for row in moments})
+    return positions.withColumn("cluster_id", nearest_centre(centres))

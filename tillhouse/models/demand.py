@@ -38,9 +38,12 @@ def _snapshot(cutoff: date) -> Column:
     def quantity(ages: tuple[int, int]) -> Column:
         return total(F.when(age.between(*ages), F.col("quantity")).otherwise(0.0))
 
+    def lines(ages: tuple[int, int]) -> Column:
+        return F.count_if(age.between(*ages))
+
     return F.struct(
         *(quantity(ages).alias(f"{name}_quantity") for name, ages in PAST_PERIODS.items()),
-        *(F.count_if(age.between(*ages)).alias(f"{name}_lines") for name, ages in PAST_PERIODS.items()),
+        *(lines(ages).alias(f"{name}_lines") for name, ages in PAST_PERIODS.items()),
         quantity((-HORIZON_DAYS, -1)).alias("actual_quantity"),
     )
 
@@ -107,3 +110,9 @@ def run_demand_job(warehouse: Warehouse, lines: DataFrame, cutoff: date) -> Data
         {DEMAND_MODEL: model.to_table(warehouse.spark), DEMAND_ERROR: evaluate(forecasts)},
     )
     return forecasts
+
+
+def apply_stored_model(warehouse: Warehouse, lines: DataFrame, as_of: date) -> DataFrame:
+    """The demand to expect in the 30 days after ``as_of``."""
+    model = LinearModel.from_table(warehouse.read(DEMAND_MODEL))
+    return predict(model, pair_history(lines, as_of)).drop("actual_quantity")

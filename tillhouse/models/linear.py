@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -23,14 +24,14 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> "LinearModel":
+    def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Self:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = estimator.fit(assembler.transform(examples))
         weights = (round(float(weight), PARAMETER_DECIMALS) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, PARAMETER_DECIMALS), dict(zip(features, weights)))
 
     @classmethod
-    def from_table(cls, stored: DataFrame) -> "LinearModel":
+    def from_table(cls, stored: DataFrame) -> Self:
         """The inverse of :meth:`to_table`."""
         weights = dict(stored.collect())
         return cls(weights.pop(INTERCEPT), weights)

@@ -20,8 +20,11 @@ from tillhouse.sources.warehouse import TableSpec, Warehouse
 RECOMMENDATIONS = TableSpec.of("models", "recommendations", "Ranked new products per client.")
 HIT_RATE = TableSpec.of("models", "recommendation_hits", "Hit rate on the held-out period.")
 
-COMPANIONS_PER_PRODUCT = 20
+HELD_OUT_DAYS = 30
+
+# The support and the confidence below which a pairing is taken for chance.
 MIN_SHARED_BASKETS = 3
+MIN_CONFIDENCE = 0.05
 # Added to the divisor of every share, so that one or two purchases do not pass for a habit.
 SMOOTHING = 10
 # Votes are whole billionths, which add up to the same score in any order.
@@ -35,18 +38,19 @@ def purchases_up_to(lines: DataFrame, last_day: date) -> DataFrame:
 
 
 def companions(purchases: Purchases) -> DataFrame:
-    """The model: per product, those most often in its baskets, and in which share of them."""
+    """The model: every rule "baskets with this product hold that one too" that meets the bars.
+
+    A product's confidences add up to the mean width of its baskets, which bounds its rules.
+    """
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("pair_baskets"), "companion")
-    closest = (
-        purchases.frequent_pairs(MIN_SHARED_BASKETS)
-        .select(both_ways.alias("product_id", "companion"), "pair_baskets")
-        .withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= COMPANIONS_PER_PRODUCT)
+    pairs = purchases.frequent_pairs(MIN_SHARED_BASKETS).select(
+        both_ways.alias("product_id", "companion"), "pair_baskets"
     )
     confidence = F.col("pair_baskets") / (F.col("baskets") + SMOOTHING)
-    return lookup(closest, purchases.product_baskets, "product_id").select(
-        "product_id", "companion", confidence.alias("confidence")
+    return (
+        lookup(pairs, purchases.product_baskets, "product_id")
+        .select("product_id", "companion", confidence.alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
@@ -67,20 +71,18 @@ def _popular_unbought(habits: DataFrame, chart: DataFrame, count: int) -> DataFr
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
-    """``count`` products that each client in ``history`` has not bought, or all if there are fewer."""
+    """``count`` products that each client in ``history`` has not bought, or all there are."""
     spark = history.sparkSession
     bought = history.groupBy("client_id", "product_id").agg(F.count("*").alias("lines"))
     purchases, bought = run_together(
         spark, [lambda: Purchases(history), lambda: materialize(bought, "bought")]
     )
     most_sold_first = [F.desc("baskets"), "product_id"]
-    model, chart = run_together(
-        spark,
-        [
-            lambda: materialize(companions(purchases), "companions"),
-            lambda: with_running_total(purchases.product_baskets, most_sold_first, F.lit(1), "place"),
-        ],
-    )
+    steps = [
+        lambda: materialize(companions(purchases), "companions"),
+        lambda: with_running_total(purchases.product_baskets, most_sold_first, F.lit(1), "place"),
+    ]
+    model, chart = run_together(spark, steps)
     clients = bought.groupBy("client_id").agg(
         F.sum("lines").alias("all_lines"), F.count("*").alias("products_bought")
     )
@@ -115,7 +117,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
 
 
 def evaluate(recommended: DataFrame, purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Of the advised clients who bought something new after ``cutoff``: how many took the advice."""
+    """Of the advised clients who bought something new after ``cutoff``: how many took advice."""
     pair = ["client_id", "product_id"]
     discoveries = (
         purchases.groupBy(*pair)

@@ -118,9 +118,8 @@ def _tiled_pairs(items: DataFrame, tile_width: int) -> DataFrame:
     """
     tile_counts = items.groupBy("basket").agg(F.ceil(F.count("*") / tile_width).alias("tiles"))
     items = lookup(items, tile_counts, "basket")
-    tiles = items.groupBy("basket", (F.pmod(F.xxhash64("product_id"), "tiles") + 1).alias("tile")).agg(
-        F.collect_list("product_id").alias("products")
-    )
+    tile = (F.pmod(F.xxhash64("product_id"), "tiles") + 1).alias("tile")
+    tiles = items.groupBy("basket", tile).agg(F.collect_list("product_id").alias("products"))
     visitors = items.select(
         "basket",
         F.col("product_id").alias("product_a"),

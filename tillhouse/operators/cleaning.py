@@ -88,12 +88,17 @@ def clean_clients(raw: DataFrame) -> DataFrame:
     return identified(raw, CLIENTS).withColumns(trimmed)
 
 
+def coordinates_in_latlng() -> dict[str, Column]:
+    """Latitude and longitude as read from the first two pieces of a store's ``latlng``."""
+    return {
+        name: read_number(f"split_part(latlng, ',', {piece})")
+        for piece, name in enumerate(("latitude", "longitude"), 1)
+    }
+
+
 def clean_stores(raw: DataFrame) -> DataFrame:
     """Store records with one spelling per type; ``latlng`` fills in a missing coordinate."""
-    coordinates = {
-        name: F.coalesce(name, read_number(f"split_part(latlng, ',', {part})"))
-        for part, name in enumerate(("latitude", "longitude"), 1)
-    }
+    coordinates = {name: F.coalesce(name, value) for name, value in coordinates_in_latlng().items()}
     stores = identified(raw, STORES)
     return stores.withColumns({"store_type": spelling("store_type"), **coordinates})
 

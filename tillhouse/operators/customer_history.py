@@ -102,7 +102,7 @@ def status_backfill(lines: DataFrame, first_month: date, last_month: date) -> Da
 
 
 def cohort_retention(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For each month's first-time buyers: how many buy again in each later month, and for how much."""
+    """For each month's first-time buyers: how many buy in each later month, and for how much."""
     client_months = (
         _dated_up_to(lines, last_day)
         .where((F.col("quantity") > 0) & (F.col("transaction_date") >= first_day))

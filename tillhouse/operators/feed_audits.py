@@ -88,7 +88,7 @@ def date_format_census(raw_transactions: DataFrame) -> DataFrame:
 
 
 def sign_correction_audit(raw_transactions: DataFrame) -> DataFrame:
-    """Per store and month: the lines whose spend had the wrong sign, and revenue before and after."""
+    """Per store and month: the spends that had the wrong sign, and revenue before and after."""
     quantity, spend = F.col("quantity"), F.col("spend")
     return (
         cleaning.typed_lines(raw_transactions)
@@ -165,7 +165,7 @@ def arrival_gaps(raw_transactions: DataFrame) -> DataFrame:
     previous = F.lag("gap_end").over(Window.orderBy("gap_end"))
     return (
         served.withColumn("gap_start", previous + F.expr("interval 1 hour"))
-        .withColumn("missing_hours", ((F.col("gap_end") - F.col("gap_start")) / 3600).cast("bigint"))
+        .withColumn("missing_hours", F.expr("bigint(gap_end - gap_start) div 3600"))
         .where(F.col("missing_hours") > 0)
         .select("gap_start", "gap_end", "missing_hours", "backlog_rows", "backlog_drops")
     )

@@ -69,6 +69,6 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
         .dropna(subset=["product_id", "transaction_date"])
         .groupBy(month_of("transaction_date").alias("sale_month"))
         .agg(leaders.alias("leaders"), F.count("*").alias("month_lines"))
-        .select("sale_month", F.inline("leaders").alias("product_id", "approx_lines"), "month_lines")
+        .selectExpr("sale_month", "inline(leaders) AS (product_id, approx_lines)", "month_lines")
         .where(F.col("approx_lines") >= (min_share - SHARE_MARGIN) * F.col("month_lines"))
     )

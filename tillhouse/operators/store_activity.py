@@ -20,13 +20,13 @@ def hourly_traffic(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """
     clock_times = (read_clock_minutes(name).alias(name) for name in ("opening", "closing"))
     hours = stores.select("store_id", *clock_times).dropna()
-    timed = lines.where("store_id IS NOT NULL AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59")
+    timed = lines.where("hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59")
     opening, closing = F.col("opening"), F.col("closing")
     time = F.col("hour") * 60 + F.col("minute")
     too_early, too_late = time < opening, time >= closing
     is_closed = F.when(opening < closing, too_early | too_late).otherwise(too_early & too_late)
     return (
-        lookup(timed, hours, "store_id")
+        lookup(timed.dropna(subset="store_id"), hours, "store_id")
         .groupBy("store_id", "hour")
         .agg(
             F.count("*").alias("line_count"),

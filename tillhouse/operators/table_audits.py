@@ -1,16 +1,25 @@
-"""What does not add up in the cleaned tables: repeated ids, unknown ids and control totals."""
+"""What does not add up in the cleaned tables: repeats, unknown ids, delays and control totals."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import age_in_days, month_of
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.scoring import first_match
+from tillhouse.operators.cleaning import LINE_COLUMNS
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import TRANSACTIONS, Feed
 
 RECEIPT_HEADER = ("client_id", "store_id", "transaction_date")
 
+# The most days from sale to deposit in each band.
+DELAY_BANDS = {"before_sale": -1, "same_day": 0, "next_day": 1, "within_7d": 7, "within_30d": 30}
+
+_ID = ("column_name", "key_value")
+
 
 def duplicate_keys(cleaned: DataFrame, feed: Feed) -> DataFrame:
     """The ids that occur in several rows, and in how many different variants.
@@ -31,24 +40,86 @@ def duplicate_keys(cleaned: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def orphan_keys(lines: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids in sales lines that their master table lacks; the tables are given by key column."""
-    key = ["column_name", "key_value"]
-    known = union_all(
-        records.select(F.lit(column), column).toDF(*key)
+def _ids_used(lines: DataFrame, columns: Iterable[str], *details: str) -> DataFrame:
+    return lines.unpivot(list(details), list(columns), *_ID).dropna(subset="key_value")
+
+
+def _ids_delivered(master_records: Mapping[str, DataFrame], *details: str) -> DataFrame:
+    return union_all(
+        records.select(F.lit(column), column, *details).toDF(*_ID, *details)
         for column, records in master_records.items()
     )
+
+
+def orphan_keys(lines: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids in sales lines that their master table lacks; the tables are given by key column."""
     return (
-        lines.unpivot(["spend", "transaction_date"], list(master_records), *key)
-        .dropna(subset="key_value")
-        .groupBy(*key)
+        _ids_used(lines, master_records, "spend", "transaction_date")
+        .groupBy(*_ID)
         .agg(
             F.count("*").alias("line_count"),
             total("spend").alias("total_spend"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
-        .join(known, key, "left_anti")
+        .join(_ids_delivered(master_records).distinct(), list(_ID), "left_anti")
+    )
+
+
+def late_master_records(lines: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that were in deposited sales before their first master record came.
+
+    Their ``early_lines`` were orphans in every build in between, and missing from its reports.
+    """
+    delivered = _ids_delivered(master_records, "dropped_at")
+    known_since = delivered.groupBy(*_ID).agg(F.min("dropped_at").alias("first_known_at"))
+    used = _ids_used(lines, master_records, "dropped_at").groupBy(*_ID, "dropped_at").count()
+    return (
+        lookup(used, known_since, *_ID)
+        .where("dropped_at < first_known_at")
+        .groupBy(*_ID, "first_known_at")
+        .agg(F.min("dropped_at").alias("first_used_at"), F.sum("count").alias("early_lines"))
+    )
+
+
+def drop_overlaps(lines: DataFrame) -> DataFrame:
+    """Per drop and earlier drop: the lines that came again, and the spend that now counts twice.
+
+    Lines that are equal in everything but their delivery are one sale, so this also finds files
+    that were cut short or exported again in another format. Only the lines of receipts that occur
+    in several drops are compared.
+    """
+    delivery = F.struct("dropped_at", "drop_id")
+    in_several_drops = F.min("drop_id") != F.max("drop_id")
+    receipts = lines.groupBy("transaction_id").agg(in_several_drops.alias("repeats"))
+    suspects = lookup(lines, receipts.where("repeats"), "transaction_id", how="left_semi")
+    sales = materialize(suspects, "suspect-lines").withColumn("sale", F.struct(*LINE_COLUMNS))
+    repeated = (
+        sales.groupBy("sale")
+        .agg(F.min(delivery)["drop_id"].alias("first_drop_id"), in_several_drops.alias("repeats"))
+        .where("repeats")
+    )
+    return (
+        lookup(sales, repeated, "sale", how="inner")
+        .where(~F.col("drop_id").eqNullSafe(F.col("first_drop_id")))
+        .groupBy("drop_id", "first_drop_id")
+        .agg(F.count("*").alias("repeated_lines"), total("spend").alias("repeated_spend"))
+    )
+
+
+def arrival_delays(lines: DataFrame) -> DataFrame:
+    """Per month of deposit: how long after the day of the sale its lines came.
+
+    This tells how far back figures keep changing, and so when a period can be closed.
+    """
+    delay = age_in_days("transaction_date", F.to_date("dropped_at"))
+    bands = [(delay <= days, name) for name, days in DELAY_BANDS.items()]
+    band = first_match([(delay.isNull(), "undated"), *bands], "later")
+    in_month = F.sum("line_count").over(Window.partitionBy("drop_month"))
+    return (
+        lines.groupBy(month_of("dropped_at").alias("drop_month"), band.alias("delay"))
+        .agg(F.count("*").alias("line_count"), total("spend").alias("total_spend"))
+        .withColumn("share_of_lines", F.col("line_count") / in_month)
     )
 
 

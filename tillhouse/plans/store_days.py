@@ -29,8 +29,9 @@ def _restate(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     # Inside a struct nulls compare equal, so lines without a store or a date are restated too.
     store_day = F.struct(*STORE_DAY).alias("store_day")
     touched = arrived.select(store_day).distinct()
+    same_months = in_months_of(ledger, arrived).select("*", store_day)
     return (
-        lookup(in_months_of(ledger, arrived).select("*", store_day), touched, "store_day", how="left_semi")
+        lookup(same_months, touched, "store_day", how="left_semi")
         .groupBy(*STORE_DAY)
         .agg(
             F.sum("lines").alias("line_count"),

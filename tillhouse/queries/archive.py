@@ -45,9 +45,9 @@ class Archive(Bronze):
         return materialize(current.drop("description"), "products")
 
     def known_ids(self) -> dict[str, DataFrame]:
-        """The ids in each master table, repeats included, by the name of their column."""
+        """Each master table's ids with when they were delivered, by the name of their column."""
         return {
-            feed.key: cleaning.identified(self.raw(feed), feed).select(feed.key)
+            feed.key: cleaning.identified(self.raw(feed), feed).select(feed.key, "dropped_at")
             for feed in MASTER_FEEDS
         }
 

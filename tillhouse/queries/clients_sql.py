@@ -17,7 +17,8 @@ RFM_SEGMENTS = f"""
 
 
 def _quintile(worst_first: str) -> str:
-    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {worst_first}) - 1) // count(*) OVER () AS INTEGER)"
+    worse = f"(rank() OVER (ORDER BY {worst_first}) - 1)"
+    return f"CAST(1 + 5 * {worse} // count(*) OVER () AS INTEGER)"
 
 
 RFM_QUINTILE_SCORES = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cleaning, feed_audits
+from tillhouse.operators import cleaning, feed_audits, table_audits
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.layers import publish_all
 from tillhouse.queries.archive import Archive
@@ -48,3 +48,19 @@ def drop_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered spelling of a store type, and whether it cleans to an announced one."""
     return feed_audits.store_type_variants(Archive(spark, data_dir).raw(STORES))
+
+
+def drop_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and spend that a drop repeats from an earlier one, also if only in part."""
+    return table_audits.drop_overlaps(Archive(spark, data_dir).lines)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the sale its lines are deposited, month by month."""
+    return table_audits.arrival_delays(Archive(spark, data_dir).lines)
+
+
+def late_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients, products and stores whose sales came before their master record."""
+    archive = Archive(spark, data_dir)
+    return table_audits.late_master_records(archive.lines, archive.known_ids())

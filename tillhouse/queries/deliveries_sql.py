@@ -10,6 +10,7 @@ from tillhouse.queries.archive_sql import (
     number,
     total,
 )
+from tillhouse.queries.tables_sql import LINES
 
 _REJECTED_MASTER_ROWS = " UNION ALL ".join(
     f"""SELECT '{table}', drop_id, id, NULL, if({missing("id")}, 'missing_id', 'unreadable_id')
@@ -94,3 +95,37 @@ STORE_TYPE_VARIANTS = f"""
            count(DISTINCT {integer("id")}) AS store_count,
            min(dropped_at) AS first_dropped_at, max(dropped_at) AS last_dropped_at
     FROM raw_stores WHERE {integer("id")} IS NOT NULL GROUP BY type"""
+
+DROP_OVERLAPS = f"""
+    WITH {LINES}
+    SELECT drop_id, first_drop_id, count(*) AS repeated_lines, {total("spend")} AS repeated_spend
+    FROM (
+        SELECT *, first(drop_id) OVER (
+            PARTITION BY transaction_id, client_id, transaction_date, hour, minute, product_id,
+                         quantity, spend, store_id, is_sign_corrected
+            ORDER BY dropped_at, drop_id) AS first_drop_id
+        FROM lines)
+    WHERE drop_id <> first_drop_id GROUP BY ALL"""
+
+LATE_ARRIVAL_PROFILE = f"""
+    WITH {LINES}
+    SELECT *, line_count / sum(line_count) OVER (PARTITION BY drop_month) AS share_of_lines FROM (
+        SELECT {month("dropped_at")} AS drop_month,
+               CASE WHEN waited > 30 THEN 'later' WHEN waited > 7 THEN 'within_30d'
+                    WHEN waited > 1 THEN 'within_7d' WHEN waited = 1 THEN 'next_day'
+                    WHEN waited = 0 THEN 'same_day' WHEN waited < 0 THEN 'before_sale'
+                    ELSE 'undated' END AS delay,
+               count(*) AS line_count, {total("spend")} AS total_spend
+        FROM (SELECT *, CAST(dropped_at AS DATE) - transaction_date AS waited FROM lines)
+        GROUP BY ALL)"""
+
+LATE_MASTER_RECORDS = f"WITH {LINES} " + " UNION ALL ".join(
+    f"""SELECT '{entity}_id' AS column_name, key_value, first_known_at,
+               min(dropped_at) AS first_used_at, count(*) AS early_lines
+        FROM lines JOIN (
+            SELECT {integer("id")} AS key_value, min(dropped_at) AS first_known_at
+            FROM raw_{entity}s GROUP BY ALL
+        ) ON {entity}_id = key_value AND dropped_at < first_known_at
+        GROUP BY ALL"""
+    for entity in ("client", "product", "store")
+)

@@ -8,7 +8,7 @@ from tillhouse.functions.scoring import CHURN_DAYS
 from tillhouse.models.churn import run_churn_job
 from tillhouse.models.clusters import run_cluster_job
 from tillhouse.models.demand import HORIZON_DAYS, run_demand_job
-from tillhouse.models.recommendations import run_recommendation_job
+from tillhouse.models.recommendations import HELD_OUT_DAYS, run_recommendation_job
 from tillhouse.operators import sketches
 from tillhouse.operators.customers import rfm_metrics
 from tillhouse.queries.archive import AS_OF, Archive
@@ -41,7 +41,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each client's chance of staying away for the 90 days up to ``as_of``, and whether they did."""
+    """Each client's chance of staying away for the 90 days up to ``as_of``, and the outcome."""
     cutoff = as_of - timedelta(days=CHURN_DAYS)
     return run_churn_job(Warehouse.scratch(spark), Archive(spark, data_dir).lines, cutoff)
 
@@ -53,7 +53,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, held_out_days: int = 30
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, held_out_days: int = HELD_OUT_DAYS
 ) -> DataFrame:
     """Ten products per client that they had not bought before the last ``held_out_days``."""
     lines, cutoff = Archive(spark, data_dir).lines, as_of - timedelta(days=held_out_days)

@@ -1,4 +1,4 @@
-"""The results of the batch jobs in DuckDB's SQL, for those that timings and files play no part in."""
+"""The results of the batch jobs in DuckDB's SQL, where they hold no timings or file counts."""
 
 from tillhouse.queries import quality_sql
 from tillhouse.queries.archive_sql import SALES_TOTALS, month

@@ -11,7 +11,9 @@ from tillhouse.queries.archive import AS_OF, Archive
 from tillhouse.session import scratch_folder
 
 
-def _output(spark: SparkSession, data_dir: str, output: legacy_run.Output, as_of: date) -> DataFrame:
+def _output(
+    spark: SparkSession, data_dir: str, output: legacy_run.Output, as_of: date
+) -> DataFrame:
     data = legacy_run.uncleaned(Archive(spark, data_dir).raw)
     return legacy_run.write_output(output, data, scratch_folder(spark, "legacy"), as_of)
 

@@ -83,7 +83,8 @@ LEGACY_PRODUCT_TREND = f"""
            if(s60 > 0 AND s60 <> s30, (2 * s30 - s60) / nullif(s60 - s30, 0) * 100, NULL)
                AS trend_30d_vs_60d,
            CAST(s30 AS DOUBLE) / 30 AS sales_velocity_30d
-    FROM ({SALES_WINDOWS}) LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id)"""
+    FROM ({SALES_WINDOWS})
+    LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id)"""
 
 LEGACY_STORE_CLIENTS = f"""
     WITH {_LINES}, {_STORES}

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import checks, expectations, store_kpis, table_audits
+from tillhouse.operators import checks, expectations, master_audits, store_kpis, table_audits
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import quality
 from tillhouse.plans.layers import build, publish_business_tables
@@ -78,3 +78,15 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     archive = Archive(spark, data_dir)
     built = partial(build, bronze=archive, as_of=as_of)
     return quality.reconciliation(archive.raw(TRANSACTIONS), archive, built)
+
+
+def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose barcode is missing, mangled, fails its check digit or is shared."""
+    return master_audits.barcode_problems(Archive(spark, data_dir).products)
+
+
+def store_location_audit(
+    spark: SparkSession, data_dir: str, tolerance_km: float = 1.0
+) -> DataFrame:
+    """The stores whose coordinates are missing, impossible or at odds with each other."""
+    return master_audits.location_problems(Archive(spark, data_dir).stores, tolerance_km)

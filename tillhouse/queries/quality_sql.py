@@ -1,7 +1,7 @@
 """The data checks and table audits in DuckDB's SQL."""
 
 from tillhouse.queries import tables_sql
-from tillhouse.queries.archive_sql import STORE_TYPES, TYPED_ROWS, ratio, total
+from tillhouse.queries.archive_sql import STORE_TYPES, TYPED_ROWS, number, ratio, total
 from tillhouse.queries.products_sql import PRODUCT_SALES_BY_DAY
 from tillhouse.queries.stores_sql import STORE_REVENUE
 
@@ -217,3 +217,40 @@ LAYER_RECONCILIATION = f"WITH {WAREHOUSE} " + " UNION ALL ".join(
         FROM {rows or stage}"""
     for stage, rows, lines, quantity, spend in _STAGES
 )
+
+BARCODE_AUDIT = f"""
+    WITH {tables_sql.PRODUCTS}
+    SELECT product_id, ean,
+           CASE WHEN coalesce(code, '') = '' THEN 'missing'
+                WHEN regexp_full_match(code, '[0-9.,]+[eE][+]?[0-9]+') THEN 'exponent_form'
+                WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'not_digits'
+                WHEN length(code) <> 13 THEN 'wrong_length'
+                WHEN CAST(code[13] AS INTEGER) <> (1000 - list_sum(
+                    [CAST(code[n] AS INTEGER) * if(n % 2 = 0, 3, 1) FOR n IN range(1, 13)])) % 10
+                    THEN 'wrong_check_digit'
+                WHEN holders > 1 THEN 'shared' WHEN code <> ean THEN 'padded' END AS problem,
+           if(code <> '', holders, NULL) AS product_count
+    FROM (
+        SELECT *, trim(ean, ' ') AS code, count(*) OVER (PARTITION BY trim(ean, ' ')) AS holders
+        FROM products)
+    WHERE problem IS NOT NULL"""
+
+STORE_LOCATION_AUDIT = f"""
+    WITH {tables_sql.STORES}, twice_located AS (
+        SELECT *, {number("split_part(latlng, ',', 1)")} AS north,
+               {number("split_part(latlng, ',', 2)")} AS east
+        FROM stores
+    ), distances AS (
+        SELECT store_id, round(2 * 6371 * asin(least(1, sqrt(
+            sin(radians(north - latitude) / 2) ** 2 + cos(radians(north)) * cos(radians(latitude))
+                * sin(radians(east - longitude) / 2) ** 2))), 3) AS apart_km
+        FROM twice_located
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
+            AND abs(north) <= 90 AND abs(east) <= 180 AND (north <> 0 OR east <> 0))
+    SELECT store_id, latitude, longitude, latlng,
+           CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+                WHEN latitude = 0 AND longitude = 0 THEN 'placeholder'
+                WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
+                WHEN apart_km > 1 THEN 'contradicts_latlng' END AS problem,
+           apart_km
+    FROM stores LEFT JOIN distances USING (store_id) WHERE problem IS NOT NULL"""

@@ -31,7 +31,8 @@ TOP_CLIENT_BASKETS = f"""
 RETURNS_MATCHED_TO_PURCHASES = f"""
     WITH {LINES}
     SELECT transaction_id, client_id, product_id, store_id, transaction_date, quantity, spend,
-           purchase_transaction_id, purchase_date, transaction_date - purchase_date AS days_to_return
+           purchase_transaction_id, purchase_date,
+           transaction_date - purchase_date AS days_to_return
     FROM (SELECT * FROM lines WHERE quantity < 0) r LEFT JOIN LATERAL (
         SELECT transaction_id AS purchase_transaction_id, transaction_date AS purchase_date
         FROM lines p

@@ -29,7 +29,8 @@ BASKET_SUMMARY_BY_STORE_TYPE = f"""
     FROM ({GOLD_BASKET_ANALYSIS}) GROUP BY store_type"""
 
 STORE_ROLLING_30D = f"""
-    WITH {LINES}, trading_days AS (SELECT DISTINCT store_id, transaction_date AS as_of_date FROM lines)
+    WITH {LINES},
+    trading_days AS (SELECT DISTINCT store_id, transaction_date AS as_of_date FROM lines)
     SELECT d.store_id, as_of_date, count(DISTINCT client_id) AS active_clients,
            count(DISTINCT transaction_id) AS num_transactions, {SALES_TOTALS}
     FROM trading_days d JOIN lines l
@@ -86,5 +87,6 @@ NEAREST_STORE_OVERLAP = f"""
            if(nearest_store_id IS NULL, NULL, count(there.client_id)) AS shared_clients
     FROM located s LEFT JOIN nearest USING (store_id)
     LEFT JOIN patrons here ON here.store_id = s.store_id
-    LEFT JOIN patrons there ON there.store_id = nearest_store_id AND there.client_id = here.client_id
+    LEFT JOIN patrons there
+        ON there.store_id = nearest_store_id AND there.client_id = here.client_id
     GROUP BY 1, 2, 3"""

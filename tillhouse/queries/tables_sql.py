@@ -164,4 +164,5 @@ SALES_TRENDS = f"""
 GOLD_PRODUCT_TREND = f"""
     WITH {PRODUCTS}, {STORES}
     SELECT t.*, brand, ean, store_type
-    FROM ({SALES_TRENDS}) t LEFT JOIN products USING (product_id) LEFT JOIN stores USING (store_id)"""
+    FROM ({SALES_TRENDS}) t
+    LEFT JOIN products USING (product_id) LEFT JOIN stores USING (store_id)"""

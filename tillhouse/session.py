@@ -35,6 +35,7 @@ TUNING = {
 
 # Sets what this process keeps in scratch space apart from what any other does.
 _RUN = uuid.uuid4().hex[:12]
+_own_scratch_roots: set[str] = set()
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -64,7 +65,9 @@ def _scratch_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse-{_RUN}"
+    root = f"{shared.rstrip('/')}/tillhouse-{_RUN}"
+    _own_scratch_roots.add(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -81,7 +84,8 @@ def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder and schemas that this process made, once their results are used."""
     for (schema,) in spark.sql(f"SHOW SCHEMAS LIKE 'scratch_{_RUN}_*'").collect():
         spark.sql(f"DROP SCHEMA {schema} CASCADE")
-    files.remove_folder(spark, _scratch_root(spark))
+    while _own_scratch_roots:
+        files.remove_folder(spark, _own_scratch_roots.pop())
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -24,7 +24,7 @@ def drop_folder() -> Column:
 
 
 def drop_id() -> Column:
-    """From the :func:`drop_folder`, the end of the name (``sales_4711.csv``), or the path's hash."""
+    """From the :func:`drop_folder`, the end of the name (``sales_4711.csv``), or a path hash."""
     return F.coalesce(
         _number_in("_metadata.file_path", _IN_DROP_FOLDER, 1),
         _number_in("_metadata.file_name", _NUMBERED_FILE, 1),

@@ -108,3 +108,4 @@ PRODUCTS = Feed(
 
 MASTER_FEEDS = (CLIENTS, STORES, PRODUCTS)
 FEEDS = (TRANSACTIONS, *MASTER_FEEDS)
+FEED_OF = {feed.entity: feed for feed in FEEDS}

@@ -25,7 +25,9 @@ _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 def deposit(landing_files: DataFrame, feed: Feed, folder: str) -> None:
     """Lay a feed's file texts down in a new folder, each as one file in a subfolder of its own."""
     texts = landing_files.where(F.col("entity") == feed.entity)
-    writer = texts.select(deliveries.drop_folder(), "csv_text").write
+    # Creating a small file takes longer than filling it, so they are spread by number, not size.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "drop_id")
+    writer = spread.select(deliveries.drop_folder(), "csv_text").write
     writer.partitionBy(deliveries.DROP_FOLDER).text(folder)
 
 
@@ -110,7 +112,7 @@ def well_formed(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def as_raw_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """Every record as a raw row. A malformed one is all in the id column, for cleaning to reject."""
+    """Every record as a raw row. A malformed one is all in the id column, to be rejected."""
     values = {name: F.when(~F.col("is_malformed"), F.col(name)) for name in feed.columns}
     values[feed.id_column] = values[feed.id_column].otherwise(F.col("record"))
     return records.withColumns(values).select(*feed.raw_schema.names)

@@ -22,8 +22,10 @@ FIRST_DELIVERIES = TableSpec.of(
 )
 
 
-def ingest_lines(drops: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append every arriving row exactly once: cleaned to the lines, or as it is to the quarantine."""
+def ingest_lines(
+    drops: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append every arriving row exactly once: cleaned to the lines, or raw to the quarantine."""
     lines, quarantine = warehouse.table(STREAMED_LINES), warehouse.table(STREAMED_QUARANTINE)
     lines.create_if_missing(cleaning.clean_transactions(drops).schema)
 
