@@ -2,9 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.queries.archive import AS_OF
+from tillhouse.sources import files
 from tillhouse.sources.feeds import BRAND_MAPPING_SCHEMA, FEEDS, LANDING_FILES_SCHEMA, Feed
+from tillhouse.sources.tables import Table
 
 LINE_SCHEMA = (
     "transaction_id bigint, client_id bigint, transaction_date date, hour int, minute int, "
@@ -36,6 +40,40 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def fail_next_commit(table: Table, after_commit: bool = False) -> Iterator[None]:
+    """Make the next change to a table raise, just before or just after it is committed."""
+    create_text, failures = files.create_text, []
+
+    def fail_once(spark: SparkSession, path: str, text: str) -> None:
+        is_due = not failures and path.startswith(f"{table.path}/")
+        if after_commit or not is_due:
+            create_text(spark, path, text)
+        if is_due:
+            failures.append(path)
+            raise OSError("a storage failure made up for the test")
+
+    with mock.patch.object(files, "create_text", fail_once):
+        yield
+    assert failures, "the table was never changed"
+
+
 def days_ago(days: int) -> date:
     return AS_OF - timedelta(days=days)
 
@@ -61,7 +99,7 @@ def _arrow_table(rows: Iterable[Mapping | Sequence], schema: StructType | str) -
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable = ()) -> DataFrame:
     """Rows, as dicts or tuples, as a DataFrame; what a row leaves out is null."""
-    return spark.createDataFrame(_arrow_table(rows, schema))
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
 def lines_frame(spark: SparkSession, *lines: dict) -> DataFrame:
@@ -69,7 +107,8 @@ def lines_frame(spark: SparkSession, *lines: dict) -> DataFrame:
 
 
 def _delivered(rows: Iterable[Mapping]) -> list[dict]:
-    return [{"drop_id": 1, "line_no": n, "dropped_at": NOON, **row} for n, row in enumerate(rows, 1)]
+    numbered = enumerate(rows, 1)
+    return [{"drop_id": 1, "line_no": n, "dropped_at": NOON, **row} for n, row in numbered]
 
 
 def raw_frame(spark: SparkSession, feed: Feed, *rows: dict) -> DataFrame:
@@ -109,7 +148,7 @@ def in_order(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -> None:
-    """Compare rows in any order, repeats included, allowing doubles to differ in the last digits."""
+    """Compare rows in any order, repeats included, with doubles equal but for the last digits."""
     actual = sorted(result if isinstance(result, list) else in_order(result), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
 
@@ -123,10 +162,12 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """Compare names, types and rows with those of a DuckDB statement over an archive."""
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
+    """Compare names, types and rows with a DuckDB statement's; gives the number of rows."""
     stated = duckdb_over(folder).sql(statement)
     types = [str(data_type).lower() for data_type in stated.types]
     columns = [(name, SPARK_TYPE_OF.get(kind, kind)) for name, kind in zip(stated.columns, types)]
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-    assert_rows(result, stated.fetchall())
+    rows = stated.fetchall()
+    assert_rows(result, rows)
+    return len(rows)

@@ -17,7 +17,7 @@ from tillhouse.plans.layout_trial import layout_benefits
 from tillhouse.plans.legacy_run import run_legacy_job
 from tillhouse.plans.retries import Retry
 from tillhouse.queries.index import all_queries
-from tillhouse.sources.dictionary import DAILY_TABLES, QUARANTINE
+from tillhouse.sources.dictionary import DAILY_TABLES
 from tillhouse.sources.feeds import FEED_OF, MASTER_FEEDS, TRANSACTIONS
 from tillhouse.sources.raw import read_brand_mapping
 from tillhouse.sources.warehouse import Warehouse
@@ -188,10 +188,13 @@ def predict(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a SQL statement on the tables of the daily build, such as silver.customer."""
+    """Run SQL on the daily tables (silver.customer) and on any other (live_drop_report)."""
     warehouse = _warehouse(spark, options)
-    for spec in (*DAILY_TABLES, *QUARANTINE.values()):
-        warehouse.register(spec)
+    for spec in DAILY_TABLES:
+        if warehouse.table(spec).version():
+            warehouse.register(spec)
+    for name, table in warehouse.all_tables().items():
+        table.read().createOrReplaceTempView(name)
     return spark.sql(options.statement)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.affinity import Purchases
+from tillhouse.operators.baskets import BASKET_KEY
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.session import materialize, run_together
@@ -22,6 +23,9 @@ HIT_RATE = TableSpec.of("models", "recommendation_hits", "Hit rate on the held-o
 
 HELD_OUT_DAYS = 30
 
+# Two clients on one receipt say nothing about what goes together.
+VISIT = ("client_id", *BASKET_KEY)
+
 # The support and the confidence below which a pairing is taken for chance.
 MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.05
@@ -75,7 +79,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     spark = history.sparkSession
     bought = history.groupBy("client_id", "product_id").agg(F.count("*").alias("lines"))
     purchases, bought = run_together(
-        spark, [lambda: Purchases(history), lambda: materialize(bought, "bought")]
+        spark, [lambda: Purchases(history, VISIT), lambda: materialize(bought, "bought")]
     )
     most_sold_first = [F.desc("baskets"), "product_id"]
     steps = [

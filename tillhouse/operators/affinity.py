@@ -1,11 +1,13 @@
 """Products that are bought together, counted exactly for baskets of any size.
 
 Products too rare to reach the threshold are dropped first. An ordinary basket then contributes a
-bounded number of pairs. A wide one (a bulk order, a stuck receipt number) is never paired out:
-it is only searched for the pairs that it could lift over the threshold.
+bounded number of pairs. A wide one (a bulk order, a stuck receipt number) is only searched for the
+pairs that it could lift over the threshold. That leaves the products which are in so many wide
+baskets that these alone could make a pair frequent; those are counted tile by tile.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,18 +18,22 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize, run_together
 
 ORDINARY_WIDTH = 200
+PAIRS_PER_TASK = 5_000_000
 PAIR = ("product_a", "product_b")
 
 
 class Purchases:
     """The distinct purchased products of every basket, stored for the passes that follow."""
 
-    def __init__(self, lines: DataFrame, ordinary_width: int = ORDINARY_WIDTH):
-        bought = lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-        items = bought.select(*BASKET_KEY, "product_id").distinct()
-        self.items = materialize(items, "basket-items").select(
-            F.struct(*BASKET_KEY).alias("basket"), "product_id"
-        )
+    def __init__(
+        self,
+        lines: DataFrame,
+        basket_key: Sequence[str] = BASKET_KEY,
+        ordinary_width: int = ORDINARY_WIDTH,
+    ):
+        bought = lines.where("quantity > 0 AND product_id IS NOT NULL")
+        items = materialize(bought.select(*basket_key, "product_id").distinct(), "basket-items")
+        self.items = items.select(F.struct(*basket_key).alias("basket"), "product_id")
         self.ordinary_width = ordinary_width
         self.widths = self.items.groupBy("basket").agg(F.count("*").alias("width"))
         per_product = self.items.groupBy("product_id").agg(F.count("*").alias("baskets"))
@@ -117,6 +123,12 @@ def _tiled_pairs(items: DataFrame, tile_width: int) -> DataFrame:
     A basket is cut into tiles that go to different tasks, so none is held or paired in one place.
     """
     tile_counts = items.groupBy("basket").agg(F.ceil(F.count("*") / tile_width).alias("tiles"))
+    tile_counts = materialize(tile_counts, "tile-counts")
+    (tile_pairs,) = tile_counts.agg(F.zeroifnull(F.sum(F.pow("tiles", 2)))).first()
+    # Spark would size these tasks by their few input bytes, and not by the pairs that they count.
+    tasks = math.ceil(tile_pairs * tile_width**2 / PAIRS_PER_TASK)
+    tasks = max(tasks, items.sparkSession.sparkContext.defaultParallelism)
+
     items = lookup(items, tile_counts, "basket")
     tile = (F.pmod(F.xxhash64("product_id"), "tiles") + 1).alias("tile")
     tiles = items.groupBy("basket", tile).agg(F.collect_list("product_id").alias("products"))
@@ -125,8 +137,10 @@ def _tiled_pairs(items: DataFrame, tile_width: int) -> DataFrame:
         F.col("product_id").alias("product_a"),
         F.explode(F.sequence(F.lit(1), "tiles")).alias("tile"),
     )
+    meeting = ["basket", "tile"]
     return (
-        lookup(visitors, tiles.hint("shuffle_hash"), "basket", "tile", how="inner")
+        visitors.repartition(tasks, *meeting)
+        .join(tiles.repartition(tasks, *meeting).hint("shuffle_hash"), meeting)
         .select("product_a", F.explode("products").alias("product_b"))
         .where("product_a < product_b")
     )

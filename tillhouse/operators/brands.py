@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
+from tillhouse.functions.literals import struct_array
 from tillhouse.functions.measures import sales_totals
 from tillhouse.functions.parsing import spelling
 from tillhouse.operators.cleaning import identified
@@ -37,15 +38,15 @@ def close_names(spellings: DataFrame, names: DataFrame, max_edits: int) -> DataF
     # The intact piece has at most one edit per piece on either side of it, which limits its shift.
     spread = range(-max_edits, max_edits + 1)
     alignments = [
-        [growth, index, shift]
+        (growth, index, shift)
         for growth, index, shift in product(spread, range(pieces), spread)
         if abs(shift) <= index and abs(growth - shift) <= max_edits - index
     ]
-    growth, index, shift = (F.col("alignment")[position] for position in range(3))
+    aligned = F.inline(struct_array(alignments, "growth int, index int, shift int"))
     probes = (
-        spellings.select("spelling", F.explode(F.lit(alignments)).alias("alignment"))
-        .withColumns({"length": F.length("spelling") - growth, "index": index})
-        .select("spelling", "length", "index", _piece("spelling", shift, pieces).alias("piece"))
+        spellings.select("spelling", aligned)
+        .withColumn("length", F.length("spelling") - F.col("growth"))
+        .withColumn("piece", _piece("spelling", F.col("shift"), pieces))
     )
     distance = F.levenshtein("spelling", "name", max_edits)
     return (

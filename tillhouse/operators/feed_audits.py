@@ -176,7 +176,7 @@ def store_type_variants(raw_stores: DataFrame) -> DataFrame:
     store_type = spelling("raw_type")
     return (
         cleaning.identified(raw_stores, STORES)
-        .withColumnRenamed("type", "raw_type")
+        .withColumnRenamed("store_type", "raw_type")
         .groupBy("raw_type")
         .agg(
             store_type.alias("store_type"),

@@ -10,8 +10,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.literals import struct_array
 from tillhouse.sources import files
 
 Result = TypeVar("Result")
@@ -107,9 +108,7 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of a report as a DataFrame. Made of literals, it needs no Python on executors."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    literals = F.array(*(F.struct(*map(F.lit, row)).cast(fields) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(literals.cast(ArrayType(fields))))
+    return spark.range(1, numPartitions=1).select(F.inline(struct_array(rows, schema)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

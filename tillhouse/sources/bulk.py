@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.sources import deliveries
 from tillhouse.sources.feeds import TRANSACTIONS, Feed
+from tillhouse.sources.raw import STANDARD_CSV
 
 _MALFORMED = "_malformed"
 
@@ -17,7 +18,7 @@ def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     others' fails the read. Sales hold no free text, so their files are split between tasks at line
     ends; a master file's quoted fields may span lines. ``line_no`` rises within a file, with gaps.
     """
-    options = {"header": True, "escape": '"', "multiLine": feed is not TRANSACTIONS}
+    options = {**STANDARD_CSV, "multiLine": feed is not TRANSACTIONS}
     header = spark.read.csv(path, **options).columns
     as_written = {name.strip().lower(): name for name in reversed(header)}
     absent = [name for name in feed.columns if name not in as_written]

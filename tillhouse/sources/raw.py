@@ -11,9 +11,11 @@ RAW_FORMATS = {"export": "csv", "parquet": "parquet"}
 # A quoted field may span lines, so a CSV file cannot be split between tasks and has to stay small.
 RECORDS_PER_CSV_FILE = 1_000_000
 
+# Quotes are escaped by doubling alone. By default a backslash and a NUL would be special too.
+STANDARD_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
+    **STANDARD_CSV,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -63,5 +65,5 @@ def read_brand_mapping(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup from brand alias to canonical brand: a ``.csv`` file, or else Parquet."""
     reader = spark.read.schema(BRAND_MAPPING_SCHEMA)
     if path.lower().endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path, **STANDARD_CSV, enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)

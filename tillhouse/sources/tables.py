@@ -141,7 +141,7 @@ class Table:
         if commit["key"] and len(commit["writes"]) > 1:
             newest_first = Window.partitionBy(*commit["key"]).orderBy(F.desc(WRITE_ID))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
+        return rows.selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, based_on: int, earlier: Sequence[str] = ()) -> dict:
         """Write rows where no reader looks yet, and return the commit that would publish them."""

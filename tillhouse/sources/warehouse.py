@@ -73,6 +73,15 @@ class Warehouse:
         path = f"{self.root}/{spec.layer}/{spec.table}"
         return Table(self.spark, path, spec.key, spec.partition_by)
 
+    def all_tables(self) -> dict[str, Table]:
+        """Every table that has been written, as ``<layer>_<table>``."""
+        found = {
+            f"{layer}_{name}": Table(self.spark, f"{self.root}/{layer}/{name}")
+            for layer in files.list_names(self.spark, self.root)
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+        }
+        return {name: table for name, table in found.items() if table.version()}
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows without their audit timestamps."""
         return self.table(spec).read().drop(*spec.stamps)
