@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that a result which depends on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",

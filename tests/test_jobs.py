@@ -192,5 +192,6 @@ def test_an_older_layer_runs_alone_and_a_missing_gold_folder_fails(spark, odd_ar
         for _ in range(2)
     )
     assert first == second and [row.layer for row in first] == ["silver"]
+    assert len(list((tmp_path / "silver" / "_replaced").iterdir())) == 1
     with pytest.raises(legacy_run.MissingOutputError):
         legacy_run.validate_outputs(spark, output, legacy_run.LAYERS["gold"])

@@ -1,13 +1,15 @@
 """The older nightly job: the customer layer, then the store KPIs, as plain Parquet folders."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import legacy
 from tillhouse.plans.intake import Source
@@ -77,14 +79,25 @@ def uncleaned(raw: Callable[[Feed], DataFrame]) -> Bronze:
     return Bronze(lambda feed: legacy.uncleaned_records(raw(feed), feed))
 
 
+def _replace_folder(rows: DataFrame, folder: str) -> None:
+    """Put complete new files in a folder's place. The earlier ones are kept in ``_replaced``."""
+    spark, (parent, _, name) = rows.sparkSession, folder.rpartition("/")
+    attempt = f"{name}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{parent}/_{attempt}")
+    if files.exists(spark, folder):
+        files.move(spark, folder, f"{parent}/_replaced/{attempt}")
+    files.move(spark, f"{parent}/_{attempt}", folder)
+
+
 def write_output(output: Output, data: Bronze, output_path: str, as_of: date) -> DataFrame:
     """Overwrite an output's own folder, log its row count and a preview, and read it back."""
-    rows = stamped(output.build(data, as_of), *output.stamps)
-    rows.write.mode("overwrite").parquet(output.path(output_path))
+    rows, written = stamped(output.build(data, as_of), *output.stamps), Observation()
+    _replace_folder(rows.observe(written, F.count("*").alias("rows")), output.path(output_path))
+    log.info("%s has %d rows", output.name, written.get["rows"])
     stored = rows.sparkSession.read.schema(rows.schema).parquet(output.path(output_path))
     if log.isEnabledFor(logging.INFO):
         preview = "\n".join(str(row.asDict()) for row in stored.take(PREVIEW_ROWS))
-        log.info("%s has %d rows, such as:\n%s", output.name, stored.count(), preview)
+        log.info("%s starts with:\n%s", output.name, preview)
     return stored.drop(*output.stamps)
 
 

@@ -39,9 +39,15 @@ _RUN = uuid.uuid4().hex[:12]
 _own_scratch_roots: set[str] = set()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``TUNING`` settings that the session has not set itself."""
-    for name, value in TUNING.items():
+    """Apply the ``TUNING`` and fit shuffles to the cores, wherever the session has not chosen."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if _is_local(spark) else max(200, 3 * cores)
+    for name, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -62,7 +68,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()

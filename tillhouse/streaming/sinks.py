@@ -57,7 +57,7 @@ def keep_adding(
     here each batch is an ordinary job in which Spark sizes the joins and splits their hot keys.
     Columns are summed, unless ``combiners`` has another aggregate for them.
     """
-    schema = summarize(stream).schema
+    schema = (table.read() if table.version() else summarize(stream)).schema
     measures = [name for name in schema.names if name not in table.key]
     combined = [combiners.get(name, F.sum)(name).alias(name) for name in measures]
 
