@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("tillhouse-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture

@@ -52,6 +52,11 @@ def test_failed_checks_set_the_exit_status_on_request(run, capsys):
     assert "valid_date_range:transaction_date (1)" in capsys.readouterr().err
 
 
+def test_a_mistyped_path_is_named(run, capsys):
+    assert run(f"load clients --data-path @/nwe {WAREHOUSE}") == cli.INPUT_MISSING
+    assert "nwe/clients" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [
@@ -78,6 +83,21 @@ def test_a_stream_grades_drops_against_the_stored_master_data(run, capsys):
     assert "|9|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_streamed_table_can_be_compacted_between_runs(run, folder, capsys):
+    (folder / "inbox").mkdir()
+    for drop_id, receipts in enumerate(["1", "12", "23"]):
+        records = "".join(f"{receipt},1,2026-0{receipt}-01\n" for receipt in receipts)
+        text = f"transaction_id,quantity,date\n{records}"
+        (folder / "inbox" / f"sales_{drop_id}.csv").write_text(text)
+        run(f"stream first-deliveries --inbox @/inbox {WAREHOUSE}")
+        if drop_id == 1:
+            run(f"optimize --streamed {WAREHOUSE} --retries 0")
+    statement = "SELECT count(*), sum(drop_id) FROM bronze_first_delivered_transactions"
+    run(f"sql {WAREHOUSE}", statement)
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "store_id|2|2|0|" in printed and "|3|3|" in printed
+
+
 def test_the_older_job_can_skip_a_layer(run, folder):
     run("legacy --data-path @/data/{entity}_all.csv --output-path @/older --skip-silver")
     assert [layer.name for layer in (folder / "older").iterdir()] == ["gold"]

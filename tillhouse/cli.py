@@ -20,6 +20,7 @@ from tillhouse.sources.feeds import FEED_OF, MASTER_FEEDS
 from tillhouse.streaming.inbox import INBOX_FORMATS
 
 CHECKS_FAILED = 3
+INPUT_MISSING = 4
 
 _BRAND_MAPPING_HELP = "the lookup from brand_alias to canonical_brand, as .csv or Parquet"
 
@@ -96,7 +97,9 @@ def build_parser() -> ArgumentParser:
     add(commands.check, _warehouse, _as_of, _stop_on_error)
     add(commands.reconcile, _source, _warehouse)
     add(commands.document, _warehouse)
-    add(commands.optimize, _warehouse, _file_size, _retries)
+    add(commands.optimize, _warehouse, _file_size, _retries).add_argument(
+        "--streamed", action="store_true", help="the streamed lines instead; stop their streams"
+    )
     add(commands.partition, _warehouse, _file_size)
     add(commands.compare_layouts, _warehouse, _as_of)
     add(commands.benchmark, _warehouse).add_argument("--timed-runs", type=int, default=3)
@@ -140,9 +143,9 @@ def run(spark: SparkSession, options: Namespace) -> int:
     """Run a parsed command, save or print its result, and give the exit status."""
     try:
         result = options.command(spark, options)
-    except DataCheckError as failure:
-        print(failure, file=sys.stderr)
-        return CHECKS_FAILED
+    except (DataCheckError, FileNotFoundError) as failure:
+        print(f"tillhouse: {failure}", file=sys.stderr)
+        return CHECKS_FAILED if isinstance(failure, DataCheckError) else INPUT_MISSING
     if result is not None and options.save_to:
         result.write.parquet(options.save_to)
     elif result is not None:

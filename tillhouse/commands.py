@@ -17,7 +17,7 @@ from tillhouse.plans.layout_trial import layout_benefits
 from tillhouse.plans.legacy_run import run_legacy_job
 from tillhouse.plans.retries import Retry
 from tillhouse.queries.index import all_queries
-from tillhouse.sources.dictionary import DAILY_TABLES
+from tillhouse.sources.dictionary import BUSINESS_TABLES, DAILY_TABLES
 from tillhouse.sources.feeds import FEED_OF, MASTER_FEEDS, TRANSACTIONS
 from tillhouse.sources.raw import read_brand_mapping
 from tillhouse.sources.warehouse import Warehouse
@@ -78,8 +78,10 @@ def document(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def optimize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compact the silver and gold tables and cluster each on its filter columns (weekly)."""
-    target = options.target_file_mb * 2**20
-    return upkeep.optimize_tables(_warehouse(spark, options), target, _retry(options))
+    warehouse, specs = _warehouse(spark, options), BUSINESS_TABLES
+    if options.streamed:
+        specs = [spec for spec in ingest.APPENDED_TABLES if warehouse.table(spec).version()]
+    return upkeep.optimize_tables(warehouse, specs, options.target_file_mb * 2**20, _retry(options))
 
 
 def partition(spark: SparkSession, options: Namespace) -> DataFrame:

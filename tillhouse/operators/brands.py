@@ -133,7 +133,7 @@ def sales_at_sale_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales by the brand that a product had on the day of the sale and the one it has now.
 
     A period covers the whole of the day on which it starts, and the first one all time before it.
-    Lines are reduced to one row per product and day before they meet the periods.
+    Lines and periods are both reduced to at most one row per product and day before they meet.
     """
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("version_no"))
     periods = history.select(
@@ -144,6 +144,7 @@ def sales_at_sale_time(lines: DataFrame, history: DataFrame) -> DataFrame:
         F.first("brand").over(newest_first).alias("current_brand"),
     )
     day, from_day, until_day = map(F.col, ("transaction_date", "from_day", "until_day"))
+    periods = periods.where(F.coalesce(from_day < until_day, F.lit(True)))
     product_days = (
         lines.where(day.isNotNull())
         .groupBy("product_id", day)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at_hour, month_of
@@ -16,6 +16,7 @@ from tillhouse.functions.parsing import (
 )
 from tillhouse.operators import cleaning
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.ranking import with_previous
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import STORE_TYPES, STORES, TRANSACTIONS, Feed
 
@@ -161,10 +162,9 @@ def arrival_gaps(raw_transactions: DataFrame) -> DataFrame:
     served = raw_transactions.groupBy(
         at_hour(F.to_date("dropped_at"), F.hour("dropped_at")).alias("gap_end")
     ).agg(F.count("*").alias("backlog_rows"), F.count_distinct("drop_id").alias("backlog_drops"))
-    # One row per clock hour: under 9,000 a year whatever the volume, so a single window will do.
-    previous = F.lag("gap_end").over(Window.orderBy("gap_end"))
     return (
-        served.withColumn("gap_start", previous + F.expr("interval 1 hour"))
+        with_previous(served, "gap_end", "last_served")
+        .withColumn("gap_start", F.expr("last_served + interval 1 hour"))
         .withColumn("missing_hours", F.expr("bigint(gap_end - gap_start) div 3600"))
         .where(F.col("missing_hours") > 0)
         .select("gap_start", "gap_end", "missing_hours", "backlog_rows", "backlog_drops")

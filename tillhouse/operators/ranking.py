@@ -1,7 +1,7 @@
 """Exact ranks over a whole table, without a window that funnels it through one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,18 +9,34 @@ from pyspark.sql import functions as F
 from tillhouse.session import materialize
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows cut into numbered ranges; stored, because sampled bounds differ from run to run."""
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged, "ranges")
+
+
+def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the next smaller value of a column without repeats or nulls; null for the smallest.
+
+    Each range is handled by its own task, and only its last value is collected for the next.
+    """
+    ranged = _in_ranges(rows, [column])
+    lasts = sorted(ranged.groupBy("_range").agg(F.max(column).cast("string")).collect())
+    handed_on = {index: last for (_, last), (index, _) in pairwise(lasts)}
+    by_range = [handed_on.get(index) for index in range(max(handed_on, default=0) + 1)]
+    before_range = F.get(F.lit(by_range), "_range").cast(rows.schema[column].dataType)
+    within_range = F.lag(column).over(Window.partitionBy("_range").orderBy(column))
+    return ranged.withColumn(name, F.coalesce(within_range, before_range)).drop("_range")
+
+
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
     """Add the summed integer ``weight`` of each row and all before it; ``order`` must have no ties.
 
-    The rows are cut into ranges, each range is summed by its own task, and only one total per
-    range is collected to offset the next. The ranges are stored because their bounds are sampled
-    and could differ if computed again.
+    Each range is summed by its own task, and only its total is collected to offset the next.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
+    ranged = _in_ranges(rows, order)
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     per_range = (totals.get(index, 0) for index in range(max(totals, default=0)))
     offset = F.lit(list(accumulate(per_range, initial=0)))[F.col("_range")]

@@ -1,6 +1,7 @@
 """Jobs that change how tables lie on disk and never what they hold."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from tillhouse.functions.measures import sales_totals
 from tillhouse.operators.layout import count_changed_rows, z_ordered
 from tillhouse.plans.retries import Retry
 from tillhouse.session import run_together, small_frame
-from tillhouse.sources.dictionary import BRONZE_TRANSACTIONS, BUSINESS_TABLES
+from tillhouse.sources.dictionary import BRONZE_TRANSACTIONS, BUSINESS_TABLES, LINE_FILTERS
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
@@ -25,7 +26,7 @@ MONTHLY_TRANSACTIONS = TableSpec.of(
     "transactions_by_month",
     "The sales lines partitioned by month, for time-range queries.",
     partition_by=(MONTH,),
-    cluster_by=("transaction_date", "client_id", "store_id"),
+    cluster_by=LINE_FILTERS,
 )
 OPTIMIZE_SCHEMA = (
     "table_name string, cluster_columns string, rows_before bigint, rows_after bigint, "
@@ -54,8 +55,8 @@ def optimize_table(
     table = warehouse.table(spec)
 
     def arrange(stored: DataFrame) -> DataFrame:
-        file_count = min(files_needed(table, target_file_bytes), len(stored.inputFiles()))
-        return z_ordered(stored, [F.col(name) for name in spec.cluster_by], file_count)
+        file_count = min(files_needed(table, target_file_bytes), len(stored.inputFiles()) or 1)
+        return z_ordered(stored, [*map(F.col, spec.cluster_by)], file_count, spec.partition_by)
 
     def audit(before: DataFrame, after: DataFrame) -> tuple[int, ...]:
         rows_before, rows_after, changed = count_changed_rows(before, after)
@@ -64,17 +65,21 @@ def optimize_table(
         return rows_before, rows_after, changed, len(before.inputFiles()), len(after.inputFiles())
 
     figures = table.rewrite(arrange, audit)
-    warehouse.register(spec)
+    if spec in BUSINESS_TABLES:
+        warehouse.register(spec)
     return spec.name, ",".join(spec.cluster_by), *figures
 
 
 def optimize_tables(
-    warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, retry: Retry = Retry()
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec] = BUSINESS_TABLES,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    retry: Retry = Retry(),
 ) -> DataFrame:
-    """The weekly upkeep: :func:`optimize_table` for the silver table and the three gold ones."""
+    """The weekly upkeep: :func:`optimize_table` for each table, by default silver and gold."""
     steps = [
         partial(retry.run, spec.name, partial(optimize_table, warehouse, spec, target_file_bytes))
-        for spec in BUSINESS_TABLES
+        for spec in specs
     ]
     return small_frame(warehouse.spark, run_together(warehouse.spark, steps), OPTIMIZE_SCHEMA)
 

@@ -10,7 +10,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import quality
 from tillhouse.plans.layers import build, publish_business_tables
 from tillhouse.queries.archive import AS_OF, Archive
-from tillhouse.session import materialize_all
+from tillhouse.session import materialize, materialize_all
 from tillhouse.sources import dictionary
 from tillhouse.sources.feeds import FEEDS, STORES, TRANSACTIONS
 from tillhouse.sources.warehouse import Warehouse
@@ -76,6 +76,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Control totals from the raw sales to the reports, showing where anything goes missing."""
     archive = Archive(spark, data_dir)
+    unused = ("hour", "minute", "is_sign_corrected", *TRANSACTIONS.delivery_columns)
+    archive.lines = materialize(archive.lines.drop(*unused), "lines")
     built = partial(build, bronze=archive, as_of=as_of)
     return quality.reconciliation(archive.raw(TRANSACTIONS), archive, built)
 

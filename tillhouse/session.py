@@ -40,7 +40,7 @@ _own_scratch_roots: set[str] = set()
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.sources import deliveries
+from tillhouse.sources import deliveries, files
 from tillhouse.sources.feeds import TRANSACTIONS, Feed
 from tillhouse.sources.raw import STANDARD_CSV
 
@@ -19,14 +19,15 @@ def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     ends; a master file's quoted fields may span lines. ``line_no`` rises within a file, with gaps.
     """
     options = {**STANDARD_CSV, "multiLine": feed is not TRANSACTIONS}
-    header = spark.read.csv(path, **options).columns
+    paths = files.matching(spark, path)
+    header = spark.read.csv(paths, **options).columns
     as_written = {name.strip().lower(): name for name in reversed(header)}
     absent = [name for name in feed.columns if name not in as_written]
     text = (
         spark.read.schema(StructType([StructField(n, StringType()) for n in [*header, _MALFORMED]]))
         # With column pruning the parser would not notice a field too many or too few.
         .options(**options, enforceSchema=False, columnPruning=False)
-        .csv(path, columnNameOfCorruptRecord=_MALFORMED)
+        .csv(paths, columnNameOfCorruptRecord=_MALFORMED)
     )
 
     def field(name: str) -> Column:

@@ -3,6 +3,9 @@
 from tillhouse.sources.feeds import CLIENTS, FEEDS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.sources.warehouse import TableSpec
 
+# What tables of sales lines are usually filtered on.
+LINE_FILTERS = ("transaction_date", "client_id", "store_id")
+
 _DROP_ID = {"drop_id": "The file that the record came in."}
 _LINE_NO = {"line_no": "The record's position in that file, from 1."}
 _DROPPED_AT = {"dropped_at": "When that file was deposited."}

@@ -21,6 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or glob names; it is an error if there are none."""
+    system, location = _locate(spark, pattern)
+    found = [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+    if not found:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return found
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

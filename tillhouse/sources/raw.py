@@ -9,7 +9,7 @@ from tillhouse.sources.feeds import BRAND_MAPPING_SCHEMA, Feed
 RAW_FORMATS = {"export": "csv", "parquet": "parquet"}
 
 # A quoted field may span lines, so a CSV file cannot be split between tasks and has to stay small.
-RECORDS_PER_CSV_FILE = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 # Quotes are escaped by doubling alone. By default a backslash and a NUL would be special too.
 STANDARD_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -34,11 +34,7 @@ READ_OPTIONS = {
     "parquet": {},
 }
 WRITE_OPTIONS = {
-    "export": {
-        **_CSV_DIALECT,
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "maxRecordsPerFile": RECORDS_PER_CSV_FILE,
-    },
+    "export": {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
     "parquet": {},
 }
 
@@ -54,11 +50,15 @@ def read_raw(spark: SparkSession, path: str, feed: Feed, file_format: str = "par
 
 
 def write_raw(
-    raw: DataFrame, folder: str, file_format: str = "export", partition_by: str | None = None
+    raw: DataFrame,
+    folder: str,
+    file_format: str = "export",
+    partition_by: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Lay a raw table down in a new folder, so that reading it gives back every value."""
     writer = raw.write.format(RAW_FORMATS[file_format]).options(**WRITE_OPTIONS[file_format])
-    writer.save(folder, partitionBy=partition_by)
+    writer.save(folder, partitionBy=partition_by, maxRecordsPerFile=rows_per_file)
 
 
 def read_brand_mapping(spark: SparkSession, path: str) -> DataFrame:

@@ -10,13 +10,15 @@ from tillhouse.functions.dates import to_micros
 from tillhouse.session import scratch_folder
 from tillhouse.sources import files, landing
 from tillhouse.sources.feeds import TRANSACTIONS
-from tillhouse.sources.raw import RAW_FORMATS, READ_OPTIONS, write_raw
+from tillhouse.sources.raw import RAW_FORMATS, READ_OPTIONS, ROWS_PER_FILE, write_raw
 
 INBOX_FORMATS = ("landing", *RAW_FORMATS)
 
 # A backlog after an outage is worked off in batches of this size, not in one.
 MAX_BATCH_BYTES = 64 * 2**30
 
+_FEWEST_ROWS_PER_FILE = 20_000
+
 
 def read_drops(
     spark: SparkSession, inbox: str, file_format: str = "landing", max_bytes: int = MAX_BATCH_BYTES
@@ -30,6 +32,17 @@ def read_drops(
     return reader.load(inbox, RAW_FORMATS[file_format], TRANSACTIONS.raw_schema)
 
 
+def _write_stretches(raw: DataFrame, folder: str, file_format: str, stretches: int) -> None:
+    """Cut the rows by time of deposit into about equal stretches, each with a file per core."""
+    time = to_micros(F.col("dropped_at"))
+    ends = F.percentile_approx(time, [(n + 1) / stretches for n in range(stretches)], 100)
+    row_count, cuts = raw.agg(F.count("*"), F.coalesce(ends, F.array())).first()
+    stretch = sum(((time > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    per_core = row_count // (stretches * raw.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
+    write_raw(raw.withColumn("stretch", stretch), folder, file_format, "stretch", rows_per_file)
+
+
 def replay(
     raw: DataFrame,
     start_job: Callable[[DataFrame], StreamingQuery],
@@ -38,17 +51,12 @@ def replay(
 ) -> None:
     """Feed archived sales to a streaming job in order of deposit, for instance to backfill it.
 
-    The rows are cut into about equal stretches of time. Each stretch is moved into a new inbox, and
-    the job is started from its checkpoint and left to run until it has nothing more to read.
+    One stretch of time after another is moved into a new inbox. After each, the job is started
+    from its checkpoint and left to run until it has nothing more to read.
     """
     spark = raw.sparkSession
     folder = scratch_folder(spark, "replay")
-    timed = raw.withColumn("time", to_micros(F.col("dropped_at")))
-    cuts = timed.approxQuantile("time", [n / batches for n in range(1, batches)], 0.01)
-    stretch = sum(((F.col("time") > cut).cast("int") for cut in cuts), F.lit(0))
-    stretches = timed.withColumn("stretch", stretch).drop("time")
-    write_raw(stretches, f"{folder}/waiting", file_format, partition_by="stretch")
-
+    _write_stretches(raw, f"{folder}/waiting", file_format, batches)
     files.make_folder(spark, f"{folder}/inbox")
     for index in range(batches):
         if files.exists(spark, waiting := f"{folder}/waiting/stretch={index}"):

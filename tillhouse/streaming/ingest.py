@@ -7,19 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators import cleaning
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import MONTH_NUMBER, in_months_of, with_month_number
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.dictionary import LINE_FILTERS
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming import sinks
 
-STREAMED_LINES = TableSpec.of("bronze", "streamed_transactions", "Cleaned lines as they arrive.")
+STREAMED_LINES = TableSpec.of(
+    "bronze", "streamed_transactions", "Cleaned lines as they arrive.", cluster_by=LINE_FILTERS
+)
 STREAMED_QUARANTINE = TableSpec.of("quarantine", "streamed_transactions", "Rejected raw rows.")
 FIRST_DELIVERIES = TableSpec.of(
     "bronze",
     "first_delivered_transactions",
     "Cleaned lines as they arrive, without those that were delivered before.",
     partition_by=(MONTH_NUMBER,),
+    cluster_by=LINE_FILTERS,
 )
+APPENDED_TABLES = (STREAMED_LINES, FIRST_DELIVERIES)
 
 
 def ingest_lines(
@@ -39,25 +44,43 @@ def ingest_lines(
     return sinks.start(drops, lines, write, every)
 
 
+def _new_and_old(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    new, old = arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
+    return new.unionByName(old)
+
+
+def _receipts_delivered_again(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    varies = [F.min(name) != F.max(name) for name in ("is_new", *TRANSACTIONS.delivery_columns)]
+    return (
+        _new_and_old(arrived, stored)
+        .groupBy("transaction_id")
+        .agg((F.max("is_new") & F.greatest(*varies)).alias("is_suspect"))
+        .where("is_suspect")
+    )
+
+
 def first_deliveries(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``arrived`` lines that belong to the first delivery of their sale.
 
     Lines that are equal in everything but their delivery are one sale. Repeats within its first
     delivery stay, also if that is split over batches, because a product can be scanned twice.
+    Whole lines are compared only for the few receipts that were delivered more than once.
     """
     sale = F.struct(*cleaning.LINE_COLUMNS).alias("sale")
     delivery = F.struct("dropped_at", "drop_id").alias("delivery")
-    receipts = arrived.select("transaction_id").distinct()
-    remembered = lookup(stored, receipts, "transaction_id", how="left_semi")
+    receipts = materialize(_receipts_delivered_again(arrived, stored), "suspect-receipts")
+    suspects, remembered = (
+        lookup(lines, receipts, "transaction_id", how="left_semi") for lines in (arrived, stored)
+    )
     firsts = (
-        remembered.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        _new_and_old(suspects, remembered)
         .groupBy(*cleaning.LINE_COLUMNS)
         .agg(F.min(F.struct("is_new", delivery))["delivery"].alias("delivery"))
         .select(sale, "delivery")
     )
-    kept = lookup(arrived.select("*", sale, delivery), firsts, "sale", "delivery", how="left_semi")
-    return kept.select(*arrived.columns)
+    kept = lookup(suspects.select("*", sale, delivery), firsts, "sale", "delivery", how="left_semi")
+    others = lookup(arrived, receipts, "transaction_id", how="left_anti")
+    return others.unionByName(kept.drop("sale", "delivery"))
 
 
 def filter_redeliveries(

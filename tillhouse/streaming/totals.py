@@ -6,10 +6,11 @@ are streaming aggregations with their state on disk, so a batch costs only what
 small ones need master data; they summarize each batch and add it to the stored rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +67,21 @@ def track_hourly_sales(
     return keep_current(totals, warehouse.table(HOURLY_STORE_SALES), every)
 
 
+def _first_sightings(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    A stream's ``dropDuplicates`` shuffles every row, so all lines of a stuck receipt number would
+    meet in one task. Each task therefore drops its own repeats first.
+    """
+
+    def without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return keys.mapInArrow(without_repeats, keys.schema).dropDuplicates()
+
+
 def customer_standings(lines: DataFrame, as_of: date) -> DataFrame:
     """Metrics, segment and status per known client, with when it was first and last touched.
 
@@ -73,7 +89,7 @@ def customer_standings(lines: DataFrame, as_of: date) -> DataFrame:
     of its own, and those rows are counted.
     """
     lines = lines.where(F.isnotnull("client_id"))
-    new_receipts = lines.select("client_id", "transaction_id").dropDuplicates()
+    new_receipts = _first_sightings(lines.select("client_id", "transaction_id"))
     metrics = (
         lines.select("client_id", "transaction_date", "spend")
         .unionByName(new_receipts, allowMissingColumns=True)
