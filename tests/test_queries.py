@@ -1,9 +1,11 @@
 """Every ready-made query against the SQL that states its result, where there is some."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import assert_matches_sql, data_dir
 from tillhouse.queries.index import all_queries
@@ -19,25 +21,36 @@ def statement_for(name: str) -> str | None:
 STATED = [name for name in QUERIES if statement_for(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_archive, empty_archive):
+    """The selected tests' comparisons, started side by side; on so few rows each mostly waits."""
+
+    def compare(name: str, data: str) -> int:
+        folder = {"odd": odd_archive, "empty": empty_archive}.get(data) or data_dir(data)
+        return assert_matches_sql(QUERIES[name](spark, folder), folder, statement_for(name))
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_archive, name):
-    result = QUERIES[name](spark, odd_archive)
-    rows_compared = assert_matches_sql(result, odd_archive, statement_for(name))
+@pytest.mark.parametrize("data", ["odd", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
+def test_query_gives_the_rows_of_its_sql(comparisons, name, data):
+    rows_compared = comparisons[name, data].result()
     assert rows_compared > 0
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_the_sample_data(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement_for(name))
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_agrees_with_its_sql_on_empty_tables(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_archive, name):
-    result = QUERIES[name](spark, empty_archive)
-    if name in STATED:
-        assert_matches_sql(result, empty_archive, statement_for(name))
-    else:
-        result.collect()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_copes_with_empty_tables(spark, empty_archive, name):
+    QUERIES[name](spark, empty_archive).collect()

@@ -14,6 +14,7 @@ from tillhouse.sources import deliveries
 from tillhouse.sources.feeds import FEEDS, Feed
 
 BYTE_ORDER_MARK = "\ufeff"
+RECORDS_PER_BLOCK = 1000
 
 # A quote that does not enclose a whole field is an ordinary character, so one stray quote cannot
 # swallow the records after it. Possessive quantifiers keep fields of any length off the stack.
@@ -47,21 +48,23 @@ def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return records_in(spark.read, folder, feed)
 
 
-def _fields(record: Column) -> Column:
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
     return F.when(is_quoted, inside).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    """A record's values. Most have no quote at all and need only be split at the commas."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    unquoted = F.transform(as_written, _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
 def _split_files(landing_files: DataFrame) -> DataFrame:
     """Replace each file's text by its ``header`` names and the ``records`` that follow them."""
     records = F.col("records")
-    names = F.transform(_fields(F.get(records, 0)), lambda name: spelling(_unquoted(name)))
+    names = F.transform(_fields(F.get(records, 0)), spelling)
     return (
         landing_files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
         .withColumn("header", F.coalesce(names, F.array()))
@@ -75,24 +78,24 @@ def read_records(landing_files: DataFrame, feed: Feed) -> DataFrame:
 
     Empty fields and the columns that a file lacks (``absent_columns``) are null. A record with more
     or fewer fields than its header ``is_malformed``: only its text, ``record``, can be trusted.
+    A file's records are dealt out in blocks, so that one large file does not fall to one task.
     """
     expected = F.lit(list(feed.columns))
+    layout = {
+        "positions": F.transform(expected, lambda name: F.array_position("header", name)),
+        "absent_columns": F.array_except(expected, "header"),
+        "width": F.size("header"),
+    }
     records = (
         _split_files(landing_files.where(F.col("entity") == feed.entity))
-        .withColumns(
-            {
-                "positions": F.transform(expected, lambda name: F.array_position("header", name)),
-                "absent_columns": F.array_except(expected, "header"),
-                "width": F.size("header"),
-            }
-        )
+        .withColumns(layout)
         .select("*", F.posexplode("records").alias("index", "record"))
+        .repartition("drop_id", F.expr(f"index div {RECORDS_PER_BLOCK}"))
         .withColumn("fields", _fields(F.col("record")))
     )
 
     def field(index: int) -> Column:
-        text = F.get("fields", (F.col("positions")[index] - 1).cast("int"))
-        return F.when(~text.isin("", '""'), _unquoted(text))
+        return F.expr(f"nullif(get(fields, int(positions[{index}]) - 1), '')")
 
     parsed = records.select(
         *(field(index).alias(name) for index, name in enumerate(feed.columns)),
