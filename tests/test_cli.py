@@ -5,6 +5,7 @@ import pytest
 from tests.odd_archive import SALES_HEADER
 from tests.support import assert_rows
 from tillhouse import cli
+from tillhouse.commands import MODELS
 
 # These records are made up for the test.
 FILES = {
@@ -64,6 +65,7 @@ def test_a_mistyped_path_is_named(run, capsys):
         ("reconcile --data-path @/data/{entity}_all.csv", "|bronze_transactions|2|3.0|7.5|"),
         ("optimize --retries 0", "|gold_store_clients|store_id,store_type|1|1|0|"),
         ("partition", "|2026-04-01|1|1|2.0|4.5|"),
+        pytest.param("compare-layouts", "|clustered|", marks=pytest.mark.exhaustive),
         ("benchmark --timed-runs 1", "|product_sales_by_day|2|"),
         ("load clients --data-path @/new --source-format landing", "|8|Bo|NULL|NULL|NULL|9|2|"),
         ("merge-master clients --data-path @/new --merge-id 9", "|updated|1|"),
@@ -77,10 +79,27 @@ def test_command(run, capsys, command, printed):
     assert printed in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_stream_grades_drops_against_the_stored_master_data(run, capsys):
-    run(f"stream drop-report --inbox @/new/transactions {WAREHOUSE}")
-    run(f"sql {WAREHOUSE}", "SELECT drop_id, row_count, orphan_lines FROM live_drop_report")
-    assert "|9|1|1|" in capsys.readouterr().out.replace(" ", "")
+@pytest.mark.parametrize(
+    ("job", "statement", "printed"),
+    [
+        ("drop-report", "SELECT drop_id, row_count, orphan_lines FROM live_drop_report", "|9|1|1|"),
+        ("brand-sales", "SELECT * FROM live_brand_daily_sales", "|nordvikfoods|hyper|1|0|"),
+        ("lines", "SELECT * FROM bronze_streamed_transactions", "|3|8|2026-04-15|"),
+        ("hourly-sales", "SELECT * FROM live_hourly_store_sales", "|1|2026-04-1510:00:00|1|"),
+        ("customers", "SELECT * FROM live_customer", "|8|1|2.0|"),
+    ],
+)
+def test_stream(run, capsys, job, statement, printed):
+    run(f"stream {job} --inbox @/new/transactions {WAREHOUSE}")
+    run(f"sql {WAREHOUSE}", statement)
+    assert printed in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("model", MODELS)
+def test_a_model_is_trained_and_then_applied(run, model):
+    for command in ("train", "predict"):
+        assert run(f"{command} {model} --as-of 2026-04-15 {WAREHOUSE}") == 0
 
 
 def test_a_streamed_table_can_be_compacted_between_runs(run, folder, capsys):

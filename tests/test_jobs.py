@@ -112,6 +112,12 @@ def test_clustering_lets_a_filter_on_any_of_its_columns_skip_files(spark):
     assert stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 2500
 
 
+def test_clustering_spreads_copies_of_one_row_over_several_files(spark):
+    rows = spark.range(12_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS store")
+    stored = materialize(z_ordered(rows, [F.col("store")], 12), "clustered")
+    assert stored.where("store = 0").select("_metadata.file_path").distinct().count() > 2
+
+
 def test_a_date_range_reads_only_its_months(build):
     monthly = upkeep.partition_transactions(build.warehouse)
     first, last = date(2026, 2, 14), date(2026, 3, 15)

@@ -48,6 +48,11 @@ def test_a_master_file_may_lack_columns_and_break_lines_inside_quotes(spark, tmp
     assert in_order(raw, "id", "job", "account_id") == expected
 
 
+def test_a_column_without_a_name_is_ignored(spark, tmp_path):
+    (tmp_path / "clients.csv").write_text(",id\n0,7\n")
+    assert in_order(Source(f"{tmp_path}/{{entity}}.csv").raw(spark, CLIENTS), "id") == [("7",)]
+
+
 def test_large_files_with_different_headers_fail_instead_of_swapping_values(spark, tmp_path):
     (tmp_path / "clients_1.csv").write_text("id,account_id\n1,100\n")
     (tmp_path / "clients_2.csv").write_text("account_id,id\n200,2\n")

@@ -17,6 +17,7 @@ from tillhouse.plans.layout_trial import layout_benefits
 from tillhouse.plans.legacy_run import run_legacy_job
 from tillhouse.plans.retries import Retry
 from tillhouse.queries.index import all_queries
+from tillhouse.session import materialize_all
 from tillhouse.sources.dictionary import BUSINESS_TABLES, DAILY_TABLES
 from tillhouse.sources.feeds import FEED_OF, MASTER_FEEDS, TRANSACTIONS
 from tillhouse.sources.raw import read_brand_mapping
@@ -149,7 +150,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         case "hourly-sales":
             job = totals.track_hourly_sales(drops, warehouse, every)
         case "brand-sales":
-            job = totals.track_brand_sales(drops, warehouse, bronze.products, bronze.stores, every)
+            products, stores = materialize_all(products=bronze.products, stores=bronze.stores)
+            job = totals.track_brand_sales(drops, warehouse, products, stores, every)
         case "customers":
             job = totals.track_customers(drops, warehouse, options.as_of, every)
         case _:

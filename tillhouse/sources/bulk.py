@@ -20,7 +20,9 @@ def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """
     options = {**STANDARD_CSV, "multiLine": feed is not TRANSACTIONS}
     paths = files.matching(spark, path)
-    header = spark.read.csv(paths, **options).columns
+    # Spark invents a name for a column without one, such as a spreadsheet's row numbers.
+    columns = enumerate(spark.read.csv(paths, **options).columns)
+    header = ["" if name == f"_c{position}" else name for position, name in columns]
     as_written = {name.strip().lower(): name for name in reversed(header)}
     absent = [name for name in feed.columns if name not in as_written]
     text = (
