@@ -26,8 +26,9 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to about ``budget``; no row is split."""
+def text_slices(texts: pa.Array, budget: int) -> Iterator[slice]:
+    """Cut texts into runs of about ``budget`` bytes; no text is split."""
+    sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
     before = np.cumsum(sizes, dtype=np.int64) - sizes
     firsts = np.flatnonzero(np.diff(before // budget, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(sizes)])
@@ -64,8 +65,7 @@ def annotate(
     @F.arrow_udf(schema)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.binary_length(batch.field(0)).to_numpy() + _ROW_BYTES
-            for rows in slices(sizes, slice_bytes):
+            for rows in text_slices(batch.field(0), slice_bytes):
                 found = compute(*batch[rows].flatten())
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.batches import SLICE_BYTES, annotate, slices
+from tillhouse.llm.batches import SLICE_BYTES, annotate, text_slices
 from tillhouse.llm.training import SAMPLE_BYTES, Features, Sample, draw_sample, sigmoid
 from tillhouse.llm.words import CAPITALS, DIGITS, LETTERS, Words, mix, numbered
 
@@ -72,11 +72,11 @@ class QualityModel:
         return sigmoid(self.bias + np.bincount(owners, weight_of[slots] * values, len(texts)))
 
 
-def _examples(texts: list[str]) -> list[Features]:
+def _examples(texts: pa.Array) -> list[Features]:
     """Each text's vector, with a constant in one more slot for the bias."""
     examples = []
-    for rows in slices(np.array([len(text) for text in texts], int), SLICE_BYTES):
-        owners, (slots, values) = _features(pa.array(texts[rows]))
+    for rows in text_slices(texts, SLICE_BYTES):
+        owners, (slots, values) = _features(texts[rows])
         bounds = np.searchsorted(owners, np.arange(rows.stop - rows.start + 1))
         examples += [
             Features(np.insert(slots[start:end], 0, _SLOTS), np.insert(values[start:end], 0, 1))
@@ -87,7 +87,7 @@ def _examples(texts: list[str]) -> list[Features]:
 
 def fit(sample: Sample, ftrl: Ftrl = Ftrl()) -> QualityModel:
     """Pass over the sample ``ftrl.epochs`` times, in a fixed shuffled order."""
-    examples = _examples(sample.texts)
+    examples = _examples(pa.array(sample.texts, pa.string()))
     pull, squares = np.zeros(_SLOTS + 1), np.zeros(_SLOTS + 1)
 
     def leader(slots: np.ndarray | slice) -> np.ndarray:

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from tillhouse.llm import (
     contamination,
     languages,
+    near_duplicates,
+    pieces,
     quality_classifier,
     quality_rules,
+    repeats,
     secrets,
+    token_shards,
+    toxicity,
 )
-from tillhouse.llm.tables import read_table
+from tillhouse.llm.byte_bpe import ByteBpe
+from tillhouse.llm.tables import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_table, tokenizer_file
 from tillhouse.llm.training import in_fold
+from tillhouse.session import scratch_folder
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
@@ -36,6 +43,13 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity; a fifth of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, threshold=0.5)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and how many look live or like examples."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
@@ -58,6 +72,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need 85% similarity of three-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=3, min_percent=85)
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
@@ -65,6 +85,34 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place and checksum in token shards that are written and read back."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "token-shards")
+    token_shards.write_token_shards(docs, ByteBpe(tokenizer_file(BYTE_BPE_FILE)), folder, end_id=2)
+    stored = token_shards.read_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    model = pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE))
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the others."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import tune
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
