@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import annotate, attach, spare_name, stored, whole_text
@@ -133,6 +133,14 @@ def _search_shard(window: int, passages: pa.Table) -> pa.Table:
     return pa.table({**keys, "start": starts, "end": ends, "source": sources[heads]})
 
 
+def _rejoined(windows: DataFrame) -> DataFrame:
+    """Single windows as intervals: those that follow each other and have one source become one."""
+    nth = F.row_number().over(Window.partitionBy(*_TEXT, "source").orderBy("start"))
+    runs = windows.withColumn("run", F.col("start") - nth).groupBy(*_TEXT, "source", "run")
+    intervals = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return intervals.select(*windows.columns)
+
+
 def _repeated_intervals(
     texts: DataFrame, window: int, anchor_words: int, shard_words: int, crowd: int
 ) -> DataFrame:
@@ -148,7 +156,8 @@ def _repeated_intervals(
     passages = _distinct_passages(cuts, texts, crowd)
     words_by_crowding = dict(passages.groupBy("crowded").sum("size").collect())
 
-    shards = words_by_crowding.get(False, 0) // shard_words + 1
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(words_by_crowding.get(False, 0) // shard_words + 1, tasks)
     sharded = passages.where("NOT crowded").select(
         *(*_PASSAGE, "first_doc", "indexed", "streamed", "text"),
         F.pmod("anchor", F.lit(shards)).alias("shard"),
@@ -157,7 +166,8 @@ def _repeated_intervals(
     matches = sharded.groupBy("shard").applyInArrow(search, columns)
     if True in words_by_crowding:
         crowded = passages.where("crowded").withColumnsRenamed(dict(zip(_PASSAGE, _TEXT)))
-        matches = matches.union(_repeated_intervals(crowded, window, window, shard_words, crowd))
+        windows = _repeated_intervals(crowded, window, window, shard_words, crowd)
+        matches = matches.union(_rejoined(windows))
 
     found = lookup(cuts.withColumnRenamed("start", "offset"), matches, *_PASSAGE, how="inner")
     return found.where("source < last_doc").selectExpr(
