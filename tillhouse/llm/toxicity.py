@@ -39,6 +39,12 @@ _STEPS = 300
 _RATE = 0.02
 _WINDOWS_AT_ONCE = 512
 
+# Batches are half toxic and a corpus is not, so a false alarm counts this many times in training.
+_CLEAN_WEIGHT = 4.0
+
+# The chance of a toxic label without cause in the text. Such labels then teach little.
+_LABEL_NOISE = 0.05
+
 
 class _Reading:
     """Some texts as windows over their distinct words; the number after the last word is padding."""
@@ -151,13 +157,15 @@ class ToxicityModel:
         return sigmoid(np.maximum.reduceat(logits, reading.window_bounds[:-1]).astype(float))
 
     def gradients(self, texts: pa.Array, label: int) -> recurrent.Weights:
-        """The gradients of the summed log loss of training texts that all have this label."""
+        """The gradients of the summed loss of training texts that all have this label."""
         reading = _Reading(texts)
         vectors, rows = self._word_inputs(reading, label)
         logits = self._window_logits(reading, vectors)
         worst = [start + logits[start:end].argmax() for start, end in pairwise(reading.window_bounds)]
         logits, backward = self._run(reading, vectors, worst)
-        gradients, d_inputs = backward(sigmoid(logits) - label)
+        scores = sigmoid(logits)
+        caused = scores / (scores + _LABEL_NOISE * (1 - scores))
+        gradients, d_inputs = backward(caused * (scores - 1) if label else _CLEAN_WEIGHT * scores)
 
         words = reading.windows[:, worst]
         words, d_words = words[words < len(rows)], d_inputs.swapaxes(1, 2)[words < len(rows)]
