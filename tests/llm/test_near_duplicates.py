@@ -78,9 +78,20 @@ def test_agreement_concentrates_around_the_similarity_and_bands_miss_no_pair(uni
     assert (sketch.band_keys(whole) == sketch.band_keys(part)).any(axis=1).all()
 
 
-@pytest.mark.parametrize("similarity", [STRICT, Similarity()])
-def test_clouds_chains_and_odd_texts_agree_with_brute_force(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "shaping"),
+    [
+        (STRICT, {}),
+        (Similarity(), {}),
+        (STRICT, {"_TILE_SHINGLES": 4000}),
+        (STRICT, {"_CHEAP_COMPARISONS": 0}),
+    ],
+)
+def test_clouds_chains_and_odd_texts_agree_with_brute_force(spark, monkeypatch, similarity, shaping):
+    for name, value in shaping.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     cloud = [edited(words(1, 150), seed, seed % 7) for seed in range(80)]
+    cloud += [edited(words(5, 30), seed, 1) for seed in range(200, 350)]
     chain = [words(2, 150)]
     for seed in range(100, 140):
         chain.append(edited(chain[-1], seed, 3))

@@ -5,9 +5,12 @@ corpus, so its members are never all paired. Instead:
 
 1. Exact copies are linked to their first, which alone takes part in the rest.
 2. Each member is compared with its bucket's leader, and the confirmed links give components. A
-   bucket that lies within one component is settled. This repeats with new leaders while it helps.
-3. In the buckets left, the members outside the largest component are compared with the members of
-   other components. If these are many, an exact bound on the overlap first rules out hopeless ones.
+   bucket that lies within one component is settled.
+3. While much is unsettled, an exact bound on the overlap rules out members that can gain no link,
+   and step 2 is repeated with new leaders.
+4. In the buckets left, only members outside the largest component still seek partners. A large bucket
+   is cut into tiles of bounded size, in which one matrix product gives all overlaps and from which
+   only a spanning forest comes out.
 
 So two documents that share a bucket are either connected or proven not to be similar enough.
 """
@@ -30,8 +33,16 @@ from tillhouse.operators.joins import lookup
 
 MISS_PROBABILITY = 1e-6
 
-# Up to so many comparisons for each member of an unsettled bucket are simply made.
-_CHEAP_COMPARISONS = 16
+# A bucket up to this size gives its pairs directly, which merges those that several bands repeat.
+_SMALL_BUCKET = 8
+
+# A tile holds about this many shingles of each side, with a surcharge for each document.
+_TILE_SHINGLES = 100_000
+_SURCHARGE = 200
+_MATRIX_COLUMNS = 1024
+
+# Up to so many comparisons for each member of an unsettled bucket cost less than avoiding them.
+_CHEAP_COMPARISONS = 256
 
 
 class Similarity(NamedTuple):
@@ -95,10 +106,15 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, of which ``largest`` has the most."""
     shares = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("share"), F.min("size").alias("size")
+        F.count("*").alias("share"),
+        F.min("size").alias("size"),
+        F.sum(F.col("size") + _SURCHARGE).alias("load"),
     )
+    rank = F.struct("share", "component")
     buckets = shares.groupBy("bucket").agg(
-        F.max_by("component", F.struct("share", "component")).alias("largest"),
+        F.max_by("component", rank).alias("largest"),
+        F.sum("load").alias("load"),
+        (F.sum("load") - F.max_by("load", rank)).alias("seeking_load"),
         F.sum("share").alias("n_members"),
         F.min("size").alias("least_size"),
         F.count("*").alias("n_components"),
@@ -139,15 +155,81 @@ def _within_reach(unsettled: DataFrame, texts: DataFrame, similarity: Similarity
     return members.where(similarity.reached(F.col("reach"), F.col("size"), best_partner))
 
 
-def _remaining_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+def _direct_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """Members outside their bucket's largest component, with their possible partners in others."""
-    rivals = unsettled.select("bucket", F.struct("doc_id", "size", "reach", "component").alias("rival"))
-    met = lookup(rivals, unsettled.where("component != largest"), "bucket", how="inner")
-    possible = similarity.reached(F.least("reach", "rival.reach"), F.col("size"), F.col("rival.size"))
-    ends = ("doc_id", "rival.doc_id")
-    return met.where(possible & (F.col("component") != F.col("rival.component"))).select(
-        F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other")
+    rival = F.struct("doc_id", "size", "reach", "component").alias("rival")
+    seekers = unsettled.where("component != largest")
+    met = lookup(seekers, unsettled.select("bucket", rival), "bucket")
+    best_overlap = F.least("reach", "rival.reach")
+    possible = similarity.reached(best_overlap, F.col("size"), F.col("rival.size"))
+    apart = F.col("component") != F.col("rival.component")
+    return met.where(possible & apart).selectExpr("doc_id", "rival.doc_id AS other")
+
+
+def _overlaps(hashes: np.ndarray, sizes: np.ndarray, seeking: np.ndarray) -> np.ndarray:
+    """How many shingles each ``seeking`` text shares with each of the others."""
+    shingles, distinct = numbered(hashes)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    sides = np.zeros((2, len(distinct)), bool)
+    sides[seeking[owners].astype(int), shingles] = True
+    shared = sides.all(axis=0)
+    owners, columns = owners[shared[shingles]], (np.cumsum(shared) - 1)[shingles[shared[shingles]]]
+
+    overlaps = np.zeros((seeking.sum(), (~seeking).sum()), np.int64)
+    for start in range(0, shared.sum(), _MATRIX_COLUMNS):
+        within = (start <= columns) & (columns < start + _MATRIX_COLUMNS)
+        holds = np.zeros((len(sizes), _MATRIX_COLUMNS), np.float32)
+        holds[owners[within], columns[within] - start] = 1
+        overlaps += (holds[seeking] @ holds[~seeking].T).astype(np.int64)
+    return overlaps
+
+
+def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """The fewest similar pairs of a tile that connect all that its similar pairs connect."""
+    hashes, sizes = _shingle_hashes(similarity, tile["text"].combine_chunks())
+    seeking, groups = tile["seeking"].to_numpy(), tile["component"].to_numpy().copy()
+    seekers, others = np.flatnonzero(seeking), np.flatnonzero(~seeking)
+    overlaps = _overlaps(hashes, sizes, seeking)
+    similar = similarity.reached(overlaps, sizes[seekers, None], sizes[others])
+
+    pairs = []
+    for seeker, partners in zip(seekers, similar):
+        if len(strangers := others[partners & (groups[others] != groups[seeker])]):
+            joined, firsts = np.unique(groups[strangers], return_index=True)
+            pairs += [(seeker, partner) for partner in strangers[firsts]]
+            groups[np.isin(groups, joined)] = groups[seeker]
+    ids = tile["doc_id"].to_numpy()[np.array(pairs, int).reshape(-1, 2)]
+    return pa.table({"doc_id": ids[:, 0], "other": ids[:, 1]})
+
+
+def _tiled_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs that connect as much as the :func:`_direct_pairs` would, for buckets of any size."""
+
+    def forest(tile: pa.Table) -> pa.Table:
+        return _spanning_forest(similarity, tile)
+
+    def tiles(load: str, is_divided: Column) -> Column:
+        """Along one side of the grid: a member's own tile if that side divides it, or else all."""
+        parts = F.ceil(F.col(load) / _TILE_SHINGLES)
+        own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
+        return F.explode(F.when(is_divided, own).otherwise(F.sequence(F.lit(0), parts - 1)))
+
+    roles = F.explode(F.expr("if(component = largest, array(false), array(false, true))"))
+    placed = (
+        lookup(unsettled, texts, "doc_id")
+        .withColumn("seeking", roles)
+        .withColumn("row", tiles("seeking_load", F.col("seeking")))
+        .withColumn("column", tiles("load", ~F.col("seeking")))
+        .select("bucket", "row", "column", "seeking", "doc_id", "component", "text")
     )
+    return placed.groupBy("bucket", "row", "column").applyInArrow(forest, "doc_id long, other long")
+
+
+def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    is_small = F.col("n_members") <= _SMALL_BUCKET
+    pairs = _direct_pairs(unsettled.where(is_small), similarity)
+    pairs = pairs.union(_tiled_pairs(unsettled.where(~is_small), texts, similarity))
+    return pairs.selectExpr("greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,11 +251,11 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     members, before = members.withColumn("reach", F.col("size")), None
     for turn in count():
         members = _unsettled(_with_component(members, components))
-        if _excess_comparisons(members):
+        if excess := _excess_comparisons(members):
             members = _unsettled(_within_reach(members, texts, similarity))
-        excess = _excess_comparisons(members)
+            excess = _excess_comparisons(members)
         if not excess or (before and 2 * excess > before):
-            return extended(components, _remaining_pairs(members, similarity))
+            return extended(components, _remaining_pairs(members, texts, similarity))
         components, before = extended(components, _leader_pairs(members, turn)), excess
 
 
@@ -191,7 +273,7 @@ def near_duplicate_groups(
     A text without words is linked with nothing. Rows that share an id are one document, with the
     links of all their texts. A row without an id is linked with nothing and kept.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     bands = sketch.bands_needed(similarity.min_percent / 100, miss_probability)
     sketches = annotate(
         texts.withColumn("digest", F.unhex(F.sha2("text", 256))),
