@@ -35,3 +35,25 @@ def test_a_total_is_exact_in_any_order(spark, partitions):
 def test_nothing_adds_up_to_null(spark):
     rows = frame(spark, "amount double", [(None,)])
     assert in_order(rows.agg(total("amount"), mean("amount"))) == [(None, None)]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [
+        ([2.5e9, 2.5e9], 5e9),
+        ([1e12], 1e12),
+        ([-1e12, -0.5], -1000000000000.5),
+        ([1e303], 1e303),
+        ([1e303, -1e303], 0.0),
+        ([0.0000025], 0.000003),
+        ([-0.000002, -0.0000005], -0.000003),
+    ],
+)
+def test_large_totals_do_not_drift_and_halves_still_go_outwards(spark, amounts, expected):
+    rows = frame(spark, "amount double", [(amount,) for amount in amounts])
+    assert rows.agg(total("amount")).first()[0] == expected
+
+
+def test_the_ratio_of_a_vast_amount_stays_finite(spark):
+    rows = frame(spark, "top double, bottom bigint", [(1e303, 2)])
+    assert rows.select(rounded_ratio("top", "bottom", 2)).first()[0] == 5e302

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 SUM_DECIMALS = 6
 _MILLION = 10.0**SUM_DECIMALS
-_NEXT_AFTER_ONE = 1 + 2.0**-52
+
+# Millionths are added up in units of this power of two. That changes no digit, and no finite amount
+# overflows on the way.
+_UNIT = 2.0**20
 
 
 def _scaled(value: Column | str, factor: float) -> Column:
@@ -18,24 +21,29 @@ def _scaled(value: Column | str, factor: float) -> Column:
 
 
 def _nearest_whole(number: Column) -> Column:
-    """``rint`` would round a half to even, so it is nudged outwards. Adding zero rules out -0.0."""
-    return F.rint(_scaled(number, _NEXT_AFTER_ONE)) + 0.0
+    """``rint`` would round a half to even, so it is nudged outwards by its last digit.
+
+    The remainder keeps the nudge below a sixteenth, too little to move a whole number, and turns an
+    overflow into NaN. Adding zero rules out -0.0.
+    """
+    return F.rint(number + _scaled(number % 2.0**48, 2.0**-52)) + 0.0
 
 
 def in_millionths(amount: Column | str) -> Column:
-    """An amount as a whole number of millionths."""
-    return _nearest_whole(_scaled(amount, _MILLION))
+    """An amount of at most six decimals as a whole number of millionths."""
+    return F.rint(_scaled(amount, _MILLION)) + 0.0
 
 
 def at_sum_precision(amount: Column | str) -> Column:
     """An amount rounded to six decimals."""
-    return in_millionths(amount) / _MILLION
+    return F.nanvl(_nearest_whole(_scaled(amount, _MILLION)) / _MILLION, amount)
 
 
 def total(values: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum to six decimals, skipping nulls; null when there is nothing to add."""
-    millionths = F.sum(_scaled(values, _MILLION))
-    return _nearest_whole(millionths if over is None else millionths.over(over)) / _MILLION
+    units = F.sum(_scaled(values, _MILLION / _UNIT))
+    units = units if over is None else units.over(over)
+    return F.nanvl(_nearest_whole(_scaled(units, _UNIT)) / _MILLION, units / (_MILLION / _UNIT))
 
 
 def mean(values: Column | str) -> Column:
@@ -49,7 +57,7 @@ def rounded_ratio(dividend: Column | str, divisor: Column | str, decimals: int)
     In doubles 3.015 / 3 lands just under 1.005. One division of whole numbers hits a tie exactly.
     """
     steps = F.try_divide(_scaled(in_millionths(dividend), 10.0**decimals), in_millionths(divisor))
-    return _nearest_whole(steps) / 10.0**decimals
+    return F.nanvl(_nearest_whole(steps) / 10.0**decimals, F.try_divide(dividend, divisor))
 
 
 def rounded_mean(values: Column | str, decimals: int = 2) -> Column:
