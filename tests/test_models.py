@@ -4,10 +4,21 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, days_ago, duckdb_over, in_order, line, lines_frame
+from tests.support import (
+    assert_rows,
+    data_dir,
+    days_ago,
+    duckdb_over,
+    in_order,
+    line,
+    lines_frame,
+    settings,
+)
 from tillhouse.models import churn, clusters, demand, recommendations
+from tillhouse.operators.affinity import Purchases, pair_counts
 from tillhouse.operators.customers import rfm_metrics
 from tillhouse.queries import estimates
 from tillhouse.queries.archive import AS_OF, Archive
@@ -88,9 +99,11 @@ def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sampl
     assert hits > popular_hits
 
 
-def test_clusters_are_tight_and_the_same_every_time(spark, sample):
+def test_clusters_are_tight_and_the_same_on_any_number_of_cores(spark, sample, monkeypatch):
     result = in_order(estimates.rfm_clusters(spark, sample).orderBy("client_id"))
-    assert result == in_order(estimates.rfm_clusters(spark, sample).orderBy("client_id"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 11)
+    with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        assert result == in_order(estimates.rfm_clusters(spark, sample).orderBy("client_id"))
     points, labels = np.array([row[1:4] for row in result]), np.array([row[4] for row in result])
 
     scores = duckdb_over(sample).sql(RFM_SCORES).order("client_id").fetchall()
@@ -138,3 +151,28 @@ def test_a_client_who_has_nearly_everything_is_offered_what_is_left(spark, wareh
     expected = [*((2, p) for p in (37, 38, 39)), *((3, p) for p in range(5, 15))]
     assert_rows(advice.select("client_id", "product_id"), expected)
     assert_rows(warehouse.read(recommendations.HIT_RATE), [(1, 1, 1.0)])
+
+
+def test_the_work_on_a_basket_grows_in_proportion_to_its_width(spark):
+    def pairs_and_products(width: int) -> tuple[int, int]:
+        lines = (line(transaction_id=n, product_id=p) for n in range(3) for p in range(width))
+        purchases = Purchases(lines_frame(spark, *lines), recommendations.VISIT)
+        met = pair_counts(recommendations.contexts(purchases)).agg(F.sum("pair_baskets")).first()[0]
+        return met, recommendations.companions(purchases).select("product_id").distinct().count()
+
+    (narrow, some), (wide, more) = map(pairs_and_products, (1000, 2000))
+    assert wide / narrow == pytest.approx(2, abs=0.2) and (some, more) == (1000, 2000)
+
+
+@pytest.mark.parametrize(
+    ("job", "quality"),
+    [(churn.run_churn_job, churn.CHURN_QUALITY), (demand.run_demand_job, demand.DEMAND_ERROR)],
+)
+def test_a_fixed_rule_is_reported_as_one(spark, warehouse, odd_archive, caplog, job, quality):
+    for lines, is_fallback in [
+        (Archive(spark, odd_archive).lines, False),
+        (lines_frame(spark), True),
+    ]:
+        job(warehouse, lines, days_ago(30))
+        assert warehouse.read(quality).first().is_fallback == is_fallback
+        assert ("can be learned" in caplog.text) == is_fallback

@@ -4,6 +4,7 @@ A logistic regression learns from the clients as they stood 90 days before the c
 came back by the cutoff. It is then applied to the clients as they stand at the cutoff.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,8 @@ from tillhouse.plans.layers import publish_all
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 CHURN_MODEL = TableSpec.of("models", "churn_weights", "Log-odds of churn per feature.")
 CHURN_SCORES = TableSpec.of("models", "churn_scores", "Predicted and actual churn per client.")
 CHURN_QUALITY = TableSpec.of("models", "churn_quality", "Accuracy on the held-out period.")
@@ -61,6 +64,7 @@ def train(visits: DataFrame, cutoff: date) -> LinearModel:
     examples = client_features(visits, cutoff - timedelta(days=CHURN_DAYS))
     examples = materialize(examples.withColumn("label", F.col("churned").cast("double")), "churn")
     if examples.select("label").distinct().count() < 2:
+        log.warning("no churn model can be learned up to %s; a fixed rule stands in", cutoff)
         return RULE_OF_THUMB
     return LinearModel.fit(LogisticRegression(regParam=0.001, maxIter=30), examples, FEATURES)
 
@@ -87,14 +91,15 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def run_churn_job(warehouse: Warehouse, lines: DataFrame, cutoff: date) -> DataFrame:
-    """Train, predict and evaluate; store all three and return the predictions."""
+    """Train, predict and evaluate; store all three and return the predictions.
+
+    If all clients had the same outcome, the quality table says that the model ``is_fallback``.
+    """
     visits = materialize(visit_days(lines), "visit-days")
     model = train(visits, cutoff)
     predictions = warehouse.publish(CHURN_SCORES, predict(model, visits, cutoff))
-    publish_all(
-        warehouse,
-        {CHURN_MODEL: model.to_table(warehouse.spark), CHURN_QUALITY: evaluate(predictions)},
-    )
+    quality = evaluate(predictions).withColumn("is_fallback", F.lit(model is RULE_OF_THUMB))
+    publish_all(warehouse, {CHURN_MODEL: model.to_table(warehouse.spark), CHURN_QUALITY: quality})
     return predictions
 
 

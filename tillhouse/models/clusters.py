@@ -15,6 +15,7 @@ CLUSTER_CENTRES = TableSpec.of("models", "cluster_centres", "Centres in standard
 
 AXES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary_value"}
 SEEDS = range(1, 11)
+POINTS_PER_PARTITION = 250_000
 
 # Learned values are rounded, so that the order in which tasks finish cannot move a client.
 _DECIMALS = 12
@@ -50,10 +51,11 @@ def standardised(clients: DataFrame, scaling: Scaling) -> DataFrame:
 def learn_centres(positions: DataFrame, groups: int) -> list[Point]:
     """The sorted centres of ``groups`` clusters, or the points themselves if there are no more.
 
-    Equal positions become one weighted point. Points are laid out by their values, so a seed always
-    draws the same start; the next seed is tried only if a cluster ends up empty.
+    Equal positions become one weighted point. Points are laid out by their values and their number
+    alone, so a seed draws the same start on any cluster; the next seed is tried only if a group
+    ends up empty.
     """
-    partitions = positions.sparkSession.sparkContext.defaultParallelism
+    partitions = positions.count() // POINTS_PER_PARTITION + 1
     points = positions.groupBy(*AXES).count().repartition(partitions, *AXES)
     points = points.sortWithinPartitions(*AXES).persist()
     try:

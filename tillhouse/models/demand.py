@@ -5,6 +5,7 @@ learns how much weight the quantities and numbers of lines of three past periods
 30 days before the cutoff, and is then moved forward to the cutoff.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +19,8 @@ from tillhouse.plans.layers import publish_all
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 DEMAND_MODEL = TableSpec.of("models", "demand_weights", "Forecast quantity per feature.")
 DEMAND_FORECAST = TableSpec.of("models", "demand_forecast", "Forecast per store and product.")
 DEMAND_ERROR = TableSpec.of("models", "demand_error", "Error on the held-out period.")
@@ -72,6 +75,7 @@ def train(history: DataFrame) -> LinearModel:
     lines_sold = sum(F.col(f"{period}_lines") for period in PAST_PERIODS)
     examples = _active_pairs(history, "training").withColumn("weight", 1 / (1 + lines_sold))
     if not examples.agg(F.stddev("actual_quantity")).first()[0]:
+        log.warning("no demand model can be learned; recent sales are carried forward")
         return CARRY_FORWARD
     regression = LinearRegression(
         labelCol="actual_quantity", weightCol="weight", solver="normal", regParam=1e-6
@@ -101,14 +105,15 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 
 
 def run_demand_job(warehouse: Warehouse, lines: DataFrame, cutoff: date) -> DataFrame:
-    """Train, forecast and evaluate; store all three and return the forecasts."""
+    """Train, forecast and evaluate; store all three and return the forecasts.
+
+    If all pairs sold the same, the error table says that the model ``is_fallback``.
+    """
     history = materialize(pair_history(lines, cutoff), "pair-history")
     model = train(history)
     forecasts = warehouse.publish(DEMAND_FORECAST, predict(model, history))
-    publish_all(
-        warehouse,
-        {DEMAND_MODEL: model.to_table(warehouse.spark), DEMAND_ERROR: evaluate(forecasts)},
-    )
+    errors = evaluate(forecasts).withColumn("is_fallback", F.lit(model is CARRY_FORWARD))
+    publish_all(warehouse, {DEMAND_MODEL: model.to_table(warehouse.spark), DEMAND_ERROR: errors})
     return forecasts
 
 

@@ -49,12 +49,12 @@ class Purchases:
         if self.wide_count:
             counts = self._pair_counts_with_wide_baskets(items, min_baskets)
         else:
-            counts = _pair_counts(items)
+            counts = pair_counts(items)
         return counts.where(F.col("pair_baskets") >= min_baskets)
 
     def _pair_counts_with_wide_baskets(self, items: DataFrame, min_baskets: int) -> DataFrame:
         wide = materialize(self.widths.where(F.col("width") > self.ordinary_width), "wide-baskets")
-        ordinary = _pair_counts(lookup(items, wide, "basket", how="left_anti"))
+        ordinary = pair_counts(lookup(items, wide, "basket", how="left_anti"))
         ordinary = materialize(ordinary, "pair-counts")
         wide_items = materialize(lookup(items, wide, "basket", how="left_semi"), "wide-items")
         presence = wide_items.groupBy("product_id").agg(F.count("*").alias("baskets"))
@@ -71,7 +71,7 @@ class Purchases:
         )
 
 
-def _pair_counts(items: DataFrame) -> DataFrame:
+def pair_counts(items: DataFrame) -> DataFrame:
     """Count the pairs in baskets that are known to be no wider than the ordinary width."""
     later = F.slice("products", F.col("position") + 2, F.size("products"))
     return (
@@ -161,14 +161,27 @@ def pair_affinity(purchases: Purchases, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def _grow(holdings: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each held set by each of its ``options``, keeping the options that pair with that."""
-    chosen = holdings.withColumn("product_a", F.explode("options"))
-    return lookup(chosen, partners, "product_a").select(
-        F.array_append("members", F.col("product_a")).alias("members"),
-        F.array_intersect("partners", "options").alias("options"),
-        "baskets",
+def _extended(holdings: DataFrame) -> DataFrame:
+    """Each held set with each of its ``options`` added, as ``product_a``.
+
+    The rows are spread first, since Spark would size the tasks by the few bytes that go in.
+    """
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = holdings.repartition(tasks, "members", "options")
+    chosen = spread.withColumn("product_a", F.explode("options"))
+    return chosen.withColumn("members", F.array_append("members", F.col("product_a")))
+
+
+def _grow(holdings: DataFrame, partners: DataFrame, frequent: DataFrame | None) -> DataFrame:
+    """The :func:`_extended` sets that are ``frequent`` and can grow further, equal ones merged."""
+    grown = (
+        lookup(_extended(holdings), partners, "product_a")
+        .withColumn("options", F.sort_array(F.array_intersect("options", "partners")))
+        .where(F.size("options") > 0)
+        .groupBy("members", "options")
+        .agg(F.sum("baskets").alias("baskets"))
     )
+    return grown if frequent is None else lookup(grown, frequent, "members", how="left_semi")
 
 
 def frequent_sets(
@@ -179,6 +192,7 @@ def frequent_sets(
     Sets grow one product at a time, only from frequent sets and only by products that form a
     frequent pair with every member. Baskets are first cut down to the products of frequent pairs,
     of which there are at most the mean basket width over ``min_support``, and equal ones merged.
+    Each size is counted as it is generated; only frequent sets that can still grow are stored.
     """
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * purchases.basket_count))
     pairs = materialize(purchases.frequent_pairs(needed), "frequent-pairs")
@@ -193,14 +207,16 @@ def frequent_sets(
         .agg(F.count("*").alias("baskets"))
         .withColumn("members", F.array().cast("array<bigint>"))
     )
-    holdings = _grow(_grow(holdings, partners), partners)
+    holdings = _grow(holdings, partners, frequent=None)
 
     found = [pairs.select(F.array(*PAIR).alias("members"), F.col("pair_baskets").alias("baskets"))]
-    for _ in range(2, max_size):
-        holdings = materialize(_grow(holdings, partners), "held-sets")
-        counted = holdings.groupBy("members").agg(F.sum("baskets").alias("baskets"))
-        found.append(counted.where(F.col("baskets") >= needed))
-        holdings = lookup(holdings, found[-1], "members", how="left_semi")
+    for size in range(3, max_size + 1):
+        is_last = size == max_size
+        holdings = _grow(holdings, partners, found[-1])
+        holdings = holdings if is_last else materialize(holdings, "held-sets")
+        counted = _extended(holdings).groupBy("members").agg(F.sum("baskets").alias("baskets"))
+        frequent = counted.where(F.col("baskets") >= needed)
+        found.append(frequent if is_last else materialize(frequent, "frequent-sets"))
 
     return union_all(found).select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("product_ids"),
