@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import age_in_days
-from tillhouse.functions.measures import in_millionths, rounded_mean, rounded_ratio, total
+from tillhouse.functions.measures import at_sum_precision, rounded_mean, rounded_ratio, total
 from tillhouse.functions.scoring import (
     CURRENT_RULES,
     SCORE_COLUMNS,
@@ -121,7 +121,7 @@ def store_preference() -> list[Column]:
     The most lines win, then the highest quantity, then the smallest store id; nulls lose.
     Anonymous sales have no main store.
     """
-    standing = F.struct("line_count", in_millionths("quantity"), F.bitwise_not("store_id"))
+    standing = F.struct("line_count", at_sum_precision("quantity"), F.bitwise_not("store_id"))
     most_lines = F.max("line_count")
     measures = {
         "primary_store_id": F.max_by("store_id", standing),
@@ -151,21 +151,23 @@ def store_loyalty(lines: DataFrame, stores: DataFrame) -> DataFrame:
 def customer_profiles(lines: DataFrame, as_of: date, rules: RfmRules = CURRENT_RULES) -> DataFrame:
     """All that the lines say about each client, in one scan and without a join.
 
-    Two grouping sets give a client's visits and its receipts. The receipts are only counted.
+    Two grouping sets give a client's visits and its receipts. The receipts are only counted, by
+    hashing, before the choice of the main store sorts what is left.
     """
     is_visit = F.grouping("store_id") == 0
-    visits_and_receipts = (
-        lines.groupingSets(
-            [["client_id", "store_id"], ["client_id", "transaction_id"]],
-            *("client_id", "store_id", "transaction_id"),
-        )
-        .agg(F.when(is_visit, F.struct(*_visit_measures())).alias("visit"))
-        .select("client_id", "store_id", "transaction_id", "visit.*")
+    visits_and_receipts = lines.groupingSets(
+        [["client_id", "store_id"], ["client_id", "transaction_id"]],
+        *("client_id", "store_id", "transaction_id"),
+    ).agg(F.when(is_visit, F.struct(*_visit_measures())).alias("visit"))
+    measures = visits_and_receipts.schema["visit"].dataType.names
+    visits = visits_and_receipts.groupBy("client_id", "store_id").agg(
+        F.count("transaction_id").alias("receipts"),
+        *(F.max(f"visit.{name}").alias(name) for name in measures),
     )
     mean_quantity = rounded_ratio(total("quantity"), F.sum("quantities"), 2)
-    metrics = visits_and_receipts.groupBy("client_id").agg(
-        F.count("transaction_id").alias("frequency"),
-        F.count("transaction_id").alias("total_transactions"),
+    metrics = visits.groupBy("client_id").agg(
+        F.sum("receipts").alias("frequency"),
+        F.sum("receipts").alias("total_transactions"),
         total("spend").alias("monetary_value"),
         mean_quantity.alias("avg_quantity_per_transaction"),
         *purchase_dates(as_of),
