@@ -11,14 +11,14 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.queries.archive import AS_OF
 from tillhouse.sources import files
 from tillhouse.sources.feeds import BRAND_MAPPING_SCHEMA, FEEDS, LANDING_FILES_SCHEMA, Feed
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import WRITE_ID, Table
 
 LINE_SCHEMA = (
     "transaction_id bigint, client_id bigint, transaction_date date, hour int, minute int, "
@@ -74,6 +74,19 @@ def fail_next_commit(table: Table, after_commit: bool = False) -> Iterator[None]
     assert failures, "the table was never changed"
 
 
+@contextmanager
+def folders_opened() -> Iterator[list[str]]:
+    """The folders of stored tables that are opened for reading during a block."""
+    opened, parquet = [], DataFrameReader.parquet
+
+    def noting(reader: DataFrameReader, *paths: str) -> DataFrame:
+        opened.extend(path for path in paths if WRITE_ID in path)
+        return parquet(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield opened
+
+
 def days_ago(days: int) -> date:
     return AS_OF - timedelta(days=days)
 
@@ -123,6 +136,7 @@ def write_archive(folder: Path, **tables: Iterable) -> str:
         rows = _arrow_table(_delivered(tables.get(feed.raw_table, ())), feed.raw_schema)
         pq.write_table(rows, folder / f"{feed.raw_table}.parquet")
     others = {"brand_mapping": BRAND_MAPPING_SCHEMA, "landing_files": LANDING_FILES_SCHEMA}
+    others["landing_corrections"] = LANDING_FILES_SCHEMA
     for name, schema in others.items():
         pq.write_table(_arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
@@ -162,12 +176,12 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
-    """Compare names, types and rows with a DuckDB statement's; gives the number of rows."""
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> list[tuple]:
+    """Compare names, types and rows with a DuckDB statement's; gives the result's rows in order."""
     stated = duckdb_over(folder).sql(statement)
     types = [str(data_type).lower() for data_type in stated.types]
     columns = [(name, SPARK_TYPE_OF.get(kind, kind)) for name, kind in zip(stated.columns, types)]
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-    rows = stated.fetchall()
-    assert_rows(result, rows)
-    return len(rows)
+    rows = in_order(result)
+    assert_rows(rows, stated.fetchall())
+    return rows

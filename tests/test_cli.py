@@ -10,7 +10,7 @@ from tillhouse.commands import MODELS
 # These records are made up for the test.
 FILES = {
     "data/transactions_all.csv": f"{SALES_HEADER}\n1,7,10/04/2026,9,5,3,2,-4.5,1\n"
-    "2,7,2026-01-02,9,5,4,1,3,1\nx,7,,,,,1,,\n",
+    "2,7,2026-01-02,9,5,4,1,3,1\nx,7,,,,,1,,\n4,too short\n",
     "data/clients_all.csv": "id,name,account_id\n7, Ada ,70\n",
     "data/stores_all.csv": 'id,latlng,type\n1,"48.85,2.35",HYPER\n',
     "data/products_all.csv": "id,ean,brand\n3,0012,Nordvik\n4,0013,pomme\n",
@@ -63,13 +63,22 @@ def test_a_mistyped_path_is_named(run, capsys):
     [
         ("document", "|bronze_products|ean|string|"),
         ("reconcile --data-path @/data/{entity}_all.csv", "|bronze_transactions|2|3.0|7.5|"),
+        ("reconcile --data-path @/data/{entity}_all.csv", "|quarantine_transactions|2|"),
+        ("reconcile --data-path @/data/{entity}_all.csv", "|raw_transactions|4|"),
+        ("check --as-of 2026-04-15", "|gold_invariants|unknown_store|warn|0|pass|"),
+        ("compare-legacy --as-of 2026-04-15", "|gold_store_clients|nb_clients|1|0|NULL|"),
         ("optimize --retries 0", "|gold_store_clients|store_id,store_type|1|1|0|"),
         ("partition", "|2026-04-01|1|1|2.0|4.5|"),
+        ("sales --first-day 2026-04-10 --last-day 2026-04-10", "|1|7|2026-04-10|"),
+        ("year-over-year --first-day 2027-04-01 --last-day 2027-04-30", "|1|0|1|0|1|0|NULL|4.5|"),
+        ("stale-storage", "|gold_store_clients|1|1|"),
+        ("stale-storage --locations", "nb_clients_per_store/write_id=00000001"),
         pytest.param("compare-layouts", "|clustered|", marks=pytest.mark.exhaustive),
         ("benchmark --timed-runs 1", "|product_sales_by_day|2|"),
-        ("load clients --data-path @/new --source-format landing", "|8|Bo|NULL|NULL|NULL|9|2|"),
+        ("load clients --data-path @/new", "|8|Bo|NULL|NULL|NULL|9|2|"),
         ("merge-master clients --data-path @/new --merge-id 9", "|updated|1|"),
         ("merge-sales --data-path @/new --load 1", "|1|2026-04-15|1|1|1|1.0|2.0|1|1|"),
+        ("repair --data-path @/data/{entity}_all.csv", "||false|2|"),
         ("train churn --as-of 2026-04-15", "|false|"),
         ("predict recommendations --as-of 2026-04-15", "|recommendation_rank|"),
     ],
@@ -82,11 +91,15 @@ def test_command(run, capsys, command, printed):
 @pytest.mark.parametrize(
     ("job", "statement", "printed"),
     [
-        ("drop-report", "SELECT drop_id, row_count, orphan_lines FROM live_drop_report", "|9|1|1|"),
-        ("brand-sales", "SELECT * FROM live_brand_daily_sales", "|nordvikfoods|hyper|1|0|"),
-        ("lines", "SELECT * FROM bronze_streamed_transactions", "|3|8|2026-04-15|"),
-        ("hourly-sales", "SELECT * FROM live_hourly_store_sales", "|1|2026-04-1510:00:00|1|"),
-        ("customers", "SELECT * FROM live_customer", "|8|1|2.0|"),
+        (
+            "drop-report",
+            "SELECT drop_id, row_count, orphan_lines FROM cli_live.drop_report",
+            "|9|1|1|",
+        ),
+        ("brand-sales", "SELECT * FROM cli_live.brand_daily_sales", "|nordvikfoods|hyper|1|0|"),
+        ("lines", "SELECT * FROM cli_bronze.streamed_transactions", "|3|8|2026-04-15|"),
+        ("hourly-sales", "SELECT * FROM cli_live.hourly_store_sales", "|1|2026-04-1510:00:00|1|"),
+        ("customers", "SELECT * FROM cli_live.customer", "|8|0|1|2.0|"),
     ],
 )
 def test_stream(run, capsys, job, statement, printed):
@@ -95,6 +108,12 @@ def test_stream(run, capsys, job, statement, printed):
     assert printed in capsys.readouterr().out.replace(" ", "")
 
 
+def test_streamed_customers_are_read_as_of_any_day(run, capsys):
+    run(f"stream customers --inbox @/new/transactions {WAREHOUSE}")
+    run(f"standings --as-of 2026-09-01 {WAREHOUSE}")
+    assert "|139|Lost|Churned|" in capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("model", MODELS)
 def test_a_model_is_trained_and_then_applied(run, model):
@@ -111,7 +130,7 @@ def test_a_streamed_table_can_be_compacted_between_runs(run, folder, capsys):
         run(f"stream first-deliveries --inbox @/inbox {WAREHOUSE}")
         if drop_id == 1:
             run(f"optimize --streamed {WAREHOUSE} --retries 0")
-    statement = "SELECT count(*), sum(drop_id) FROM bronze_first_delivered_transactions"
+    statement = "SELECT count(*), sum(drop_id) FROM cli_bronze.first_delivered_transactions"
     run(f"sql {WAREHOUSE}", statement)
     printed = capsys.readouterr().out.replace(" ", "")
     assert "store_id|2|2|0|" in printed and "|3|3|" in printed

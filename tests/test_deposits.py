@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    NOON,
     assert_matches_sql,
     assert_rows,
     data_dir,
@@ -18,7 +19,7 @@ from tillhouse.plans import intake, master_merge
 from tillhouse.queries import deposits, tables_sql
 from tillhouse.queries.archive import Archive
 from tillhouse.sources import landing
-from tillhouse.sources.feeds import CLIENTS, FEED_OF, FEEDS, MASTER_FEEDS, TRANSACTIONS
+from tillhouse.sources.feeds import CLIENTS, FEED_OF, FEEDS, PRODUCTS, TRANSACTIONS
 
 
 @pytest.fixture(params=["odd rows", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
@@ -69,10 +70,10 @@ def test_load(spark, archive, tmp_path, feed):
     cleaned = getattr(tables_sql, feed.bronze_table.upper())
     statement = f"SELECT * EXCLUDE ({', '.join(feed.delivery_columns[1:])}) FROM ({cleaned})"
     loaded = getattr(deposits, f"landing_{feed.entity}_load")(spark, archive)
-    assert assert_matches_sql(loaded, as_raw_tables(archive, tmp_path), statement) > 0
+    assert assert_matches_sql(loaded, as_raw_tables(archive, tmp_path), statement)
 
 
-@pytest.mark.parametrize("feed", MASTER_FEEDS, ids=lambda feed: feed.entity)
+@pytest.mark.parametrize("feed", [CLIENTS, PRODUCTS], ids=lambda feed: feed.entity)
 def test_master_upsert(spark, archive, tmp_path, feed):
     def last_records(folder: str) -> dict:
         cleaned = duckdb_over(folder).sql(getattr(tables_sql, feed.bronze_table.upper()))
@@ -95,6 +96,35 @@ def test_master_upsert(spark, archive, tmp_path, feed):
     assert_rows(merged, [(key, *row) for key, row in master.items()])
 
 
+def test_a_store_location_is_merged_as_one_unit(spark, tmp_path):
+    texts = [
+        'id,latlng\n1,"(43.3,5.4"\n2,43.3\n3,"43.3,5.4"\n7,43.3\n',
+        "id,latitude,longitude\n4,,\n5,45.7,4.8\n6,45.7,4.8\n8,1.5,\n",
+        "id,type,opening\n6,Express,\n9,super,9:00\n",
+    ]
+    stored = [
+        {"id": str(n), "latlng": "48,2", "opening": "8:00", "type": "hyper"} for n in range(7)
+    ]
+    archive = write_archive(
+        tmp_path,
+        raw_stores=[*stored, {"id": "7"}],
+        landing_files=[(1, "stores", "a.csv", NOON, texts[0])],
+        landing_corrections=[(n, "stores", "b.csv", NOON, texts[n - 1]) for n in (2, 3)],
+    )
+    assert_rows(
+        deposits.store_master_upsert(spark, archive),
+        [
+            *((n, "48,2", "8:00", None, "hyper", 48.0, 2.0, "unchanged") for n in (0, 1, 2, 4)),
+            (3, "43.3,5.4", "8:00", None, "hyper", 43.3, 5.4, "updated"),
+            (5, None, "8:00", None, "hyper", 45.7, 4.8, "updated"),
+            (6, None, None, None, "express", 45.7, 4.8, "updated"),
+            (7, "43.3", None, None, None, 43.3, None, "updated"),
+            (8, None, None, None, None, 1.5, None, "inserted"),
+            (9, None, "9:00", None, "super", None, None, "inserted"),
+        ],
+    )
+
+
 def test_merging_the_same_files_again_changes_nothing(spark, warehouse, odd_archive):
     archive = Archive(spark, odd_archive)
     records = landing.read_records(archive.landing_files, CLIENTS)
@@ -113,7 +143,7 @@ def test_a_stray_quote_costs_one_record_and_the_quarantine_keeps_its_text(wareho
     # Corrupted on purpose for this test.
     text = 'transaction_id,quantity\n1,"2\n2,1\n3,1,extra\n4,1\n'
     (tmp_path / "transactions" / "sales_4711.csv").write_text(text)
-    loaded = intake.load_feed(warehouse, intake.Source(str(tmp_path), "landing"), TRANSACTIONS)
+    loaded = intake.load_feed(warehouse, intake.Source(str(tmp_path)), TRANSACTIONS)
     assert_rows(loaded.select("transaction_id", "drop_id"), [(2, 4711), (4, 4711)])
     quarantine = warehouse.read(intake.LANDED_QUARANTINE[TRANSACTIONS])
     assert_rows(

@@ -1,29 +1,38 @@
 import logging
+import time
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import (
+    NOON,
     assert_matches_sql,
     assert_rows,
     days_ago,
     duckdb_over,
     fail_next_commit,
+    folders_opened,
+    frame,
     in_order,
     line,
     lines_frame,
+    raw_frame,
+    raw_line,
+    write_archive,
 )
+from tillhouse.operators import cleaning
 from tillhouse.operators.checks import DataCheckError
 from tillhouse.operators.layout import skipping_profile, z_ordered
-from tillhouse.plans import benchmark, legacy_run, store_days, upkeep
+from tillhouse.plans import benchmark, legacy_run, quality, storage, store_days, upkeep
 from tillhouse.plans.catalog import CATALOG
-from tillhouse.plans.daily_build import DailyBuild
+from tillhouse.plans.daily_build import DailyBuild, TimeLimits
 from tillhouse.plans.intake import Source
-from tillhouse.plans.layout_trial import layout_benefits
-from tillhouse.plans.retries import Retry
+from tillhouse.plans.repair import repair_lines
+from tillhouse.plans.retries import Retry, StepTimeoutError, within
 from tillhouse.queries import (
     clients_sql,
     jobs,
@@ -34,13 +43,29 @@ from tillhouse.queries import (
     stores_sql,
 )
 from tillhouse.queries.archive import AS_OF
-from tillhouse.queries.quality_sql import TABLES
+from tillhouse.queries.quality_sql import GOLD_INVARIANT_VIOLATIONS, TABLES
 from tillhouse.session import materialize
-from tillhouse.sources import dictionary
+from tillhouse.sources import dictionary, landing
+from tillhouse.sources.feeds import TRANSACTIONS
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 ONCE_MORE = Retry(retries=1, wait_seconds=0)
 
+LINEAGE = {
+    "bronze_transactions": "raw_transactions",
+    "bronze_clients": "raw_clients",
+    "bronze_stores": "raw_stores",
+    "bronze_products": "brand_mapping,raw_products",
+    "silver_customer": "bronze_clients,bronze_stores,bronze_transactions",
+    "gold_basket_analysis": "bronze_stores,bronze_transactions",
+    "gold_product_trend": "bronze_products,bronze_stores,bronze_transactions",
+    "gold_store_clients": "bronze_stores,bronze_transactions",
+}
+
+# Corrupted on purpose for the tests: two good records, two malformed ones and a rejected one.
+SALES_FILE = "transaction_id,quantity,store_id\n1,2,7\n2,1\n3,1,7,9\n4,0,7\n5,3,7\n"
+
 
 def rows_of(folder: str, statement: str) -> int:
     return len(duckdb_over(folder).sql(statement).fetchall())
@@ -70,9 +95,9 @@ def test_a_retried_or_resumed_build_writes_each_table_once(build):
 @pytest.mark.parametrize("spec", dictionary.DAILY_TABLES, ids=lambda spec: spec.name)
 def test_a_built_table_is_right_by_name_and_in_the_catalog(spark, build, odd_archive, spec):
     stored = spark.table(build.warehouse.sql_name(spec)).drop(*spec.stamps)
-    row_count = assert_matches_sql(stored, odd_archive, TABLES[spec.name])
+    row_count = len(assert_matches_sql(stored, odd_archive, TABLES[spec.name]))
 
-    values, upstream = stored.toArrow(), ",".join(sorted(spec.upstream))
+    values, upstream = stored.toArrow(), LINEAGE[spec.name]
     expected = [
         (spec.name, name, kind, spec.columns[name], row_count, values[name].null_count, upstream)
         for name, kind in stored.dtypes
@@ -80,6 +105,120 @@ def test_a_built_table_is_right_by_name_and_in_the_catalog(spark, build, odd_arc
     assert_rows(build.warehouse.read(CATALOG).where(F.col("table_name") == spec.name), expected)
 
 
+def test_the_catalog_query_gives_the_catalog_of_a_build(spark, build, odd_archive):
+    assert_rows(jobs.warehouse_catalog(spark, odd_archive), in_order(build.warehouse.read(CATALOG)))
+
+
+def test_the_checks_count_each_gold_invariant_and_only_warn(build, odd_archive, caplog):
+    statement = f"SELECT rule_name, count(*) FROM ({GOLD_INVARIANT_VIOLATIONS}) GROUP BY 1"
+    broken = dict(duckdb_over(odd_archive).sql(statement).fetchall())
+    report = quality.check_warehouse(build.warehouse, AS_OF, build.run_id)
+    rows = in_order(
+        report.where("table_name = 'gold_invariants'"), "check_name", "violations", "status"
+    )
+    assert len(rows) == 5 and {rule: n for rule, n, status in rows if status == "warn"} == broken
+    assert f"unknown_store: {broken['unknown_store']}" in caplog.text
+
+
+def test_a_step_that_runs_over_its_time_is_cancelled(spark, build):
+    stuck = spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 60000L)")
+    with pytest.raises(StepTimeoutError):
+        within(spark, timedelta(seconds=1), stuck.collect)
+    deadline = time.monotonic() + 20
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert build.limits == TimeLimits(build=60, checks=30, catalog=15)
+
+
+def test_a_certain_failure_is_not_tried_again(spark):
+    with pytest.raises(AnalysisException):
+        Retry(retries=1, wait_seconds=3600).run("read", lambda: spark.table("no_such_table"))
+
+
+def test_a_refresh_reads_history_and_drifting_drops_and_reports_the_changes(spark, tmp_path):
+    # The last sales file is corrupted on purpose for this test.
+    drops = [
+        ("transactions", 'Store_ID,note,quantity,transaction_id\n2,"a\nb",5,9\n'),
+        ("stores", "id,opening\n1,9:00\n"),
+        ("returns", "id\n1\n"),
+        ("transactions", "transaction_id,quantity\n8\n8,0\n"),
+    ]
+    archive = write_archive(
+        tmp_path,
+        raw_transactions=[raw_line(), raw_line(), raw_line(quantity="x")],
+        raw_stores=[{"id": "1", "type": "hyper", "closing": ""}],
+        raw_clients=[{"id": "1"}, {"id": None}],
+        landing_files=[
+            (n, entity, "f.csv", NOON, text) for n, (entity, text) in enumerate(drops, 2)
+        ],
+    )
+    assert_rows(
+        jobs.landing_warehouse_refresh(spark, archive),
+        [
+            ("bronze_transactions", 2, 3, 1, 0, 1, 2),
+            ("bronze_clients", 1, 1, 0, 0, 0, 1),
+            ("bronze_stores", 1, 2, 1, 0, 0, 0),
+            ("bronze_products", 0, 0, 0, 0, 0, 0),
+            ("silver_customer", 1, 2, 2, 1, None, None),
+            *((spec.name, 1, 2, 2, 1, None, None) for spec in dictionary.GOLD_TABLES),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "stops_at", [dictionary.BRONZE, dictionary.QUARANTINE], ids=["lines", "rest"]
+)
+def test_a_repair_that_stopped_or_is_repeated_counts_once(spark, warehouse, stops_at):
+    drifted = [
+        raw_line(store_id=" ST12", spend="-3,49"),
+        raw_line(transaction_id="2.00", store_id="st-13"),
+        raw_line(transaction_id="t-3", quantity="0,0"),
+    ]
+    raw = raw_frame(spark, TRANSACTIONS, *drifted, raw_line(drop_id=2, store_id="ST12"))
+    lines, quarantine = dictionary.BRONZE[TRANSACTIONS], dictionary.QUARANTINE[TRANSACTIONS]
+    warehouse.publish(lines, cleaning.clean_transactions(raw))
+    warehouse.publish(quarantine, cleaning.rejected(raw, TRANSACTIONS))
+
+    records = landing.as_records(raw.where("drop_id = 1"), TRANSACTIONS)
+    stores = {"store_id": frame(spark, "store_id bigint", [(12,), (12,)])}
+    with fail_next_commit(warehouse.table(stops_at[TRANSACTIONS])), pytest.raises(OSError):
+        repair_lines(warehouse, records, stores)
+    for _ in range(2):
+        repaired = repair_lines(warehouse, records, stores)
+    assert_rows(
+        repaired.select("transaction_id", "store_id", "spend", "repaired_columns", "was_rejected"),
+        [
+            (1, 12, 3.49, "spend,store_id", False),
+            (2, None, 10.0, "transaction_id", True),
+            (1, None, 10.0, "", False),
+        ],
+    )
+    assert_rows(warehouse.read(quarantine).select("quantity", "reason"), [("0,0", "zero_quantity")])
+
+
+def test_every_data_file_is_live_or_stale_and_inspecting_changes_nothing(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(6, numPartitions=3))
+    table.replace(spark.range(4, numPartitions=2))
+    with fail_next_commit(table), pytest.raises(OSError):
+        table.replace(spark.range(1, numPartitions=1))
+    sizes = {file: file.stat().st_size for file in tmp_path.rglob("*.parquet")}
+    live = sum(size for file, size in sizes.items() if file.parent == Path(table.folders()[0]))
+    stale = sum(sizes.values()) - live
+    assert_rows(storage.storage_report(spark, {"t": table}), [("t", 4, 2, live, 4, stale)])
+    locations = in_order(storage.stale_locations(spark, {"t": table}), "files", "bytes")
+    assert [count for count, _ in locations] == [3, 1] and sum(n for _, n in locations) == stale
+    assert set(tmp_path.rglob("*.parquet")) == set(sizes)
+
+
+def test_two_builds_and_an_upkeep_leave_stale_files_for_every_table(spark, odd_archive):
+    report = jobs.stale_storage_report(spark, odd_archive).collect()
+    sizes = {name: rows_of(odd_archive, statement) for name, statement in TABLES.items()}
+    assert {row.table_name: row.row_count for row in report} == sizes
+    assert all(0 < row.live_files <= row.stale_files and row.stale_bytes for row in report)
+
+
 def test_upkeep_compacts_every_table_and_changes_no_row(spark, odd_archive):
     report = jobs.weekly_table_optimize(spark, odd_archive, files_before=5)
     sizes = {spec: rows_of(odd_archive, TABLES[spec.name]) for spec in dictionary.BUSINESS_TABLES}
@@ -112,6 +251,14 @@ def test_clustering_lets_a_filter_on_any_of_its_columns_skip_files(spark):
     assert stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 2500
 
 
+def test_clustering_separates_texts_with_a_long_common_start(spark):
+    start = "supermarket with a petrol station, format "
+    rows = spark.range(20_000).selectExpr("id", f"concat('{start}', pmod(hash(id), 4)) AS type")
+    stored = materialize(z_ordered(rows, [F.col("id"), F.col("type")], 32), "clustered")
+    # A value lies in four runs of two files, and each run may share one more file at either end.
+    assert skipping_profile(stored, "type", f"{start}0", f"{start}0").first().files_read <= 16
+
+
 def test_clustering_spreads_copies_of_one_row_over_several_files(spark):
     rows = spark.range(12_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS store")
     stored = materialize(z_ordered(rows, [F.col("store")], 12), "clustered")
@@ -127,25 +274,48 @@ def test_a_date_range_reads_only_its_months(build):
     assert ">= 2026-02-01" in pruning and "<= 2026-03-15" in pruning
 
 
-def test_every_layout_finds_the_same_rows_and_arranged_lines_take_fewer_files(build):
-    trials = layout_benefits(build.warehouse, AS_OF).collect()
+def test_a_year_is_compared_with_the_one_before_up_to_a_leap_day(spark):
+    def sale(day: str, **values) -> dict:
+        return line(transaction_date=date.fromisoformat(day), **values)
+
+    lines = lines_frame(
+        spark,
+        sale("2024-02-29", spend=30.0),
+        sale("2024-02-01", transaction_id=2, client_id=None, spend=None),
+        sale("2023-02-28", spend=20.0),
+        sale("2023-03-01", client_id=5),
+        sale("2023-02-01", store_id=None, spend=-1.0),
+    )
+    monthly = upkeep.arrange_by_month(lines, 1)
+    assert_rows(
+        upkeep.year_over_year(monthly, date(2024, 2, 1), date(2024, 2, 29)),
+        [(1, 2, 1, 1, 1, 1, 30.0, 20.0, 50.0), (None, 0, 1, 0, 1, 0, None, -1.0, None)],
+    )
+
+
+def test_every_layout_finds_the_same_rows_and_arranged_lines_take_fewer_files(spark, odd_archive):
+    trials = jobs.layout_benefit_report(spark, odd_archive).collect()
     assert len({(row.table_name, row.filter_column, row.matching_rows) for row in trials}) == 6
     by_date = {row.layout: row for row in trials if row.filter_column == "transaction_date"}
     assert by_date["clustered"].files_saved > 0 and by_date["partitioned"].bytes_saved > 0
 
 
-def test_the_benchmark_reports_complete_results(build, odd_archive):
+def test_the_benchmark_reports_complete_results(spark, odd_archive, monkeypatch):
     statements = {
         "product_sales_by_day": products_sql.PRODUCT_SALES_BY_DAY,
         "store_revenue": stores_sql.STORE_REVENUE,
         "top_client_baskets": shopping_sql.TOP_CLIENT_BASKETS,
         "rfm_by_store_type": clients_sql.RFM_BY_STORE_TYPE,
     }
-    results = benchmark.run_benchmark(build.warehouse, timed_runs=1).collect()
+    warehouse = Warehouse.scratch(spark)
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    results = jobs.benchmark_run(spark, odd_archive, timed_runs=1).collect()
     assert {row.query_name: row.row_count for row in results} == {
         name: rows_of(odd_archive, statement) for name, statement in statements.items()
     }
-    assert all(row.files_scanned and row.scan_nodes and "Aggregate" in row.plan for row in results)
+    stored = warehouse.read(benchmark.BENCHMARK_RESULTS).collect()
+    assert len(stored) == 4
+    assert all(row.files_scanned and row.scan_nodes and "Aggregate" in row.plan for row in stored)
 
 
 def test_a_measurement_takes_the_median_after_a_warm_up(spark, monkeypatch):
@@ -181,6 +351,65 @@ def test_a_load_that_stopped_or_is_repeated_counts_once(spark, warehouse, stops_
     )
 
 
+def test_a_load_opens_and_rewrites_only_its_own_days(spark, warehouse):
+    history = [line(transaction_date=days_ago(age)) for age in range(0, 365, 15)]
+    store_days.merge_load(warehouse, lines_frame(spark, *history), 1)
+    table, own = warehouse.table(store_days.STORE_DAYS), f"transaction_date={days_ago(300)}"
+    before = set(table.folders())
+    with folders_opened() as opened:
+        store_days.merge_load(warehouse, lines_frame(spark, history[20]), 2)
+    assert opened and all(
+        path.endswith(own) for path in [*opened, *(before ^ set(table.folders()))]
+    )
+    assert_rows(table.read().groupBy("line_count").count(), [(1, 24), (2, 1)])
+
+
+def test_merged_and_quarantined_sales_add_up_to_those_delivered(spark, warehouse, tmp_path):
+    (tmp_path / "transactions.csv").write_text(SALES_FILE)
+    for _ in range(2):
+        store_days.merge_files(warehouse, Source(f"{tmp_path}/{{entity}}.csv"), 1)
+    figures, rest = map(warehouse.sql_name, (store_days.STORE_DAYS, store_days.UNMERGED_SALES))
+    assert_rows(spark.table(figures).select("line_count"), [(2,)])
+    assert_rows(spark.table(rest).select("record"), [("2,1",), ("3,1,7,9",), ("4,0,7",)])
+
+
+def test_the_older_job_quarantines_and_counts_malformed_records(spark, tmp_path, caplog):
+    for entity, text in {"transactions": SALES_FILE, "stores": "id\n7", "products": "id"}.items():
+        (tmp_path / f"{entity}.csv").write_text(text)
+    source, output = Source(f"{tmp_path}/{{entity}}.csv"), str(tmp_path / "out")
+    legacy_run.run_legacy_job(spark, source, output, AS_OF, skip_silver=True)
+    counted = spark.read.parquet(legacy_run.STORE_CLIENTS.path(output))
+    assert_rows(counted.select("total_transactions"), [(3,)])
+    quarantine = spark.read.parquet(f"{output}/quarantine/transactions")
+    assert_rows(quarantine.select("record"), [("2,1",), ("3,1,7,9",)])
+    assert "2 malformed transactions records" in caplog.text
+
+
+def test_parity_shows_where_the_older_formulas_differ_on_cleaned_data(spark, tmp_path):
+    twice = [raw_line(date="14/04/2026", store_id=None)] * 2
+    archive = write_archive(
+        tmp_path,
+        raw_transactions=[
+            *twice,
+            raw_line(transaction_id="2", date="2026-03-01", quantity="0.375"),
+        ],
+        raw_stores=[{"id": "1", "type": " HYPER", "latlng": "48.85,2.35"}],
+        raw_products=[{"id": "01", "brand": "Pomme", "ean": "0012"}],
+    )
+    report = older_rules.migration_kpi_parity(spark, archive).collect()
+    assert len(report) == 32 and {row.compared_rows for row in report} == {2}
+    assert_rows(
+        [(*row[:2], *row[3:]) for row in report if row.differing_rows or row.max_difference],
+        [
+            ("gold_basket_analysis", "avg_basket_item_count", 1, 1.0),
+            ("gold_product_trend", "trend_direction", 1, None),
+            ("gold_product_trend", "trend_30d_vs_60d_pct", 1, None),
+            ("gold_store_clients", "total_transactions", 1, 1.0),
+            ("gold_store_clients", "avg_transactions_per_client", 1, 1.0),
+        ],
+    )
+
+
 def test_the_older_job_writes_and_validates_its_four_folders(spark, odd_archive, caplog):
     with caplog.at_level(logging.INFO, "tillhouse"):
         summary = older_rules.legacy_silver_gold_run(spark, odd_archive).collect()

@@ -1,20 +1,32 @@
+from datetime import date, datetime
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_rows, in_order, raw_frame, settings
+from tillhouse.plans.benchmark import plan_text
 from tillhouse.plans.intake import Source
 from tillhouse.queries.archive import Archive
+from tillhouse.sources import bulk
 from tillhouse.sources.feeds import CLIENTS, FEEDS, PRODUCTS, TRANSACTIONS
+from tillhouse.sources.landing import well_formed
 from tillhouse.sources.raw import read_raw, write_raw
 
 
-def test_an_export_gives_back_every_raw_table(spark, odd_archive):
+@pytest.fixture(params=["small files", "large files"])
+def any_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(bulk, "SMALL_FILE_BYTES", 0)
+
+
+@pytest.mark.parametrize("file_format", ["export", "csv"])
+def test_an_export_gives_back_every_raw_table(spark, odd_archive, file_format):
     archive = Archive(spark, odd_archive)
-    source = archive.export_csv()
+    source = Source(archive.export_csv().path, file_format)
     for feed in FEEDS:
-        assert_rows(source.raw(spark, feed), in_order(archive.raw(feed)))
+        assert_rows(well_formed(source.records(spark, feed), feed), in_order(archive.raw(feed)))
 
 
 def test_an_export_keeps_every_character_that_csv_treats_specially(spark, tmp_path):
@@ -25,13 +37,21 @@ def test_an_export_keeps_every_character_that_csv_treats_specially(spark, tmp_pa
     assert_rows(read_raw(spark, str(tmp_path / "out"), PRODUCTS, "export"), in_order(raw))
 
 
-def test_a_large_sales_file_is_split_between_tasks_and_read_by_column_name(spark, tmp_path):
+def test_a_large_sales_file_is_split_between_tasks_and_read_by_column_name(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(bulk, "SMALL_FILE_BYTES", 4096)
     records = [f"{n % 5},ignored,{n}" for n in range(1000)]
     text = "\r\n".join(["\ufeffQuantity,note, transaction_id", *records, "1,short", "1,too,2,long"])
     (tmp_path / "transactions_full.csv").write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        sifted = Source(f"{tmp_path}/{{entity}}_*.csv").sift(spark, TRANSACTIONS, None)
-        assert sifted.cleaned.selectExpr("spark_partition_id()").distinct().count() > 1
+        source = Source(f"{tmp_path}/{{entity}}_*.csv")
+        records, sifted = source.records(spark, TRANSACTIONS), source.sift(
+            spark, TRANSACTIONS, None
+        )
+        assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert "Exchange" not in plan_text(records)
+        assert not any("csv" in plan_text(rows) for rows in sifted)
         assert_rows(
             sifted.cleaned.select("transaction_id", "quantity", "spend"),
             [(n, float(n % 5), None) for n in range(1000) if n % 5],
@@ -40,21 +60,42 @@ def test_a_large_sales_file_is_split_between_tasks_and_read_by_column_name(spark
         assert_rows(reasons, [("zero_quantity", 200), ("malformed_record", 2)])
 
 
-def test_a_master_file_may_lack_columns_and_break_lines_inside_quotes(spark, tmp_path):
+def test_a_master_file_may_lack_columns_and_break_lines_inside_quotes(spark, tmp_path, any_size):
     (tmp_path / "clients.csv").write_text('job,id\n"cook,\n""chef""",1\n,2\n')
-    raw = Source(f"{tmp_path}/{{entity}}.csv").raw(spark, CLIENTS).orderBy("line_no")
+    raw = well_formed(Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS), CLIENTS)
     assert raw.dtypes == raw_frame(spark, CLIENTS).dtypes
     expected = [("1", 'cook,\n"chef"', None), ("2", None, None)]
-    assert in_order(raw, "id", "job", "account_id") == expected
+    assert in_order(raw.orderBy("line_no"), "id", "job", "account_id") == expected
+
 
+def test_a_sales_record_may_break_lines_inside_quotes(spark, tmp_path, any_size):
+    text = '\ufefftransaction_id,note,quantity\r\n1,"two\r\nlines",2\r\n\r\n2,,""\r\n3,1\r\n'
+    (tmp_path / "transactions.csv").write_text(text)
+    cleaned, rejected = Source(f"{tmp_path}/{{entity}}.csv").sift(spark, TRANSACTIONS, None)
+    assert_rows(cleaned.select("transaction_id", "quantity"), [(1, 2.0)])
+    assert_rows(rejected.select("reason"), [("missing_quantity",), ("malformed_record",)])
 
-def test_a_column_without_a_name_is_ignored(spark, tmp_path):
+
+def test_a_column_without_a_name_is_ignored(spark, tmp_path, any_size):
     (tmp_path / "clients.csv").write_text(",id\n0,7\n")
-    assert in_order(Source(f"{tmp_path}/{{entity}}.csv").raw(spark, CLIENTS), "id") == [("7",)]
+    assert in_order(Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS), "id") == [("7",)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_size):
+    texts = ["id,account_id\n1,100\n", "Account_ID,id\n200,2\n", "\nid\n3\n", "x,id,id\n9,4,5\n"]
+    for drop_id, text in enumerate([*texts, "id\n", ""], 1):
+        (tmp_path / f"clients [50% new]_{drop_id}.csv").write_text(text)
+    records = Source(f"{tmp_path}/{{entity}}*.csv").records(spark, CLIENTS)
+    expected = [(1, "1", "100"), (2, "2", "200"), (3, "3", None), (4, "4", None)]
+    assert_rows(well_formed(records, CLIENTS).select("drop_id", "id", "account_id"), expected)
 
 
-def test_large_files_with_different_headers_fail_instead_of_swapping_values(spark, tmp_path):
-    (tmp_path / "clients_1.csv").write_text("id,account_id\n1,100\n")
-    (tmp_path / "clients_2.csv").write_text("account_id,id\n200,2\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        Source(f"{tmp_path}/{{entity}}_*.csv").raw(spark, CLIENTS).collect()
+@pytest.mark.parametrize("day", [date(2026, 3, 7), datetime(2026, 3, 7, 23, 30)])
+def test_typed_parquet_is_read_by_column_name(spark, tmp_path, day):
+    typed = {"spend": [1e-7, None], "Transaction_ID": [10**17, 2], "client_id": [7.0, 7.5]}
+    pq.write_table(pa.table({**typed, "date": [day, None]}), tmp_path / "transactions_9.parquet")
+    records = Source(f"{tmp_path}/{{entity}}_*", "parquet").records(spark, TRANSACTIONS)
+    assert in_order(records, "transaction_id", "client_id", "date", "hour", "spend", "drop_id") == [
+        ("100000000000000000", "7", "2026-03-07", None, "1.0E-7", 9),
+        ("2", "7.5", None, None, None, 9),
+    ]

@@ -1,5 +1,3 @@
-from functools import partial
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +7,7 @@ from tests.support import (
     assert_rows,
     days_ago,
     fail_next_commit,
+    folders_opened,
     frame,
     raw_frame,
     raw_line,
@@ -16,6 +15,7 @@ from tests.support import (
 from tillhouse.queries.archive import AS_OF
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.raw import write_raw
+from tillhouse.sources.tables import ForeignCheckpointError
 from tillhouse.streaming import ingest, sinks, totals
 from tillhouse.streaming.inbox import read_drops
 
@@ -47,7 +47,7 @@ JOBS = {
     "hourly": (totals.track_hourly_sales, totals.HOURLY_STORE_SALES, "min(line_count) = 4"),
     "brands": (track_brands, totals.BRAND_DAILY_SALES, "min(total_spend) = 23"),
     "customers": (
-        partial(totals.track_customers, as_of=AS_OF),
+        totals.track_customers,
         totals.LIVE_CUSTOMERS,
         "sum(frequency) = 2 AND sum(monetary_value) = 23",
     ),
@@ -81,13 +81,65 @@ def test_repeats_stay_when_their_first_delivery_is_split_over_batches(warehouse,
 def test_only_touched_clients_get_a_new_updated_at(warehouse, deposit, drain):
     for drop_id, clients in enumerate(["12", "2"]):
         deposit(drop_id, *(raw_line(client_id=client) for client in clients))
-        drain(partial(totals.track_customers, as_of=AS_OF))
+        drain(totals.track_customers)
     stored = warehouse.table(totals.LIVE_CUSTOMERS).read()
     idle, touched = stored.orderBy("client_id").collect()
     assert idle.created_at == idle.updated_at == touched.created_at < touched.updated_at
 
-    aged = totals.standings_as_of(stored, days_ago(-30))
-    assert_rows(aged.select("recency_days", "customer_status"), [(31, "Inactive")] * 2)
+
+def test_idle_clients_age_like_those_that_a_batch_touches(warehouse, deposit, drain):
+    for drop_id, clients in enumerate(["12", "2"]):
+        deposit(drop_id, *(raw_line(client_id=client) for client in clients))
+        drain(totals.track_customers)
+    for as_of, standing in {AS_OF: (1, "Active"), days_ago(-122): (123, "Churned")}.items():
+        standings = totals.customer_standings(warehouse, as_of)
+        assert_rows(standings.select("recency_days", "customer_status"), [standing] * 2)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_opens_and_rewrites_only_its_own_partitions(warehouse, deposit, drain, name):
+    job, spec, _ = JOBS[name]
+
+    def sale(age: int, **values) -> dict:
+        client = str(age * totals.CLIENTS_PER_RANGE)
+        return raw_line(date=str(days_ago(age)), client_id=client, **values)
+
+    deposit(1, *(sale(age) for age in range(0, 365, 15)))
+    drain(job)
+    table = warehouse.table(spec)
+    before = set(table.folders())
+    deposit(2, sale(300, transaction_id="2", spend="7"))
+    with folders_opened() as opened:
+        drain(job)
+
+    own = (f"transaction_date={days_ago(300)}", f"client_bucket={300 % totals.CLIENT_BUCKETS}")
+    assert all(folder.endswith(own) for folder in [*opened, *(before - set(table.folders()))])
+    assert len(set(table.folders()) - before) == 1
+    (spend,) = {"spend", "total_spend", "monetary_value"} & set(table.read().columns)
+    assert table.read().groupBy().sum(spend).first()[0] == 25 * 10 + 7
+
+
+def test_a_stream_refuses_a_table_that_another_checkpoint_wrote(
+    warehouse, deposit, drain, monkeypatch
+):
+    deposit(1, raw_line())
+    drain(ingest.ingest_lines)
+    deposit(2, raw_line())
+    monkeypatch.setattr(sinks, "checkpoint_of", lambda table: f"{table.path}/_fresh")
+    with pytest.raises(ForeignCheckpointError):
+        drain(ingest.ingest_lines)
+
+
+def test_a_stream_refuses_a_checkpoint_that_is_ahead_of_its_table(
+    warehouse, deposit, drain, monkeypatch
+):
+    deposit(1, raw_line())
+    drain(ingest.ingest_lines)
+    deposit(2, raw_line())
+    used = sinks.checkpoint_of(warehouse.table(ingest.STREAMED_LINES))
+    monkeypatch.setattr(sinks, "checkpoint_of", lambda table: used)
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpointError"):
+        drain(totals.track_hourly_sales)
 
 
 def test_hand_deposited_files_are_streamed_by_their_own_headers(spark, warehouse, tmp_path):
@@ -105,7 +157,8 @@ def test_batches_of_a_stream_without_state_run_with_adaptive_execution(warehouse
 
     def note(batch, label):
         seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        warehouse.table(ingest.STREAMED_LINES).append(batch, label)
 
     deposit(1, raw_line())
-    drain(lambda drops, _: sinks.start(drops, warehouse.table(totals.DROP_REPORT), note, None))
+    drain(lambda drops, _: sinks.start(drops, warehouse, [ingest.STREAMED_LINES], note, None))
     assert seen == ["true"]

@@ -1,4 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, settings
 from tillhouse import session
-from tillhouse.sources import tables
+from tillhouse.sources import files
 from tillhouse.sources.tables import ConcurrentWriteError, Table
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
@@ -43,17 +46,45 @@ def test_a_label_is_applied_once(spark, tmp_path, rows):
     assert table.read().count() == 4
 
 
-def test_upserts_replace_rows_by_key_and_are_folded(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_FOLDING", 2)
+def test_upserts_replace_rows_by_key(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), key=["id"])
     table.upsert(rows((1, "a"), (None, "a")), "a")
     table.upsert(rows((2, "b"), (None, "b")), "b")
     table.upsert(rows((2, "c")), "c")
     table.upsert(rows((2, "b"), (None, "b")), "b")
-    assert len(table.folders()) == 1
+    assert len(table.folders()) == 1 and table.version() == 3
     assert_rows(table.read(), [(1, "a"), (2, "c"), (None, "b")])
 
 
+def test_a_table_that_grows_by_partition_has_a_sql_name(spark, warehouse):
+    spec = TableSpec.of("gold", "days", "", key=("day",), partition_by=("day",))
+    table, days = warehouse.table(spec), [None, date(26, 3, 7), date(2026, 3, 7)]
+    table.upsert(frame(spark, "day date, n int", [(day, 1) for day in days]))
+    table.upsert(frame(spark, "day date, n int", [(day, 2) for day in days[:2]]))
+    table.append(frame(spark, "day date, n int", [(days[2], 3)]))
+    warehouse.register(spec)
+    expected = [(None, 2), (days[1], 2), (days[2], 1), (days[2], 3)]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.table(warehouse.sql_name(spec)), expected)
+    assert len(table.unused_folders()) == 2
+
+
+@pytest.mark.parametrize("attempt", range(3))
+def test_of_simultaneous_writers_exactly_one_commits(spark, tmp_path, rows, monkeypatch, attempt):
+    table, together, create_text = Table(spark, str(tmp_path)), Barrier(3), files.create_text
+
+    def when_all_are_ready(*arguments):
+        together.wait(timeout=60)
+        create_text(*arguments)
+
+    monkeypatch.setattr(files, "create_text", when_all_are_ready)
+    with ThreadPoolExecutor(3) as pool:
+        writers = [pool.submit(table.append, rows((n, "")), f"load-{n}") for n in range(3)]
+    (winner,) = (n for n, writer in enumerate(writers) if not writer.exception())
+    assert sum(isinstance(writer.exception(), ConcurrentWriteError) for writer in writers) == 2
+    assert_rows(table.read(), [(winner, "")])
+
+
 def test_a_rewrite_does_not_undo_a_change_made_meanwhile(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.replace(rows((1, "old")))

@@ -4,23 +4,32 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tillhouse import commands
 from tillhouse.operators.checks import DataCheckError
-from tillhouse.plans.daily_build import new_run_id
-from tillhouse.plans.intake import RECORD_READERS, SOURCE_FORMATS
+from tillhouse.plans.daily_build import TimeLimits, new_run_id
+from tillhouse.plans.intake import SOURCE_FORMATS
 from tillhouse.plans.retries import Retry
 from tillhouse.plans.upkeep import TARGET_FILE_BYTES
 from tillhouse.queries.index import all_queries
 from tillhouse.session import build_session, discard_scratch
 from tillhouse.sources.feeds import FEED_OF, MASTER_FEEDS
+from tillhouse.sources.tables import ForeignCheckpointError
 from tillhouse.streaming.inbox import INBOX_FORMATS
 
 CHECKS_FAILED = 3
 INPUT_MISSING = 4
+WRONG_CHECKPOINT = 5
+
+_EXIT_STATUS = {
+    DataCheckError: CHECKS_FAILED,
+    FileNotFoundError: INPUT_MISSING,
+    ForeignCheckpointError: WRONG_CHECKPOINT,
+}
 
 _BRAND_MAPPING_HELP = "the lookup from brand_alias to canonical_brand, as .csv or Parquet"
 
@@ -40,13 +49,13 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold")
 
 
-def _source(parser: ArgumentParser, formats: Sequence[str] = SOURCE_FORMATS) -> None:
+def _source(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--data-path",
         required=True,
         help="a folder with a subfolder per feed, or a pattern such as 'data/{entity}_*.csv'",
     )
-    parser.add_argument("--source-format", choices=formats, default="csv")
+    parser.add_argument("--source-format", choices=SOURCE_FORMATS, default="csv")
 
 
 def _as_of(parser: ArgumentParser) -> None:
@@ -55,6 +64,13 @@ def _as_of(parser: ArgumentParser) -> None:
     )
 
 
+def _days(parser: ArgumentParser) -> None:
+    for end in ("first", "last"):
+        parser.add_argument(
+            f"--{end}-day", type=date.fromisoformat, required=True, help="YYYY-MM-DD"
+        )
+
+
 def _retries(parser: ArgumentParser) -> None:
     parser.add_argument("--retries", type=int, default=Retry.retries, help="per failed step")
     parser.add_argument("--retry-wait", type=float, default=Retry.wait_seconds, metavar="SECONDS")
@@ -93,14 +109,23 @@ def build_parser() -> ArgumentParser:
     build = add(commands.build, _source, _warehouse, _as_of, _stop_on_error, _retries)
     build.add_argument("--brand-mapping", required=True, help=_BRAND_MAPPING_HELP)
     build.add_argument("--run-id", default=new_run_id(), help="repeat it to resume a stopped run")
+    build.add_argument("--changes", action="store_true", help="report what changed in each table")
+    for step, minutes in asdict(TimeLimits()).items():
+        build.add_argument(f"--{step}-minutes", type=float, default=minutes, help="time limit")
 
     add(commands.check, _warehouse, _as_of, _stop_on_error)
     add(commands.reconcile, _source, _warehouse)
+    add(commands.repair, _source, _warehouse)
+    add(commands.stale_storage, _warehouse).add_argument(
+        "--locations", action="store_true", help="list each stale folder instead"
+    )
     add(commands.document, _warehouse)
     add(commands.optimize, _warehouse, _file_size, _retries).add_argument(
-        "--streamed", action="store_true", help="the streamed lines instead; stop their streams"
+        "--streamed", action="store_true", help="the appended tables instead; stop their streams"
     )
     add(commands.partition, _warehouse, _file_size)
+    add(commands.sales, _warehouse, _days)
+    add(commands.year_over_year, _warehouse, _days)
     add(commands.compare_layouts, _warehouse, _as_of)
     add(commands.benchmark, _warehouse).add_argument("--timed-runs", type=int, default=3)
 
@@ -108,13 +133,13 @@ def build_parser() -> ArgumentParser:
     legacy.add_argument("--output-path", required=True, help="gets silver/ and gold/ subfolders")
     legacy.add_argument("--skip-silver", action="store_true")
     legacy.add_argument("--skip-gold", action="store_true")
+    add(commands.compare_legacy, _warehouse, _as_of)
 
     load = add(commands.load, _source, _warehouse)
     load.add_argument("entity", choices=FEED_OF)
     load.add_argument("--brand-mapping", help=f"for products: {_BRAND_MAPPING_HELP}")
 
-    merge_master = add(commands.merge_master, _warehouse)
-    _source(merge_master, formats=list(RECORD_READERS))
+    merge_master = add(commands.merge_master, _source, _warehouse)
     merge_master.add_argument("entity", choices=[feed.entity for feed in MASTER_FEEDS])
     merge_master.add_argument("--merge-id", required=True, help="an id is applied only once")
     merge_master.add_argument("--brand-mapping", help=f"for products: {_BRAND_MAPPING_HELP}")
@@ -122,11 +147,12 @@ def build_parser() -> ArgumentParser:
     merge_sales = add(commands.merge_sales, _source, _warehouse)
     merge_sales.add_argument("--load", type=int, required=True, help="a load is applied only once")
 
-    stream = add(commands.stream, _warehouse, _as_of)
+    stream = add(commands.stream, _warehouse)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which sales files arrive")
-    stream.add_argument("--format", choices=INBOX_FORMATS, default="landing")
+    stream.add_argument("--format", choices=INBOX_FORMATS, default="csv")
     stream.add_argument("--every", help="such as '5 minutes'; by default, stop once drained")
+    add(commands.standings, _warehouse, _as_of)
 
     add(commands.train, _warehouse, _as_of).add_argument("model", choices=commands.MODELS)
     add(commands.predict, _warehouse, _as_of).add_argument("model", choices=commands.MODELS)
@@ -143,9 +169,9 @@ def run(spark: SparkSession, options: Namespace) -> int:
     """Run a parsed command, save or print its result, and give the exit status."""
     try:
         result = options.command(spark, options)
-    except (DataCheckError, FileNotFoundError) as failure:
+    except tuple(_EXIT_STATUS) as failure:
         print(f"tillhouse: {failure}", file=sys.stderr)
-        return CHECKS_FAILED if isinstance(failure, DataCheckError) else INPUT_MISSING
+        return _EXIT_STATUS[type(failure)]
     if result is not None and options.save_to:
         result.write.parquet(options.save_to)
     elif result is not None:

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.scoring import CHURN_DAYS
 from tillhouse.models import churn, clusters, demand, recommendations
-from tillhouse.operators import checks, cleaning, customers, masters
-from tillhouse.plans import intake, master_merge, quality, store_days, upkeep
+from tillhouse.operators import checks, customers, masters
+from tillhouse.plans import intake, master_merge, parity, quality, storage, store_days, upkeep
 from tillhouse.plans.benchmark import run_benchmark
 from tillhouse.plans.catalog import write_catalog
-from tillhouse.plans.daily_build import DailyBuild
+from tillhouse.plans.daily_build import DailyBuild, TimeLimits
 from tillhouse.plans.layers import Bronze
 from tillhouse.plans.layout_trial import layout_benefits
 from tillhouse.plans.legacy_run import run_legacy_job
+from tillhouse.plans.refresh import refresh
+from tillhouse.plans.repair import repair_lines
 from tillhouse.plans.retries import Retry
 from tillhouse.queries.index import all_queries
 from tillhouse.session import materialize_all
@@ -27,6 +29,7 @@ from tillhouse.streaming.inbox import read_drops
 
 STREAMS = ("lines", "first-deliveries", "hourly-sales", "brand-sales", "customers", "drop-report")
 MODELS = ("clusters", "churn", "demand", "recommendations")
+APPENDED_TABLES = (*ingest.APPENDED_TABLES, totals.CLIENT_RECEIPTS, store_days.RECEIPT_LEDGER)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -45,9 +48,13 @@ def _brand_mapping(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return read_brand_mapping(spark, options.brand_mapping) if options.brand_mapping else None
 
 
+def _master_records(bronze: Bronze) -> dict[str, DataFrame]:
+    return {feed.key: bronze.records(feed) for feed in MASTER_FEEDS}
+
+
 def build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild bronze, silver and gold from all drops, then check and document them (daily)."""
-    return DailyBuild(
+    job = DailyBuild(
         _warehouse(spark, options),
         _source(options),
         options.brand_mapping,
@@ -55,11 +62,13 @@ def build(spark: SparkSession, options: Namespace) -> DataFrame:
         options.stop_on_error,
         _retry(options),
         options.run_id,
-    ).run()
+        TimeLimits(options.build_minutes, options.checks_minutes, options.catalog_minutes),
+    )
+    return refresh(job) if options.changes else job.run()
 
 
 def check(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run the data checks on the stored tables and store the reports."""
+    """Run the data checks and the gold invariants on the stored tables, and store the reports."""
     report = quality.check_warehouse(_warehouse(spark, options), options.as_of)
     if options.stop_on_error:
         checks.raise_on_errors(report)
@@ -68,8 +77,22 @@ def check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Trace lines, quantity and spend from the drops through the stored tables."""
-    warehouse, raw = _warehouse(spark, options), _source(options).raw(spark, TRANSACTIONS)
-    return quality.reconciliation(raw, Bronze.stored_in(warehouse), warehouse.read)
+    records = _source(options).records(spark, TRANSACTIONS)
+    return quality.reconcile_warehouse(_warehouse(spark, options), records)
+
+
+def repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replay sales drops into bronze with ids and amounts that changed type repaired."""
+    warehouse, records = _warehouse(spark, options), _source(options).records(spark, TRANSACTIONS)
+    lines = repair_lines(warehouse, records, _master_records(Bronze.stored_in(warehouse)))
+    return lines.groupBy("repaired_columns", "was_rejected").count()
+
+
+def stale_storage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the files and bytes that each table no longer needs. Nothing is deleted."""
+    warehouse = _warehouse(spark, options)
+    tables = {spec.name: warehouse.table(spec) for spec in warehouse.stored_specs(DAILY_TABLES)}
+    return (storage.stale_locations if options.locations else storage.storage_report)(spark, tables)
 
 
 def document(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -81,7 +104,7 @@ def optimize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compact the silver and gold tables and cluster each on its filter columns (weekly)."""
     warehouse, specs = _warehouse(spark, options), BUSINESS_TABLES
     if options.streamed:
-        specs = [spec for spec in ingest.APPENDED_TABLES if warehouse.table(spec).version()]
+        specs = [spec for spec in APPENDED_TABLES if warehouse.table(spec).version()]
     return upkeep.optimize_tables(warehouse, specs, options.target_file_mb * 2**20, _retry(options))
 
 
@@ -91,6 +114,18 @@ def partition(spark: SparkSession, options: Namespace) -> DataFrame:
     return upkeep.partition_summary(upkeep.partition_transactions(warehouse, target))
 
 
+def sales(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The lines of a range of days, from only its months of what the partition command stored."""
+    monthly = _warehouse(spark, options).read(upkeep.MONTHLY_TRANSACTIONS)
+    return upkeep.lines_between(monthly, options.first_day, options.last_day)
+
+
+def year_over_year(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare each store's trade in a range of days with a year earlier, from only those months."""
+    monthly = _warehouse(spark, options).read(upkeep.MONTHLY_TRANSACTIONS)
+    return upkeep.year_over_year(monthly, options.first_day, options.last_day)
+
+
 def compare_layouts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure what partitioning and clustering save, on scratch copies of the stored tables."""
     return layout_benefits(_warehouse(spark, options), options.as_of)
@@ -114,6 +149,12 @@ def legacy(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def compare_legacy(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show which gold figures differ by the older rules; give the as-of date of the build."""
+    warehouse = _warehouse(spark, options)
+    return parity.kpi_parity(Bronze.stored_in(warehouse), warehouse.read, options.as_of)
+
+
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean one feed's files into the landed schema, and quarantine what is unusable."""
     warehouse, feed = _warehouse(spark, options), FEED_OF[options.entity]
@@ -133,8 +174,8 @@ def merge_master(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def merge_sales(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge one load of sales into the daily store figures, restating the days that it touches."""
-    warehouse, raw = _warehouse(spark, options), _source(options).raw(spark, TRANSACTIONS)
-    store_days.merge_load(warehouse, cleaning.clean_transactions(raw), options.load)
+    warehouse = _warehouse(spark, options)
+    store_days.merge_files(warehouse, _source(options), options.load)
     return warehouse.read(store_days.STORE_DAYS)
 
 
@@ -153,13 +194,17 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             products, stores = materialize_all(products=bronze.products, stores=bronze.stores)
             job = totals.track_brand_sales(drops, warehouse, products, stores, every)
         case "customers":
-            job = totals.track_customers(drops, warehouse, options.as_of, every)
+            job = totals.track_customers(drops, warehouse, every)
         case _:
-            master_records = {feed.key: bronze.records(feed) for feed in MASTER_FEEDS}
-            job = totals.monitor_drops(drops, warehouse, master_records, every)
+            job = totals.monitor_drops(drops, warehouse, _master_records(bronze), every)
     job.awaitTermination()
 
 
+def standings(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The streamed customers with their recency, segment and status on the as-of date."""
+    return totals.customer_standings(_warehouse(spark, options), options.as_of)
+
+
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Learn a model from the stored lines, test it on the latest period, and store both."""
     warehouse, as_of = _warehouse(spark, options), options.as_of
@@ -192,13 +237,10 @@ def predict(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run SQL on the daily tables (silver.customer) and on any other (live_drop_report)."""
+    """Run SQL on any stored tables, such as silver.customer or live.drop_report."""
     warehouse = _warehouse(spark, options)
-    for spec in DAILY_TABLES:
-        if warehouse.table(spec).version():
-            warehouse.register(spec)
-    for name, table in warehouse.all_tables().items():
-        table.read().createOrReplaceTempView(name)
+    for spec in warehouse.stored_specs(DAILY_TABLES):
+        warehouse.register(spec)
     return spark.sql(options.statement)
 
 

@@ -37,3 +37,9 @@ def age_in_days(day: Column | str, as_of: Column | date) -> Column:
 def month_end(day: date) -> date:
     """The last day of the month that ``day`` lies in."""
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
+def year_before(day: date) -> date:
+    """The same day of the year before; 29 February becomes 28."""
+    is_leap_day = (day.month, day.day) == (2, 29)
+    return day.replace(year=day.year - 1, day=day.day - is_leap_day)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import STORES, Feed
 
 DELIVERY_ORDER = ("dropped_at", "drop_id", "line_no")
+LOCATION = ("latlng", "latitude", "longitude")
 
 
 def last_delivered(records: DataFrame, *keys: str) -> DataFrame:
@@ -20,25 +21,65 @@ def current(records: DataFrame, key: str) -> DataFrame:
     return last_delivered(records, key).drop(*DELIVERY_ORDER)
 
 
+def _values(feed: Feed) -> dict[str, str]:
+    """The feed's columns other than its id, from cleaned name to delivered name."""
+    return {feed.cleaned_name(name): name for name in feed.columns if name != feed.id_column}
+
+
+def _is_delivered(column: str) -> Column:
+    return ~F.array_contains("absent_columns", column)
+
+
+def _last_record_wins(before: DataFrame, incoming: DataFrame, feed: Feed) -> DataFrame:
+    merged = {
+        name: F.when(_is_delivered(delivered), F.col(name)).otherwise(F.col("before")[name])
+        for name, delivered in _values(feed).items()
+    }
+    return current(incoming, feed.key).join(before, feed.key, "left").withColumns(merged)
+
+
+def _corrections_in_turn(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    def last(unit: tuple[str, ...], speaks: Column, *rank: Column) -> Column:
+        return F.max_by(F.struct(*unit), F.when(speaks, F.struct(*rank, *DELIVERY_ORDER)))
+
+    def is_complete(place: Column) -> Column:
+        return place["latitude"].isNotNull() & place["longitude"].isNotNull()
+
+    others = {
+        name: delivered for name, delivered in _values(STORES).items() if name not in LOCATION
+    }
+    has_location = F.greatest(*map(_is_delivered, LOCATION))
+    latest = incoming.groupBy(STORES.key).agg(
+        last(LOCATION, has_location, is_complete(F.struct(*LOCATION))).alias("place"),
+        *(
+            last((name,), _is_delivered(delivered)).alias(name)
+            for name, delivered in others.items()
+        ),
+    )
+    place, stored = F.col("place"), F.col("before")
+    moves = is_complete(place) | (place.isNotNull() & ~is_complete(stored))
+    given = {name: F.when(moves, place[name]) for name in LOCATION}
+    given |= {name: F.when(F.isnotnull(name), F.col(name)[name]) for name in others}
+    merged = {name: value.otherwise(stored[name]) for name, value in given.items()}
+    return latest.join(before, STORES.key, "left").withColumns(merged)
+
+
 def changes(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFrame:
     """The rows to upsert into ``stored``, with a ``merge_action`` of inserted or updated.
 
-    The last incoming record of an id replaces all its values, nulls included. A null in one of its
-    ``absent_columns`` is the exception: a file without a column says nothing about it.
-    """
-    key = feed.key
-    values = {feed.cleaned_name(name): name for name in feed.columns if name != feed.id_column}
-    before = stored.select(key, F.struct(*values).alias("before"))
+    A file without a column says nothing about it. That aside, the last incoming record of a client
+    or product replaces all its values, nulls included.
 
-    def kept(name: str) -> Column:
-        return F.when(F.array_contains("absent_columns", values[name]), F.col("before")[name])
-
-    merged = {name: F.coalesce(name, kept(name)) for name in values}
+    Store files often correct a single thing, so all of a store's records take effect in turn. Its
+    ``LOCATION`` changes only as a whole, and one that lacks a coordinate never replaces one that
+    has both. A stored place is thus always one that some record delivered.
+    """
+    values = F.struct(*_values(feed))
+    before = stored.select(feed.key, values.alias("before"))
+    if feed is STORES:
+        merged = _corrections_in_turn(before, incoming)
+    else:
+        merged = _last_record_wins(before, incoming, feed)
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    return (
-        current(incoming, key)
-        .join(before, key, "left")
-        .withColumns(merged)
-        .where(~F.struct(*values).eqNullSafe(F.col("before")))
-        .select(key, *values, action.alias("merge_action"))
-    )
+    changed = merged.where(~values.eqNullSafe(F.col("before")))
+    return changed.select(feed.key, *_values(feed), action.alias("merge_action"))

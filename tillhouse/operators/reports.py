@@ -3,7 +3,7 @@
 ``clients``, ``stores`` and ``products`` are current records: one row per id.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
@@ -53,6 +53,39 @@ def store_revenue(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def compare_periods(current: DataFrame, prior: DataFrame) -> DataFrame:
+    """Each store's receipts, clients and spend in two sets of lines, and the clients in both.
+
+    Two grouping sets give a store's clients and its receipts, each with the periods that it is in.
+    """
+    periods = {"current": F.col("is_current"), "prior": ~F.col("is_current")}
+    lines = current.withColumn("is_current", F.lit(True))
+    lines = lines.unionByName(prior.withColumn("is_current", F.lit(False)))
+    is_client = F.grouping("client_id") == 0
+    clients_and_receipts = lines.groupingSets(
+        [["store_id", "client_id"], ["store_id", "transaction_id"]],
+        *("store_id", "client_id", "transaction_id"),
+    ).agg(
+        *(F.bool_or(applies).alias(f"in_{period}") for period, applies in periods.items()),
+        *(
+            F.when(is_client, F.sum(F.when(applies, F.col("spend")))).alias(f"{period}_spend")
+            for period, applies in periods.items()
+        ),
+    )
+
+    def distinct(column: str, condition: str) -> Column:
+        return F.count(F.when(F.expr(condition), F.col(column)))
+
+    growth = F.expr("if(prior_spend > 0, (current_spend - prior_spend) * 100 / prior_spend, NULL)")
+    per_store = clients_and_receipts.groupBy("store_id").agg(
+        *(distinct("transaction_id", f"in_{p}").alias(f"{p}_transactions") for p in periods),
+        *(distinct("client_id", f"in_{p}").alias(f"{p}_clients") for p in periods),
+        distinct("client_id", "in_current AND in_prior").alias("retained_clients"),
+        *(total(f"{p}_spend").alias(f"{p}_spend") for p in periods),
+    )
+    return per_store.withColumn("spend_growth_pct", growth)
+
+
 def top_client_baskets(
     lines: DataFrame, clients: DataFrame, stores: DataFrame, limit: int = 1000
 ) -> DataFrame:

@@ -3,20 +3,18 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.plans.layers import publish_all
+from tillhouse.session import materialize
 from tillhouse.sources import bulk, landing
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.raw import RAW_FORMATS, read_raw
+from tillhouse.sources.raw import RAW_FORMATS, read_raw, read_typed
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
-# CSV files that hold only a feed's own columns: large ones with a common header, or small ones
-# deposited by hand, each with its own.
-RECORD_READERS = {"csv": bulk.read_records, "landing": landing.read_folder}
-SOURCE_FORMATS = (*RECORD_READERS, *RAW_FORMATS)
+SOURCE_FORMATS = ("csv", *RAW_FORMATS)
 
 LANDED = {
     feed: TableSpec.of("landed", feed.entity, "Cleaned records of the hand-deposited files.")
@@ -27,6 +25,8 @@ LANDED_QUARANTINE = {
     for feed in FEEDS
 }
 
+MALFORMED = "malformed_record"
+
 
 class Sifted(NamedTuple):
     """A delivery divided into the rows that are kept and those that are set aside."""
@@ -35,14 +35,18 @@ class Sifted(NamedTuple):
     rejected: DataFrame
 
 
+def unusable_reason(feed: Feed) -> Column:
+    """Why a record is set aside; null for one that is kept."""
+    return F.when(F.col("is_malformed"), MALFORMED).otherwise(cleaning.rejection_reason(feed))
+
+
+def _quarantined(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnotnull("reason")).drop("is_malformed", "absent_columns")
+
+
 def unusable_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The CSV records that are malformed or that cleaning rejects, each with its ``reason``."""
-    reason = F.when(F.col("is_malformed"), "malformed_record")
-    return (
-        records.withColumn("reason", reason.otherwise(cleaning.rejection_reason(feed)))
-        .where(F.isnotnull("reason"))
-        .drop("is_malformed", "absent_columns")
-    )
+    """The records that are malformed or that cleaning rejects, each with its ``reason``."""
+    return _quarantined(records.withColumn("reason", unusable_reason(feed)))
 
 
 @dataclass(frozen=True)
@@ -62,22 +66,30 @@ class Source:
         return f"{self.path}/{feed.entity}"
 
     def records(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """A feed's CSV records, malformed ones included."""
-        return RECORD_READERS[self.file_format](spark, self.path_of(feed), feed)
-
-    def raw(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """A feed's rows in the shape of its raw table."""
-        if self.file_format in RAW_FORMATS:
-            return read_raw(spark, self.path_of(feed), feed, self.file_format)
-        return landing.well_formed(self.records(spark, feed), feed)
+        """Every delivered record of a feed as text, malformed ones included and marked."""
+        path = self.path_of(feed)
+        if self.file_format == "csv":
+            return bulk.read_records(spark, path, feed)
+        if self.file_format == "parquet":
+            return landing.as_records(read_typed(spark, path, feed), feed)
+        return landing.as_records(read_raw(spark, path, feed, self.file_format), feed)
+
+    def parsed(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The :meth:`records` with their ``reason`` for being set aside, fit for several passes.
+
+        CSV is parsed once into scratch space, where those who want only the records that are set
+        aside open no others.
+        """
+        judged = self.records(spark, feed).withColumn("reason", unusable_reason(feed))
+        if self.file_format == "parquet":
+            return judged
+        judged = judged.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+        return materialize(judged, f"parsed-{feed.entity}", partition_by=["reason"])
 
     def sift(self, spark: SparkSession, feed: Feed, brand_mapping: DataFrame | None) -> Sifted:
-        if self.file_format in RAW_FORMATS:
-            raw = self.raw(spark, feed)
-            return Sifted(cleaning.clean(raw, feed, brand_mapping), cleaning.rejected(raw, feed))
-        records = self.records(spark, feed)
-        cleaned = cleaning.clean(landing.well_formed(records, feed), feed, brand_mapping)
-        return Sifted(cleaned, unusable_records(records, feed))
+        judged = self.parsed(spark, feed)
+        usable = judged.where(F.isnull("reason")).select(*feed.raw_schema.names)
+        return Sifted(cleaning.clean(usable, feed, brand_mapping), _quarantined(judged))
 
 
 def load_feed(

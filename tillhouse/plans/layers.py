@@ -7,7 +7,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import customers, masters, store_kpis
-from tillhouse.session import run_together
+from tillhouse.session import fit_shuffles_to, run_together
 from tillhouse.sources import dictionary
 from tillhouse.sources.feeds import CLIENTS, PRODUCTS, STORES, TRANSACTIONS, Feed
 from tillhouse.sources.warehouse import TableSpec, Warehouse
@@ -25,7 +25,7 @@ class Bronze:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Bronze":
-        return cls(lambda feed: warehouse.read(dictionary.BRONZE[feed]))
+        return cls(lambda feed: fit_shuffles_to(warehouse.read(dictionary.BRONZE[feed])))
 
     @cached_property
     def lines(self) -> DataFrame:

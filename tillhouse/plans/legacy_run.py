@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import legacy
-from tillhouse.plans.intake import Source
+from tillhouse.plans.intake import MALFORMED, Source
 from tillhouse.plans.layers import Bronze
 from tillhouse.plans.retries import Retry
-from tillhouse.session import materialize_all, run_together, small_frame
-from tillhouse.sources import files
-from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.session import materialize, run_together, small_frame
+from tillhouse.sources import files, landing
+from tillhouse.sources.feeds import FEEDS, PRODUCTS, STORES, TRANSACTIONS, Feed
 from tillhouse.sources.warehouse import stamped
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ STORE_CLIENTS = Output(
     lambda data, _: legacy.store_clients(data.lines, data.stores),
 )
 LAYERS = {"silver": (CUSTOMER,), "gold": (BASKET_ANALYSIS, PRODUCT_TREND, STORE_CLIENTS)}
+LAYER_FEEDS = {"silver": FEEDS, "gold": (TRANSACTIONS, STORES, PRODUCTS)}
 
 
 def uncleaned(raw: Callable[[Feed], DataFrame]) -> Bronze:
@@ -89,6 +90,18 @@ def _replace_folder(rows: DataFrame, folder: str) -> None:
     files.move(spark, f"{parent}/_{attempt}", folder)
 
 
+def _read_feed(spark: SparkSession, source: Source, feed: Feed, output_path: str) -> DataFrame:
+    """A feed's typed rows. Malformed records go to ``<output_path>/quarantine/<entity>``."""
+    records, folder = source.parsed(spark, feed), f"{output_path}/quarantine/{feed.entity}"
+    malformed = records.where(F.col("is_malformed") & (F.col("reason") == MALFORMED))
+    if count := malformed.count():
+        log.warning("%d malformed %s records are set aside in %s", count, feed.entity, folder)
+    if count or files.exists(spark, folder):
+        _replace_folder(malformed.select("drop_id", "line_no", "record", "reason"), folder)
+    typed = legacy.uncleaned_records(landing.well_formed(records, feed), feed)
+    return materialize(typed, feed.entity)
+
+
 def write_output(output: Output, data: Bronze, output_path: str, as_of: date) -> DataFrame:
     """Overwrite an output's own folder, log its row count and a preview, and read it back."""
     rows, written = stamped(output.build(data, as_of), *output.stamps), Observation()
@@ -128,9 +141,9 @@ def run_legacy_job(
     layers = {layer: outputs for layer, outputs in LAYERS.items() if not skipped[layer]}
 
     def read_once() -> Bronze:
-        typed = uncleaned(partial(source.raw, spark)).records
-        stored = materialize_all(**{feed.entity: typed(feed) for feed in FEEDS})
-        return Bronze(dict(zip(FEEDS, stored)).get)
+        feeds = [feed for feed in FEEDS if any(feed in LAYER_FEEDS[layer] for layer in layers)]
+        reads = [partial(_read_feed, spark, source, feed, output_path) for feed in feeds]
+        return Bronze(dict(zip(feeds, run_together(spark, reads))).get)
 
     data = retry.run("sources", read_once)
     for layer, outputs in layers.items():

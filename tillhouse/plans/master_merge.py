@@ -36,7 +36,7 @@ def merge_records(
 ) -> DataFrame:
     """Merge CSV records into a master, and read it back with what this merge did to each row.
 
-    Only new and changed rows are written, in one commit. Repeating a ``merge_id`` does nothing.
+    The master changes in one commit. Repeating a ``merge_id`` does nothing.
     """
     master, unmerged = warehouse.table(MASTERS[feed]), warehouse.table(UNMERGED[feed])
     incoming = cleaning.clean(records.where("NOT is_malformed"), feed, brand_mapping)
@@ -46,6 +46,8 @@ def merge_records(
         lambda: unmerged.append(unusable_records(records, feed), merge_id),
     ]
     run_together(warehouse.spark, writes)
+    for spec in (MASTERS[feed], UNMERGED[feed]):
+        warehouse.register(spec)
 
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("unchanged")
     return master.read().withColumn("merge_action", action).drop("merge_id")

@@ -1,22 +1,39 @@
 """Daily store figures, kept up to date load by load.
 
 Distinct counts cannot be added up across loads, so next to the figures lies a ledger with one row
-per receipt and load. A load appends to the ledger and restates the store days that it touches.
+per receipt and load. A load appends to the ledger and restates the store days that it touches. Both
+tables are partitioned by day, and no other day is read or written.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sales_totals
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.layout import MONTH_NUMBER, in_months_of, with_month_number
+from tillhouse.plans.intake import Source
 from tillhouse.session import materialize
+from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 STORE_DAY = ("store_id", "transaction_date")
-STORE_DAYS = TableSpec.of("gold", "store_days", "Figures per store and day.", key=STORE_DAY)
+_BY_DAY = ("transaction_date",)
+
+STORE_DAYS = TableSpec.of(
+    "gold", "store_days", "Figures per store and day.", key=STORE_DAY, partition_by=_BY_DAY
+)
 RECEIPT_LEDGER = TableSpec.of(
-    "silver", "receipt_ledger", "Totals per receipt and load.", partition_by=(MONTH_NUMBER,)
+    "silver",
+    "receipt_ledger",
+    "Totals per receipt and load.",
+    partition_by=_BY_DAY,
+    cluster_by=("store_id",),
+)
+UNMERGED_SALES = TableSpec.of(
+    "quarantine", "unmerged_transactions", "Records that were not merged."
 )
 
 
@@ -29,9 +46,8 @@ def _restate(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     # Inside a struct nulls compare equal, so lines without a store or a date are restated too.
     store_day = F.struct(*STORE_DAY).alias("store_day")
     touched = arrived.select(store_day).distinct()
-    same_months = in_months_of(ledger, arrived).select("*", store_day)
     return (
-        lookup(same_months, touched, "store_day", how="left_semi")
+        lookup(ledger.select("*", store_day), touched, "store_day", how="left_semi")
         .groupBy(*STORE_DAY)
         .agg(
             F.sum("lines").alias("line_count"),
@@ -58,7 +74,18 @@ def merge_load(warehouse: Warehouse, lines: DataFrame, load: int) -> None:
         F.sum("spend").alias("spend"),
         F.lit(load).alias("load"),
     )
-    arrived = materialize(with_month_number(receipts), "load")
-    ledger = warehouse.table(RECEIPT_LEDGER)
-    ledger.append(arrived.hint("rebalance", MONTH_NUMBER), str(load))
-    warehouse.table(STORE_DAYS).upsert(_restate(ledger.read(), arrived), str(load))
+    arrived, ledger = materialize(receipts, "load"), warehouse.table(RECEIPT_LEDGER)
+    ledger.append(arrived, str(load))
+    restated = _restate(ledger.read_partitions_of(arrived), arrived)
+    warehouse.table(STORE_DAYS).upsert(restated, str(load))
+    warehouse.register(STORE_DAYS)
+
+
+def merge_files(warehouse: Warehouse, source: Source, load: int) -> None:
+    """Merge a source's sales files as one load; malformed and rejected records are quarantined."""
+    cleaned, rejected = source.sift(warehouse.spark, TRANSACTIONS, None)
+    warehouse.table(UNMERGED_SALES).append(rejected.withColumn("load", F.lit(load)), str(load))
+    warehouse.register(UNMERGED_SALES)
+    for reason, count in sorted(rejected.groupBy("reason").count().collect()):
+        log.warning("load %d: %d records are set aside as %s", load, count, reason)
+    merge_load(warehouse, cleaned, load)

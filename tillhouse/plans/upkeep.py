@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import month_of, year_before
 from tillhouse.functions.measures import sales_totals
-from tillhouse.operators.layout import count_changed_rows, z_ordered
+from tillhouse.operators.layout import row_changes, z_ordered
+from tillhouse.operators.reports import compare_periods
 from tillhouse.plans.retries import Retry
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.dictionary import BRONZE_TRANSACTIONS, BUSINESS_TABLES, LINE_FILTERS
@@ -59,14 +60,13 @@ def optimize_table(
         return z_ordered(stored, [*map(F.col, spec.cluster_by)], file_count, spec.partition_by)
 
     def audit(before: DataFrame, after: DataFrame) -> tuple[int, ...]:
-        rows_before, rows_after, changed = count_changed_rows(before, after)
-        if changed:
+        rows_before, rows_after, added, removed = row_changes(before, after).first()
+        if changed := added + removed:
             raise RewriteError(f"rewriting {spec.name} would change {changed} rows")
         return rows_before, rows_after, changed, len(before.inputFiles()), len(after.inputFiles())
 
     figures = table.rewrite(arrange, audit)
-    if spec in BUSINESS_TABLES:
-        warehouse.register(spec)
+    warehouse.register(spec)
     return spec.name, ",".join(spec.cluster_by), *figures
 
 
@@ -106,6 +106,14 @@ def lines_between(monthly_lines: DataFrame, first_day: date, last_day: date) ->
     return monthly_lines.where(in_months & F.col("transaction_date").between(first_day, last_day))
 
 
+def year_over_year(monthly_lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each store's trade in a range of days and a year earlier, read from only those months."""
+    return compare_periods(
+        lines_between(monthly_lines, first_day, last_day),
+        lines_between(monthly_lines, year_before(first_day), year_before(last_day)),
+    )
+
+
 def partition_summary(monthly_lines: DataFrame) -> DataFrame:
     """What each partition holds."""
     return monthly_lines.groupBy(MONTH).agg(

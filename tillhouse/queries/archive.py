@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import cleaning, masters
 from tillhouse.plans.intake import Source
 from tillhouse.plans.layers import Bronze
-from tillhouse.session import materialize, run_together, scratch_folder, tune
+from tillhouse.session import fit_shuffles_to, materialize, run_together, scratch_folder, tune
 from tillhouse.sources.feeds import FEEDS, LANDING_FILES_SCHEMA, MASTER_FEEDS, PRODUCTS, Feed
 from tillhouse.sources.raw import read_brand_mapping, read_raw, write_raw
 
@@ -28,7 +28,7 @@ class Archive(Bronze):
         return f"{self.folder}/{table}.parquet"
 
     def raw(self, feed: Feed) -> DataFrame:
-        return read_raw(self.spark, self.path(feed.raw_table), feed)
+        return fit_shuffles_to(read_raw(self.spark, self.path(feed.raw_table), feed))
 
     @cached_property
     def brand_mapping(self) -> DataFrame:
@@ -38,6 +38,11 @@ class Archive(Bronze):
     def landing_files(self) -> DataFrame:
         return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(self.path("landing_files"))
 
+    @cached_property
+    def landing_corrections(self) -> DataFrame:
+        reader = self.spark.read.schema(LANDING_FILES_SCHEMA)
+        return reader.parquet(self.path("landing_corrections"))
+
     @cached_property
     def products(self) -> DataFrame:
         """Stored first, since Spark cannot tell how small they are after their brand lookup."""

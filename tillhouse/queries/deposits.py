@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import masters
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import intake, master_merge
 from tillhouse.queries.archive import Archive
 from tillhouse.session import scratch_folder
@@ -12,15 +13,15 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def _load(archive: Archive, feed: Feed) -> DataFrame:
-    source = intake.Source(scratch_folder(archive.spark, "landing"), "landing")
+    source = intake.Source(scratch_folder(archive.spark, "landing"))
     landing.deposit(archive.landing_files, feed, source.path_of(feed))
     return intake.load_feed(Warehouse.scratch(archive.spark), source, feed, archive.brand_mapping)
 
 
-def _merge(archive: Archive, feed: Feed) -> DataFrame:
+def _merge(archive: Archive, feed: Feed, *more_files: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(archive.spark)
     master_merge.start_master(warehouse, feed, masters.current(archive.records(feed), feed.key))
-    records = landing.read_records(archive.landing_files, feed)
+    records = landing.read_records(union_all([archive.landing_files, *more_files]), feed)
     return master_merge.merge_records(warehouse, feed, records, "landing", archive.brand_mapping)
 
 
@@ -55,8 +56,9 @@ def client_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store master after merging the store files; no file wipes coordinates that it lacks."""
-    return _merge(Archive(spark, data_dir), STORES)
+    """The store master after the store files and corrections; a location moves only as a whole."""
+    archive = Archive(spark, data_dir)
+    return _merge(archive, STORES, archive.landing_corrections)
 
 
 def product_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

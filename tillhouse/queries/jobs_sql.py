@@ -1,7 +1,7 @@
 """The results of the batch jobs in DuckDB's SQL, where they hold no timings or file counts."""
 
 from tillhouse.queries import quality_sql
-from tillhouse.queries.archive_sql import SALES_TOTALS, month
+from tillhouse.queries.archive_sql import SALES_TOTALS, month, total
 from tillhouse.queries.tables_sql import LINES
 
 _TABLE_SIZES = " UNION ALL ".join(
@@ -38,3 +38,20 @@ INCREMENTAL_STORE_DAY_MERGE = f"""
                        WHEN dropped_at < '2026-04-08' THEN 2 ELSE 3 END AS load_no
         FROM lines)
     GROUP BY ALL"""
+
+STORE_YEAR_OVER_YEAR = f"""
+    WITH {LINES}, both_years AS (
+        SELECT *, year(transaction_date) = 2026 AS now FROM lines
+        WHERE transaction_date BETWEEN '2026-01-01' AND '2026-04-15'
+            OR transaction_date BETWEEN '2025-01-01' AND '2025-04-15')
+    SELECT *, if(prior_spend > 0, (current_spend - prior_spend) * 100 / prior_spend, NULL)
+        AS spend_growth_pct
+    FROM (
+        SELECT store_id, count(DISTINCT transaction_id) FILTER (now) AS current_transactions,
+               count(DISTINCT transaction_id) FILTER (NOT now) AS prior_transactions,
+               count(DISTINCT client_id) FILTER (now) AS current_clients,
+               count(DISTINCT client_id) FILTER (NOT now) AS prior_clients,
+               current_clients + prior_clients - count(DISTINCT client_id) AS retained_clients,
+               {total("if(now, spend, NULL)")} AS current_spend,
+               {total("if(now, NULL, spend)")} AS prior_spend
+        FROM both_years GROUP BY store_id)"""

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.scoring import SCORE_COLUMNS
 from tillhouse.operators import customers, legacy
 from tillhouse.plans import legacy_run
+from tillhouse.plans.layers import Bronze, build
+from tillhouse.plans.parity import kpi_parity
 from tillhouse.queries.archive import AS_OF, Archive
-from tillhouse.session import scratch_folder
+from tillhouse.session import materialize, scratch_folder
 
 
 def _output(
@@ -56,3 +58,10 @@ def migration_customer_diff(spark: SparkSession, data_dir: str, as_of: date = AS
     """How many clients the current rules move to another segment, status or primary store."""
     archive = Archive(spark, data_dir)
     return legacy.migration_diff(legacy_run.uncleaned(archive.raw).lines, archive.lines, as_of)
+
+
+def migration_kpi_parity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per gold column: how often and how far the older KPI layer differs on cleaned data."""
+    archive = Archive(spark, data_dir)
+    bronze = Bronze(lambda feed: materialize(archive.records(feed), feed.entity))
+    return kpi_parity(bronze, lambda spec: build(spec, bronze, as_of), as_of)

@@ -7,59 +7,56 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.layout import MONTH_NUMBER
 from tillhouse.queries.archive import AS_OF, Archive
 from tillhouse.sources.feeds import TRANSACTIONS
-from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, totals
-from tillhouse.streaming.inbox import replay
+from tillhouse.streaming.inbox import Drops, replay
 
 
-def _table_after(
+def _warehouse_after(
     archive: Archive,
-    job: Callable[[DataFrame, Warehouse], StreamingQuery],
-    spec: TableSpec,
+    job: Callable[[Drops, Warehouse], StreamingQuery],
     file_format: str = "parquet",
-) -> DataFrame:
+) -> Warehouse:
     warehouse = Warehouse.scratch(archive.spark)
     replay(archive.raw(TRANSACTIONS), lambda drops: job(drops, warehouse), file_format)
-    return warehouse.read(spec)
+    return warehouse
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that arriving CSV drops leave in the bronze table, each exactly once."""
-    archive = Archive(spark, data_dir)
-    return _table_after(archive, ingest.ingest_lines, ingest.STREAMED_LINES, file_format="export")
+    warehouse = _warehouse_after(Archive(spark, data_dir), ingest.ingest_lines, "export")
+    return warehouse.read(ingest.STREAMED_LINES)
 
 
 def stream_redelivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that remain when sales deposited again, wholly or in part, are kept out."""
-    archive = Archive(spark, data_dir)
-    kept = _table_after(archive, ingest.filter_redeliveries, ingest.FIRST_DELIVERIES)
-    return kept.drop(MONTH_NUMBER)
+    warehouse = _warehouse_after(Archive(spark, data_dir), ingest.filter_redeliveries)
+    return warehouse.read(ingest.FIRST_DELIVERIES)
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per store, kept current as drops arrive, late uploads included."""
-    archive = Archive(spark, data_dir)
-    return _table_after(archive, totals.track_hourly_sales, totals.HOURLY_STORE_SALES)
+    warehouse = _warehouse_after(Archive(spark, data_dir), totals.track_hourly_sales)
+    return warehouse.read(totals.HOURLY_STORE_SALES).drop("transaction_date")
 
 
 def stream_brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per brand and store type, kept current as drops arrive."""
     archive = Archive(spark, data_dir)
     job = partial(totals.track_brand_sales, products=archive.products, stores=archive.stores)
-    return _table_after(archive, job, totals.BRAND_DAILY_SALES)
+    return _warehouse_after(archive, job).read(totals.BRAND_DAILY_SALES)
 
 
 def stream_customer_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each client's metrics and segment, updated by the drops that touch the client."""
-    job = partial(totals.track_customers, as_of=as_of)
-    return _table_after(Archive(spark, data_dir), job, totals.LIVE_CUSTOMERS)
+    warehouse = _warehouse_after(Archive(spark, data_dir), totals.track_customers)
+    return totals.customer_standings(warehouse, as_of)
 
 
 def stream_drop_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected and suspicious rows of every sales drop, counted on arrival."""
     archive = Archive(spark, data_dir)
     job = partial(totals.monitor_drops, master_records=archive.known_ids())
-    return _table_after(archive, job, totals.DROP_REPORT)
+    return _warehouse_after(archive, job).read(totals.DROP_REPORT)

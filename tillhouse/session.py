@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -18,6 +19,7 @@ from tillhouse.sources import files
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
 
 # Settings that suit this work. None changes a result, and each yields to the session's own choice.
 TUNING = {
@@ -27,12 +29,10 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hash a join's smaller side instead of sorting both, once its partitions are seen to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Running totals outgrow the heap, so streams keep them on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Sets what this process keeps in scratch space apart from what any other does.
 _RUN = uuid.uuid4().hex[:12]
@@ -47,12 +47,26 @@ def tune(spark: SparkSession) -> SparkSession:
     """Apply the ``TUNING`` and fit shuffles to the cores, wherever the session has not chosen."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if _is_local(spark) else max(200, 3 * cores)
-    for name, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    fitted = dict.fromkeys((_SHUFFLE_PARTITIONS, _LISTING_TASKS), str(partitions))
+    for name, value in {**TUNING, **fitted}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def fit_shuffles_to(rows: DataFrame) -> DataFrame:
+    """Have shuffles start with enough partitions for these stored rows, if they have too few.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
+    """
+    settings = rows.sparkSession.conf
+    size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    needed = size // INPUT_BYTES_PER_PARTITION
+    if needed > int(settings.get(_INITIAL_PARTITIONS, None) or settings.get(_SHUFFLE_PARTITIONS)):
+        settings.set(_INITIAL_PARTITIONS, needed)
+    return rows
+
+
 def build_session(
     app_name: str = "tillhouse",
     master: str | None = None,
@@ -95,14 +109,14 @@ def discard_scratch(spark: SparkSession) -> None:
         files.remove_folder(spark, _own_scratch_roots.pop())
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     This cuts the lineage, outlives any executor, and tells the optimizer the rows' true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -112,6 +126,18 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     return run_together(spark, [partial(materialize, rows, name) for name, rows in frames.items()])
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; a lost part is computed again.
+
+    Unlike :func:`materialize` this leaves nothing behind, as a stream that runs for months needs.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of a report as a DataFrame. Made of literals, it needs no Python on executors."""
     return spark.range(1, numPartitions=1).select(F.inline(struct_array(rows, schema)))

@@ -1,39 +1,75 @@
-"""CSV files of any size that all have the same header, such as a till system's full extract."""
+"""A feed's CSV files, of any size and each with its own header.
+
+One pass over the lines finds each file's header and whether a quoted field spans lines. Files that
+can be read in the same way are then read together, and the groups are united by column name:
+
+- Exports of a raw table give back their rows exactly, delivery columns included.
+- Small files, whose headers may all differ, share one scan in :mod:`tillhouse.sources.landing`.
+- Large files go through Spark's CSV source, one scan for each header. They are split between tasks
+  unless a field spans lines, and are never held in memory.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.sources import deliveries, files
-from tillhouse.sources.feeds import TRANSACTIONS, Feed
-from tillhouse.sources.raw import STANDARD_CSV
+from tillhouse.operators.joins import union_all
+from tillhouse.session import small_frame
+from tillhouse.sources import deliveries, files, landing
+from tillhouse.sources.feeds import Feed
+from tillhouse.sources.raw import STANDARD_CSV, read_raw
+
+SMALL_FILE_BYTES = 4 * 2**20
 
 _MALFORMED = "_malformed"
 
 
-def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The records of a file, folder or glob, shaped like those of :mod:`tillhouse.sources.landing`.
-
-    Columns are matched by name and no type is inferred. A file whose header differs from the
-    others' fails the read. Sales hold no free text, so their files are split between tasks at line
-    ends; a master file's quoted fields may span lines. ``line_no`` rises within a file, with gaps.
-    """
-    options = {**STANDARD_CSV, "multiLine": feed is not TRANSACTIONS}
-    paths = files.matching(spark, path)
-    # Spark invents a name for a column without one, such as a spreadsheet's row numbers.
-    columns = enumerate(spark.read.csv(paths, **options).columns)
-    header = ["" if name == f"_c{position}" else name for position, name in columns]
-    as_written = {name.strip().lower(): name for name in reversed(header)}
-    absent = [name for name in feed.columns if name not in as_written]
+def as_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which Spark's readers take it."""
+    return files.literally(unquote(uri))
+
+
+def _groups(spark: SparkSession, paths: Sequence[str], feed: Feed) -> list:
+    """The files with a header, grouped by how they are read. Only their names are collected."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    line = F.col("value")
+    is_early = (F.col("_metadata.file_block_start") == 0) & (line != "")
+    ends_inside_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    # With a collecting aggregate among them, Spark hashes the lines instead of sorting them.
+    per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.first(F.when(is_early, line), ignorenulls=True).alias("header"),
+        F.array_max(F.collect_set(ends_inside_quotes)).alias("spans_lines"),
+    )
+    is_export = F.col("header") == ",".join(feed.raw_schema.names)
+    kind = (
+        F.when(is_export & ~deliveries.in_drop_folder("file_path"), "export")
+        .when(F.col("file_size") <= SMALL_FILE_BYTES, "small")
+        .when(F.col("spans_lines"), "unsplittable")
+        .otherwise("splittable")
+    )
+    grouped = per_file.groupBy(kind.alias("kind"), F.when(kind != "small", F.col("header")))
+    return grouped.agg(F.collect_list("file_path").alias("uris")).select("kind", "uris").collect()
+
+
+def _read_large(spark: SparkSession, paths: list[str], feed: Feed, spans_lines: bool) -> DataFrame:
+    """Files that share a header. ``line_no`` rises within a file, with gaps."""
+    options = {**STANDARD_CSV, "multiLine": spans_lines}
+    header = spark.read.csv(paths[0], **{**options, "header": False}).first()
+    names = [(name or "").strip(" ").lower() for name in header]
+    absent = [name for name in feed.columns if name not in names]
+    positions = [*(f"_{position}" for position in range(len(names))), _MALFORMED]
     text = (
-        spark.read.schema(StructType([StructField(n, StringType()) for n in [*header, _MALFORMED]]))
+        spark.read.schema(StructType([StructField(name, StringType()) for name in positions]))
         # With column pruning the parser would not notice a field too many or too few.
-        .options(**options, enforceSchema=False, columnPruning=False)
+        .options(**options, columnPruning=False)
         .csv(paths, columnNameOfCorruptRecord=_MALFORMED)
     )
 
     def field(name: str) -> Column:
-        return F.lit(None).cast("string") if name in absent else text[as_written[name]]
+        return F.lit(None).cast("string") if name in absent else text[names.index(name)]
 
     return text.select(
         *(field(name).alias(name) for name in feed.columns),
@@ -44,3 +80,23 @@ def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         F.isnotnull(_MALFORMED).alias("is_malformed"),
         F.col(_MALFORMED).alias("record"),
     )
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """The records of files and folders, shaped like those of :mod:`tillhouse.sources.landing`."""
+
+    def read(kind: str, uris: list[str]) -> DataFrame:
+        group = sorted(map(as_path, uris))
+        if kind == "export":
+            return landing.as_records(read_raw(spark, group, feed, "export"), feed)
+        if kind == "small":
+            return landing.read_files(spark, group, feed)
+        return _read_large(spark, group, feed, spans_lines=kind == "unsplittable")
+
+    groups = [read(*group) for group in _groups(spark, paths, feed)] if paths else []
+    return union_all(groups or [landing.as_records(small_frame(spark, [], feed.raw_schema), feed)])
+
+
+def read_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The records of a file, folder or glob. Columns are matched by name and stay text."""
+    return read_files(spark, files.matching(spark, path), feed)

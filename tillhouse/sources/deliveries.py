@@ -23,6 +23,11 @@ def drop_folder() -> Column:
     return F.concat_ws("_", "drop_id", to_micros(F.col("dropped_at"))).alias(DROP_FOLDER)
 
 
+def in_drop_folder(path: str) -> Column:
+    """Whether the file that the column ``path`` names lies in a :func:`drop_folder`."""
+    return F.col(path).rlike(_IN_DROP_FOLDER)
+
+
 def drop_id() -> Column:
     """From the :func:`drop_folder`, the end of the name (``sales_4711.csv``), or a path hash."""
     return F.coalesce(

@@ -1,13 +1,27 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop URI."""
 
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFiles(NamedTuple):
+    files: int
+    bytes: int
+
+
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and the session's settings for it, which are slow to look up."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    to_location, settings = _hadoop(spark)
+    location = to_location(path)
+    return location.getFileSystem(settings), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -21,10 +35,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literally(path: str) -> str:
+    """A path in the form in which Spark's readers do not take it for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob names; it is an error if there are none."""
     system, location = _locate(spark, pattern)
-    found = [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+    found = [literally(entry.getPath().toString()) for entry in system.globStatus(location) or ()]
     if not found:
         raise FileNotFoundError(f"nothing matches {pattern}")
     return found
@@ -44,9 +63,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def data_files(spark: SparkSession, folder: str) -> DataFiles:
+    """The number and size of the files under a folder that Spark wrote, its marker aside."""
+
+    def summary(path: str) -> DataFiles:
+        system, location = _locate(spark, path)
+        content = system.getContentSummary(location)
+        return DataFiles(content.getFileCount(), content.getLength())
+
+    held, marker = summary(folder), f"{folder}/_SUCCESS"
+    if not exists(spark, marker):
+        return held
+    return DataFiles(held.files - 1, held.bytes - summary(marker).bytes)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -75,12 +103,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+    """Create a small file together with its folder. Of several writers, only one succeeds.
+
+    A file can be renamed over another, but a folder never takes the place of one with content: the
+    latecomer's draft ends up hidden inside it. So the text that is there afterwards tells who won.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, f"{draft}/{name}")
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    system.rename(location.getParent(), _locate(spark, folder)[1])
+    if read_text(spark, path) != text:
+        raise FileExistsError(path)

@@ -1,13 +1,12 @@
-"""Hand-deposited CSV files, each read by its own header.
+"""Small hand-deposited CSV files, each read by its own header.
 
 Spark's CSV source applies one header to a whole folder and cannot tell a short record from one
 that ends in empty fields. These files differ in their columns, so each is taken as one text
 (``csv_text``) and cut into RFC 4180 records and fields with Spark's regular-expression functions.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.parsing import parsed_once, spelling
 from tillhouse.sources import deliveries
@@ -32,9 +31,9 @@ def deposit(landing_files: DataFrame, feed: Feed, folder: str) -> None:
     writer.partitionBy(deliveries.DROP_FOLDER).text(folder)
 
 
-def records_in(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """:func:`read_records` of all files under a feed's folder, as a batch or as a stream."""
-    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+def read_files(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
+    """:func:`read_records` of files that are known to be small enough to be held whole."""
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
         deliveries.drop_id(),
         deliveries.dropped_at(),
         F.lit(feed.entity).alias("entity"),
@@ -43,11 +42,6 @@ def records_in(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fe
     return read_records(texts, feed)
 
 
-def read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The records of the files that lie under a feed's folder now."""
-    return records_in(spark.read, folder, feed)
-
-
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
@@ -109,8 +103,21 @@ def read_records(landing_files: DataFrame, feed: Feed) -> DataFrame:
     return parsed_once(parsed)
 
 
+def as_records(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of a raw table in the shape of :func:`read_records`; none is malformed."""
+    return raw.selectExpr(
+        *feed.columns,
+        "drop_id",
+        "line_no" if "line_no" in raw.columns else "bigint(NULL) AS line_no",
+        "dropped_at",
+        "CAST(array() AS array<string>) AS absent_columns",
+        "false AS is_malformed",
+        "string(NULL) AS record",
+    )
+
+
 def well_formed(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records that match their header, as rows of the feed's raw table."""
+    """The records that match their header, as raw rows. The caller accounts for the others."""
     return records.where(~F.col("is_malformed")).select(*feed.raw_schema.names)
 
 

@@ -2,8 +2,11 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, TimestampNTZType, TimestampType
 
+from tillhouse.sources import deliveries, files
 from tillhouse.sources.feeds import BRAND_MAPPING_SCHEMA, Feed
 
 RAW_FORMATS = {"export": "csv", "parquet": "parquet"}
@@ -39,16 +42,48 @@ WRITE_OPTIONS = {
 }
 
 
-def read_raw(spark: SparkSession, path: str, feed: Feed, file_format: str = "parquet") -> DataFrame:
+def read_raw(
+    spark: SparkSession, path: str | list[str], feed: Feed, file_format: str = "parquet"
+) -> DataFrame:
     """Read a raw table from a file, folder or glob.
 
     A CSV header that differs from the schema fails the read instead of shifting values between
-    columns; files whose headers drift go through :mod:`tillhouse.sources.landing`.
+    columns; files whose headers drift go through :mod:`tillhouse.sources.bulk`.
     """
     reader = spark.read.format(RAW_FORMATS[file_format]).options(**READ_OPTIONS[file_format])
     return reader.schema(feed.raw_schema).load(path)
 
 
+def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read Parquet with a feed's columns, of any types and in any order, as a raw table.
+
+    A column that is missing is null, and missing delivery columns are taken from the files. Whole
+    numbers stored as floats count as integers, and timestamps as their days.
+    """
+    stored = spark.read.option("mergeSchema", True).parquet(*files.matching(spark, path))
+    types = {field.name.lower(): field.dataType for field in stored.schema}
+    from_files = {
+        "drop_id": deliveries.drop_id(),
+        "line_no": F.col("_metadata.row_index") + 1,
+        "dropped_at": deliveries.dropped_at(),
+    }
+
+    def value(name: str) -> Column:
+        if name not in types:
+            return from_files.get(name, F.lit(None))
+        column, meant = F.col(name), feed.columns.get(name)
+        if meant in ("int", "bigint") and isinstance(types[name], FractionalType):
+            whole = column.try_cast("bigint")
+            return F.when(column == whole, whole.cast("string")).otherwise(column.cast("string"))
+        if meant == "date" and isinstance(types[name], TimestampType | TimestampNTZType):
+            return column.cast("date")
+        return column
+
+    return stored.select(
+        *(value(field.name).cast(field.dataType).alias(field.name) for field in feed.raw_schema)
+    )
+
+
 def write_raw(
     raw: DataFrame,
     folder: str,

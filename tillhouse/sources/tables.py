@@ -1,43 +1,73 @@
 """Parquet tables that change all at once or not at all.
 
-Every change is an ordinary Spark write to a new folder, followed by a small commit file that lists
-the folders which now make up the table::
+Every change is an ordinary Spark write to a new folder, followed by a small commit that lists the
+folders, or partition folders, which now make up the table::
 
-    <table>/write_id=00000002-9f2c1a7e/part-....parquet
-    <table>/_commits/00000002-load-7.json
+    <table>/write_id=00000002-9f2c1a7e/transaction_date=2026-04-15/part-....parquet
+    <table>/_commits/00000002/commit.json
 
-Readers follow the last commit, so a job that stops midway leaves the table as it was. A change may
-carry a label (a run, load or batch); a label that was committed before is skipped, which makes
-retries harmless. Nothing is ever deleted, so running readers keep their files.
+Readers follow the last commit, so a job that stops midway leaves the table as it was. Of two jobs
+that prepare the same version, one commits and the other fails. A change may carry a label (a run,
+load or batch); a label that was committed before is skipped, which makes retries harmless. Nothing
+is ever deleted, so running readers keep their files.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import TypeVar
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import small_frame
+from tillhouse.session import cached, small_frame
 from tillhouse.sources import files
 
 Finding = TypeVar("Finding")
 
 WRITE_ID = "write_id"
-UPSERTS_BEFORE_FOLDING = 24
+
+# Spark's folder name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table while this change was being prepared."""
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint does not continue from what the table holds."""
+
+
+class Batch(NamedTuple):
+    """The label of a stream's batch: the id that its checkpoint keeps, and its number."""
+
+    stream: str
+    number: int
+
+
+Label = str | Batch
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    schema: dict | None = None
+    labels: list[str] = field(default_factory=list)
+    stream: str | None = None
+    batch: int = -1
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one writer at a time. Only a table with a ``key`` takes upserts."""
+    """A stored table, partitioned by at most one date or integer column.
+
+    Only a table with a ``key`` takes upserts, and a row's key must decide its partition.
+    """
 
     spark: SparkSession
     path: str
@@ -46,62 +76,103 @@ class Table:
 
     def version(self) -> int:
         """The number of changes committed; 0 for a table that does not exist yet."""
-        return len(self._commits())
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
 
     def labels(self) -> list[str]:
-        """The labels of the committed changes, oldest first."""
-        labels = (name.removesuffix(".json").partition("-")[2] for name in self._commits())
-        return [unquote(label) for label in labels if label]
+        """The text labels of the committed changes, oldest first."""
+        return self._last_commit().labels
+
+    def stream(self) -> str | None:
+        """The id of the stream whose batches the table holds, if any."""
+        return self._last_commit().stream
+
+    def has(self, label: Label) -> bool:
+        """Whether a change was committed. A batch must be the stream's last one or the next."""
+        return self._includes(self._last_commit(), label)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows."""
-        return [f"{self.path}/{write}" for write in self._last_commit()["writes"]]
+        return [f"{self.path}/{folder}" for folder in self._last_commit().folders]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which a retention policy may expire."""
-        commit = self._last_commit()
-        first_unpublished = f"{WRITE_ID}={commit['version'] + 1:08d}"
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if WRITE_ID < name < first_unpublished and name not in commit["writes"]
-        ]
+        """All other data folders: replaced ones, and those of writes that stopped or still run."""
+        live = set(self._last_commit().folders)
+        partly_live = {folder.partition("/")[0] for folder in live} - live
+        stored = []
+        for write in files.list_names(self.spark, self.path):
+            if write in partly_live:
+                partitions = files.list_names(self.spark, f"{self.path}/{write}")
+                stored += [f"{write}/{partition}" for partition in partitions]
+            elif write.startswith(WRITE_ID):
+                stored.append(write)
+        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
 
     def size_in_bytes(self) -> int:
-        return sum(files.size_in_bytes(self.spark, folder) for folder in self.folders())
+        return sum(files.data_files(self.spark, folder).bytes for folder in self.folders())
+
+    def schema(self) -> StructType:
+        return self._schema_of(self._last_commit())
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the returned DataFrame."""
         return self._rows_of(self._last_commit())
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to; no other folder is opened."""
+        last = self._last_commit()
+        return self._rows_of(replace(last, folders=self._touched(last, rows)))
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, so that it can be read before its first change."""
         if not self.version():
-            self._commit(self._describe(1, [], schema), "")
+            self._commit(_Commit(version=1, schema=schema.jsonValue()))
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def replace(self, rows: DataFrame, label: Label = "") -> None:
         """Make ``rows`` the whole table."""
-        if label not in self.labels():
-            self._commit(self._write(rows, self.version()), label)
+        if not self._includes(last := self._last_commit(), label):
+            self._commit(self._write(rows, last, kept=[]), label)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: Label = "") -> None:
         """Add ``rows`` to the table."""
-        if label not in self.labels():
-            version = self.version()
-            earlier = self._last_commit()["writes"] if version else []
-            self._commit(self._write(rows, version, earlier), label)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys.
+        if not self._includes(last := self._last_commit(), label):
+            self._commit(self._write(self._gathered(rows), last, kept=last.folders), label)
 
-        Only the given rows are written. Now and then the accumulated upserts are folded into one
-        folder, so that reading stays cheap.
-        """
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: Label = "",
+    ) -> None:
+        """Replace the partitions that ``rows`` belong to by ``combine(stored rows, rows)``."""
+        if self._includes(last := self._last_commit(), label):
+            return
+        if not last.folders:
+            self._commit(self._write(self._gathered(rows), last, kept=[]), label)
+            return
+        with cached(rows):
+            touched = self._touched(last, rows)
+            merged = combine(self._rows_of(replace(last, folders=touched)), rows)
+            kept = sorted(set(last.folders) - set(touched))
+            self._commit(self._write(self._gathered(merged), last, kept), label)
+
+    def upsert(self, rows: DataFrame, label: Label = "") -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to match rows on")
-        self.append(rows, label)
-        if len(self.folders()) > UPSERTS_BEFORE_FOLDING:
-            self.rewrite(lambda stored: stored)
+
+        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
+            same_key = F.expr(" AND ".join(f"stored.{key} <=> newer.{key}" for key in self.key))
+            others = stored.alias("stored").join(newer.alias("newer"), same_key, "left_anti")
+            return others.unionByName(newer)
+
+        self.merge(rows, newer_wins, label)
 
     def rewrite(
         self,
@@ -115,51 +186,70 @@ class Table:
         """
         last = self._last_commit()
         before = self._rows_of(last)
-        commit = self._write(arrange(before), last["version"])
+        commit = self._write(arrange(before), last, kept=[])
         finding = audit(before, self._rows_of(commit))
-        self._commit(commit, "")
+        self._commit(commit)
         return finding
 
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:08d}/commit.json"
+
+    def _last_commit(self) -> _Commit:
+        if not (version := self.version()):
+            return _Commit()
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
 
-    def _last_commit(self) -> dict:
-        commits = self._commits()
-        if not commits:
+    def _includes(self, commit: _Commit, label: Label) -> bool:
+        if isinstance(label, str):
+            return label in commit.labels
+        if commit.stream not in (None, label.stream) or label.number - commit.batch not in (0, 1):
+            held = Batch(commit.stream, commit.batch)
+            raise ForeignCheckpointError(f"{self.path} is at {held} and cannot take {label}")
+        return label.number == commit.batch
+
+    def _schema_of(self, commit: _Commit) -> StructType:
+        if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+        return StructType.fromJson(commit.schema)
 
-    def _rows_of(self, commit: dict) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        if not commit["writes"]:
+    def _rows_of(self, commit: _Commit) -> DataFrame:
+        schema = self._schema_of(commit)
+        if not commit.folders:
             return small_frame(self.spark, [], schema)
-        rows = (
-            self.spark.read.schema(StructType([*schema]).add(WRITE_ID, "string"))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{write}" for write in commit["writes"]))
-        )
-        if commit["key"] and len(commit["writes"]) > 1:
-            newest_first = Window.partitionBy(*commit["key"]).orderBy(F.desc(WRITE_ID))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders))
         return rows.selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, based_on: int, earlier: Sequence[str] = ()) -> dict:
+    def _touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        if not self.partition_by or not commit.folders:
+            return commit.folders
+        (column,) = self.partition_by
+        values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+        names = {f"{column}={value or _NULL_PARTITION}" for (value,) in values}
+        return [folder for folder in commit.folders if folder.partition("/")[2] in names]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Few files for each partition, yet several tasks for a large one."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, last: _Commit, kept: list[str]) -> _Commit:
         """Write rows where no reader looks yet, and return the commit that would publish them."""
-        version = based_on + 1
+        version = last.version + 1
         write = f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=list(self.partition_by))
-        return self._describe(version, [*earlier, write], rows.schema)
-
-    def _describe(self, version: int, writes: list[str], schema: StructType) -> dict:
-        return {
-            "version": version,
-            "writes": writes,
-            "key": list(self.key),
-            "schema": schema.jsonValue(),
-        }
-
-    def _commit(self, commit: dict, label: str) -> None:
-        if self.version() != commit["version"] - 1:
-            raise ConcurrentWriteError(f"another job changed {self.path} during this write")
-        name = f"{commit['version']:08d}-{quote(label, safe='')}.json"
-        files.create_text(self.spark, f"{self.path}/_commits/{name}", json.dumps(commit))
+        added = [write]
+        if self.partition_by:
+            partitions = files.list_names(self.spark, f"{self.path}/{write}")
+            added = [f"{write}/{partition}" for partition in partitions]
+        return replace(last, version=version, folders=kept + added, schema=rows.schema.jsonValue())
+
+    def _commit(self, commit: _Commit, label: Label = "") -> None:
+        if isinstance(label, Batch):
+            commit = replace(commit, stream=label.stream, batch=label.number)
+        elif label:
+            commit = replace(commit, labels=[*commit.labels, label])
+        text = json.dumps(asdict(commit))
+        try:
+            files.create_text(self.spark, self._commit_file(commit.version), text)
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"another job changed {self.path} meanwhile") from taken

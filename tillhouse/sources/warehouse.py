@@ -1,9 +1,9 @@
 """The warehouse: a folder of tables by layer, each also reachable by name in Spark's catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder, scratch_schema_prefix, tune
@@ -35,16 +35,17 @@ class TableSpec:
         """A table that reports call by its layer and table name."""
         return cls(f"{layer}_{table}", layer, table, description, **details)
 
+    def described(self, rows: DataFrame) -> DataFrame:
+        """The table's documented columns with their descriptions; all columns if it has none."""
+        noted = (F.col(c).alias(c, metadata={"comment": text}) for c, text in self.columns.items())
+        return rows.select(*noted) if self.columns else rows
+
 
 def stamped(rows: DataFrame, *columns: str) -> DataFrame:
     """Add audit columns that hold the time of the write."""
     return rows.select("*", *(F.current_timestamp().alias(column) for column in columns))
 
 
-def _described(column: str, description: str) -> Column:
-    return F.col(column).alias(column, metadata={"comment": description})
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -73,14 +74,17 @@ class Warehouse:
         path = f"{self.root}/{spec.layer}/{spec.table}"
         return Table(self.spark, path, spec.key, spec.partition_by)
 
-    def all_tables(self) -> dict[str, Table]:
-        """Every table that has been written, as ``<layer>_<table>``."""
-        found = {
-            f"{layer}_{name}": Table(self.spark, f"{self.root}/{layer}/{name}")
+    def stored_specs(self, known: Iterable[TableSpec] = ()) -> list[TableSpec]:
+        """Every table that has been written: as one of the ``known``, or else by its name alone."""
+        by_name = {(spec.layer, spec.table): spec for spec in known}
+        found = [
+            by_name.get((layer, table)) or TableSpec.of(layer, table, "")
             for layer in files.list_names(self.spark, self.root)
-            for name in files.list_names(self.spark, f"{self.root}/{layer}")
-        }
-        return {name: table for name, table in found.items() if table.version()}
+            for table in files.list_names(self.spark, f"{self.root}/{layer}")
+        ]
+        if not (written := [spec for spec in found if self.table(spec).version()]):
+            raise FileNotFoundError(f"no table has been written to {self.root}")
+        return written
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows without their audit timestamps."""
@@ -91,9 +95,7 @@ class Warehouse:
 
         A table that the same ``run_id`` has published already is left as it is.
         """
-        if spec.columns:
-            rows = rows.select([_described(*column) for column in spec.columns.items()])
-        self.table(spec).replace(stamped(rows, *spec.stamps), run_id)
+        self.table(spec).replace(stamped(spec.described(rows), *spec.stamps), run_id)
         self.register(spec)
         return self.read(spec)
 
@@ -101,16 +103,19 @@ class Warehouse:
         return f"{self._schema_name(spec)}.{_identifier(spec.table)}"
 
     def register(self, spec: TableSpec) -> None:
-        """Point a published table's SQL name at its current files.
+        """Point a table's SQL name at its current files.
 
         The name is a view, since a view is swapped in one step and never owns any data.
         """
         table = self.table(spec)
-        (folder,) = table.folders()
-        if files.list_names(self.spark, folder):
-            rows = f"SELECT * FROM parquet.{_identifier(folder)}"
+        schema, folders = table.schema(), table.folders()
+        if folders:
+            within = ",".join(folder.removeprefix(f"{table.path}/") for folder in folders)
+            glob = f"{table.path}/{{{within}}}" if folders[1:] else folders[0]
+            source = f"parquet.{_identifier(glob)} WITH (basePath = {_literal(table.path)})"
+            rows = f"SELECT {', '.join(map(_identifier, schema.names))} FROM {source}"
         else:
-            rows = f"SELECT inline(CAST(NULL AS ARRAY<{table.read().schema.simpleString()}>))"
+            rows = f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>))"
         location = _literal(f"{self.root}/{spec.layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(spec)} LOCATION {location}")
         comment = _literal(spec.description)

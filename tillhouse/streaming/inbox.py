@@ -1,35 +1,60 @@
 """The inbox in which sales drops arrive, and replaying archived sales into one."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import to_micros
-from tillhouse.session import scratch_folder
-from tillhouse.sources import files, landing
+from tillhouse.session import scratch_folder, small_frame
+from tillhouse.sources import bulk, files, landing
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.raw import RAW_FORMATS, READ_OPTIONS, ROWS_PER_FILE, write_raw
 
-INBOX_FORMATS = ("landing", *RAW_FORMATS)
+INBOX_FORMATS = ("csv", *RAW_FORMATS)
 
 # A backlog after an outage is worked off in batches of this size, not in one.
 MAX_BATCH_BYTES = 64 * 2**30
 
 _FEWEST_ROWS_PER_FILE = 20_000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Drops(NamedTuple):
+    """Arriving sales: a ``stream``, and what turns one of its batches into ``raw_rows``."""
+
+    stream: DataFrame
+    raw_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+    def no_rows(self) -> DataFrame:
+        """Raw rows to derive a table's schema from before anything has arrived."""
+        return small_frame(self.stream.sparkSession, [], TRANSACTIONS.raw_schema)
+
+
+def _rows_of_files(listing: DataFrame) -> DataFrame:
+    paths = [bulk.as_path(uri) for (uri,) in listing.collect()]
+    records = bulk.read_files(listing.sparkSession, paths, TRANSACTIONS)
+    return landing.as_raw_rows(records, TRANSACTIONS)
 
 
 def read_drops(
-    spark: SparkSession, inbox: str, file_format: str = "landing", max_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The raw sales rows of the files that appear under ``inbox``, oldest file first."""
+    spark: SparkSession, inbox: str, file_format: str = "csv", max_bytes: int = MAX_BATCH_BYTES
+) -> Drops:
+    """The sales in the files that appear under ``inbox``, oldest file first.
+
+    Of CSV files only the names are streamed, so that each batch can read them by their own headers.
+    """
     # By default Spark ignores a file that is a week older than the newest that it has seen.
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
-    if file_format == "landing":
-        return landing.as_raw_rows(landing.records_in(reader, inbox, TRANSACTIONS), TRANSACTIONS)
-    reader = reader.options(recursiveFileLookup=True, **READ_OPTIONS[file_format])
-    return reader.load(inbox, RAW_FORMATS[file_format], TRANSACTIONS.raw_schema)
+    reader = spark.readStream.options(
+        maxBytesPerTrigger=max_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )
+    if file_format == "csv":
+        listing = reader.load(inbox, "binaryFile", _FILE_SCHEMA)
+        return Drops(listing.select("_metadata.file_path"), _rows_of_files)
+    reader = reader.options(**READ_OPTIONS[file_format])
+    return Drops(reader.load(inbox, RAW_FORMATS[file_format], TRANSACTIONS.raw_schema))
 
 
 def _write_stretches(raw: DataFrame, folder: str, file_format: str, stretches: int) -> None:
@@ -45,7 +70,7 @@ def _write_stretches(raw: DataFrame, folder: str, file_format: str, stretches: i
 
 def replay(
     raw: DataFrame,
-    start_job: Callable[[DataFrame], StreamingQuery],
+    start_job: Callable[[Drops], StreamingQuery],
     file_format: str = "parquet",
     batches: int = 3,
 ) -> None:

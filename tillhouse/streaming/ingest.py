@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import cleaning
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.layout import MONTH_NUMBER, in_months_of, with_month_number
-from tillhouse.session import materialize, run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources.dictionary import LINE_FILTERS
 from tillhouse.sources.feeds import TRANSACTIONS
+from tillhouse.sources.tables import Batch
 from tillhouse.sources.warehouse import TableSpec, Warehouse
 from tillhouse.streaming import sinks
+from tillhouse.streaming.inbox import Drops
 
 STREAMED_LINES = TableSpec.of(
     "bronze", "streamed_transactions", "Cleaned lines as they arrive.", cluster_by=LINE_FILTERS
@@ -21,27 +22,26 @@ FIRST_DELIVERIES = TableSpec.of(
     "bronze",
     "first_delivered_transactions",
     "Cleaned lines as they arrive, without those that were delivered before.",
-    partition_by=(MONTH_NUMBER,),
-    cluster_by=LINE_FILTERS,
+    partition_by=("transaction_date",),
+    cluster_by=("client_id", "store_id"),
 )
 APPENDED_TABLES = (STREAMED_LINES, FIRST_DELIVERIES)
 
 
-def ingest_lines(
-    drops: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def ingest_lines(drops: Drops, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append every arriving row exactly once: cleaned to the lines, or raw to the quarantine."""
     lines, quarantine = warehouse.table(STREAMED_LINES), warehouse.table(STREAMED_QUARANTINE)
-    lines.create_if_missing(cleaning.clean_transactions(drops).schema)
+    lines.create_if_missing(cleaning.clean_transactions(drops.no_rows()).schema)
 
-    def write(raw: DataFrame, label: str) -> None:
+    def write(raw: DataFrame, batch: Batch) -> None:
         appends = [
-            lambda: lines.append(cleaning.clean_transactions(raw), label),
-            lambda: quarantine.append(cleaning.rejected(raw, TRANSACTIONS), label),
+            lambda: lines.append(cleaning.clean_transactions(raw), batch),
+            lambda: quarantine.append(cleaning.rejected(raw, TRANSACTIONS), batch),
         ]
-        run_together(raw.sparkSession, appends)
+        with cached(raw):
+            run_together(raw.sparkSession, appends)
 
-    return sinks.start(drops, lines, write, every)
+    return sinks.start(drops, warehouse, [STREAMED_LINES, STREAMED_QUARANTINE], write, every)
 
 
 def _new_and_old(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -54,26 +54,23 @@ def _receipts_delivered_again(arrived: DataFrame, stored: DataFrame) -> DataFram
     return (
         _new_and_old(arrived, stored)
         .groupBy("transaction_id")
-        .agg((F.max("is_new") & F.greatest(*varies)).alias("is_suspect"))
+        .agg(F.greatest(*varies).alias("is_suspect"))
         .where("is_suspect")
     )
 
 
-def first_deliveries(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _first_deliveries(arrived: DataFrame, stored: DataFrame, receipts: DataFrame) -> DataFrame:
     """The ``arrived`` lines that belong to the first delivery of their sale.
 
     Lines that are equal in everything but their delivery are one sale. Repeats within its first
     delivery stay, also if that is split over batches, because a product can be scanned twice.
-    Whole lines are compared only for the few receipts that were delivered more than once.
+    Whole lines are compared only for the few ``receipts`` that were delivered more than once.
     """
     sale = F.struct(*cleaning.LINE_COLUMNS).alias("sale")
     delivery = F.struct("dropped_at", "drop_id").alias("delivery")
-    receipts = materialize(_receipts_delivered_again(arrived, stored), "suspect-receipts")
-    suspects, remembered = (
-        lookup(lines, receipts, "transaction_id", how="left_semi") for lines in (arrived, stored)
-    )
+    suspects = lookup(arrived, receipts, "transaction_id", how="left_semi")
     firsts = (
-        _new_and_old(suspects, remembered)
+        _new_and_old(suspects, stored)
         .groupBy(*cleaning.LINE_COLUMNS)
         .agg(F.min(F.struct("is_new", delivery))["delivery"].alias("delivery"))
         .select(sale, "delivery")
@@ -84,23 +81,21 @@ def first_deliveries(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def filter_redeliveries(
-    drops: DataFrame, warehouse: Warehouse, every: str | None = None
+    drops: Drops, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append arriving lines unless their sale was delivered before, however long ago.
 
     The table itself is the memory, so nothing expires and nothing is held between batches. Only
-    the months that a batch's lines belong to are read back.
+    the days that a batch's lines belong to are read back, and only its own receipts go further.
     """
     table = warehouse.table(FIRST_DELIVERIES)
-    lines = with_month_number(cleaning.clean_transactions(drops))
-    table.create_if_missing(lines.schema)
-
-    def write(arrived: DataFrame, label: str) -> None:
-        arrived.persist()
-        try:
-            kept = first_deliveries(arrived, in_months_of(table.read(), arrived))
-            table.append(kept.hint("rebalance", MONTH_NUMBER), label)
-        finally:
-            arrived.unpersist()
-
-    return sinks.start(lines, table, write, every)
+    table.create_if_missing(cleaning.clean_transactions(drops.no_rows()).schema)
+
+    def write(raw: DataFrame, batch: Batch) -> None:
+        with cached(cleaning.clean_transactions(raw)) as arrived:
+            numbers, same_days = arrived.select("transaction_id"), table.read_partitions_of(arrived)
+            stored = lookup(same_days, numbers.distinct(), "transaction_id", how="left_semi")
+            with cached(stored), cached(_receipts_delivered_again(arrived, stored)) as receipts:
+                table.append(_first_deliveries(arrived, stored, receipts), batch)
+
+    return sinks.start(drops, warehouse, [FIRST_DELIVERIES], write, every)

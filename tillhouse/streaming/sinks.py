@@ -1,76 +1,98 @@
 """Starting streams that write to stored tables exactly once.
 
-Spark repeats the last batch after a stop. Every write is labelled with its batch number and a
-table skips a label that it has committed, so the repeat changes nothing. A stream's checkpoint
-lies inside its table's folder, because neither makes sense without the other.
+Spark repeats the last batch after a stop. Every write is labelled with the stream's id and its
+batch number, and a table skips the batch that it has, so the repeat changes nothing. A stream's
+checkpoint lies inside its table's folder, because neither makes sense without the other.
+
+Streams keep no state of their own: the tables are their memory. Each batch is therefore an ordinary
+job, in which Spark sizes the joins and splits their hot keys.
 """
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.tables import Table
+from tillhouse.sources import files
+from tillhouse.sources.tables import Batch, ForeignCheckpointError, Table
+from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.inbox import Drops
+
+Combiners = Mapping[str, Callable[[str], Column]]
+
+
+def checkpoint_of(table: Table) -> str:
+    return f"{table.path}/_stream"
+
+
+def _stream_id(table: Table) -> str | None:
+    """The id that Spark keeps in the table's checkpoint, if there is one."""
+    metadata = f"{checkpoint_of(table)}/metadata"
+    if not files.exists(table.spark, metadata):
+        return None
+    return json.loads(files.read_text(table.spark, metadata))["id"]
 
 
 def start(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, str], None], every: str | None
+    drops: Drops,
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    write: Callable[[DataFrame, Batch], None],
+    every: str | None,
 ) -> StreamingQuery:
-    """Call ``write`` with each batch's new or changed rows and its label.
+    """Call ``write`` with each batch's raw rows and label, and keep the tables' SQL names current.
 
-    With ``every`` (such as "5 minutes") the stream keeps running; without, it ends once drained.
+    The first of the ``specs`` holds the checkpoint. The stream refuses to start if a table has the
+    batches of another checkpoint, since files would then be stored twice or not at all. With
+    ``every`` (such as "5 minutes") it keeps running; without, it ends once drained.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: write(rows, f"batch-{batch_id}"))
-        .option("checkpointLocation", f"{table.path}/_stream")
-    )
+    main = warehouse.table(specs[0])
+    for table in map(warehouse.table, specs):
+        if table.stream() not in (None, _stream_id(main)):
+            raise ForeignCheckpointError(f"{table.path} was not written by {checkpoint_of(main)}")
+
+    def on_batch(arrived: DataFrame, number: int) -> None:
+        write(drops.raw_rows(arrived), Batch(_stream_id(main), number))
+        for spec in specs:
+            warehouse.register(spec)
+
+    writer = drops.stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(main)).trigger(**trigger).start()
+
 
+def add_to(table: Table, summary: DataFrame, combiners: Combiners, batch: Batch) -> None:
+    """Add a summary with one row per key to the partitions of the table that it touches.
 
-def keep_current(totals: DataFrame, table: Table, every: str | None) -> StreamingQuery:
-    """After each batch, upsert the rows of a streaming aggregation that the batch changed."""
+    Columns are summed, unless ``combiners`` has another aggregate for them.
+    """
+    keys = list(dict.fromkeys([*table.key, *table.partition_by]))
+    combined = [
+        combiners.get(name, F.sum)(name).alias(name) for name in summary.drop(*keys).columns
+    ]
 
-    def write(changed: DataFrame, label: str) -> None:
-        if label in table.labels():
-            # The table has this batch, but Spark saves its state only when the rows are consumed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, label)
+    def added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived).groupBy(*keys).agg(*combined).select(*summary.columns)
 
-    table.create_if_missing(totals.schema)
-    return start(totals, table, write, every)
+    table.merge(summary, added, batch)
 
 
 def keep_adding(
-    stream: DataFrame,
-    table: Table,
+    drops: Drops,
+    warehouse: Warehouse,
+    spec: TableSpec,
     summarize: Callable[[DataFrame], DataFrame],
-    combiners: Mapping[str, Callable[[str], Column]],
+    combiners: Combiners,
     every: str | None,
 ) -> StreamingQuery:
-    """Summarize each batch by the table's key and add the outcome to the stored rows.
+    """Summarize each batch's raw rows by the table's key, and :func:`add_to` the table."""
+    table = warehouse.table(spec)
 
-    This is for summaries that join. A stream with state runs without adaptive execution, whereas
-    here each batch is an ordinary job in which Spark sizes the joins and splits their hot keys.
-    Columns are summed, unless ``combiners`` has another aggregate for them.
-    """
-    schema = (table.read() if table.version() else summarize(stream)).schema
-    measures = [name for name in schema.names if name not in table.key]
-    combined = [combiners.get(name, F.sum)(name).alias(name) for name in measures]
-
-    def write(batch: DataFrame, label: str) -> None:
-        touched = (
-            summarize(batch)
-            .withColumn("is_touched", F.lit(True))
-            .unionByName(table.read(), allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(*combined, F.bool_or("is_touched").alias("is_touched"))
-            .where("is_touched")
-        )
-        table.upsert(touched.select(*schema.names), label)
-
-    table.create_if_missing(schema)
-    return start(stream, table, write, every)
+    def write(raw: DataFrame, batch: Batch) -> None:
+        add_to(table, summarize(raw), combiners, batch)
+
+    if not table.version():
+        table.create_if_missing(summarize(drops.no_rows()).schema)
+    return start(drops, warehouse, [spec], write, every)

@@ -1,16 +1,14 @@
 """Running totals over the arriving sales, and the tables that they are kept in.
 
 None has a watermark, on purpose: uploads come months late and must still count, and one wrongly
-future date would make every later line look late. The two large tables, per store and per client,
-are streaming aggregations with their state on disk, so a batch costs only what it touches. The two
-small ones need master data; they summarize each batch and add it to the stored rows.
+future date would make every later line look late. Each batch is summarized and added to the stored
+partitions that it touches: days, or buckets of clients.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,29 +18,51 @@ from tillhouse.functions.measures import sales_totals, total
 from tillhouse.operators import cleaning
 from tillhouse.operators.customers import with_labels
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.warehouse import TableSpec, Warehouse
-from tillhouse.streaming.sinks import keep_adding, keep_current
+from tillhouse.session import cached
+from tillhouse.sources.tables import Batch
+from tillhouse.sources.warehouse import TableSpec, Warehouse, stamped
+from tillhouse.streaming import sinks
+from tillhouse.streaming.inbox import Drops
 
 LATE_AFTER = "interval 24 hours"
 
+# Neighbouring client numbers share a bucket, so a batch of recent clients leaves the others alone.
+CLIENTS_PER_RANGE = 4096
+CLIENT_BUCKETS = 256
+
 HOURLY_STORE_SALES = TableSpec.of(
-    "live", "hourly_store_sales", "Sales per store and hour.", key=("store_id", "hour_start")
+    "live",
+    "hourly_store_sales",
+    "Sales per store and hour.",
+    key=("store_id", "hour_start"),
+    partition_by=("transaction_date",),
 )
 BRAND_DAILY_SALES = TableSpec.of(
     "live",
     "brand_daily_sales",
     "Sales per day, brand and store type.",
     key=("transaction_date", "brand", "store_type"),
+    partition_by=("transaction_date",),
 )
 LIVE_CUSTOMERS = TableSpec.of(
     "live",
     "customer",
-    "Metrics, segment and status per client.",
+    "Receipts, spend and purchase dates per client; nothing in it depends on the day.",
     key=("client_id",),
+    partition_by=("client_bucket",),
     stamps=("created_at", "updated_at"),
 )
+CLIENT_RECEIPTS = TableSpec.of(
+    "live",
+    "client_receipts",
+    "The receipts that each client's frequency includes.",
+    partition_by=("client_bucket",),
+    cluster_by=("transaction_id",),
+)
 DROP_REPORT = TableSpec.of("live", "drop_report", "Problems per sales drop.", key=("drop_id",))
 
+_TOTALS = {"total_quantity": total, "total_spend": total}
+
 
 def hourly_store_sales(lines: DataFrame) -> DataFrame:
     """Sales per store and clock hour, with the lines that were deposited over a day later."""
@@ -56,70 +76,83 @@ def hourly_store_sales(lines: DataFrame) -> DataFrame:
             *sales_totals(),
             F.count_if(is_late).alias("late_lines"),
         )
+        .withColumn("transaction_date", F.to_date("hour_start"))
     )
 
 
 def track_hourly_sales(
-    drops: DataFrame, warehouse: Warehouse, every: str | None = None
+    drops: Drops, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_store_sales` current."""
-    totals = hourly_store_sales(cleaning.clean_transactions(drops))
-    return keep_current(totals, warehouse.table(HOURLY_STORE_SALES), every)
-
-
-def _first_sightings(keys: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    A stream's ``dropDuplicates`` shuffles every row, so all lines of a stuck receipt number would
-    meet in one task. Each task therefore drops its own repeats first.
-    """
-
-    def without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return keys.mapInArrow(without_repeats, keys.schema).dropDuplicates()
+    def summarize(raw: DataFrame) -> DataFrame:
+        return hourly_store_sales(cleaning.clean_transactions(raw))
 
+    return sinks.keep_adding(drops, warehouse, HOURLY_STORE_SALES, summarize, _TOTALS, every)
 
-def customer_standings(lines: DataFrame, as_of: date) -> DataFrame:
-    """Metrics, segment and status per known client, with when it was first and last touched.
 
-    Streams cannot count distinct values, so each receipt's first sighting joins the lines as a row
-    of its own, and those rows are counted.
-    """
-    lines = lines.where(F.isnotnull("client_id"))
-    new_receipts = _first_sightings(lines.select("client_id", "transaction_id"))
-    metrics = (
-        lines.select("client_id", "transaction_date", "spend")
-        .unionByName(new_receipts, allowMissingColumns=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("client_id")
+def _client_receipts(raw: DataFrame) -> DataFrame:
+    bucket = F.expr(f"int(pmod(client_id div {CLIENTS_PER_RANGE}, {CLIENT_BUCKETS}))")
+    return (
+        cleaning.clean_transactions(raw)
+        .where(F.isnotnull("client_id"))
+        .groupBy("client_id", "transaction_id", bucket.alias("client_bucket"))
         .agg(
-            F.count("transaction_id").alias("frequency"),
-            total("spend").alias("monetary_value"),
-            F.min("transaction_date").alias("first_purchase_date"),
-            F.max("transaction_date").alias("last_purchase_date"),
-            F.min("batch_time").alias("created_at"),
-            F.max("batch_time").alias("updated_at"),
+            F.sum("spend").alias("spend"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
         )
     )
-    return standings_as_of(metrics, as_of)
 
 
-def standings_as_of(customers: DataFrame, as_of: date) -> DataFrame:
-    """Work out recency, segment and status for a day. Stored rows can be aged this way too."""
-    aged = customers.withColumn("recency_days", age_in_days("last_purchase_date", as_of))
-    labels = ("rfm_segment", "customer_status")
-    return with_labels(aged).select(*aged.drop(*labels).columns, *labels)
+def _client_summary(receipts: DataFrame) -> DataFrame:
+    summary = receipts.groupBy("client_id", "client_bucket").agg(
+        F.count_if(F.isnull("is_counted")).alias("frequency"),
+        total("spend").alias("monetary_value"),
+        F.min("first_date").alias("first_purchase_date"),
+        F.max("last_date").alias("last_purchase_date"),
+    )
+    return stamped(summary, *LIVE_CUSTOMERS.stamps)
 
 
-def track_customers(
-    drops: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
-) -> StreamingQuery:
-    """Keep :func:`customer_standings` current for the clients that each batch touches."""
-    standings = customer_standings(cleaning.clean_transactions(drops), as_of)
-    return keep_current(standings, warehouse.table(LIVE_CUSTOMERS), every)
+def track_customers(drops: Drops, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the metrics of the clients that each batch touches current.
+
+    A ledger remembers the receipts that were counted. It is committed after the metrics, so a batch
+    that is repeated finds the same receipts new. Read the result with :func:`customer_standings`.
+    """
+    customers, ledger = warehouse.table(LIVE_CUSTOMERS), warehouse.table(CLIENT_RECEIPTS)
+    key = ("client_id", "transaction_id")
+    combiners = {"monetary_value": total, "first_purchase_date": F.min, "created_at": F.min}
+    combiners |= {"last_purchase_date": F.max, "updated_at": F.max}
+
+    def marked(receipts: DataFrame, counted: DataFrame) -> DataFrame:
+        again = lookup(counted, receipts.select(*key), *key, how="left_semi")
+        return lookup(receipts, again.select(*key, F.lit(True).alias("is_counted")), *key)
+
+    def write(raw: DataFrame, batch: Batch) -> None:
+        with cached(_client_receipts(raw)) as arrived:
+            lowest, highest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            nearby = F.col("transaction_id").between(lowest, highest)
+            with cached(marked(arrived, ledger.read_partitions_of(arrived).where(nearby))) as seen:
+                sinks.add_to(customers, _client_summary(seen), combiners, batch)
+                ledger.append(seen.where("is_counted IS NULL").select(*key, "client_bucket"), batch)
+
+    if not customers.version():
+        nothing = _client_receipts(drops.no_rows())
+        ledger.create_if_missing(nothing.select(*key, "client_bucket").schema)
+        customers.create_if_missing(_client_summary(marked(nothing, ledger.read())).schema)
+    return sinks.start(drops, warehouse, [LIVE_CUSTOMERS], write, every)
+
+
+def customer_standings(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The tracked clients with their recency, segment and status on a day.
+
+    These are worked out on reading, because they also change for clients whom no batch touches.
+    """
+    metrics = warehouse.read(LIVE_CUSTOMERS).drop("client_bucket")
+    aged = metrics.withColumn("recency_days", age_in_days("last_purchase_date", as_of))
+    return with_labels(aged).select(*aged.columns, "rfm_segment", "customer_status")
 
 
 def brand_daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -138,20 +171,18 @@ def brand_daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame)
 
 
 def track_brand_sales(
-    drops: DataFrame,
+    drops: Drops,
     warehouse: Warehouse,
     products: DataFrame,
     stores: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`brand_daily_sales` current, with the master data as it is at the start."""
-    return keep_adding(
-        drops,
-        warehouse.table(BRAND_DAILY_SALES),
-        lambda raw: brand_daily_sales(cleaning.clean_transactions(raw), products, stores),
-        {"total_quantity": total, "total_spend": total},
-        every,
-    )
+
+    def summarize(raw: DataFrame) -> DataFrame:
+        return brand_daily_sales(cleaning.clean_transactions(raw), products, stores)
+
+    return sinks.keep_adding(drops, warehouse, BRAND_DAILY_SALES, summarize, _TOTALS, every)
 
 
 def drop_report(raw: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
@@ -180,11 +211,11 @@ def drop_report(raw: DataFrame, master_records: Mapping[str, DataFrame]) -> Data
 
 
 def monitor_drops(
-    drops: DataFrame,
+    drops: Drops,
     warehouse: Warehouse,
     master_records: Mapping[str, DataFrame],
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`drop_report` current; a drop that is split over batches still has one row."""
     summarize = partial(drop_report, master_records=master_records)
-    return keep_adding(drops, warehouse.table(DROP_REPORT), summarize, {"dropped_at": F.min}, every)
+    return sinks.keep_adding(drops, warehouse, DROP_REPORT, summarize, {"dropped_at": F.min}, every)
