@@ -1,13 +1,18 @@
-"""Every ready-made query against the SQL that states its result, where there is some."""
+"""The ready-made queries against the SQL that states their results, and against plain Python."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.support import assert_matches_sql, data_dir
+from tests.by_hand import activity, audits, older_rules, reports
+from tests.by_hand.books import Books
+from tests.odd_archive import odd_tables
+from tests.support import assert_matches_sql, assert_rows, data_dir, in_order
 from tillhouse.queries.index import all_queries
 
 QUERIES = all_queries()
@@ -19,19 +24,41 @@ def statement_for(name: str) -> str | None:
 
 
 STATED = [name for name in QUERIES if statement_for(name)]
+BY_HAND = {
+    name: function
+    for module in (reports, activity, audits, older_rules)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def falling(value) -> tuple:
+    """Sorts the largest first and nulls last."""
+    return value is None, -round(value or 0, 6)
+
+
+ROW_ORDERS = {
+    "product_sales_by_day": lambda row: (falling(row[0] and row[0].toordinal()), falling(row[5])),
+    "store_revenue": lambda row: falling(row[6]),
+    "top_client_baskets": lambda row: (falling(row[6]), row[0], row[3] is None, row[3]),
+    "rfm_by_store_type": lambda row: falling(row[3]),
+    "top_stores_by_clients": lambda row: (falling(row[1]), row[0] is None, row[0]),
+    "customer_distributions": lambda row: (row[0], falling(row[2])),
+}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_archive, empty_archive):
     """The selected tests' comparisons, started side by side; on so few rows each mostly waits."""
 
-    def compare(name: str, data: str) -> int:
+    def compare(name: str, data: str) -> list[tuple]:
         folder = {"odd": odd_archive, "empty": empty_archive}.get(data) or data_dir(data)
-        return assert_matches_sql(QUERIES[name](spark, folder), folder, statement_for(name))
+        result, statement = QUERIES[name](spark, folder), statement_for(name)
+        return assert_matches_sql(result, folder, statement) if statement else in_order(result)
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
-    pool = ThreadPoolExecutor(4)
+    cases, pool = dict.fromkeys(cases), ThreadPoolExecutor(4)
     yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -39,8 +66,30 @@ def comparisons(request, spark, odd_archive, empty_archive):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["odd", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
 def test_query_gives_the_rows_of_its_sql(comparisons, name, data):
-    rows_compared = comparisons[name, data].result()
-    assert rows_compared > 0
+    assert comparisons[name, data].result()
+
+
+@pytest.fixture(scope="module")
+def books():
+    return Books(odd_tables())
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+@pytest.mark.parametrize("data", ["odd"])
+def test_query_gives_the_rows_worked_out_in_plain_python(comparisons, books, name, data):
+    def as_floats(rows) -> list[tuple]:
+        return [tuple(float(x) if isinstance(x, Decimal) else x for x in row) for row in rows]
+
+    expected = as_floats(BY_HAND[name](books))
+    assert expected
+    assert_rows(as_floats(comparisons[name, data].result()), expected)
+
+
+@pytest.mark.parametrize("name", ROW_ORDERS)
+@pytest.mark.parametrize("data", ["odd"])
+def test_rows_come_in_the_promised_order(comparisons, name, data):
+    places = list(map(ROW_ORDERS[name], comparisons[name, data].result()))
+    assert places == sorted(places) and len(set(places)) > 2
 
 
 @pytest.mark.exhaustive

@@ -2,41 +2,54 @@
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import STORE_SCHEMA, frame, in_order
-from tillhouse.operators import sketches
+from tests.support import NOON, in_order, write_archive
+from tillhouse.queries import estimates
 from tillhouse.queries.archive import Archive
+from tillhouse.sources.feeds import TRANSACTIONS
 
 
 @pytest.fixture(scope="module")
-def lines(spark, odd_archive):
+def archive(spark, odd_archive, tmp_path_factory):
     many = spark.range(300_000).selectExpr(
         "id div 3 AS transaction_id",
         "bigint(pmod(hash(id div 3), 60000)) AS client_id",
-        "date_add(DATE '2026-02-01', int(id div 3 % 80)) AS transaction_date",
+        "date_add(DATE '2026-02-01', int(id div 3 % 80)) AS date",
         "if(id % 2 = 0, id, bigint(pow(1000, pmod(hash(id), 9973) / 9973))) AS product_id",
         "1d AS quantity",
         "double(pmod(hash(id, 1), 5000) - 500) AS spend",
         "if(id div 3 % 7 < 5, 1, id div 3 % 41) AS store_id",
     )
-    return many.unionByName(Archive(spark, odd_archive).lines.select(*many.columns))
+    texts = many.select(*(F.col(name).cast("string") for name in many.columns))
+    texts = texts.selectExpr("*", "1L AS drop_id", f"timestamp_ntz '{NOON}' AS dropped_at")
+    raw = Archive(spark, odd_archive).raw(TRANSACTIONS).unionByName(texts, allowMissingColumns=True)
+    stores = [{"id": "1", "type": "hyper"}]
+    folder = write_archive(tmp_path_factory.mktemp("many"), raw_stores=stores)
+    pq.write_table(raw.toArrow(), f"{folder}/raw_transactions.parquet", row_group_size=50_000)
+    return folder
 
 
-def test_clients_per_period(lines):
+@pytest.fixture(scope="module")
+def lines(spark, archive):
+    return Archive(spark, archive).lines
+
+
+def test_clients_per_period(spark, archive, lines):
     patterns = ("yyyy-MM", "yyyy-'Q'Q", "'all'")
     period = F.explode(F.array(*(F.date_format("transaction_date", p) for p in patterns)))
     known = lines.dropna(subset=["store_id", "client_id", "transaction_date"])
     groups = known.withColumn("period", period).groupBy("store_id", "period")
     exact = {row[:2]: row[2] for row in in_order(groups.agg(F.count_distinct("client_id")))}
-    estimated = in_order(sketches.clients_by_period(sketches.monthly_client_sketches(lines)))
+    estimated = in_order(estimates.approx_store_clients(spark, archive))
     assert sorted(row[:2] for row in estimated) == sorted(exact)
     for *key, clients in estimated:
         assert clients == pytest.approx(exact[tuple(key)], rel=0.05, abs=2)
 
 
-def test_basket_quantiles(spark, lines):
+def test_basket_quantiles(spark, archive, lines):
     baskets = lines.groupBy("store_id", "transaction_id", "transaction_date").agg(
         F.round(F.sum("spend"), 6).alias("value")
     )
@@ -44,8 +57,7 @@ def test_basket_quantiles(spark, lines):
         F.when(F.col("store_id") == 1, "hyper"), F.trunc("transaction_date", "month")
     )
     exact = {row[:2]: sorted(row[2]) for row in in_order(groups.agg(F.collect_list("value")))}
-    stores = frame(spark, STORE_SCHEMA, [(1, "hyper")])
-    estimated = in_order(sketches.basket_value_quantiles(lines, stores))
+    estimated = in_order(estimates.approx_basket_quantiles(spark, archive))
     assert len(estimated) == len(exact)
     for store_type, month, count, *quantiles in estimated:
         values, slack = exact[store_type, month], 0.001 * count + 1
@@ -55,11 +67,11 @@ def test_basket_quantiles(spark, lines):
             assert first <= last and first - slack <= fraction * count <= last + slack
 
 
-def test_best_sellers(lines):
+def test_best_sellers(spark, archive, lines):
     sold = lines.where("quantity > 0").dropna(subset=["product_id", "transaction_date"])
     sold = sold.withColumn("month", F.trunc("transaction_date", "month"))
     months = dict(in_order(sold.groupBy("month").count()))
-    reported = {row[:2]: row[2:] for row in in_order(sketches.best_sellers(lines))}
+    reported = {row[:2]: row[2:] for row in in_order(estimates.approx_best_sellers(spark, archive))}
     for month, product, count in in_order(sold.groupBy("month", "product_id").count()):
         if (month, product) in reported:
             estimate, month_lines = reported[month, product]
