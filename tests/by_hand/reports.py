@@ -109,4 +109,5 @@ def reorder_candidates(books):
     for _, own in groups([p for p in selling if None not in p("store_id product_id")], "store_id"):
         for rank, pair in enumerate(sorted(own, key=lambda p: (-p.s30, p.product_id))[:10], 1):
             pace = (pair.s30, rounded(pair.s30 / 30, 4), pair.direction)
-            yield *pair("store_id product_id"), rank, *pace, *books.master("product", pair)("brand ean")
+            product = books.master("product", pair)
+            yield *pair("store_id product_id"), rank, *pace, *product("brand ean")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
