@@ -35,7 +35,12 @@ def test_chunks_give_the_ids_of_the_library(model, library, texts):
 def test_a_word_is_segmented_once_until_the_table_overflows(model):
     def segmented_with(max_bytes):
         asked = []
-        table = ChunkTable(lambda words: asked.extend(words) or model.segment(words), None, max_bytes)
+
+        def segment(words):
+            asked.extend(words.to_pylist())
+            return model.segment(words)
+
+        table = ChunkTable(segment, max_bytes=max_bytes)
         for text in ("to be or not to be", "not now"):
             table.encode(model.chunks(pa.array([text])))
         return asked

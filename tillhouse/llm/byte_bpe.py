@@ -1,14 +1,17 @@
 """A tokenizer of the ``tokenizers`` library, applied chunk by chunk where that is exact."""
 
+import codecs
 import json
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.chunks import Chunks, ChunkTable
+from tillhouse.llm.chunks import Chunks, ChunkTable, id_lists, placed
 from tillhouse.llm.words import LETTERS, NON_ASCII, NOT_WHITESPACE, byte_class, strings, utf8
 
 _STOPS = ".,;:!?"
@@ -17,10 +20,10 @@ _ASCII_LETTERS = LETTERS & ~NON_ASCII
 
 # Byte-level models spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SPELLING = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
-# All versions of Unicode agree on which characters before this one are letters.
-_END_OF_LATIN = "ɐ"
+# What the byte-level split leaves in one piece, whichever version of Unicode it follows.
+_LONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 
 
 class ByteBpe:
@@ -64,30 +67,31 @@ class ByteBpe:
         return ChunkTable(self._segment)
 
     def _chunks(self, texts: pa.Array) -> Chunks:
-        """Cut where the byte-level split is sure to: where white space begins, and between an ASCII
-        letter and a stop. For any other kind of tokenizer, each text is one chunk."""
+        """Cut where the byte-level split is sure to: where white space begins, between a Latin-1
+        letter and a stop, and after a single line break. Other tokenizers get whole texts."""
         data, bounds = utf8(texts)
         breaks = np.flatnonzero(_BREAKS.take(data) & self._chunked)
-        last, second, third = (data.take(breaks - back, mode="clip") for back in (1, 2, 3))
+        third, second, last, own, following = (data.take(breaks + n, mode="clip") for n in range(-3, 2))
         # White space beyond ASCII has two bytes that start with C2, or three that start with E1-E3.
         after_word = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-        cuts = breaks[np.where(data.take(breaks) > ord(" "), _ASCII_LETTERS.take(last), after_word)]
+        # The characters that start with C3 are letters, but for the two signs × and ÷.
+        after_letter = _ASCII_LETTERS.take(last) | ((second == 0xC3) & (last != 0x97) & (last != 0xB7))
+        cuts = breaks[np.where(own > ord(" "), after_letter, after_word)]
+        new_line = after_word & (own == ord("\n")) & (_ASCII_LETTERS.take(following) | (following == 0xC3))
+        cuts = np.sort(np.concatenate((cuts, breaks[new_line] + 1)), kind="stable")
         cuts_before = np.searchsorted(cuts, bounds)
         edges = np.insert(cuts, cuts_before, bounds)
         return Chunks(strings(data, edges), cuts_before + np.arange(len(bounds)))
 
-    def _segment(self, chunks: list[str]) -> list[list[int]]:
+    def _segment(self, chunks: pa.Array) -> pa.ListArray:
         """A lone word goes straight to the model, as splitting it would cost more than merging."""
         tokenize, encode = self._library.model.tokenize, self._library.encode
-
-        def ids(chunk: str) -> list[int]:
-            word = chunk.removeprefix(" ")
-            if self._chunked and word.isalpha() and (word.isascii() or max(word) < _END_OF_LATIN):
-                spelled = chunk.encode().decode("latin-1").translate(_BYTE_SPELLING)
-                return [token.id for token in tokenize(spelled)]
-            return encode(chunk, add_special_tokens=False).ids
-
-        return list(map(ids, chunks))
+        lone = np.asarray(pc.match_substring_regex(chunks, _LONE_WORD)) & self._chunked
+        data, bounds = utf8(chunks.filter(lone))
+        spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_SPELLING)
+        ids = [[token.id for token in tokenize(spelled[a:b])] for a, b in pairwise(bounds.tolist())]
+        ids += [encode(text, add_special_tokens=False).ids for text in chunks.filter(~lone).to_pylist()]
+        return placed([id_lists(ids)], np.argsort(~lone, kind="stable"))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids, as the library gives them with ``add_special_tokens=False``."""

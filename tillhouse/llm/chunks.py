@@ -4,7 +4,7 @@ Where no token can cross a boundary, a text's ids are those of its chunks, one a
 repeats its chunks so often that looking them up is several times cheaper than segmenting them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.words import bounds_of, lists
 
+TABLE_SCHEMA = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())})
 TASK_TABLE_BYTES = 48 << 20
 
 _CHUNKS_PER_CALL = 8192
@@ -31,6 +32,13 @@ def id_lists(ids: list[list[int]]) -> pa.ListArray:
     return lists(bounds_of(sizes), np.fromiter(chain.from_iterable(ids), np.int32))
 
 
+def placed(parts: list[pa.ListArray], places: np.ndarray) -> pa.ListArray:
+    """The lists of ids in ``parts``, each moved to its place."""
+    order = np.empty(len(places), np.int64)
+    order[places] = np.arange(len(places))
+    return pa.concat_arrays([id_lists([]), *parts]).take(order)
+
+
 class ChunkTable:
     """A task's table from ``chunk`` to ``ids``, which ``segment`` extends as new chunks turn up.
 
@@ -39,38 +47,31 @@ class ChunkTable:
 
     def __init__(
         self,
-        segment: Callable[[list[str]], list[list[int]]],
-        shared: pa.RecordBatch | None = None,
+        segment: Callable[[pa.Array], pa.ListArray],
+        shared: Sequence[pa.RecordBatch] = (),
         max_bytes: int = TASK_TABLE_BYTES,
     ):
-        self._segment = segment
-        self._shared = self._segmented(pa.array([], pa.string())) if shared is None else shared
-        self._rows = self._shared
-        self._max_bytes = self._shared.nbytes + max_bytes
-
-    def _segmented(self, chunks: pa.Array) -> pa.RecordBatch:
-        ids = self._segment(chunks.to_pylist()) if len(chunks) else []
-        return pa.record_batch({"chunk": chunks, "ids": id_lists(ids)})
-
-    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
-        """The row of each distinct chunk, after adding those that the table lacks."""
-        if self._rows.nbytes > self._max_bytes:
-            self._rows = self._shared
-        wanted_as = pc.index_in(self._rows["chunk"], distinct).fill_null(-1).to_numpy()
-        present = np.flatnonzero(wanted_as >= 0)
-        rows = np.full(len(distinct), -1)
-        rows[wanted_as[present]] = present
-
-        absent = np.flatnonzero(rows < 0)
-        rows[absent] = len(self._rows) + np.arange(len(absent))
-        calls = np.array_split(absent, len(absent) // _CHUNKS_PER_CALL + 1)
-        added = [self._segmented(distinct.take(call)) for call in calls]
-        self._rows = pa.concat_batches([self._rows, *added])
-        return rows
+        self._segment, self._shared, self._max_bytes = segment, shared, max_bytes
+        self._own: list[pa.RecordBatch] = []
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Look distinct chunks up, and add those that the table lacks."""
+        if sum(rows.nbytes for rows in self._own) > self._max_bytes:
+            self._own = []
+        table = pa.Table.from_batches([*self._shared, *self._own], TABLE_SCHEMA)
+        wanted_as = pc.index_in(table["chunk"], distinct)
+        present = wanted_as.drop_null().to_numpy()
+        absent = np.delete(np.arange(len(distinct)), present)
+
+        found = table["ids"].filter(wanted_as.is_valid()).chunks
+        for start in range(0, len(absent), _CHUNKS_PER_CALL):
+            chunks = distinct.take(absent[start : start + _CHUNKS_PER_CALL])
+            found.append(self._segment(chunks))
+            self._own.append(pa.record_batch([chunks, found[-1]], schema=TABLE_SCHEMA))
+        return placed(found, np.concatenate((present, absent)))
 
     def encode(self, chunks: Chunks) -> pa.ListArray:
         """Each text's ids: those of its chunks, joined back by position."""
         positions = chunks.values.dictionary_encode()
-        rows = self._rows_of(positions.dictionary)
-        ids = self._rows["ids"].take(rows).take(positions.indices)
+        ids = self._ids_of(positions.dictionary).take(positions.indices)
         return lists(ids.offsets.to_numpy()[chunks.bounds], ids.values)

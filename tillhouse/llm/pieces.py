@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.batches import annotate, stored, text_slices, whole_text
-from tillhouse.llm.chunks import Chunks, ChunkTable, id_lists
+from tillhouse.llm.chunks import TABLE_SCHEMA, Chunks, ChunkTable, id_lists
 from tillhouse.llm.words import lists, strings, utf8
 
 TABLE_BYTES = 12 << 20
@@ -73,8 +73,8 @@ class PieceModel:
         edges = np.insert(cuts - np.arange(len(cuts)), cuts_before, bounds - cuts_before)
         return Chunks(strings(data[~cut], edges), cuts_before + np.arange(len(bounds)))
 
-    def segment(self, chunks: list[str]) -> list[list[int]]:
-        return self.processor.encode(chunks, num_threads=1)
+    def segment(self, chunks: pa.Array) -> pa.ListArray:
+        return id_lists(self.processor.encode(chunks.to_pylist(), num_threads=1))
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         return [self.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in ids]
@@ -92,7 +92,7 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_bytes: int = TABLE_BYTES
                 yield pa.record_batch({"text": model.chunks(batch["text"][rows]).values.unique()})
 
     def segmented(chunks: pa.Array) -> dict:
-        return {"ids": id_lists(model.segment(chunks.to_pylist()))}
+        return {"ids": model.segment(chunks)}
 
     seen = docs.select(whole_text().alias("text")).mapInArrow(distinct_chunks, "text string")
     recurring = stored(seen.groupBy("text").count().where("count > 1"), "recurring-words")
@@ -115,7 +115,7 @@ class _Encoder:
 
     @cached_property
     def _table(self) -> ChunkTable:
-        return ChunkTable(self._model.segment, *self._shared.value)
+        return ChunkTable(self._model.segment, self._shared.value)
 
     def __call__(self, texts: pa.Array) -> dict:
         ids = self._table.encode(self._model.chunks(texts))
@@ -138,8 +138,7 @@ def encode_pieces(
     ``add_end`` appends the end id, which is then all that an empty text has. ``round_trip`` also adds
     what :func:`decode_pieces` would, in the same pass. ``table_bytes`` never changes the result.
     """
-    table = chunk_table(docs, model, table_bytes).toArrow()
-    table = table.cast(pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())}))
+    table = chunk_table(docs, model, table_bytes).toArrow().cast(TABLE_SCHEMA)
     shared = docs.sparkSession.sparkContext.broadcast(table.combine_chunks().to_batches())
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
     encoder = _Encoder(model, shared, add_end, round_trip)

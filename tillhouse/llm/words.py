@@ -3,6 +3,7 @@
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -43,9 +44,8 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's number among the distinct values, and those values; nothing is sorted."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    """Each value's number among the distinct values, and those in order of first appearance."""
+    return pd.factorize(values, size_hint=len(values) // 8 + 1)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
