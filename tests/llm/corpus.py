@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "  padded   with  spaces  ",
     "trailing space ",
     "nul\0byte and \x1c\x1f separators \x85 too",
-    "no break   and em 　 spaces",
+    "no\u00a0break \u00a0 and\u2003em \u3000 spaces",
     "ÉCOLE École école İstanbul STRASSE straße ǅ",
-    "漢字と かな 😀😀 👩‍👩‍👧 é",
+    "漢字と かな 😀😀 👩\u200d👩\u200d👧 e\u0301",
     "line one\r\nline one\r\n\n\nline one\nline one",
     "▁marked ▁ words▁ ▁▁ here▁",
     "<s> tags </s> <unk>\n\n<|endoftext|> a<|endoftext|>b",

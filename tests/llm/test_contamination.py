@@ -38,7 +38,13 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3000])
 def test_hits_agree_with_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
-    items = [(9, prose(1, 30)), (10, prose(1, 15)), (10, prose(1, 15)), (2, "Short, item!"), (3, "ÉCOLE")]
+    items = [
+        (9, prose(1, 30)),
+        (10, prose(1, 15)),
+        (10, prose(1, 15)),
+        (2, "Short, item!"),
+        (3, "ÉCOLE"),
+    ]
     items += [(4, None), (5, "?!"), (None, prose(2, 13)), (6, "echo echo")]
     texts = [prose(1, 30).upper().replace(" ", "_\n"), prose(1, 12), prose(2, 13), "short", "item"]
     texts += [f"{prose(3, count)} short-item" for count in (38, 39, 100_000)]
@@ -64,7 +70,9 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_the_sample_corpus_agrees_with_brute_force(spark):
-    rows, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    rows, items = sample_rows("documents", "doc_id", "text"), sample_rows(
+        "benchmark", "item_id", "text"
+    )
     result = queries.benchmark_contamination(spark, sample_folder())
     assert by_id(result, *result.columns[1:]) == {
         i: (n, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), contaminated)

@@ -31,7 +31,11 @@ def model():
 def test_families_come_first_and_relatives_get_their_own_machines(model):
     assert model.between_families.names == ["el", "germanic", "romance"]
     contests = {family: (c.names, len(c.machines)) for family, c in model.within_family.items()}
-    assert contests == {"germanic": (["da", "sv"], 1), "romance": (["es", "pt"], 1), "el": (["el"], 0)}
+    assert contests == {
+        "germanic": (["da", "sv"], 1),
+        "romance": (["es", "pt"], 1),
+        "el": (["el"], 0),
+    }
 
 
 def test_close_relatives_are_told_apart(model):
@@ -42,7 +46,9 @@ def test_close_relatives_are_told_apart(model):
 def test_texts_are_undetermined_exactly_if_they_have_no_letter(spark, model):
     late = f"{prose(1, 2000, SYLLABLES['da'])} {prose(1, 200_000, SYLLABLES['pt'])}"
     texts = [late, "½ Ⅷ ²", *ODD_TEXTS]
-    found = by_id(identify_languages(documents(spark, enumerate(texts)), model), "lang_pred", "score")
+    found = by_id(
+        identify_languages(documents(spark, enumerate(texts)), model), "lang_pred", "score"
+    )
     assert found[0][0] == "pt"
     for doc_id, text in enumerate(texts):
         assert (found[doc_id] == ("und", 0)) == (not any(map(str.isalpha, text or "")))
@@ -51,14 +57,19 @@ def test_texts_are_undetermined_exactly_if_they_have_no_letter(spark, model):
 
 def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
     texts = [prose(99, 20, SYLLABLES["sv"]), "漢字とかなの文章です", "123", None]
-    assert by_id(keep_identified(documents(spark, enumerate(texts)), model), "text") == {0: texts[0]}
+    assert by_id(
+        keep_identified(documents(spark, enumerate(texts)), model), "text"
+    ) == {0: texts[0]}
 
 
 def test_training_on_one_language_or_none(spark):
     rows = [(1, "alpha"), (2, "123"), (3, None), (4, "beta")]
     one = train_language_model(documents(spark, rows, lang=["en", "fr", "de", None]))
     assert one.identify("gamma") == ("en", 1)
-    assert train_language_model(documents(spark, rows, lang=[None] * 4)).identify("a") == ("und", 0)
+    unlabelled = documents(spark, rows, lang=[None] * 4)
+    nothing = train_language_model(unlabelled)
+    assert nothing.identify("a") == ("und", 0)
+    assert by_id(keep_identified(unlabelled, nothing), "text") == {1: "alpha", 4: "beta"}
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):

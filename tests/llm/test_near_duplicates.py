@@ -87,7 +87,9 @@ def test_agreement_concentrates_around_the_similarity_and_bands_miss_no_pair(uni
         (STRICT, {"_CHEAP_COMPARISONS": 0}),
     ],
 )
-def test_clouds_chains_and_odd_texts_agree_with_brute_force(spark, monkeypatch, similarity, shaping):
+def test_clouds_chains_and_odd_texts_agree_with_brute_force(
+    spark, monkeypatch, similarity, shaping
+):
     for name, value in shaping.items():
         monkeypatch.setattr(near_duplicates, name, value)
     cloud = [edited(words(1, 150), seed, seed % 7) for seed in range(80)]
@@ -116,7 +118,17 @@ def test_large_groups_cost_comparisons_in_proportion(spark, comparisons):
 
 def test_repeated_and_missing_ids(spark):
     one, two = prose(1, 40), prose(2, 40)
-    rows = [(1, one), (1, one), (2, two), (3, one), (3, two), (3, None), (None, one), (4, ""), (5, "")]
+    rows = [
+        (1, one),
+        (1, one),
+        (2, two),
+        (3, one),
+        (3, two),
+        (3, None),
+        (None, one),
+        (4, ""),
+        (5, ""),
+    ]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, one), (1, one), (4, ""), (5, ""), (None, one)]
 

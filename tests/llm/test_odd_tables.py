@@ -24,12 +24,20 @@ from tillhouse.llm.tables import BYTE_BPE_FILE, PIECE_MODEL_FILE, tokenizer_file
 from tillhouse.session import scratch_folder
 
 # Names of results and of working columns, and some that are awkward in themselves.
-CLASHING = """score SCORE_ kept ids decoded secrets n_words N_HIT item_ids hit_spans lang_pred label key
-    size count start end text_key text_id owner other component digest chunk col a.b""".split()
+CLASHING = (
+    "score SCORE_ kept ids decoded secrets n_words N_HIT item_ids hit_spans lang_pred label key "
+    "size count start end text_key text_id owner other component digest chunk col a.b"
+).split()
 
 # The password is made up for the test.
 TEXTS = [*ODD_TEXTS, prose(1, 80), prose(1, 80), f"{prose(2, 60)} password=madeup123"]
-ROWS = [*enumerate(TEXTS), *list(enumerate(TEXTS))[-3:], (None, TEXTS[-2]), (None, None), (0, "other")]
+ROWS = [
+    *enumerate(TEXTS),
+    *list(enumerate(TEXTS))[-3:],
+    (None, TEXTS[-2]),
+    (None, None),
+    (0, "other"),
+]
 
 
 def labels_for(docs):
@@ -44,14 +52,20 @@ def written_and_read(docs):
 
 OPERATORS = {
     "quality_rules": quality_rules.judge_quality,
-    "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.train_toxicity_model(d, labels_for(d))),
+    "toxicity": lambda d: toxicity.score_toxicity(
+        d, toxicity.train_toxicity_model(d, labels_for(d))
+    ),
     "secrets": secrets.find_secrets,
     "near_duplicates": near_duplicates.near_duplicate_groups,
     "languages": lambda d: languages.identify_languages(d, languages.train_language_model(d)),
     "token_shards": written_and_read,
-    "pieces": lambda d: pieces.encode_pieces(d, pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE))),
+    "pieces": lambda d: pieces.encode_pieces(
+        d, pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE))
+    ),
     "repeats": repeats.remove_repeats,
-    "contamination": lambda d: contamination.find_contamination(d, d.withColumn("item_id", d.doc_id)),
+    "contamination": lambda d: contamination.find_contamination(
+        d, d.withColumn("item_id", d.doc_id)
+    ),
     "quality_classifier": lambda d: quality_classifier.score_quality(
         d, quality_classifier.train_quality_model(d, labels_for(d))
     ),
@@ -61,7 +75,8 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     patchy = [[None, "en", "fr"][i % 3] for i in range(len(ROWS))]
-    docs = documents(spark, ROWS, lang=patchy, source=patchy).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = documents(spark, ROWS, lang=patchy, source=patchy)
+    docs = docs.withColumn("n_chars", F.lit(None).cast("long"))
     return docs.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
 
 
@@ -83,6 +98,8 @@ def test_a_stage_hands_on_other_columns(spark, odd_docs, name, stage):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == odd_docs.dtypes
     rows = result.collect()
-    assert {(row["score"], row["kept"], row["n_words"], row["a.b"]) for row in rows} == {("theirs",) * 4}
+    assert {
+        (row["score"], row["kept"], row["n_words"], row["a.b"]) for row in rows
+    } == {("theirs",) * 4}
     assert Counter(row.doc_id for row in rows)[len(TEXTS) - 1] == 2
     assert stage(spark, odd_docs.limit(0), sample_folder()).collect() == []

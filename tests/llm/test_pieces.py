@@ -76,5 +76,7 @@ def test_the_sample_corpus_agrees_with_the_library(spark, library):
     found = by_id(result, "n_tokens", "ids_sha256", "decoded_sha256")
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         ids = library.encode(text, add_eos=True)
-        digests = (sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids)))
+        digests = (
+            sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids))
+        )
         assert found[doc_id] == (len(ids), *digests)

@@ -11,15 +11,29 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = {i: prose(i, 100) for i in range(10)}
     # The password is made up for the test.
     leaking = f"{prose(20, 50)} password=madeup123 end"
-    spoiled = [None, "12 34", clean[0], f"{clean[1]} more", f"{prose(21, 50)} {prose(99, 20)}", leaking]
+    spoiled = [
+        None,
+        "12 34",
+        clean[0],
+        f"{clean[1]} more",
+        f"{prose(21, 50)} {prose(99, 20)}",
+        leaking,
+    ]
     texts = [*clean.values(), *spoiled]
     columns = {"doc_id": range(16), "text": texts, "lang": ["en"] * 16, "source": ["s"] * 16}
     pq.write_table(pa.table({**columns, "n_chars": [0] * 16}), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(99, 20)]}), tmp_path / "benchmark.parquet")
+    pq.write_table(
+        pa.table({"item_id": [1], "text": [prose(99, 20)]}), tmp_path / "benchmark.parquet"
+    )
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL_FILE)))
     expected = {**clean, 15: f"{prose(20, 50)} password=<SECRET> end"}
     assert by_id(result, "text", "n_chars", "ids", "intact") == {
-        i: (text, len(text), library.encode(text, add_eos=True), True) for i, text in expected.items()
+        i: (
+            text,
+            len(text),
+            library.encode(text, add_eos=True),
+            True,
+        ) for i, text in expected.items()
     }

@@ -4,7 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, labelled, prose, sample_folder, sample_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    labelled,
+    prose,
+    sample_folder,
+    sample_rows,
+)
 from tillhouse.llm import queries
 from tillhouse.llm.quality_classifier import Ftrl, fit, score_quality, train_quality_model
 from tillhouse.llm.training import Sample, draw_sample
@@ -17,7 +25,9 @@ def spoiled(seed):
 
 
 def examples(seeds):
-    return Sample([prose(s, 80) if s % 4 else spoiled(s) for s in seeds], [s % 4 > 0 for s in seeds])
+    return Sample(
+        [prose(s, 80) if s % 4 else spoiled(s) for s in seeds], [s % 4 > 0 for s in seeds]
+    )
 
 
 def test_unseen_texts_are_classified_and_the_l1_term_makes_weights_sparse():

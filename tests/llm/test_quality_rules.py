@@ -24,7 +24,9 @@ def brute_force(text):
     tokens = split_words(text)
     triples = list(zip(tokens, tokens[1:], tokens[2:]))
     times = Counter(triples)
-    repeats = len({i + j for i, triple in enumerate(triples) if times[triple] > 1 for j in range(3)})
+    repeats = len(
+        {i + j for i, triple in enumerate(triples) if times[triple] > 1 for j in range(3)}
+    )
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     return (
         len(tokens),

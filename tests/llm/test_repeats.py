@@ -28,7 +28,11 @@ def brute_force(rows, window=50):
         tokens = split_words(text)
         runs = [b" ".join(tokens[i : i + window]) for i in range(len(tokens) - window + 1)]
         gone = {i + j for i, run in enumerate(runs) if run in seen for j in range(window)}
-        results[doc_id] = (len(tokens), len(gone), [t for i, t in enumerate(tokens) if i not in gone])
+        results[doc_id] = (
+            len(tokens),
+            len(gone),
+            [t for i, t in enumerate(tokens) if i not in gone],
+        )
         seen.update(runs)
     return results
 
@@ -40,7 +44,9 @@ def cleaned(spark, rows, **options):
 
 
 def laid_out(passages):
-    return np.frombuffer(b"".join(passages), np.uint8).astype(int), bounds_of(list(map(len, passages)))
+    return np.frombuffer(
+        b"".join(passages), np.uint8
+    ).astype(int), bounds_of(list(map(len, passages)))
 
 
 def passages_over(alphabet):
@@ -62,7 +68,9 @@ def test_matching_statistics_agree_with_brute_force(indexed, streamed):
     lengths, rows = index.matching_statistics(*laid_out(streamed))
     suffixes = [passage[i:] for passage in streamed for i in range(len(passage))]
     for suffix, length, owner in zip(suffixes, lengths, index.least_owner(rows), strict=True):
-        assert length == max(n for n in range(len(suffix) + 1) if any(suffix[:n] in p for p in indexed))
+        assert length == max(
+            n for n in range(len(suffix) + 1) if any(suffix[:n] in p for p in indexed)
+        )
         if length >= 3:
             assert owner == min(i for i, passage in enumerate(indexed) if suffix[:3] in passage)
 
@@ -84,7 +92,14 @@ def test_dense_overlaps_give_one_result_however_the_work_is_split(spark, shaping
 
 
 def test_repeated_and_missing_ids(spark):
-    rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (1, "x a b c"), (2, "y\na b c  z"), (2, "q r s")]
+    rows = [
+        (None, "a b c"),
+        (1, "a b c"),
+        (1, "a b c"),
+        (1, "x a b c"),
+        (2, "y\na b c  z"),
+        (2, "q r s"),
+    ]
     found = remove_repeats(documents(spark, [*rows, rows[4]]), window=3).collect()
     changed = [(row.doc_id, row.kept_text, row.removed_spans) for row in found if row.n_removed]
     assert len(found) == 7 and changed == [(2, "y\n  z", [(1, 4)])] * 2

@@ -16,7 +16,7 @@ from tillhouse.llm.grammar import compress
 from tillhouse.llm.tables import BYTE_BPE_FILE, tokenizer_file
 from tillhouse.llm.token_shards import read_documents, read_range, write_token_shards
 
-FRAGMENTS = [*"abZé9 \n\t.,!'|ªµ漢😀\x1c\x85  　", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"abZé9 \n\t.,!'|ªµ漢😀\x1c\x85\u00a0\u2003\u3000", "'s", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +60,16 @@ def test_the_most_frequent_pair_goes_first_and_rules_build_on_rules():
     assert len(compress(np.zeros(100_000, int), 1).sequence) < 30
 
 
-def test_files_hold_all_rows_in_order_and_allow_random_access(spark, tmp_path, tokenizer, library_ids):
+def test_files_hold_all_rows_in_order_and_allow_random_access(
+    spark, tmp_path, tokenizer, library_ids
+):
     texts = [*ODD_TEXTS, prose(0, 100_000), *(prose(seed, 200) for seed in range(60))]
-    rows = [(None, "no id"), (-7, "twice"), (-7, "twice"), *((3 * i, t) for i, t in enumerate(texts))]
+    rows = [
+        (None, "no id"),
+        (-7, "twice"),
+        (-7, "twice"),
+        *((3 * i, t) for i, t in enumerate(texts)),
+    ]
     docs, folder = documents(spark, reversed(rows)), str(tmp_path / "tokens")
     write_token_shards(docs, tokenizer, folder, end_id=2, shard_text_bytes=5000)
 
@@ -75,7 +82,9 @@ def test_files_hold_all_rows_in_order_and_allow_random_access(spark, tmp_path, t
     stream = sum(expected, [])
     for start, stop in [(0, 1), (5000, 5017), (len(stream) - 9000, len(stream) + 5), (9, 9)]:
         parts = sorted(read_range(spark, folder, start, stop).collect())
-        assert np.frombuffer(b"".join(part.ids for part in parts), "<u4").tolist() == stream[start:stop]
+        assert np.frombuffer(
+            b"".join(part.ids for part in parts), "<u4"
+        ).tolist() == stream[start:stop]
 
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_shards(docs, tokenizer, folder, end_id=2)

@@ -30,7 +30,9 @@ def insulting(seed):
 
 
 def examples(seeds):
-    return Sample([prose(s, 70) if s % 3 else insulting(s) for s in seeds], [s % 3 == 0 for s in seeds])
+    return Sample(
+        [prose(s, 70) if s % 3 else insulting(s) for s in seeds], [s % 3 == 0 for s in seeds]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +42,18 @@ def model():
 
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {n: w + draw.normal(0, 0.3, w.shape) for n, w in recurrent.initial_weights(3, 2, draw).items()}
+    weights = {
+        n: w + draw.normal(0, 0.3, w.shape)
+        for n, w in recurrent.initial_weights(3, 2, draw).items()
+    }
     inputs, pull = draw.normal(size=(5, 3, 4)), draw.normal(size=4)
     present = np.arange(5)[:, None] < [5, 3, 1, 4]
     gradients, d_inputs = recurrent.run(weights, inputs, present)[1](pull)
 
-    for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
+    for values, gradient in [
+        *((weights[name], gradients[name]) for name in weights),
+        (inputs, d_inputs),
+    ]:
         for index in np.ndindex(values.shape):
             outcomes = []
             for nudge in (1e-6, -2e-6, 1e-6):
@@ -61,7 +69,8 @@ def test_unseen_texts_are_classified(model):
 
 def test_word_order_is_learned():
     def text(seed):
-        return f"{prose(seed % 7, seed % 5)} {'dog bites' if seed % 2 else 'bites dog'} {prose(seed, 3)}"
+        news = "dog bites" if seed % 2 else "bites dog"
+        return f"{prose(seed % 7, seed % 5)} {news} {prose(seed, 3)}"
 
     model = fit(Sample([text(seed) for seed in range(4000)], [seed % 2 for seed in range(4000)]))
     scores = model.scores(pa.array([text(seed) for seed in range(4000, 4100)]))
@@ -91,5 +100,7 @@ def test_training_survives_missing_one_sided_and_contradicting_labels(spark, lab
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     found = by_id(queries.toxicity_scores(spark, sample_folder("sf0.1")), "held_out", "predicted")
     labels = sample_rows("labels", "doc_id", "toxic", scale="sf0.1")
-    flagged = [np.mean([found[i][1] for i, t in labels if found[i][0] and t == want]) for want in (0, 1)]
+    flagged = [
+        np.mean([found[i][1] for i, t in labels if found[i][0] and t == want]) for want in (0, 1)
+    ]
     assert flagged[0] < 0.01 and flagged[1] > 0.9

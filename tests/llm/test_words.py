@@ -7,7 +7,7 @@ from tillhouse.llm.batches import text_slices
 from tillhouse.llm.spans import marked_by, spans_of, without
 from tillhouse.llm.words import Words
 
-TEXTS = st.lists(st.text("ab\0 \n\té😀 ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab\0 \n\té😀\u00a0", max_size=40), max_size=6)
 
 
 @given(TEXTS)

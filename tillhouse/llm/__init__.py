@@ -1,7 +1,7 @@
 """Preparing text corpora for the training of language models.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless its docstring says
-otherwise, it returns each input row once, with its own columns added, and these rules hold:
+Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless its docstring
+says otherwise, it returns each input row once, with its own columns added, and these rules hold:
 
 - A null text is an empty text. Texts of any length are processed whole.
 - Repeated rows stay repeated and get equal results. An empty table gives an empty table.

@@ -18,6 +18,7 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,6 +27,13 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have texts travel to Python a few megabytes at a time, unless the session has chosen."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return rows
+
+
 def text_slices(texts: pa.Array, budget: int) -> Iterator[slice]:
     """Cut texts into runs of about ``budget`` bytes; no text is split."""
     sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
@@ -70,14 +78,14 @@ def annotate(
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    return with_fields(docs, over_texts(F.struct(whole_text(), *more)))
+    return with_fields(in_small_batches(docs), over_texts(F.struct(whole_text(), *more)))
 
 
 def attach(docs: DataFrame, facts: DataFrame, name: str, **keys: Column) -> DataFrame:
     """Add each row's match in ``facts`` as the struct ``name``, null if there is none.
 
-    ``keys`` maps columns of ``facts`` to expressions over ``docs``, whose other columns may have any
-    names. As in :func:`tillhouse.operators.joins.lookup`, Spark is free to split a hot key.
+    ``keys`` maps columns of ``facts`` to expressions over ``docs``, whose other columns may have
+    any names. As in :func:`tillhouse.operators.joins.lookup`, Spark is free to split a hot key.
     """
     found = {key: spare_name() for key in keys}
     copies = [F.greatest(key, F.lit(None)).alias(copy) for key, copy in found.items()]

@@ -20,7 +20,9 @@ _ASCII_LETTERS = LETTERS & ~NON_ASCII
 
 # Byte-level models spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)
+)
 
 # What the byte-level split leaves in one piece, whichever version of Unicode it follows.
 _LONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
@@ -71,13 +73,18 @@ class ByteBpe:
         letter and a stop, and after a single line break. Other tokenizers get whole texts."""
         data, bounds = utf8(texts)
         breaks = np.flatnonzero(_BREAKS.take(data) & self._chunked)
-        third, second, last, own, following = (data.take(breaks + n, mode="clip") for n in range(-3, 2))
+
+        def beside(distance: int) -> np.ndarray:
+            return data.take(breaks + distance, mode="clip")
+
+        third, second, last, own, following = map(beside, range(-3, 2))
         # White space beyond ASCII has two bytes that start with C2, or three that start with E1-E3.
         after_word = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
         # The characters that start with C3 are letters, but for the two signs × and ÷.
-        after_letter = _ASCII_LETTERS.take(last) | ((second == 0xC3) & (last != 0x97) & (last != 0xB7))
-        cuts = breaks[np.where(own > ord(" "), after_letter, after_word)]
-        new_line = after_word & (own == ord("\n")) & (_ASCII_LETTERS.take(following) | (following == 0xC3))
+        after_accent = (second == 0xC3) & (last != 0x97) & (last != 0xB7)
+        cuts = breaks[np.where(own > ord(" "), _ASCII_LETTERS[last] | after_accent, after_word)]
+        before_word = _ASCII_LETTERS[following] | (following == 0xC3)
+        new_line = after_word & (own == ord("\n")) & before_word
         cuts = np.sort(np.concatenate((cuts, breaks[new_line] + 1)), kind="stable")
         cuts_before = np.searchsorted(cuts, bounds)
         edges = np.insert(cuts, cuts_before, bounds)
@@ -90,7 +97,8 @@ class ByteBpe:
         data, bounds = utf8(chunks.filter(lone))
         spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_SPELLING)
         ids = [[token.id for token in tokenize(spelled[a:b])] for a, b in pairwise(bounds.tolist())]
-        ids += [encode(text, add_special_tokens=False).ids for text in chunks.filter(~lone).to_pylist()]
+        others = chunks.filter(~lone).to_pylist()
+        ids += [encode(text, add_special_tokens=False).ids for text in others]
         return placed([id_lists(ids)], np.argsort(~lone, kind="stable"))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -6,6 +6,7 @@ task hashes all windows of its texts, probes the set, and confirms each hit on t
 so the corpus is never shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import annotate, spare_name, stored
@@ -43,17 +44,33 @@ def _item_windows(window: int, texts: pa.Array) -> dict:
     return {"windows": records(bounds_of(counts), hash=hashes, width=widths, phrase=phrases)}
 
 
+def _share(shares: int) -> Column:
+    return F.pmod(F.xxhash64("phrase", "item_id"), F.lit(shares))
+
+
+def _shares_needed(windows: DataFrame, broadcast_bytes: int) -> int:
+    """How many shares keep each within the bound, as measured; a single window is not divided."""
+    entry = F.octet_length(F.concat_ws("", "phrase", "item_id")) + _ENTRY_BYTES
+    shares = 1
+    while True:
+        loads = windows.groupBy(_share(shares)).agg(
+            F.sum(entry).alias("bytes"), F.count("*").alias("n")
+        )
+        largest = loads.where("n > 1").agg(F.max("bytes")).first()[0] or 0
+        if largest <= broadcast_bytes:
+            return shares
+        shares = math.ceil(shares * largest / broadcast_bytes)
+
+
 def _window_sets(benchmark: DataFrame, window: int, broadcast_bytes: int) -> Iterator[Broadcast]:
     """The benchmark's windows, dealt by hash into as many sets as keep each within the bound."""
     columns = "windows array<struct<hash: long, width: int, phrase: string>>"
     items = annotate(benchmark.select("item_id", "text"), partial(_item_windows, window), columns)
     windows = items.select(F.col("item_id").cast("string"), F.inline("windows"))
     windows = stored(windows.distinct(), "benchmark-windows")
-    entry = F.octet_length(F.concat_ws("", "phrase", "item_id")) + _ENTRY_BYTES
-    shares = (windows.agg(F.sum(entry)).first()[0] or 0) // broadcast_bytes + 1
+    shares = _shares_needed(windows, broadcast_bytes)
     for share in range(shares):
-        dealt = windows.where(F.pmod(F.xxhash64("hash", "item_id"), F.lit(shares)) == share)
-        table = dealt.toArrow().sort_by("hash").combine_chunks()
+        table = windows.where(_share(shares) == share).toArrow().sort_by("hash").combine_chunks()
         occupied = np.zeros(1 << (len(table) * _SLOTS_PER_WINDOW).bit_length(), bool)
         occupied[table["hash"].to_numpy() & (len(occupied) - 1)] = True
         widths = table["width"].unique().to_pylist()
@@ -111,13 +128,14 @@ def find_contamination(
     """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item,
-    or all words of a shorter one. A word is hit if it lies in any occurrence of a window, and a text
-    is contaminated if some words, and at least ``min_percent`` of them, are hit. ``item_ids`` are
-    distinct and sorted as strings.
+    or all words of a shorter one. A word is hit if it lies in any occurrence of a window, and a
+    text is contaminated if some words, and at least ``min_percent`` of them, are hit. ``item_ids``
+    are distinct and sorted as strings.
 
     Items and texts without words match nothing. An item without an id hits words but is not listed.
     A benchmark beyond ``broadcast_bytes`` takes one pass over the corpus for each such share of it,
-    with the same result.
+    with the same result. Repeated rows, empty tables and other columns are as in
+    :mod:`tillhouse.llm`.
     """
     found = docs.withColumns(
         {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
@@ -144,5 +162,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> dict:
 
 
 def remove_hits(found: DataFrame) -> DataFrame:
-    """Add ``clean_text``, the text less its hit spans, to the result of :func:`find_contamination`."""
+    """Add ``clean_text``, the text less its hit spans, to what :func:`find_contamination` gave."""
     return annotate(found, _cut, "clean_text string", F.col("hit_spans"))

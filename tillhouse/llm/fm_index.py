@@ -1,9 +1,9 @@
 """An FM-index of one shard's passages, and matching statistics by backward search.
 
-The Burrows-Wheeler transform is held in a wavelet tree, a little over log2(vocabulary) bits for each
-word, and neither the text nor the suffix array is kept. The search follows Ohlebusch, Gog and Kügel,
-"Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes" (2010). All
-streamed passages advance together, as array operations.
+The Burrows-Wheeler transform is held in a wavelet tree, a little over log2(vocabulary) bits for
+each word, and neither the text nor the suffix array is kept. The search follows Ohlebusch, Gog and
+Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes"
+(2010). All streamed passages advance together, as array operations.
 """
 
 import numpy as np
@@ -81,14 +81,19 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
 
 
 class FmIndex:
-    """Passage ``p`` is ``symbols[bounds[p]:bounds[p + 1]]``, with symbols from 1 below ``alphabet``.
+    """Passage ``p`` is ``symbols[bounds[p]:bounds[p + 1]]``, of symbols from 1 below ``alphabet``.
 
     For each distinct run of ``window`` symbols, the index remembers the least of the ``owners`` of
     the passages that hold it. There must be at least one passage.
     """
 
     def __init__(
-        self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray, alphabet: int, window: int
+        self,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        owners: np.ndarray,
+        alphabet: int,
+        window: int,
     ):
         text = np.insert(symbols, bounds[1:], 0)
         order, common = _sorted_suffixes(text)
@@ -111,30 +116,37 @@ class FmIndex:
         """The least owner of the window with which the suffix in each of these rows begins."""
         return self._least_owners[self._window_starts.rank(rows + 1) - 1]
 
+    def _extended(self, symbols: np.ndarray, matches: np.ndarray) -> np.ndarray:
+        """Matches (length, first row, end row) with a symbol put before each: one backward step."""
+        rows = self._first_rows[symbols] + self._preceding.rank(symbols, matches[1:])
+        return np.vstack((matches[0] + 1, rows))
+
+    def _shortened(self, matches: np.ndarray) -> np.ndarray:
+        """Matches less the fewest symbols on their right that give them more rows."""
+        _, low, high = matches
+        edge = np.where(self._common[low] >= self._common[high], low, high)
+        return np.stack((self._common[edge], self._widened_low[edge], self._widened_high[edge]))
+
     def matching_statistics(
         self, symbols: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each position of some nonempty passages: how many symbols from there on also stand
-        together in the index, and the row of one suffix that begins with them."""
+        together in the index, and the row of one suffix that begins with them.
+
+        A match that cannot take the next symbol is shortened until it can. A symbol that the index
+        lacks altogether ends it.
+        """
         lengths, rows = np.zeros((2, len(symbols)), np.int32)
-        first, cursor = bounds[:-1], bounds[1:] - 1
-        length, low = np.zeros((2, len(cursor)), np.int64)
-        high = np.full(len(cursor), self._size)
-        while len(cursor):
-            symbol = symbols[cursor]
-            ranks = self._preceding.rank(symbol, np.stack((low, high)))
-            new_low, new_high = self._first_rows[symbol] + ranks
-            extends = new_low < new_high
-
-            # A match that cannot grow to the left gives up words on its right until it has more rows.
-            unknown = self._counts[symbol] == 0
-            edge = np.where(self._common[low] >= self._common[high], low, high)
-            length = np.where(extends, length + 1, np.where(unknown, 0, self._common[edge]))
-            low = np.where(extends, new_low, np.where(unknown, 0, self._widened_low[edge]))
-            high = np.where(extends, new_high, np.where(unknown, self._size, self._widened_high[edge]))
-
-            lengths[cursor], rows[cursor] = length, low
-            cursor = cursor - (extends | unknown)
-            going = cursor >= first
-            first, cursor, length, low, high = (x[going] for x in (first, cursor, length, low, high))
+        firsts, cursors = bounds[:-1], bounds[1:] - 1
+        empty = np.array([[0], [0], [self._size]])
+        matches = np.repeat(empty, len(cursors), axis=1)
+        while len(cursors):
+            extended = self._extended(symbols[cursors], matches)
+            found, unknown = extended[1] < extended[2], self._counts[symbols[cursors]] == 0
+            matches = np.where(found, extended, np.where(unknown, empty, self._shortened(matches)))
+            lengths[cursors], rows[cursors], _ = matches
+
+            cursors = cursors - (found | unknown)
+            going = cursors >= firsts
+            firsts, cursors, matches = firsts[going], cursors[going], matches.compress(going, 1)
         return lengths, rows

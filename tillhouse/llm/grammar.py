@@ -19,8 +19,8 @@ MIN_GAIN = 0.01
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``terminals`` are ids. Symbol ``terminals + r`` stands for ``lefts[r]`` followed
-    by ``rights[r]``, which expand to ``lengths[r]`` ids."""
+    """Symbols below ``terminals`` are ids. Symbol ``terminals + r`` stands for ``lefts[r]``
+    followed by ``rights[r]``, which expand to ``lengths[r]`` ids."""
 
     terminals: int
     lefts: np.ndarray

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, spare_name
+from tillhouse.llm.batches import annotate, spare_name, whole_text
 from tillhouse.llm.training import SAMPLE_BYTES, Features, Sample, draw_sample, sigmoid
 
 UNDETERMINED = "und"
@@ -99,7 +99,7 @@ class Contest:
         return cls(names, [_separate(examples[one], examples[other], cost) for one, other in pairs])
 
     def winner(self, text: Features) -> tuple[str, float]:
-        """The name whose worst duel is best, and the confidence in that duel; ties go to the first."""
+        """The name whose worst duel is best, and the confidence in it; ties go to the first."""
         worst = dict.fromkeys(self.names, np.inf)
         for (one, other), machine in zip(combinations(self.names, 2), self.machines):
             margin = float(machine.take(text.slots) @ text.values)
@@ -154,6 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, both from the text alone.
 
     A text without a letter is ``und`` with score 0, as is every text if nothing was learned.
+    Null texts, repeated rows, empty tables and other columns are as in :mod:`tillhouse.llm`.
     """
 
     def identified(texts: pa.Array) -> dict:
@@ -166,7 +167,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose language is determined with at least ``min_score``, exactly as they came."""
+    """The rows whose language is determined with at least ``min_score``, exactly as they came.
+
+    A model that learned nothing has no ground to reject a text, unless it has no letter.
+    """
+    if not model.within_family:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     row = spare_name()
     found = identify_languages(docs.select("text", F.struct("*").alias(row)), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

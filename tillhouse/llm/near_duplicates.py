@@ -8,9 +8,9 @@ corpus, so its members are never all paired. Instead:
    bucket that lies within one component is settled.
 3. While much is unsettled, an exact bound on the overlap rules out members that can gain no link,
    and step 2 is repeated with new leaders.
-4. In the buckets left, only members outside the largest component still seek partners. A large bucket
-   is cut into tiles of bounded size, in which one matrix product gives all overlaps and from which
-   only a spanning forest comes out.
+4. In the buckets left, only members outside the largest component still seek partners. A large
+   bucket is cut into tiles of bounded size, in which one matrix product gives all overlaps and from
+   which only a spanning forest comes out.
 
 So two documents that share a bucket are either connected or proven not to be similar enough.
 """
@@ -74,7 +74,8 @@ def _shingle_hashes(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray
 def _sketched(similarity: Similarity, bands: int, texts: pa.Array) -> dict:
     hashes, sizes = _shingle_hashes(similarity, texts)
     owners = np.repeat(np.arange(len(texts)), sizes)
-    keys = sketch.band_keys(sketch.sketch_sets(hashes, owners, len(texts), bands * sketch.BAND_ROWS))
+    sketches = sketch.sketch_sets(hashes, owners, len(texts), bands * sketch.BAND_ROWS)
+    keys = sketch.band_keys(sketches)
     return {"size": sizes, "buckets": lists(bands * np.arange(len(texts) + 1), keys.ravel())}
 
 
@@ -149,8 +150,9 @@ def _within_reach(unsettled: DataFrame, texts: DataFrame, similarity: Similarity
     held = stored(sets.drop("text"), "shingles")
     held = held.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    reach = lookup(held, shared.where("shared"), "shingle", how="left_semi").groupBy("doc_id").count()
-    members = lookup(unsettled.drop("reach"), reach.toDF("doc_id", "reach"), "doc_id", how="inner")
+    held = lookup(held, shared.where("shared"), "shingle", how="left_semi")
+    reach = held.groupBy("doc_id").agg(F.count("*").alias("reach"))
+    members = lookup(unsettled.drop("reach"), reach, "doc_id", how="inner")
     best_partner = F.greatest("least_size", "reach")
     return members.where(similarity.reached(F.col("reach"), F.col("size"), best_partner))
 
@@ -186,6 +188,8 @@ def _overlaps(hashes: np.ndarray, sizes: np.ndarray, seeking: np.ndarray) -> np.
 
 def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """The fewest similar pairs of a tile that connect all that its similar pairs connect."""
+    # Sorted, so that a task which is repeated after a failure chooses the same forest.
+    tile = tile.sort_by([(name, "ascending") for name in ("seeking", "doc_id", "text")])
     hashes, sizes = _shingle_hashes(similarity, tile["text"].combine_chunks())
     seeking, groups = tile["seeking"].to_numpy(), tile["component"].to_numpy().copy()
     seekers, others = np.flatnonzero(seeking), np.flatnonzero(~seeking)
@@ -238,7 +242,8 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     sketches = stored(lookup(sketches, firsts, "digest").drop("digest"), "first-copies")
     copies = sketches.where("doc_id != other").select("doc_id", "other")
 
-    members = sketches.where("doc_id = other").selectExpr("doc_id", "size", "explode(buckets) bucket")
+    originals = sketches.where("doc_id = other")
+    members = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
     members = stored(lookup(members, buckets.where("n > 1"), "bucket", how="inner"), "members")
     texts = lookup(texts, members.select("doc_id").distinct(), "doc_id", how="left_semi")
@@ -271,7 +276,8 @@ def near_duplicate_groups(
     ones far less often.
 
     A text without words is linked with nothing. Rows that share an id are one document, with the
-    links of all their texts. A row without an id is linked with nothing and kept.
+    links of all their texts. A row without an id is linked with nothing and kept. An empty table
+    gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     bands = sketch.bands_needed(similarity.min_percent / 100, miss_probability)

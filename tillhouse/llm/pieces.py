@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.batches import annotate, stored, text_slices, whole_text
+from tillhouse.llm.batches import annotate, in_small_batches, stored, text_slices, whole_text
 from tillhouse.llm.chunks import TABLE_SCHEMA, Chunks, ChunkTable, id_lists
 from tillhouse.llm.words import lists, strings, utf8
 
@@ -48,7 +48,7 @@ class PieceModel:
 
     def _splits_at_markers(self) -> bool:
         """Whether the model only marks spaces and the start, and no piece crosses a marker."""
-        probe = "  A\tb ﬁ​\né "
+        probe = "  A\tb ﬁ\u200b\ne\u0301 "
         only_marks = self.processor.normalize(probe) == _MARKER + probe.replace(" ", _MARKER)
         pieces = map(self.processor.id_to_piece, range(self.processor.vocab_size()))
         return only_marks and not any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
@@ -77,7 +77,9 @@ class PieceModel:
         return id_lists(self.processor.encode(chunks.to_pylist(), num_threads=1))
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
-        return [self.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in ids]
+        return [
+            self.processor.decode(row.values.to_numpy()) if row.is_valid else None for row in ids
+        ]
 
 
 def chunk_table(docs: DataFrame, model: PieceModel, max_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -94,15 +96,18 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_bytes: int = TABLE_BYTES
     def segmented(chunks: pa.Array) -> dict:
         return {"ids": model.segment(chunks)}
 
-    seen = docs.select(whole_text().alias("text")).mapInArrow(distinct_chunks, "text string")
-    recurring = stored(seen.groupBy("text").count().where("count > 1"), "recurring-words")
-    sizes = recurring.groupBy("count").agg(F.sum(F.octet_length("text") + _ROW_BYTES))
-    too_rare, room = 1, max_bytes
-    for count, size in sorted(sizes.collect(), reverse=True):
+    texts = in_small_batches(docs.select(whole_text().alias("text")))
+    counted = texts.mapInArrow(distinct_chunks, "text string").groupBy("text").count()
+    # On a logarithmic scale, any corpus has only a few hundred grades of spread.
+    recurring = counted.where("count > 1").selectExpr("text", "floor(8 * log2(count)) AS spread")
+    recurring = stored(recurring, "recurring-words")
+    sizes = recurring.groupBy("spread").agg(F.sum(F.octet_length("text") + _ROW_BYTES))
+    too_rare, room = 0, max_bytes
+    for spread, size in sorted(sizes.collect(), reverse=True):
         if (room := room - size) < 0:
-            too_rare = count
+            too_rare = spread
             break
-    table = annotate(recurring.where(F.col("count") > too_rare), segmented, "ids array<int>")
+    table = annotate(recurring.where(F.col("spread") > too_rare), segmented, "ids array<int>")
     return table.select(F.col("text").alias("chunk"), "ids")
 
 
@@ -135,8 +140,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, exactly as the sentencepiece library encodes each text without sampling.
 
-    ``add_end`` appends the end id, which is then all that an empty text has. ``round_trip`` also adds
-    what :func:`decode_pieces` would, in the same pass. ``table_bytes`` never changes the result.
+    ``add_end`` appends the end id, which is then all that an empty text has. ``round_trip`` also
+    adds what :func:`decode_pieces` would, in the same pass. ``table_bytes`` never changes the
+    result. Null texts, repeated rows, empty tables and other columns are as in
+    :mod:`tillhouse.llm`.
     """
     table = chunk_table(docs, model, table_bytes).toArrow().cast(TABLE_SCHEMA)
     shared = docs.sparkSession.sparkContext.broadcast(table.combine_chunks().to_batches())

@@ -51,7 +51,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, Features]:
     shapes[pairs] |= np.bincount(within_text)[within_text] > 1
     shapes = mix(shapes)
 
-    grams = np.concatenate((words.hashes, shapes, bigrams, mix(3 * shapes[pairs] + shapes[pairs + 1])))
+    shape_bigrams = mix(3 * shapes[pairs] + shapes[pairs + 1])
+    grams = np.concatenate((words.hashes, shapes, bigrams, shape_bigrams))
     owners = np.concatenate((words.owners, words.owners, words.owners[pairs], words.owners[pairs]))
     slots = (grams >> (64 - _SLOT_BITS)).astype(np.int64)
     entries, counts = np.unique(owners << _SLOT_BITS | slots, return_counts=True)
@@ -124,5 +125,8 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of label 1. A text without words is scored by the bias."""
+    """Add ``score``, the probability of label 1. A text without words is scored by the bias.
+
+    Null texts, repeated rows, empty tables and other columns are as in :mod:`tillhouse.llm`.
+    """
     return annotate(docs, lambda texts: {"score": model.scores(texts)}, "score double")

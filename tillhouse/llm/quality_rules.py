@@ -1,9 +1,9 @@
 """Quality filtering by weak supervision.
 
 Simple rules look at a text's statistics and vote that it is good, vote that it is bad, or abstain.
-No labels are needed: expectation-maximisation estimates from the rules' agreement how each one votes
-on good and on bad texts (Dawid and Skene, 1979), and a text is judged by its posterior probability
-of being good. One unreliable objection thus no longer removes a text.
+No labels are needed: expectation-maximisation estimates from the rules' agreement how each one
+votes on good and on bad texts (Dawid and Skene, 1979), and a text is judged by its posterior
+probability of being good. One unreliable objection thus no longer removes a text.
 
 The estimate covers the whole corpus, which Spark reduces to a count for each pattern of votes.
 """
@@ -163,8 +163,8 @@ def fit_vote_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> Vote
         good = sigmoid(model.prior_log_odds + np.einsum("prv,rv->p", votes, model.weights))
         texts = np.stack([1 - good, good]) * counts
         cast = np.einsum("cp,prv->rcv", texts, votes) + _PRIOR_TEXTS * _EXPECTED_VOTES
-        before = model.likelihood
-        model = VoteModel(rules, cast[0, 1].sum() / cast[0].sum(), cast / cast.sum(2, keepdims=True))
+        before, good_share = model.likelihood, cast[0, 1].sum() / cast[0].sum()
+        model = VoteModel(rules, good_share, cast / cast.sum(axis=2, keepdims=True))
         if np.abs(model.likelihood - before).max() < _TOLERANCE:
             break
     return model
@@ -177,8 +177,9 @@ def judge_quality(
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words, so also null and empty ones, and
     those with over ``MAX_REPEAT_PERCENT`` repeat words. The others are ``kept`` if their
-    ``quality_probability`` is at least ``min_probability``. ``objections`` names the rules that voted
-    against a text. Repeated rows each count in the estimate.
+    ``quality_probability`` is at least ``min_probability``. ``objections`` names the rules that
+    voted against a text. Repeated rows each count in the estimate, and an empty table gives no
+    rows.
     """
     statistics = stored(text_statistics(docs).select("doc_id", *STATISTICS), "text-statistics")
     words, repeats = F.col("n_words"), F.col("n_repeat_words")

@@ -25,7 +25,9 @@ from tillhouse.llm.training import in_fold
 from tillhouse.session import scratch_folder
 
 
-def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+def _training_labels(
+    spark: SparkSession, data_dir: str, column: str, held_out: Column
+) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return labels.select("doc_id", F.col(column).alias("label"))
 
@@ -46,7 +48,8 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned toxicity; a fifth of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
-    model = toxicity.train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    labels = _training_labels(spark, data_dir, "toxic", held_out)
+    model = toxicity.train_toxicity_model(docs, labels)
     return _predictions(toxicity.score_toxicity(docs, model), held_out, threshold=0.5)
 
 
@@ -74,14 +77,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links need 85% similarity of three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
     similarity = near_duplicates.Similarity(shingle_words=3, min_percent=85)
-    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
+    return near_duplicates.near_duplicate_groups(docs, similarity)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
-    found = languages.identify_languages(docs, languages.train_language_model(docs.where(~held_out)))
+    model = languages.train_language_model(docs.where(~held_out))
+    found = languages.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -6,8 +6,9 @@ equal anchors, and neighbouring windows mostly share theirs, so a text falls int
 passages with one anchor each.
 
 Only passages whose anchor occurs in several documents are fetched, each distinct one once. Anchors
-are dealt into shards of bounded size. Each shard builds an FM-index of its passages and streams them
-through it; where the matching statistic reaches the window, the index names the earliest holder.
+are dealt into shards of bounded size. Each shard builds an FM-index of its passages and streams
+them through it; where the matching statistic reaches the window, the index names the earliest
+holder.
 
 An anchor with too many distinct passages, such as the edge of a licence that a third of the corpus
 quotes, is split: its passages take a second turn with whole windows as their anchors.
@@ -144,7 +145,7 @@ def _rejoined(windows: DataFrame) -> DataFrame:
 def _repeated_intervals(
     texts: DataFrame, window: int, anchor_words: int, shard_words: int, crowd: int
 ) -> DataFrame:
-    """Intervals of the texts whose windows first occur in ``source``, a document before ``last_doc``.
+    """Intervals whose windows first occur in ``source``, a document before the text's last.
 
     A text may stand for several documents, from ``first_doc`` to ``last_doc``.
     """
@@ -200,6 +201,7 @@ def remove_repeats(
 
     Rows that share an id do not count against each other. A row without an id loses nothing and
     counts against nobody. The last two parameters only shape the work, never the result.
+    Null texts, empty tables and other columns are as in :mod:`tillhouse.llm`.
     """
     keys = {"text_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64(whole_text())}
     texts = docs.where("doc_id IS NOT NULL").select(
@@ -207,10 +209,13 @@ def remove_repeats(
         *(keys["text_id"].alias(name) for name in ("first_doc", "last_doc")),
         whole_text().alias("text"),
     )
-    intervals = _repeated_intervals(texts, window, max(window // 3, 1), shard_words, crowded_passages)
+    intervals = _repeated_intervals(
+        texts, window, max(window // 3, 1), shard_words, crowded_passages
+    )
     spans = F.collect_set(F.struct("start", "end")).cast(SPANS).alias("spans")
     per_text = stored(intervals.groupBy(*_TEXT).agg(spans), "repeated-spans")
 
     name = spare_name()
     columns = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
-    return annotate(attach(docs, per_text, name, **keys), _remove, columns, F.col(name).spans).drop(name)
+    marked = attach(docs, per_text, name, **keys)
+    return annotate(marked, _remove, columns, F.col(name)["spans"]).drop(name)

@@ -26,8 +26,9 @@ def sketch_sets(elements: np.ndarray, owners: np.ndarray, n_sets: int, size: int
     """A row of ``size`` coordinates for each set; ``owners`` tells which set each element is in.
 
     In each turn, every element is hashed to a bin and a value, and a bin keeps its least value. A
-    later turn's values are all higher, so a set is done once its bins are filled. From turn ``size``
-    on, all elements go to one bin after the other, which fills every bin of any nonempty set.
+    later turn's values are all higher, so a set is done once its bins are filled. From turn
+    ``size`` on, all elements go to one bin after the other, which fills every bin of any nonempty
+    set.
     """
     sketches = np.full((n_sets, size), UNFILLED)
     unfinished = np.bincount(owners, minlength=n_sets) > 0

@@ -5,19 +5,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import tune
+from tillhouse.session import fit_shuffles_to, tune
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``. Unless the session has chosen, texts go to Python in small batches."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-    return tune(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<name>.parquet`` from any file system that Spark can reach."""
+    return fit_shuffles_to(tune(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

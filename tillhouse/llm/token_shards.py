@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_slices, whole_text
+from tillhouse.llm.batches import in_small_batches, text_slices, whole_text
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.grammar import Grammar, compress
 from tillhouse.llm.words import bounds_of, lists
@@ -88,8 +88,9 @@ def write_token_shards(
 ) -> None:
     """Write each text's ids and then ``end_id`` into a new ``folder``, by ascending ``doc_id``.
 
-    An empty or null text is ``end_id`` alone. Rows without an id come first, and rows that share one
-    are all written, ordered by a hash of their texts. A document is never divided between shards.
+    An empty or null text is ``end_id`` alone. Rows without an id come first, and rows that share
+    one are all written, ordered by a hash of their texts. A document of any length lies in one
+    shard. An empty table gives a folder without shards, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -97,7 +98,8 @@ def write_token_shards(
     tasks = max(size // TASK_TEXT_BYTES + 1, spark.sparkContext.defaultParallelism)
     order = ("doc_id", F.xxhash64("text"))
     in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    shards = in_order.mapInArrow(partial(_shards, tokenizer, end_id, shard_text_bytes), _SHARD_COLUMNS)
+    compressed = partial(_shards, tokenizer, end_id, shard_text_bytes)
+    shards = in_small_batches(in_order).mapInArrow(compressed, _SHARD_COLUMNS)
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
     sizes = spark.read.parquet(f"{folder}/shards").select("shard", "n_tokens")
@@ -141,7 +143,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` up to ``stop``, as a ``start`` and ``ids`` for each shard it touches.
+    """The stream from ``start`` up to ``stop``, as ``start`` and ``ids`` per shard touched.
 
     Only those shards are read, and within them only the symbols that cover the range are unfolded.
     """

@@ -47,7 +47,7 @@ _LABEL_NOISE = 0.05
 
 
 class _Reading:
-    """Some texts as windows over their distinct words; the number after the last word is padding."""
+    """Texts as windows over their distinct words; the number after the last word is padding."""
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
@@ -131,8 +131,10 @@ class ToxicityModel:
     lexicon: _Lexicon
     weights: recurrent.Weights
 
-    def _word_inputs(self, reading: _Reading, own_label: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The input vector of each distinct word and of the padding, and the words' embedding rows."""
+    def _word_inputs(
+        self, reading: _Reading, own_label: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The input vector of each distinct word and of the padding, and the embedding rows."""
         word_entries, stem_entries = map(self.lexicon.entries, reading.terms)
         rows = self.lexicon.rows[word_entries]
         trigrams = self.weights["trigrams"].take(reading.trigrams, axis=0)
@@ -161,7 +163,9 @@ class ToxicityModel:
         reading = _Reading(texts)
         vectors, rows = self._word_inputs(reading, label)
         logits = self._window_logits(reading, vectors)
-        worst = [start + logits[start:end].argmax() for start, end in pairwise(reading.window_bounds)]
+        worst = [
+            start + logits[start:end].argmax() for start, end in pairwise(reading.window_bounds)
+        ]
         logits, backward = self._run(reading, vectors, worst)
         scores = sigmoid(logits)
         caused = scores / (scores + _LABEL_NOISE * (1 - scores))
@@ -187,7 +191,7 @@ def fit(sample: Sample, steps: int = _STEPS) -> ToxicityModel:
     rates = dict.fromkeys(weights, _RATE)
     for name, rows in (("words", _VOCABULARY), ("trigrams", 1 << _TRIGRAM_BITS)):
         weights[name] = np.zeros((rows, _EMBEDDING), np.float32)
-        # Embeddings learn few texts by heart, so they move slower the more often a text comes round.
+        # Embeddings would learn few texts by heart, so they move slower the more texts repeat.
         rates[name] = _RATE * min(min(map(len, by_label)) / (steps * _BATCH_TEXTS), 1)
 
     model, optimizer = ToxicityModel(_Lexicon.of(by_label), weights), recurrent.Adam(weights)
@@ -214,5 +218,8 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1. A text without words is scored as one window of padding."""
+    """Add ``score``, from 0 to 1. A text without words is scored as one window of padding.
+
+    Null texts, repeated rows, empty tables and other columns are as in :mod:`tillhouse.llm`.
+    """
     return annotate(docs, lambda texts: {"score": model.scores(texts)}, "score double")

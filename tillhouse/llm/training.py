@@ -30,7 +30,7 @@ def sigmoid(logits: np.ndarray | float) -> np.ndarray:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text has the remainder ``fold``; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
@@ -48,12 +48,13 @@ def draw_sample(
     sized = keyed.select("doc_id", "key", F.octet_length("text").alias("size"))
     known = labels.select("doc_id", "label").dropna().distinct()
     examples = lookup(sized, known, "doc_id", how="inner").drop("doc_id").distinct()
+    stratum = F.col("label") if balanced else F.lit(0)
+    examples = stored(examples.withColumn("stratum", stratum), "examples")
 
-    place = F.pmod("key", F.lit(1 << 40)).cast("double")
-    if balanced:
-        examples = stored(examples, "examples")
-        examples = lookup(examples, examples.groupBy("label").count(), "label")
-        place = place * F.col("count")
+    # About an example's rank in its stratum. Those far beyond the sample never leave their tasks.
+    place = F.pmod("key", F.lit(1 << 52)) / (1 << 52) * F.col("count")
+    examples = lookup(examples, examples.groupBy("stratum").count(), "stratum")
+    examples = examples.where(place < 2 * max_rows + 100)
 
     chosen, room = [], max_bytes
     for example in examples.orderBy(place, "key", "label").limit(max_rows).collect():
