@@ -5,18 +5,21 @@ the last return the columns that they were given. Nulls, repeated rows, further
 tables are handled as :mod:`tillhouse.llm` and each stage's operator describe.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import contamination, languages, near_duplicates, pieces, secrets
 from tillhouse.llm.batches import stored
 from tillhouse.llm.tables import PIECE_MODEL_FILE, read_table, tokenizer_file
+from tillhouse.session import build_session, discard_scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts without letters or a recognisable language.
 
-    If no row has a ``lang``, no language is recognisable.
+    If no row has a ``lang``, only texts without letters are dropped.
     """
     return languages.keep_identified(docs, languages.train_language_model(docs))
 
@@ -37,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each text's ``ids`` and ``n_tokens``, and whether decoding them gives it back ``intact``."""
+    """Add each text's ``ids``, ``n_tokens``, and whether decoding gives it back ``intact``."""
     model = pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE))
     encoded = pieces.encode_pieces(docs, model, round_trip=True)
     intact = F.col("decoded") == F.coalesce("text", F.lit(""))
@@ -55,8 +58,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's ``documents``, storing what each returns for the next."""
+    """Apply the ``STAGES`` to the folder's ``documents``, storing each result for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    try:
+        run(spark, options.data_dir).write.parquet(options.output)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
