@@ -26,7 +26,10 @@ from tillhouse.llm.words import lists, strings, utf8
 TABLE_BYTES = 12 << 20
 
 _MARKER = "▁"
-_SLICE_BYTES = 10 << 20
+
+# How much text is handled at once. Ids take several times the memory of their text.
+_COUNTING_BYTES = 10 << 20
+_ENCODING_BYTES = _COUNTING_BYTES // 3
 
 # What a table row counts for besides its word.
 _ROW_BYTES = 4
@@ -90,7 +93,7 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_bytes: int = TABLE_BYTES
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
+            for rows in text_slices(batch["text"], _COUNTING_BYTES):
                 yield pa.record_batch({"text": model.chunks(batch["text"][rows]).values.unique()})
 
     def segmented(chunks: pa.Array) -> dict:
@@ -149,7 +152,7 @@ def encode_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(table.combine_chunks().to_batches())
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
     encoder = _Encoder(model, shared, add_end, round_trip)
-    return annotate(docs, encoder, columns, slice_bytes=_SLICE_BYTES // 2)
+    return annotate(docs, encoder, columns, slice_bytes=_ENCODING_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
