@@ -130,7 +130,7 @@ def test_repeated_and_missing_ids(spark):
         (5, ""),
     ]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
-    assert sorted(map(tuple, kept), key=str) == [(1, one), (1, one), (4, ""), (5, ""), (None, one)]
+    assert sorted(map(tuple, kept), key=str) == [(1, one), (4, ""), (5, ""), (None, one)]
 
 
 def test_the_sample_corpus_agrees_with_brute_force(spark):

@@ -101,5 +101,6 @@ def test_a_stage_hands_on_other_columns(spark, odd_docs, name, stage):
     assert {
         (row["score"], row["kept"], row["n_words"], row["a.b"]) for row in rows
     } == {("theirs",) * 4}
-    assert Counter(row.doc_id for row in rows)[len(TEXTS) - 1] == 2
+    repeats = Counter(row.doc_id for row in rows)[len(TEXTS) - 1]
+    assert repeats == (1 if name == "near_duplicates" else 2)
     assert stage(spark, odd_docs.limit(0), sample_folder()).collect() == []

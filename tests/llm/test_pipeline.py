@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     ]
     texts = [*clean.values(), *spoiled]
     columns = {"doc_id": range(16), "text": texts, "lang": ["en"] * 16, "source": ["s"] * 16}
-    pq.write_table(pa.table({**columns, "n_chars": [0] * 16}), tmp_path / "documents.parquet")
+    columns["n_chars"] = [text and len(text) for text in texts]
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     pq.write_table(
         pa.table({"item_id": [1], "text": [prose(99, 20)]}), tmp_path / "benchmark.parquet"
     )

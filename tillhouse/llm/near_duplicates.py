@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import sketch
@@ -294,8 +294,19 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, exactly as they came."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept")
-    name = spare_name()
-    marked = attach(docs, dropped.select("doc_id", "kept"), name, doc_id=F.col("doc_id"))
-    return marked.where(F.col(name).isNull()).drop(name)
+    """The rows that :func:`near_duplicate_groups` keeps, exactly as they came.
+
+    Of rows that have the same id and the same text, only one stays.
+    """
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+    notable = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    notable, name = stored(notable, "dropped-or-repeated"), spare_name()
+    marked = attach(docs, notable, name, doc_id=F.col("doc_id"))
+    ordinary = marked.where(F.col(name).isNull()).drop(name)
+    if notable.where("kept").isEmpty():
+        return ordinary
+
+    repeated = marked.where(F.col(name)["kept"]).drop(name)
+    repeated = repeated.withColumn(name, F.xxhash64(F.to_json(F.struct("*"))))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(name))
+    return ordinary.union(repeated.withColumn(name, nth).where(F.col(name) == 1).drop(name))
