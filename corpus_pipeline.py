@@ -35,8 +35,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the secrets in each text and count its characters anew. No document is dropped."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask the secrets, and count the characters of masked texts anew. No document is dropped."""
+    n_chars = F.when(F.col("text").contains(secrets.MASK), F.length("text"))
+    return secrets.redact_secrets(docs).withColumn("n_chars", n_chars.otherwise(F.col("n_chars")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
