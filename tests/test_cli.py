@@ -138,7 +138,7 @@ def test_a_streamed_table_can_be_compacted_between_runs(run, folder, capsys):
 
 def test_the_older_job_can_skip_a_layer(run, folder):
     run("legacy --data-path @/data/{entity}_all.csv --output-path @/older --skip-silver")
-    assert [layer.name for layer in (folder / "older").iterdir()] == ["gold"]
+    assert {layer.name for layer in (folder / "older").iterdir()} == {"gold", "quarantine"}
 
 
 def test_a_query_result_can_be_saved(spark, run, folder, odd_archive):

@@ -167,7 +167,7 @@ def merge_master(spark: SparkSession, options: Namespace) -> DataFrame:
     if not warehouse.table(master_merge.MASTERS[feed]).version():
         delivered = Bronze.stored_in(warehouse).records(feed)
         master_merge.start_master(warehouse, feed, masters.current(delivered, feed.key))
-    records, brand_mapping = _source(options).records(spark, feed), _brand_mapping(spark, options)
+    records, brand_mapping = _source(options).parsed(spark, feed), _brand_mapping(spark, options)
     merged = master_merge.merge_records(warehouse, feed, records, options.merge_id, brand_mapping)
     return merged.groupBy("merge_action").count()
 

@@ -150,7 +150,10 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: Label = "",
     ) -> None:
-        """Replace the partitions that ``rows`` belong to by ``combine(stored rows, rows)``."""
+        """Replace the partitions that ``rows`` belong to by ``combine(stored rows, rows)``.
+
+        A table that has no rows yet takes them as they are.
+        """
         if self._includes(last := self._last_commit(), label):
             return
         if not last.folders:
