@@ -87,11 +87,13 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, **keys: Column) -> Data
     ``keys`` maps columns of ``facts`` to expressions over ``docs``, whose other columns may have
     any names. As in :func:`tillhouse.operators.joins.lookup`, Spark is free to split a hot key.
     """
-    found = {key: spare_name() for key in keys}
-    copies = [F.greatest(key, F.lit(None)).alias(copy) for key, copy in found.items()]
+    sought, found = ([spare_name() for _ in keys] for _ in range(2))
+    # Keys are worked out before the shuffle, which a text then passes only if it is needed later.
+    keyed = docs.withColumns(dict(zip(sought, keys.values())))
+    copies = [F.greatest(key, F.lit(None)).alias(copy) for key, copy in zip(keys, found)]
     packed = facts.select(F.struct(*facts.drop(*keys).columns).alias(name), *copies)
-    matches = [sought == F.col(found[key]) for key, sought in keys.items()]
-    return docs.join(packed, matches, "left").drop(*found.values())
+    matches = [F.col(ours) == F.col(theirs) for ours, theirs in zip(sought, found)]
+    return keyed.join(packed, matches, "left").drop(*sought, *found)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
