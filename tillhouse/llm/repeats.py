@@ -61,12 +61,14 @@ def _cut(window: int, anchor_words: int, texts: pa.Array) -> dict:
     run_firsts = np.maximum.accumulate(np.where(_run_starts(anchors, owners), index, 0))
     heads = np.flatnonzero((index - run_firsts) % choices == 0)
     firsts, sizes = firsts[heads], np.diff(heads, append=len(index)) + window - 1
+    # Not the plain hash, which would add nothing to an anchor that is the whole passage.
+    fingerprints = words.run_hashes(firsts, sizes) + 3 * words.run_hashes(firsts, sizes // 2)
     cuts = records(
         np.searchsorted(firsts, words.bounds),
         start=firsts - words.bounds[owners[heads]],
         size=sizes,
         anchor=anchors[heads].view(np.int64),
-        fingerprint=words.run_hashes(firsts, sizes).view(np.int64),
+        fingerprint=fingerprints.view(np.int64),
     )
     return {"cuts": cuts}
 
