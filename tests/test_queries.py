@@ -56,7 +56,8 @@ def comparisons(request, spark, odd_archive, empty_archive):
         result, statement = QUERIES[name](spark, folder), statement_for(name)
         return assert_matches_sql(result, folder, statement) if statement else in_order(result)
 
-    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    own = [test for test in request.session.items if test.module is request.module]
+    selected = [test for test in own if "comparisons" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
     cases, pool = dict.fromkeys(cases), ThreadPoolExecutor(4)
     yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in cases}

@@ -76,6 +76,14 @@ def test_a_sales_record_may_break_lines_inside_quotes(spark, tmp_path, any_size)
     assert_rows(rejected.select("reason"), [("missing_quantity",), ("malformed_record",)])
 
 
+def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, any_size):
+    # Corrupted on purpose for this test.
+    (tmp_path / "transactions.csv").write_text('transaction_id,quantity,x\n1,"2,a\n2,1,b\n3,1,c\n')
+    cleaned, rejected = Source(f"{tmp_path}/{{entity}}.csv").sift(spark, TRANSACTIONS, None)
+    assert_rows(cleaned.select("transaction_id"), [(2,), (3,)])
+    assert_rows(rejected.select("record"), [('1,"2,a',)])
+
+
 def test_a_column_without_a_name_is_ignored(spark, tmp_path, any_size):
     (tmp_path / "clients.csv").write_text(",id\n0,7\n")
     assert in_order(Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS), "id") == [("7",)]

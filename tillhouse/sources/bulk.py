@@ -37,11 +37,12 @@ def _groups(spark: SparkSession, paths: Sequence[str], feed: Feed) -> list:
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     line = F.col("value")
     is_early = (F.col("_metadata.file_block_start") == 0) & (line != "")
-    ends_inside_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    has_lone_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    closes_a_field = has_lone_quote & line.rlike(r'"(?:,|\z)')
     # With a collecting aggregate among them, Spark hashes the lines instead of sorting them.
     per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
         F.first(F.when(is_early, line), ignorenulls=True).alias("header"),
-        F.array_max(F.collect_set(ends_inside_quotes)).alias("spans_lines"),
+        F.array_max(F.collect_set(closes_a_field)).alias("spans_lines"),
     )
     is_export = F.col("header") == ",".join(feed.raw_schema.names)
     kind = (
