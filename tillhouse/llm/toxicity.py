@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional recurrent network with attention, trained here in numpy.
 
-The network reads overlapping windows of words that cover the whole text, and a text is as toxic as
-its worst window. So one insult in a very long text is not averaged away. Labels are only known for
-whole texts, and training accordingly corrects the window that decided each text.
+The network reads overlapping windows of words that cover the whole text, and a text's odds of being
+toxic are the summed odds of its few worst windows. So one insult in a very long text is not
+averaged away, several doubtful ones add up, and length alone adds nothing. Labels are only known
+for whole texts, and training accordingly corrects the windows that decided each text.
 
 A word enters as its own embedding, an embedding of its character trigrams, and the record of the
 word and of its first characters among the training texts. The records let a few dozen toxic
@@ -10,7 +11,6 @@ examples suffice where embeddings alone would need thousands.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SAMPLE_ROWS = 8000
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 26
+DECIDING_WINDOWS = 8
 
 _HIDDEN = 12
 _EMBEDDING = 6
@@ -148,28 +149,32 @@ class ToxicityModel:
         inputs = vectors.take(reading.windows[:, windows], axis=0).swapaxes(1, 2)
         return recurrent.run(self.weights, inputs, reading.present[:, windows])
 
-    def _window_logits(self, reading: _Reading, vectors: np.ndarray) -> np.ndarray:
+    def _judge(self, reading: _Reading, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Score all windows. Gives each text's logit, the deciding windows, and their texts."""
         starts = range(0, reading.window_bounds[-1], _WINDOWS_AT_ONCE)
         blocks = (slice(start, start + _WINDOWS_AT_ONCE) for start in starts)
-        return np.concatenate([self._run(reading, vectors, block)[0] for block in blocks])
+        logits = np.concatenate([self._run(reading, vectors, block)[0] for block in blocks])
+        counts = np.diff(reading.window_bounds)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        deciding = np.minimum(counts, DECIDING_WINDOWS)
+        worst = np.lexsort((-logits, owners))[ranges(reading.window_bounds[:-1], deciding)]
+        return np.logaddexp.reduceat(logits[worst], bounds_of(deciding)[:-1]), worst, owners[worst]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         reading = _Reading(texts)
-        logits = self._window_logits(reading, self._word_inputs(reading, None)[0])
-        return sigmoid(np.maximum.reduceat(logits, reading.window_bounds[:-1]).astype(float))
+        logits, _, _ = self._judge(reading, self._word_inputs(reading, None)[0])
+        return sigmoid(logits.astype(float))
 
     def gradients(self, texts: pa.Array, label: int) -> recurrent.Weights:
         """The gradients of the summed loss of training texts that all have this label."""
         reading = _Reading(texts)
         vectors, rows = self._word_inputs(reading, label)
-        logits = self._window_logits(reading, vectors)
-        worst = [
-            start + logits[start:end].argmax() for start, end in pairwise(reading.window_bounds)
-        ]
-        logits, backward = self._run(reading, vectors, worst)
+        logits, worst, owners = self._judge(reading, vectors)
         scores = sigmoid(logits)
         caused = scores / (scores + _LABEL_NOISE * (1 - scores))
-        gradients, d_inputs = backward(caused * (scores - 1) if label else _CLEAN_WEIGHT * scores)
+        d_logits = caused * (scores - 1) if label else _CLEAN_WEIGHT * scores
+        window_logits, backward = self._run(reading, vectors, worst)
+        gradients, d_inputs = backward(d_logits[owners] * np.exp(window_logits - logits[owners]))
 
         words = reading.windows[:, worst]
         words, d_words = words[words < len(rows)], d_inputs.swapaxes(1, 2)[words < len(rows)]
