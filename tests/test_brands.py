@@ -1,9 +1,12 @@
 import random
+from datetime import date, datetime
 from functools import cache
 
 import pytest
 
-from tests.support import assert_rows, write_archive
+from tests.support import assert_rows, frame, line, lines_frame, write_archive
+from tillhouse.operators.brands import brand_history, sales_at_sale_time
+from tillhouse.plans.benchmark import plan_text
 from tillhouse.queries.products import brand_alias_suggestions
 
 
@@ -38,3 +41,35 @@ def test_suggestions_match_comparing_every_spelling_with_every_name(spark, tmp_p
         expected.append((spelling, 2, *(nearest if distance <= max_edits else [None] * 3)))
     archive = write_archive(tmp_path, raw_products=products, brand_mapping=mapping.items())
     assert_rows(brand_alias_suggestions(spark, archive, max_edits), expected)
+
+
+def test_a_sale_takes_the_last_brand_of_its_day_without_a_join(spark):
+    deliveries = [
+        (1, "old", datetime(2026, 2, 1)),
+        (1, "brief", datetime(2026, 3, 10, 8)),
+        (1, None, datetime(2026, 3, 10, 23)),
+        (1, "new", datetime(2026, 4, 1)),
+        (2, "unsold", datetime(2026, 2, 1)),
+    ]
+    records = frame(
+        spark,
+        "product_id bigint, brand string, dropped_at timestamp_ntz, drop_id bigint, line_no bigint",
+        [(*delivery, drop_id, 1) for drop_id, delivery in enumerate(deliveries)],
+    )
+    days = [(1, 5), (3, 9), (3, 10), (3, 10), (3, 31), (4, 1)]
+    lines = lines_frame(
+        spark,
+        *(line(transaction_date=date(2026, *day)) for day in days),
+        *(line(transaction_date=None), line(product_id=3), line(product_id=None)),
+    )
+    sales = sales_at_sale_time(lines, brand_history(records))
+    assert "Join" not in plan_text(sales)
+    assert_rows(
+        sales,
+        [
+            (date(2026, 1, 1), "old", "new", 1, 1.0, 10.0),
+            (date(2026, 3, 1), "old", "new", 1, 1.0, 10.0),
+            (date(2026, 3, 1), None, "new", 3, 3.0, 30.0),
+            (date(2026, 4, 1), "new", "new", 1, 1.0, 10.0),
+        ],
+    )

@@ -133,18 +133,23 @@ def sales_at_sale_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales by the brand that a product had on the day of the sale and the one it has now.
 
     A period covers the whole of the day on which it starts, and the first one all time before it.
-    Lines and periods are both reduced to at most one row per product and day before they meet.
+    Lines and periods are both reduced to at most one row per product and day, and then sorted into
+    one timeline, on which each day takes the last period before it. No day is paired with the
+    product's other periods, and the calendar bounds the timeline of even the best seller.
     """
+    day = F.col("transaction_date")
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("version_no"))
+    brands = F.struct(
+        F.col("brand").alias("brand_at_sale"),
+        F.first("brand").over(newest_first).alias("current_brand"),
+    )
     periods = history.select(
         "product_id",
-        F.when(F.col("version_no") > 1, F.to_date("valid_from")).alias("from_day"),
+        F.when(F.col("version_no") > 1, F.to_date("valid_from")).alias("transaction_date"),
         F.to_date("valid_to").alias("until_day"),
-        F.col("brand").alias("brand_at_sale"),
-        F.first("brand").over(newest_first).alias("current_brand"),
+        brands.alias("brands"),
     )
-    day, from_day, until_day = map(F.col, ("transaction_date", "from_day", "until_day"))
-    periods = periods.where(F.coalesce(from_day < until_day, F.lit(True)))
+    periods = periods.where(F.coalesce(day < F.col("until_day"), F.lit(True))).drop("until_day")
     product_days = (
         lines.where(day.isNotNull())
         .groupBy("product_id", day)
@@ -154,9 +159,13 @@ def sales_at_sale_time(lines: DataFrame, history: DataFrame) -> DataFrame:
             F.sum("spend").alias("spend"),
         )
     )
+    # Nulls sort first: the first period before all days, any other before the sales of its day.
+    timeline = Window.partitionBy("product_id").orderBy(day, "lines")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lookup(product_days, periods, "product_id", how="inner")
-        .where((from_day.isNull() | (day >= from_day)) & (until_day.isNull() | (day < until_day)))
-        .groupBy(month_of(day).alias("sale_month"), "brand_at_sale", "current_brand")
+        product_days.unionByName(periods, allowMissingColumns=True)
+        .withColumn("brands", F.last("brands", ignorenulls=True).over(so_far))
+        .where("lines IS NOT NULL AND brands IS NOT NULL")
+        .groupBy(month_of(day).alias("sale_month"), "brands.brand_at_sale", "brands.current_brand")
         .agg(F.sum("lines").alias("line_count"), *sales_totals())
     )
