@@ -46,9 +46,8 @@ def test_a_large_sales_file_is_split_between_tasks_and_read_by_column_name(
     (tmp_path / "transactions_full.csv").write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         source = Source(f"{tmp_path}/{{entity}}_*.csv")
-        records, sifted = source.records(spark, TRANSACTIONS), source.sift(
-            spark, TRANSACTIONS, None
-        )
+        records = source.records(spark, TRANSACTIONS)
+        sifted = source.sift(spark, TRANSACTIONS, None)
         assert records.selectExpr("spark_partition_id()").distinct().count() > 1
         assert "Exchange" not in plan_text(records)
         assert not any("csv" in plan_text(rows) for rows in sifted)
@@ -84,6 +83,23 @@ def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, any_size):
     assert_rows(rejected.select("record"), [('1,"2,a',)])
 
 
+@pytest.mark.parametrize("note", ["plain", '"two\n \nlines"'])
+def test_a_line_of_blanks_is_quarantined_whatever_the_size_of_the_file(
+    spark, tmp_path, any_size, note
+):
+    text = f"transaction_id,quantity,note\n1,2,{note}\n  \n\n2,1,\r\n\t\r\n"
+    (tmp_path / "transactions_4.csv").write_text(text)
+    cleaned, rejected = Source(f"{tmp_path}/{{entity}}_*.csv").sift(spark, TRANSACTIONS, None)
+    assert_rows(cleaned.select("transaction_id"), [(1,), (2,)])
+    assert_rows(rejected.select("drop_id", "reason"), [(4, "malformed_record")] * 2)
+
+
+def test_a_line_of_blanks_matches_a_header_of_one_column(spark, tmp_path, any_size):
+    (tmp_path / "clients.csv").write_text("id\n7\n \n")
+    records = Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS)
+    assert_rows(records.select("id", "is_malformed"), [("7", False), (" ", False)])
+
+
 def test_a_column_without_a_name_is_ignored(spark, tmp_path, any_size):
     (tmp_path / "clients.csv").write_text(",id\n0,7\n")
     assert in_order(Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS), "id") == [("7",)]

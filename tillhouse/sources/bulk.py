@@ -6,7 +6,8 @@ can be read in the same way are then read together, and the groups are united by
 - Exports of a raw table give back their rows exactly, delivery columns included.
 - Small files, whose headers may all differ, share one scan in :mod:`tillhouse.sources.landing`.
 - Large files go through Spark's CSV source, one scan for each header. They are split between tasks
-  unless a field spans lines, and are never held in memory.
+  unless a field spans lines, and are never held in memory. That source skips lines of only blanks
+  when it splits, so the few files that have any are scanned once more for them.
 """
 
 from collections.abc import Sequence
@@ -32,32 +33,42 @@ def as_path(uri: str) -> str:
     return files.literally(unquote(uri))
 
 
+def _is_blank(line: Column) -> Column:
+    """Whether a line consists of one or more spaces and control characters."""
+    return (line < "!") & line.rlike(r"\A[\x00- ]+\z")
+
+
 def _groups(spark: SparkSession, paths: Sequence[str], feed: Feed) -> list:
     """The files with a header, grouped by how they are read. Only their names are collected."""
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     line = F.col("value")
-    is_early = (F.col("_metadata.file_block_start") == 0) & (line != "")
+    is_early = (F.col("_metadata.file_block_start") == 0) & (line != "") & ~_is_blank(line)
     has_lone_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     closes_a_field = has_lone_quote & line.rlike(r'"(?:,|\z)')
     # With a collecting aggregate among them, Spark hashes the lines instead of sorting them.
     per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
         F.first(F.when(is_early, line), ignorenulls=True).alias("header"),
         F.array_max(F.collect_set(closes_a_field)).alias("spans_lines"),
+        F.bool_or(_is_blank(line)).alias("has_blank_lines"),
     )
     is_export = F.col("header") == ",".join(feed.raw_schema.names)
     kind = (
         F.when(is_export & ~deliveries.in_drop_folder("file_path"), "export")
         .when(F.col("file_size") <= SMALL_FILE_BYTES, "small")
         .when(F.col("spans_lines"), "unsplittable")
+        .when(F.col("has_blank_lines"), "with_blank_lines")
         .otherwise("splittable")
     )
     grouped = per_file.groupBy(kind.alias("kind"), F.when(kind != "small", F.col("header")))
     return grouped.agg(F.collect_list("file_path").alias("uris")).select("kind", "uris").collect()
 
 
-def _read_large(spark: SparkSession, paths: list[str], feed: Feed, spans_lines: bool) -> DataFrame:
-    """Files that share a header. ``line_no`` rises within a file, with gaps."""
-    options = {**STANDARD_CSV, "multiLine": spans_lines}
+def _read_large(spark: SparkSession, paths: list[str], feed: Feed, kind: str) -> DataFrame:
+    """Files that share a header and a ``kind``.
+
+    ``line_no`` rises within a file, with gaps. It is null for the blank lines of a split file.
+    """
+    options = {**STANDARD_CSV, "multiLine": kind == "unsplittable"}
     header = spark.read.csv(paths[0], **{**options, "header": False}).first()
     names = [(name or "").strip(" ").lower() for name in header]
     absent = [name for name in feed.columns if name not in names]
@@ -68,19 +79,30 @@ def _read_large(spark: SparkSession, paths: list[str], feed: Feed, spans_lines:
         .options(**options, columnPruning=False)
         .csv(paths, columnNameOfCorruptRecord=_MALFORMED)
     )
+    no_text = F.lit(None).cast("string")
 
     def field(name: str) -> Column:
-        return F.lit(None).cast("string") if name in absent else text[names.index(name)]
-
-    return text.select(
-        *(field(name).alias(name) for name in feed.columns),
-        deliveries.drop_id(),
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        deliveries.dropped_at(),
-        F.lit(absent).cast("array<string>").alias("absent_columns"),
-        F.isnotnull(_MALFORMED).alias("is_malformed"),
-        F.col(_MALFORMED).alias("record"),
-    )
+        return no_text if name in absent else F.col(positions[names.index(name)])
+
+    def as_records(rows: DataFrame, line_no: Column) -> DataFrame:
+        return rows.select(
+            *(field(name).alias(name) for name in feed.columns),
+            deliveries.drop_id(),
+            line_no.cast("bigint").alias("line_no"),
+            deliveries.dropped_at(),
+            F.lit(absent).cast("array<string>").alias("absent_columns"),
+            F.isnotnull(_MALFORMED).alias("is_malformed"),
+            F.col(_MALFORMED).alias("record"),
+        )
+
+    records = as_records(text, F.monotonically_increasing_id() + 1)
+    if kind != "with_blank_lines":
+        return records
+    # A blank line is one field, which is too few unless the header also has only one.
+    holder = _MALFORMED if len(names) > 1 else positions[0]
+    blanks = spark.read.text(paths).where(_is_blank(F.col("value")))
+    blanks = blanks.withColumns({**dict.fromkeys(positions, no_text), holder: F.col("value")})
+    return records.union(as_records(blanks, F.lit(None)))
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
@@ -92,7 +114,7 @@ def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFra
             return landing.as_records(read_raw(spark, group, feed, "export"), feed)
         if kind == "small":
             return landing.read_files(spark, group, feed)
-        return _read_large(spark, group, feed, spans_lines=kind == "unsplittable")
+        return _read_large(spark, group, feed, kind)
 
     groups = [read(*group) for group in _groups(spark, paths, feed)] if paths else []
     return union_all(groups or [landing.as_records(small_frame(spark, [], feed.raw_schema), feed)])
