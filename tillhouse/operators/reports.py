@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import SUM_DECIMALS, mean, rounded_mean, sales_totals, total
 from tillhouse.functions.trends import WINDOW_DAYS, trend_columns
-from tillhouse.operators.baskets import BASKET_KEY, baskets
+from tillhouse.operators.baskets import BASKET_KEY, baskets, sightings
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.store_kpis import with_product_details, with_store_type
 from tillhouse.operators.subtotals import sales_cube
@@ -23,14 +23,18 @@ def _with_brand_and_store_type(
 
 
 def product_sales_by_day(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Daily sales by brand and store type, latest day first, for known products and stores."""
+    """Daily sales by brand and store type, latest day first, for known products and stores.
+
+    A line is aggregated as two sightings; two distinct counts beside the sums would take three.
+    """
+    cell = ("transaction_date", "brand", "store_type")
     return (
-        _with_brand_and_store_type(lines, products, stores, "inner")
-        .groupBy("transaction_date", "brand", "store_type")
+        sightings(_with_brand_and_store_type(lines, products, stores, "inner"), *cell)
+        .groupBy(*cell)
         .agg(
-            F.count_distinct("transaction_id").alias("num_transactions"),
+            F.count_if(~F.col("is_client")).alias("num_transactions"),
             *sales_totals(),
-            F.count_distinct("client_id").alias("unique_clients"),
+            F.count_if("is_client").alias("unique_clients"),
         )
         .orderBy(F.desc("transaction_date"), F.desc("total_spend"))
     )
