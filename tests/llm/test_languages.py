@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -77,3 +78,18 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     assert all(held == (zlib.crc32(b"%d" % i) % 3 == 1) for i, (held, _) in found.items())
     truth = sample_rows("documents", "doc_id", "lang")
     assert np.mean([found[i][1] == lang for i, lang in truth if found[i][0]]) > 0.98
+
+
+def test_the_model_grows_in_proportion_to_the_number_of_families():
+    def text(language, seed):
+        draw = random.Random(language)
+        syllables = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=2)) for _ in range(15)]
+        return prose(seed, 40, syllables)
+
+    names = [f"x{number}" for number in range(60)]
+    examples = [(text(name, seed), name) for name in names for seed in range(5)]
+    model = fit(Sample(*zip(*examples)))
+    steps = (model.between_families, *model.within_family.values())
+    assert sum(len(step.machines) for step in steps) == len(names)
+    found, scores = zip(*(model.identify(text(name, 99)) for name in names))
+    assert list(found) == names and min(scores) > 0.5

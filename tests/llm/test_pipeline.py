@@ -31,10 +31,6 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL_FILE)))
     expected = {**clean, 15: f"{prose(20, 50)} password=<SECRET> end"}
     assert by_id(result, "text", "n_chars", "ids", "intact") == {
-        i: (
-            text,
-            len(text),
-            library.encode(text, add_eos=True),
-            True,
-        ) for i, text in expected.items()
+        i: (text, len(text), library.encode(text, add_eos=True), True)
+        for i, text in expected.items()
     }

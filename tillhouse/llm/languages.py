@@ -1,8 +1,10 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are contests of one-versus-one linear support vector machines on hashed character
-n-grams. A machine within a family sees only its two languages, so all its weight goes to what tells
-those close relatives apart.
+Both steps use linear support vector machines on hashed character n-grams. Families are many and far
+apart, so each has one machine against all the others. Within a family there is one for each pair of
+languages, whose weight all goes to what tells those two close relatives apart.
+
+A machine takes 128 KiB. All the ``FAMILIES`` and a hundred further languages take about 40 MiB.
 """
 
 from collections.abc import Mapping, Sequence
@@ -85,15 +87,42 @@ def _separate(ours: Sequence[Features], theirs: Sequence[Features], cost: float)
     return weights
 
 
+def _margins(machines: Sequence[np.ndarray], text: Features) -> list[float]:
+    return [float(machine.take(text.slots) @ text.values) for machine in machines]
+
+
+@dataclass(frozen=True)
+class OneVersusRest:
+    """One machine for each of the ``names``, against all the others."""
+
+    names: Sequence[str]
+    machines: Sequence[np.ndarray]
+
+    @classmethod
+    def fit(cls, examples: Mapping[str, Sequence[Features]], cost: float) -> "OneVersusRest":
+        names = sorted(examples)
+
+        def rest(name: str) -> list[Features]:
+            return [text for other in names if other != name for text in examples[other]]
+
+        return cls(names, [_separate(examples[name], rest(name), cost) for name in names])
+
+    def winner(self, text: Features) -> tuple[str, float]:
+        """The name with the widest margin, and the confidence in its lead; ties go to the first."""
+        margins = _margins(self.machines, text)
+        *_, second, best = sorted([-np.inf, *margins])
+        return self.names[margins.index(best)], float(sigmoid(_SLOPE * (best - second) / 2))
+
+
 @dataclass(frozen=True)
-class Contest:
+class OneVersusOne:
     """One machine for each pair of ``names``, in the order of ``itertools.combinations``."""
 
     names: Sequence[str]
     machines: Sequence[np.ndarray]
 
     @classmethod
-    def fit(cls, examples: Mapping[str, Sequence[Features]], cost: float) -> "Contest":
+    def fit(cls, examples: Mapping[str, Sequence[Features]], cost: float) -> "OneVersusOne":
         names = sorted(examples)
         pairs = combinations(names, 2)
         return cls(names, [_separate(examples[one], examples[other], cost) for one, other in pairs])
@@ -101,8 +130,7 @@ class Contest:
     def winner(self, text: Features) -> tuple[str, float]:
         """The name whose worst duel is best, and the confidence in it; ties go to the first."""
         worst = dict.fromkeys(self.names, np.inf)
-        for (one, other), machine in zip(combinations(self.names, 2), self.machines):
-            margin = float(machine.take(text.slots) @ text.values)
+        for (one, other), margin in zip(combinations(self.names, 2), _margins(self.machines, text)):
             worst[one], worst[other] = min(worst[one], margin), min(worst[other], -margin)
         name = max(worst, key=worst.get)
         return name, float(sigmoid(_SLOPE * worst[name]))
@@ -110,8 +138,8 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    between_families: Contest
-    within_family: Mapping[str, Contest]
+    between_families: OneVersusRest
+    within_family: Mapping[str, OneVersusOne]
 
     def identify(self, text: str) -> tuple[str, float]:
         features = _features(text)
@@ -132,8 +160,8 @@ def fit(
             family = family_of.get(language.partition("-")[0], language)
             by_family.setdefault(family, []).append(features)
             by_language.setdefault(family, {}).setdefault(language, []).append(features)
-    within = {family: Contest.fit(examples, cost) for family, examples in by_language.items()}
-    return LanguageModel(Contest.fit(by_family, cost), within)
+    within = {family: OneVersusOne.fit(examples, cost) for family, examples in by_language.items()}
+    return LanguageModel(OneVersusRest.fit(by_family, cost), within)
 
 
 def train_language_model(
