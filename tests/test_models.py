@@ -18,7 +18,7 @@ from tests.support import (
     settings,
 )
 from tillhouse.models import churn, clusters, demand, recommendations
-from tillhouse.operators.affinity import Purchases, pair_counts
+from tillhouse.operators.affinity import Purchases
 from tillhouse.operators.customers import rfm_metrics
 from tillhouse.queries import estimates
 from tillhouse.queries.archive import AS_OF, Archive
@@ -153,15 +153,13 @@ def test_a_client_who_has_nearly_everything_is_offered_what_is_left(spark, wareh
     assert_rows(warehouse.read(recommendations.HIT_RATE), [(1, 1, 1.0)])
 
 
-def test_the_work_on_a_basket_grows_in_proportion_to_its_width(spark):
-    def pairs_and_products(width: int) -> tuple[int, int]:
-        lines = (line(transaction_id=n, product_id=p) for n in range(3) for p in range(width))
-        purchases = Purchases(lines_frame(spark, *lines), recommendations.VISIT)
-        met = pair_counts(recommendations.contexts(purchases)).agg(F.sum("pair_baskets")).first()[0]
-        return met, recommendations.companions(purchases).select("product_id").distinct().count()
-
-    (narrow, some), (wide, more) = map(pairs_and_products, (1000, 2000))
-    assert wide / narrow == pytest.approx(2, abs=0.2) and (some, more) == (1000, 2000)
+@pytest.mark.parametrize("width", [17, 100, 1000, 2000])
+def test_products_always_bought_together_get_a_rule_in_baskets_of_any_width(spark, width):
+    lines = (line(transaction_id=n, product_id=p) for n in range(3) for p in range(width))
+    purchases = Purchases(lines_frame(spark, *lines), recommendations.VISIT)
+    rules = recommendations.companions(purchases).groupBy("product_id", "confidence").count()
+    confidence = 3 / (3 + recommendations.SMOOTHING)
+    assert_rows(rules, [(p, confidence, width - 1) for p in range(width)])
 
 
 @pytest.mark.parametrize(

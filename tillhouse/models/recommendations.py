@@ -5,8 +5,8 @@ baskets, plus how often it accompanies each product that the client buys, weight
 the client's shopping that product is. Only companions and the most popular unbought products are
 scored, so the work grows with the purchases and not with clients times products.
 
-A wide basket counts as several small ones. All its products take part, but each meets only a few of
-the others, so a bulk order costs and weighs in proportion to its width.
+Pairs are counted exactly in baskets of any width. Products that keep sharing wide baskets all
+become each other's companions, so their rules grow with the square of that width.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.affinity import Purchases, pair_counts
+from tillhouse.operators.affinity import Purchases
 from tillhouse.operators.baskets import BASKET_KEY
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import with_running_total
@@ -29,9 +29,6 @@ HELD_OUT_DAYS = 30
 # Two clients on one receipt say nothing about what goes together.
 VISIT = ("client_id", *BASKET_KEY)
 
-# About the most products that are taken to go together.
-CONTEXT_WIDTH = 16
-
 # The support and the confidence below which a pairing is taken for chance.
 MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.05
@@ -47,22 +44,15 @@ def purchases_up_to(lines: DataFrame, last_day: date) -> DataFrame:
     return bought.dropna(subset=["client_id", "product_id"])
 
 
-def contexts(purchases: Purchases) -> DataFrame:
-    """The purchases, with each wide basket dealt by hash into parts of about ``CONTEXT_WIDTH``."""
-    wide = purchases.widths.where(F.col("width") > CONTEXT_WIDTH)
-    part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("width") / CONTEXT_WIDTH))
-    parted = lookup(purchases.items, wide, "basket")
-    return parted.select(F.struct("basket", part.alias("part")).alias("basket"), "product_id")
-
-
 def companions(purchases: Purchases) -> DataFrame:
     """The model: every rule "baskets with this product hold that one too" that meets the bars.
 
-    A product's confidences add up to the mean width of its contexts, which bounds its rules.
+    A product's confidences add up to the mean width of its baskets, which bounds its rules.
     """
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
-    pairs = pair_counts(contexts(purchases)).where(F.col("pair_baskets") >= MIN_SHARED_BASKETS)
-    pairs = pairs.select(both_ways.alias("product_id", "companion"), "pair_baskets")
+    pairs = purchases.frequent_pairs(MIN_SHARED_BASKETS).select(
+        both_ways.alias("product_id", "companion"), "pair_baskets"
+    )
     confidence = F.col("pair_baskets") / (F.col("baskets") + SMOOTHING)
     return (
         lookup(pairs, purchases.product_baskets, "product_id")
