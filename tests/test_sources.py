@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 from itertools import product
 
@@ -9,7 +10,7 @@ from tests.support import assert_rows, in_order, raw_frame, settings
 from tillhouse.plans.benchmark import plan_text
 from tillhouse.plans.intake import Source
 from tillhouse.queries.archive import Archive
-from tillhouse.sources import bulk
+from tillhouse.sources import blocks, bulk
 from tillhouse.sources.feeds import CLIENTS, FEEDS, PRODUCTS, TRANSACTIONS
 from tillhouse.sources.landing import well_formed
 from tillhouse.sources.raw import read_raw, write_raw
@@ -83,6 +84,41 @@ def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, any_size):
     assert_rows(rejected.select("record"), [('1,"2,a',)])
 
 
+def test_a_stray_quote_swallows_no_records_before_a_quoted_line_break(spark, tmp_path, any_size):
+    # Made up and corrupted on purpose for this test.
+    (tmp_path / "clients.csv").write_text('id,job\n1,"cook\n2,vet\n3,"two\nlines"\n4,nurse\n')
+    records = Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS)
+    expected = [("1", '"cook'), ("2", "vet"), ("3", "two\nlines"), ("4", "nurse")]
+    assert in_order(records.orderBy("line_no"), "id", "job") == expected
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 3, blocks.LINES_PER_BLOCK])
+def test_quotes_are_read_alike_wherever_a_file_is_split(
+    spark, tmp_path, monkeypatch, lines_per_block
+):
+    # Random corrupt text, made up for this test.
+    fragments = [*'"",,\n\n\r aé\ufeff', '""', ',"', '",', '"\n', '\n"', "\r\n", "\n1,b\n"]
+    headers = ["id,job", '\ufeff"Job",id', '\n"a\nb",id', 'id,"job']
+    for number in range(24):
+        body = "".join(random.Random(number).choices(fragments, k=600))
+        (tmp_path / f"clients_{number}.csv").write_text(f"{headers[number % 4]}\n{body}\n")
+    source = Source(f"{tmp_path}/{{entity}}_*.csv")
+    as_small_files = in_order(source.records(spark, CLIENTS).orderBy("drop_id", "line_no"))
+    monkeypatch.setattr(bulk, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(blocks, "LINES_PER_BLOCK", lines_per_block)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = source.records(spark, CLIENTS)
+    assert in_order(records.orderBy("drop_id", "line_no")) == as_small_files
+
+
+def test_a_large_file_may_end_its_lines_with_carriage_returns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bulk, "SMALL_FILE_BYTES", 0)
+    # Made up and corrupted on purpose for this test.
+    (tmp_path / "clients.csv").write_text('id,job\r1,"cook\r2,vet\r')
+    records = Source(f"{tmp_path}/{{entity}}.csv").records(spark, CLIENTS)
+    assert_rows(records.select("id"), [("1",), ("2",)])
+
+
 @pytest.mark.parametrize("note", ["plain", '"two\n \nlines"'])
 def test_a_line_of_blanks_is_quarantined_whatever_the_size_of_the_file(
     spark, tmp_path, any_size, note

@@ -1,13 +1,15 @@
 """A feed's CSV files, of any size and each with its own header.
 
-One pass over the lines finds each file's header and whether a quoted field spans lines. Files that
-can be read in the same way are then read together, and the groups are united by column name:
+One pass over the lines finds each file's header and whether a line leaves a quote unclosed. Files
+that can be read in the same way are then read together, and the groups are united by column name:
 
 - Exports of a raw table give back their rows exactly, delivery columns included.
 - Small files, whose headers may all differ, share one scan in :mod:`tillhouse.sources.landing`.
-- Large files go through Spark's CSV source, one scan for each header. They are split between tasks
-  unless a field spans lines, and are never held in memory. That source skips lines of only blanks
-  when it splits, so the few files that have any are scanned once more for them.
+- Large files with a stray quote or a quoted line break are cut into records by the same rule as
+  small ones, by many tasks, in :mod:`tillhouse.sources.blocks`.
+- Other large files go through Spark's CSV source, one scan for each header. They are split between
+  tasks and never held in memory. That source skips lines of only blanks, so the few files that
+  have any are scanned once more for them.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.joins import union_all
 from tillhouse.session import small_frame
-from tillhouse.sources import deliveries, files, landing
+from tillhouse.sources import blocks, deliveries, files, landing
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.raw import STANDARD_CSV, read_raw
 
@@ -27,6 +29,9 @@ SMALL_FILE_BYTES = 4 * 2**20
 
 _MALFORMED = "_malformed"
 
+_SOUND_FIELD = rf'(?:{landing.QUOTED}|(?!")[^,]*+)'
+_SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
+
 
 def as_path(uri: str) -> str:
     """A file's URI, as Spark reports it, in the form in which Spark's readers take it."""
@@ -43,19 +48,18 @@ def _groups(spark: SparkSession, paths: Sequence[str], feed: Feed) -> list:
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     line = F.col("value")
     is_early = (F.col("_metadata.file_block_start") == 0) & (line != "") & ~_is_blank(line)
-    has_lone_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    closes_a_field = has_lone_quote & line.rlike(r'"(?:,|\z)')
+    is_unclosed = line.contains('"') & ~line.rlike(_SOUND_LINE)
     # With a collecting aggregate among them, Spark hashes the lines instead of sorting them.
     per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
         F.first(F.when(is_early, line), ignorenulls=True).alias("header"),
-        F.array_max(F.collect_set(closes_a_field)).alias("spans_lines"),
+        F.array_max(F.collect_set(is_unclosed)).alias("has_open_quotes"),
         F.bool_or(_is_blank(line)).alias("has_blank_lines"),
     )
     is_export = F.col("header") == ",".join(feed.raw_schema.names)
     kind = (
         F.when(is_export & ~deliveries.in_drop_folder("file_path"), "export")
         .when(F.col("file_size") <= SMALL_FILE_BYTES, "small")
-        .when(F.col("spans_lines"), "unsplittable")
+        .when(F.col("has_open_quotes"), "with_open_quotes")
         .when(F.col("has_blank_lines"), "with_blank_lines")
         .otherwise("splittable")
     )
@@ -68,15 +72,14 @@ def _read_large(spark: SparkSession, paths: list[str], feed: Feed, kind: str) ->
 
     ``line_no`` rises within a file, with gaps. It is null for the blank lines of a split file.
     """
-    options = {**STANDARD_CSV, "multiLine": kind == "unsplittable"}
-    header = spark.read.csv(paths[0], **{**options, "header": False}).first()
+    header = spark.read.csv(paths[0], **{**STANDARD_CSV, "header": False}).first()
     names = [(name or "").strip(" ").lower() for name in header]
     absent = [name for name in feed.columns if name not in names]
     positions = [*(f"_{position}" for position in range(len(names))), _MALFORMED]
     text = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in positions]))
         # With column pruning the parser would not notice a field too many or too few.
-        .options(**options, columnPruning=False)
+        .options(**STANDARD_CSV, columnPruning=False)
         .csv(paths, columnNameOfCorruptRecord=_MALFORMED)
     )
     no_text = F.lit(None).cast("string")
@@ -114,6 +117,8 @@ def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFra
             return landing.as_records(read_raw(spark, group, feed, "export"), feed)
         if kind == "small":
             return landing.read_files(spark, group, feed)
+        if kind == "with_open_quotes":
+            return blocks.read_files(spark, group, feed)
         return _read_large(spark, group, feed, kind)
 
     groups = [read(*group) for group in _groups(spark, paths, feed)] if paths else []

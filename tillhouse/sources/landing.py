@@ -17,9 +17,9 @@ RECORDS_PER_BLOCK = 1000
 
 # A quote that does not enclose a whole field is an ordinary character, so one stray quote cannot
 # swallow the records after it. Possessive quantifiers keep fields of any length off the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?:{QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
+RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){FIELD}(?:,{FIELD})*+"
 
 
 def deposit(landing_files: DataFrame, feed: Feed, folder: str) -> None:
@@ -44,23 +44,28 @@ def read_files(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{QUOTED}\z")
     return F.when(is_quoted, inside).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
     """A record's values. Most have no quote at all and need only be split at the commas."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
     unquoted = F.transform(as_written, _unquoted)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def header_names(record: Column) -> Column:
+    """A header's column names, in the form in which they are compared."""
+    return F.transform(_fields(record), spelling)
+
+
 def _split_files(landing_files: DataFrame) -> DataFrame:
     """Replace each file's text by its ``header`` names and the ``records`` that follow them."""
     records = F.col("records")
-    names = F.transform(_fields(F.get(records, 0)), spelling)
+    names = header_names(F.get(records, 0))
     return (
-        landing_files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+        landing_files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(RECORD), 0))
         .withColumn("header", F.coalesce(names, F.array()))
         .withColumn("records", F.slice(records, 2, F.size(records)))
         .drop("csv_text")
@@ -74,27 +79,36 @@ def read_records(landing_files: DataFrame, feed: Feed) -> DataFrame:
     or fewer fields than its header ``is_malformed``: only its text, ``record``, can be trusted.
     A file's records are dealt out in blocks, so that one large file does not fall to one task.
     """
-    expected = F.lit(list(feed.columns))
-    layout = {
-        "positions": F.transform(expected, lambda name: F.array_position("header", name)),
-        "absent_columns": F.array_except(expected, "header"),
-        "width": F.size("header"),
-    }
     records = (
         _split_files(landing_files.where(F.col("entity") == feed.entity))
-        .withColumns(layout)
+        .withColumns(layout(feed))
         .select("*", F.posexplode("records").alias("index", "record"))
         .repartition("drop_id", F.expr(f"index div {RECORDS_PER_BLOCK}"))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("line_no", (F.col("index") + 1).cast("bigint"))
     )
+    return parse(records, feed)
+
+
+def layout(feed: Feed) -> dict[str, Column]:
+    """Where a file's ``header`` has the feed's columns, which it lacks, and how wide it is."""
+    expected = F.lit(list(feed.columns))
+    return {
+        "positions": F.transform(expected, lambda name: F.array_position("header", name)),
+        "absent_columns": F.array_except(expected, "header"),
+        "width": F.size("header"),
+    }
+
+
+def parse(records: DataFrame, feed: Feed) -> DataFrame:
+    """Take each numbered ``record`` apart by the :func:`layout` of its file."""
 
     def field(index: int) -> Column:
         return F.expr(f"nullif(get(fields, int(positions[{index}]) - 1), '')")
 
-    parsed = records.select(
+    parsed = records.withColumn("fields", _fields(F.col("record"))).select(
         *(field(index).alias(name) for index, name in enumerate(feed.columns)),
         "drop_id",
-        (F.col("index") + 1).cast("bigint").alias("line_no"),
+        "line_no",
         "dropped_at",
         "absent_columns",
         (F.size("fields") != F.col("width")).alias("is_malformed"),
