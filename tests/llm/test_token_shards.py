@@ -1,5 +1,5 @@
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_folder, sample_rows
 from tillhouse.llm import queries
 from tillhouse.llm.byte_bpe import ByteBpe
-from tillhouse.llm.grammar import compress
+from tillhouse.llm.grammar import MIN_USES, compress
 from tillhouse.llm.tables import BYTE_BPE_FILE, tokenizer_file
 from tillhouse.llm.token_shards import read_documents, read_range, write_token_shards
 
@@ -60,6 +60,22 @@ def test_the_most_frequent_pair_goes_first_and_rules_build_on_rules():
     assert len(compress(np.zeros(100_000, int), 1).sequence) < 30
 
 
+def test_a_repeated_passage_is_folded_whole_however_small_its_share():
+    passage, unique = np.arange(64), np.arange(64, 100_064)
+    ids = np.concatenate([np.append(part, passage) for part in np.array_split(unique, MIN_USES)])
+    grammar = compress(ids, int(ids.max()) + 1)
+    assert len(grammar.sequence) == len(unique) + MIN_USES
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3)), st.integers(1, 30)), max_size=8))
+@settings(database=None, deadline=None, max_examples=300)
+def test_no_pair_that_deserves_a_rule_is_left(runs):
+    ids = [symbol for phrase, times in runs for symbol in phrase * times]
+    left = "".join(map(chr, compress(np.array(ids, int), 4).sequence))
+    assert all(left.count(a + b) < MIN_USES for a, b in pairwise(left))
+
+
 def test_files_hold_all_rows_in_order_and_allow_random_access(
     spark, tmp_path, tokenizer, library_ids
 ):

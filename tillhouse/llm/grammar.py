@@ -14,9 +14,6 @@ from tillhouse.llm.words import GOLDEN, bounds_of, numbered
 # A rule is stored as three numbers, so it only pays from the fourth use on.
 MIN_USES = 4
 
-# Compression ends after a pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.01
-
 
 class Grammar(NamedTuple):
     """Symbols below ``terminals`` are ids. Symbol ``terminals + r`` stands for ``lefts[r]``
@@ -46,6 +43,31 @@ class Grammar(NamedTuple):
         return ids[start - bounds[first] : max(start, stop) - bounds[first]]
 
 
+def _every_other(positions: np.ndarray) -> np.ndarray:
+    """The first, third and so on of each streak of consecutive ``positions``, which are above 0."""
+    starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-1) > 1, positions, 0))
+    return positions[(positions - starts) % 2 == 0]
+
+
+def _uses(places: np.ndarray, numbers: np.ndarray, pairs: int) -> np.ndarray:
+    """How often each pair could be replaced: in a run of one symbol, only at every other place."""
+    repeats = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+    overlapping = _every_other(repeats[places.take(repeats) - places.take(repeats - 1) == 1])
+    counts = np.bincount(numbers, minlength=pairs)
+    np.subtract.at(counts, numbers.take(overlapping), 1)
+    return counts
+
+
+def _maybe_frequent(sequence: np.ndarray, symbols: int) -> np.ndarray:
+    """Marks every place whose pair occurs ``MIN_USES`` times, and a few others."""
+    pairs = np.sort(np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,)))
+    later = pairs[MIN_USES - 1 :]
+    lefts, rights = later[later == pairs[: len(later)]].view("<i4").reshape(-1, 2).T
+    is_left, is_right = np.zeros((2, symbols), bool)
+    is_left[lefts] = is_right[rights] = True
+    return np.append(is_left.take(sequence[:-1]) & is_right.take(sequence[1:]), False)
+
+
 def _unrivalled(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Which of the pairs at ``places`` outrank those that they overlap; of equals, every other."""
     apart = np.diff(places) > 1
@@ -53,27 +75,31 @@ def _unrivalled(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     best[1:] &= apart | (ranks[1:] >= ranks[:-1])
     best[:-1] &= apart | (ranks[:-1] >= ranks[1:])
     tied = np.flatnonzero(best[1:] & best[:-1] & ~apart) + 1
-    streak_starts = np.maximum.accumulate(np.where(np.diff(tied, prepend=-1) > 1, tied, 0))
-    best[tied[(tied - streak_starts) % 2 == 0]] = False
+    best[_every_other(tied)] = False
     return np.flatnonzero(best)
 
 
 def compress(ids: np.ndarray, terminals: int) -> Grammar:
-    """A grammar that expands to ``ids``, all of which are below ``terminals``."""
+    """A grammar that expands to ``ids``, all of which are below ``terminals``.
+
+    No pair that could be replaced ``MIN_USES`` times is left in its sequence.
+    """
     sequence = ids.astype("<i4")
     rules = np.empty(0, "<u8")
     length_of = np.ones(terminals, np.int32)
-    # A pair that was found to be rare stays rare, so it is not counted again.
+    # A pair that was found to be rare seldom gains uses, so it waits until the others are done.
     promising = np.arange(len(sequence)) < len(sequence) - 1
+    length_at_full_count = len(sequence)
 
     while len(places := np.flatnonzero(promising)):
         neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,))
         # The pairs that already have a rule come first, and so keep their numbers.
         numbers, pairs = numbered(np.concatenate((rules, neighbours[places])))
         numbers, ruled = numbers[len(rules) :], np.arange(len(pairs)) < len(rules)
-        counts = np.bincount(numbers, minlength=len(pairs))
-        tie_breaks = (pairs * np.uint64(GOLDEN) >> 56).astype(np.int64)
-        ranks = np.where(ruled | (counts >= MIN_USES), counts << 8 | tie_breaks, 0).take(numbers)
+        counts = _uses(places, numbers, len(pairs))
+        # No two pairs share a rank, so the best one is always replaced.
+        tie_breaks = np.arange(len(pairs), dtype=np.uint32) * np.uint32(GOLDEN >> 32 | 1)
+        ranks = np.where(ruled | (counts >= MIN_USES), counts << 32 | tie_breaks, 0).take(numbers)
         promising[places] = ranks > 0
 
         winners = _unrivalled(places, ranks)
@@ -89,10 +115,10 @@ def compress(ids: np.ndarray, terminals: int) -> Grammar:
         promising[places] = promising.take(places + 1)
         stays = np.ones(len(sequence), bool)
         stays[places + 1] = False
-        staying = np.flatnonzero(stays)
-        sequence, promising = sequence.take(staying), promising.take(staying)
-        if len(places) < MIN_GAIN * len(sequence):
-            break
+        sequence, promising = sequence[stays], promising[stays]
+        if len(sequence) < length_at_full_count and not promising.any():
+            promising = _maybe_frequent(sequence, len(length_of))
+            length_at_full_count = len(sequence)
 
     lefts, rights = rules.view("<i4").reshape(-1, 2).T.copy()
     return Grammar(terminals, lefts, rights, length_of[terminals:], sequence)
