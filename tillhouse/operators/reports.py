@@ -26,16 +26,20 @@ def product_sales_by_day(lines: DataFrame, products: DataFrame, stores: DataFram
     """Daily sales by brand and store type, latest day first, for known products and stores.
 
     A line is aggregated as two sightings; two distinct counts beside the sums would take three.
+    Few lines share both cell and receipt, so they are shuffled once, as they are, to their cells.
     """
     cell = ("transaction_date", "brand", "store_type")
+    described = _with_brand_and_store_type(lines, products, stores, "inner")
     return (
-        sightings(_with_brand_and_store_type(lines, products, stores, "inner"), *cell)
+        sightings(described.repartition(*cell), *cell)
         .groupBy(*cell)
         .agg(
             F.count_if(~F.col("is_client")).alias("num_transactions"),
             *sales_totals(),
             F.count_if("is_client").alias("unique_clients"),
         )
+        # Sorting reads its input twice, and would otherwise aggregate twice.
+        .hint("rebalance")
         .orderBy(F.desc("transaction_date"), F.desc("total_spend"))
     )
 
