@@ -11,12 +11,12 @@ become each other's companions, so their rules grow with the square of that widt
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.affinity import Purchases
 from tillhouse.operators.baskets import BASKET_KEY
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.warehouse import TableSpec, Warehouse
@@ -36,6 +36,9 @@ MIN_CONFIDENCE = 0.05
 SMOOTHING = 10
 # Votes are whole billionths, which add up to the same score in any order.
 _VOTE_UNIT = 1e-9
+# Each product that a client buys turns into many ballots, which its shuffled bytes do not show.
+HABITS_PER_TASK = 60_000
+_RULE = ("place", "baskets", "pair_baskets")
 
 
 def purchases_up_to(lines: DataFrame, last_day: date) -> DataFrame:
@@ -44,6 +47,10 @@ def purchases_up_to(lines: DataFrame, last_day: date) -> DataFrame:
     return bought.dropna(subset=["client_id", "product_id"])
 
 
+def _confidence(pair_baskets: Column) -> Column:
+    return pair_baskets / (F.col("baskets") + SMOOTHING)
+
+
 def companions(purchases: Purchases) -> DataFrame:
     """The model: every rule "baskets with this product hold that one too" that meets the bars.
 
@@ -53,28 +60,64 @@ def companions(purchases: Purchases) -> DataFrame:
     pairs = purchases.frequent_pairs(MIN_SHARED_BASKETS).select(
         both_ways.alias("product_id", "companion"), "pair_baskets"
     )
-    confidence = F.col("pair_baskets") / (F.col("baskets") + SMOOTHING)
+    confidence = _confidence(F.col("pair_baskets"))
     return (
         lookup(pairs, purchases.product_baskets, "product_id")
-        .select("product_id", "companion", confidence.alias("confidence"))
+        .select("product_id", "companion", "pair_baskets", confidence.alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
-def _popular_unbought(habits: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Candidates that include each client's ``count`` most popular unbought products.
+def _with_rules(chart: DataFrame, model: DataFrame) -> DataFrame:
+    """The chart with each product's rules, as one array per field, which compresses well."""
+    charted = lookup(model, chart.withColumnRenamed("product_id", "companion"), "companion")
+    rules = F.sort_array(F.collect_list(F.struct(*_RULE)))
+    fields = F.struct(*(rules[name].alias(name) for name in _RULE)).alias("rules")
+    return chart.join(charted.groupBy("product_id").agg(fields), "product_id", "left")
+
+
+def _candidates(habits: DataFrame, count: int) -> DataFrame:
+    """The chart places that a client has not bought but might be offered, with their votes.
 
-    Those lie within ``count`` places after the top of the chart, or after a product of the client's
-    that has fewer than ``count`` unbought ones above it.
+    A client with n products finds ``count`` unbought ones in the first n + ``count`` places, so
+    these stand without votes, and without ``baskets``. Ballots are made only after the shuffle, to
+    which a client brings at most one row per product.
     """
-    near_the_top = lookup(habits, chart, "product_id").where(
-        F.col("place") < F.col("products_bought") + count
+    client = Window.partitionBy("client_id")
+    habits = habits.withColumns(
+        {
+            "nth": F.row_number().over(client.orderBy("place")),
+            "all_lines": F.sum("lines").over(client),
+        }
     )
-    starts = near_the_top.select("client_id", "place").unionByName(
-        habits.select("client_id", F.lit(0).alias("place")).distinct()
+    unknown, no_votes, nth = F.lit(None), F.lit(0), F.col("nth")
+
+    def ballot(place: Column, baskets: Column, votes: Column, is_bought: bool = False) -> Column:
+        numbers = {"place": place, "baskets": baskets, "votes": votes}
+        fields = (number.cast("bigint").alias(name) for name, number in numbers.items())
+        return F.struct(*fields, F.lit(is_bought).alias("is_bought"))
+
+    def vote(rule: Column) -> Column:
+        pull = _confidence(rule["pair_baskets"]) * F.col("lines") / (F.col("all_lines") + SMOOTHING)
+        return ballot(rule["place"], rule["baskets"], pull / _VOTE_UNIT)
+
+    popular = F.sequence(F.when(nth == 1, 1).otherwise(nth + count), nth + count)
+    rules = F.arrays_zip(*(F.col(f"rules.{name}").alias(name) for name in _RULE))
+    ballots = F.concat(
+        F.coalesce(F.transform(rules, vote), F.array()),
+        F.transform(popular, lambda place: ballot(place, unknown, no_votes)),
+        F.array(ballot(F.col("place"), unknown, no_votes, is_bought=True)),
+    )
+    return (
+        habits.select("client_id", F.inline(ballots))
+        .groupBy("client_id", "place")
+        .agg(
+            F.max("baskets").alias("baskets"),
+            F.sum("votes").alias("votes"),
+            F.bool_or("is_bought").alias("is_bought"),
+        )
+        .where(~F.col("is_bought"))
     )
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    return lookup(starts.withColumn("place", following), chart, "place", how="inner")
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
@@ -90,32 +133,22 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
         lambda: with_running_total(purchases.product_baskets, most_sold_first, F.lit(1), "place"),
     ]
     model, chart = run_together(spark, steps)
-    clients = bought.groupBy("client_id").agg(
-        F.sum("lines").alias("all_lines"), F.count("*").alias("products_bought")
-    )
-    habits = lookup(bought, clients, "client_id")
+    tasks = max(bought.count() // HABITS_PER_TASK, spark.sparkContext.defaultParallelism)
+    habits = lookup(bought, _with_rules(chart, model), "product_id").repartition(tasks, "client_id")
 
-    pull = F.col("confidence") * F.col("lines") / (F.col("all_lines") + SMOOTHING)
-    ballots = [
-        (lookup(habits, model, "product_id", how="inner"), "companion", pull / _VOTE_UNIT, False),
-        (_popular_unbought(habits, chart, count), "product_id", F.lit(0), False),
-        (bought, "product_id", F.lit(0), True),
-    ]
-    candidates = (
-        union_all(
-            rows.select("client_id", product, votes.cast("bigint"), F.lit(is_bought)).toDF(
-                "client_id", "product_id", "votes", "is_bought"
-            )
-            for rows, product, votes, is_bought in ballots
-        )
-        .groupBy("client_id", "product_id")
-        .agg(F.sum("votes").alias("votes"), F.bool_or("is_bought").alias("is_bought"))
-        .where(~F.col("is_bought"))
-    )
     score = F.col("votes") * _VOTE_UNIT + F.col("baskets") / purchases.basket_count
-    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id")
+    client = Window.partitionBy("client_id")
+    is_well_voted = score.isNotNull() & (F.rank().over(client.orderBy(score.desc())) <= count)
+    is_popular = F.row_number().over(client.orderBy("place")) <= count
+    finalists = (
+        _candidates(habits, count)
+        .withColumn("is_finalist", is_well_voted | is_popular)
+        .where("is_finalist")
+        .select("client_id", "place", "votes")
+    )
+    best_first = client.orderBy(F.desc("score"), "product_id")
     return (
-        lookup(candidates, purchases.product_baskets, "product_id")
+        lookup(finalists, chart, "place")
         .withColumn("score", score)
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= count)
