@@ -88,12 +88,11 @@ def write_raw(
     raw: DataFrame,
     folder: str,
     file_format: str = "export",
-    partition_by: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Lay a raw table down in a new folder, so that reading it gives back every value."""
     writer = raw.write.format(RAW_FORMATS[file_format]).options(**WRITE_OPTIONS[file_format])
-    writer.save(folder, partitionBy=partition_by, maxRecordsPerFile=rows_per_file)
+    writer.save(folder, maxRecordsPerFile=rows_per_file)
 
 
 def read_brand_mapping(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """The inbox in which sales drops arrive, and replaying archived sales into one."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import to_micros
-from tillhouse.session import scratch_folder, small_frame
+from tillhouse.functions.dates import from_micros, to_micros
+from tillhouse.session import run_together, scratch_folder, small_frame
 from tillhouse.sources import bulk, files, landing
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.raw import RAW_FORMATS, READ_OPTIONS, ROWS_PER_FILE, write_raw
@@ -58,14 +59,24 @@ def read_drops(
 
 
 def _write_stretches(raw: DataFrame, folder: str, file_format: str, stretches: int) -> None:
-    """Cut the rows by time of deposit into about equal stretches, each with a file per core."""
+    """Cut the rows by time of deposit into about equal stretches, each with a file per core.
+
+    Each is filtered out and written as it is read. One partitioned write would hold and sort all
+    the rows of a task first.
+    """
     time = to_micros(F.col("dropped_at"))
     ends = F.percentile_approx(time, [(n + 1) / stretches for n in range(stretches)], 100)
     row_count, cuts = raw.agg(F.count("*"), F.coalesce(ends, F.array())).first()
-    stretch = sum(((time > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     per_core = row_count // (stretches * raw.sparkSession.sparkContext.defaultParallelism)
     rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
-    write_raw(raw.withColumn("stretch", stretch), folder, file_format, "stretch", rows_per_file)
+
+    def write(index: int) -> None:
+        rows = raw.where(F.col("dropped_at") <= from_micros(F.lit(cuts[index])))
+        if index:
+            rows = rows.where(F.col("dropped_at") > from_micros(F.lit(cuts[index - 1])))
+        write_raw(rows, f"{folder}/stretch={index}", file_format, rows_per_file=rows_per_file)
+
+    run_together(raw.sparkSession, [partial(write, cuts.index(cut)) for cut in set(cuts)])
 
 
 def replay(
