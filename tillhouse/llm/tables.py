@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import fit_shuffles_to, tune
+from tillhouse.session import LARGEST_PARTITION_BYTES, fit_shuffles_to, tune
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -13,7 +13,8 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from any file system that Spark can reach."""
-    return fit_shuffles_to(tune(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    rows = tune(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return fit_shuffles_to(rows, LARGEST_PARTITION_BYTES)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -1,9 +1,10 @@
 """Products that are bought together, counted exactly for baskets of any size.
 
-Products too rare to reach the threshold are dropped first. An ordinary basket then contributes a
-bounded number of pairs. A wide one (a bulk order, a stuck receipt number) is only searched for the
-pairs that it could lift over the threshold. That leaves the products which are in so many wide
-baskets that these alone could make a pair frequent; those are counted tile by tile.
+Products too rare to reach the threshold are dropped first, unless they hardly occur. An ordinary
+basket then contributes a bounded number of pairs. A wide one (a bulk order, a stuck receipt number)
+is only searched for the pairs that it could lift over the threshold. That leaves the products which
+are in so many wide baskets that these alone could make a pair frequent; those are counted in
+tiles.
 """
 
 import math
@@ -19,6 +20,8 @@ from tillhouse.session import materialize, run_together
 
 ORDINARY_WIDTH = 200
 PAIRS_PER_TASK = 5_000_000
+# Dropping rare products can take a shuffle of all items, which fewer of them would not repay.
+RARE_SHARE = 0.1
 PAIR = ("product_a", "product_b")
 
 
@@ -44,8 +47,11 @@ class Purchases:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``product_a < product_b`` in at least ``min_baskets``, as ``pair_baskets``."""
-        common = self.product_baskets.where(F.col("baskets") >= min_baskets)
-        items = lookup(self.items, common, "product_id", how="left_semi")
+        items, is_common = self.items, F.col("baskets") >= min_baskets
+        rare_share = F.sum(F.when(~is_common, F.col("baskets"))) / F.sum("baskets")
+        if self.product_baskets.agg(rare_share >= RARE_SHARE).first()[0]:
+            common = self.product_baskets.where(is_common)
+            items = lookup(items, common, "product_id", how="left_semi")
         if self.wide_count:
             counts = self._pair_counts_with_wide_baskets(items, min_baskets)
         else:

@@ -19,7 +19,13 @@ from tillhouse.sources import files
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
-INPUT_BYTES_PER_PARTITION = 128 * 2**20
+
+# A sales line takes some ten bytes in Parquet, and twenty times that in a sort or a hash table.
+INPUT_BYTES_PER_PARTITION = 6 * 2**20
+# A shuffle has a block for each pair of tasks, so beyond this many the partitions grow instead,
+# up to a size that Spark still handles by spilling.
+MANY_PARTITIONS = 4000
+LARGEST_PARTITION_BYTES = 128 * 2**20
 
 # Settings that suit this work. None changes a result, and each yields to the session's own choice.
 TUNING = {
@@ -29,7 +35,11 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hash a join's smaller side instead of sorting both, once its partitions are seen to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Shuffled rows are measured compressed too, and swell tenfold in the task that takes them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
 }
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -54,14 +64,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def fit_shuffles_to(rows: DataFrame) -> DataFrame:
-    """Have shuffles start with enough partitions for these stored rows, if they have too few.
+def fit_shuffles_to(rows: DataFrame, bytes_per_partition: int | None = None) -> DataFrame:
+    """Give both ends of a shuffle enough partitions for these stored rows, if they have too few.
 
     Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
+    Scans are cut by number and not by size, since tables made from the rows may compress better.
     """
     settings = rows.sparkSession.conf
     size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
-    needed = size // INPUT_BYTES_PER_PARTITION
+    wanted = size // (bytes_per_partition or INPUT_BYTES_PER_PARTITION)
+    needed = max(min(wanted, MANY_PARTITIONS), size // LARGEST_PARTITION_BYTES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if needed > int(settings.get(_SCAN_PARTITIONS, None) or cores):
+        settings.set(_SCAN_PARTITIONS, needed)
     if needed > int(settings.get(_INITIAL_PARTITIONS, None) or settings.get(_SHUFFLE_PARTITIONS)):
         settings.set(_INITIAL_PARTITIONS, needed)
     return rows
