@@ -68,12 +68,14 @@ def sales_windows(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _trend_figures() -> dict[str, Column]:
+    velocity = rounded_ratio("sales_30d", F.lit(WINDOW_DAYS["sales_30d"]), 4)
+    return {**trend_columns(), "sales_velocity_30d": velocity}
+
+
 def sales_trends(lines: DataFrame, as_of: date) -> DataFrame:
     """:func:`sales_windows` with the trend's direction and size, and the units sold per day."""
-    velocity = rounded_ratio("sales_30d", F.lit(WINDOW_DAYS["sales_30d"]), 4)
-    return sales_windows(lines, as_of).withColumns(
-        {**trend_columns(), "sales_velocity_30d": velocity}
-    )
+    return sales_windows(lines, as_of).withColumns(_trend_figures())
 
 
 def with_product_details(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -89,5 +91,11 @@ def with_store_type(rows: DataFrame, stores: DataFrame, how: str = "left") -> Da
 def product_trend(
     lines: DataFrame, products: DataFrame, stores: DataFrame, as_of: date
 ) -> DataFrame:
-    """:func:`sales_trends` with brand, barcode and store type."""
-    return with_store_type(with_product_details(sales_trends(lines, as_of), products), stores)
+    """:func:`sales_trends` with brand, barcode and store type.
+
+    The trend is worked out last, so that the lookups shuffle only the sums that it comes from.
+    """
+    windows, figures = sales_windows(lines, as_of), _trend_figures()
+    described = with_store_type(with_product_details(windows, products), stores)
+    details = described.drop(*windows.columns).columns
+    return described.withColumns(figures).select(*windows.columns, *figures, *details)
