@@ -25,6 +25,13 @@ def _repair(column: str) -> Column:
     return F.when(read_numeric(column, data_type).isNull(), read_numeric(mended, data_type))
 
 
+def has_unreadable_value() -> Column:
+    """Whether a raw sales row has any text that :func:`repaired` would try to mend."""
+    return F.greatest(
+        *(F.isnotnull(c) & read_numeric(c, TRANSACTIONS.columns[c]).isNull() for c in REPAIRABLE)
+    )
+
+
 def repaired(raw: DataFrame, master_records: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw sales row with its repairable texts mended and named in ``repaired_columns``.
 

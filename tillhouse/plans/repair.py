@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean_transactions
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.repairs import repaired
+from tillhouse.operators.repairs import has_unreadable_value, repaired
 from tillhouse.plans.intake import unusable_reason
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_all
 from tillhouse.sources.dictionary import BRONZE_TRANSACTIONS, QUARANTINE
 from tillhouse.sources.feeds import TRANSACTIONS
 from tillhouse.sources.warehouse import TableSpec, Warehouse
@@ -33,19 +33,24 @@ def repair_lines(
     Lines have no key, so a drop is replaced as a whole and must be given whole; other drops stay as
     they are. That makes a repeat harmless. The lines are committed before the quarantine, so a stop
     in between loses nothing. What stays rejected keeps the text that it was delivered with.
+
+    Only records with an unreadable value or a reason for rejection pass through scratch space.
     """
+    is_suspect = has_unreadable_value() | unusable_reason(TRANSACTIONS).isNotNull()
+    suspects, drops = materialize_all(
+        suspects=records.where(is_suspect), drops=records.select("drop_id").distinct()
+    )
     as_delivered = {
         "delivered": F.struct(*records.drop("is_malformed", "absent_columns").columns),
         "was_rejected": unusable_reason(TRANSACTIONS).isNotNull(),
     }
     judged = (
-        repaired(records.withColumns(as_delivered), master_records)
+        repaired(suspects.withColumns(as_delivered), master_records)
         .withColumn("reason", unusable_reason(TRANSACTIONS))
         .withColumn("delivered", F.when(F.isnotnull("reason"), F.col("delivered")))
         .drop("record")
     )
     judged = materialize(judged, "repaired", partition_by=["reason"])
-    drops = materialize(judged.select("drop_id").distinct(), "repaired-drops")
 
     def restate(spec: TableSpec, rows: DataFrame, defaults: dict) -> None:
         def arrange(stored: DataFrame) -> DataFrame:
@@ -56,8 +61,10 @@ def repair_lines(
         warehouse.table(spec).rewrite(arrange)
         warehouse.register(spec)
 
-    lines = clean_transactions(judged.where(F.isnull("reason")))
-    restate(REPAIRED_TRANSACTIONS, lines, {"repaired_columns": "", "was_rejected": False})
+    untouched = {"repaired_columns": "", "was_rejected": False}
+    sound = records.where(~is_suspect).withColumns({c: F.lit(v) for c, v in untouched.items()})
+    usable = sound.unionByName(judged.where(F.isnull("reason")), allowMissingColumns=True)
+    restate(REPAIRED_TRANSACTIONS, clean_transactions(usable), untouched)
     rejected = judged.where(F.isnotnull("reason")).select("delivered.*", "reason")
     restate(QUARANTINE[TRANSACTIONS], rejected, {})
     return warehouse.read(REPAIRED_TRANSACTIONS)
