@@ -15,11 +15,15 @@ BASKET_KEY = ("store_id", "transaction_id", "transaction_date")
 
 
 def baskets(lines: DataFrame, key: Sequence[str] = BASKET_KEY) -> DataFrame:
-    """One row per basket, with its quantity, its value and its number of different products."""
+    """One row per basket, with its quantity, its value and its number of different products.
+
+    A task gathers the products of its baskets, so one shuffle of baskets does what would take a
+    distinct count two shuffles of nearly all the lines.
+    """
     return lines.groupBy(*key).agg(
         total("quantity").alias("basket_size"),
         total("spend").alias("basket_value"),
-        F.count_distinct("product_id").alias("basket_item_count"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("basket_item_count"),
     )
 
 
