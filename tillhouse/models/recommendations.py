@@ -148,7 +148,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     )
     best_first = client.orderBy(F.desc("score"), "product_id")
     return (
-        lookup(finalists, chart, "place")
+        lookup(finalists, chart, "place", how="inner")
         .withColumn("score", score)
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= count)
