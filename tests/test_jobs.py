@@ -3,6 +3,7 @@ import time
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -24,7 +25,7 @@ from tests.support import (
     raw_line,
     write_archive,
 )
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, legacy
 from tillhouse.operators.checks import DataCheckError
 from tillhouse.operators.layout import skipping_profile, z_ordered
 from tillhouse.plans import benchmark, legacy_run, quality, storage, store_days, upkeep
@@ -410,6 +411,26 @@ def test_parity_shows_where_the_older_formulas_differ_on_cleaned_data(spark, tmp
     )
 
 
+@pytest.mark.parametrize(("client_type", "is_staged"), [("bigint", False), ("double", True)])
+def test_the_older_job_reads_typed_parquet_in_place(spark, tmp_path, client_type, is_staged):
+    # Extreme values, made up for this test.
+    amounts = ["0.375", "-0.0", "1e-7", "1.7e308", "NaN", "Infinity", "-Infinity", None]
+    days = ["2026-03-07", "0001-01-01", "9999-12-31", "0000-12-31", "10000-01-01", None]
+    rows = [raw_line(quantity=x, spend=x, date=day, hour="-1") for x in amounts for day in days]
+    types = {**TRANSACTIONS.columns, "client_id": client_type}
+    columns = [F.col(name).cast(kind) for name, kind in types.items()]
+    source = Source(str(tmp_path), "parquet")
+    stored = raw_frame(spark, TRANSACTIONS, *rows).select(*columns)
+    stored.write.parquet(source.path_of(TRANSACTIONS))
+    with mock.patch.object(legacy_run, "materialize", wraps=materialize) as staged:
+        lines = legacy_run._read_feed(spark, source, TRANSACTIONS, str(tmp_path / "out"))
+    assert staged.called == is_staged
+    as_text = landing.well_formed(source.records(spark, TRANSACTIONS), TRANSACTIONS)
+    parsed = legacy.uncleaned_records(as_text, TRANSACTIONS)
+    assert lines.dtypes == parsed.dtypes and lines.count() == len(rows)
+    assert lines.exceptAll(parsed).isEmpty()
+
+
 def test_the_older_job_writes_and_validates_its_four_folders(spark, odd_archive, caplog):
     with caplog.at_level(logging.INFO, "tillhouse"):
         summary = older_rules.legacy_silver_gold_run(spark, odd_archive).collect()

@@ -80,6 +80,15 @@ def read_strict_date(text: str) -> Column:
     return F.expr(f"try_cast(if({_fits(text, _STRICT_YMD)}, {text}, NULL) AS DATE)")
 
 
+def read_stored(column: str, data_type: str) -> Column:
+    """A value that has its type already; null where it could not have been read from text."""
+    is_readable = {
+        "double": f"abs({column}) < double('infinity')",
+        "date": f"{column} BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
+    }
+    return F.expr(f"if({is_readable.get(data_type, 'true')}, {column}, NULL)")
+
+
 def date_format_name(text: str, day: str) -> Column:
     """Name the layout of ``text``, given the column ``day`` that :func:`read_date` made of it."""
     return F.expr(

@@ -17,6 +17,7 @@ from tillhouse.functions.parsing import (
     read_integer,
     read_number,
     read_numeric,
+    read_stored,
     spelling,
 )
 from tillhouse.operators.joins import lookup
@@ -38,7 +39,10 @@ LINE_COLUMNS = (
 
 def typed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row with its numeric columns read, under the column names of the cleaned table."""
-    numbers = {name: read_numeric(name, kind) for name, kind in feed.numeric_columns.items()}
+    numbers = {
+        name: (read_stored if (name, kind) in raw.dtypes else read_numeric)(name, kind)
+        for name, kind in feed.numeric_columns.items()
+    }
     return raw.withColumns(numbers).toDF(*map(feed.cleaned_name, raw.columns))
 
 
@@ -52,8 +56,9 @@ def typed_lines(raw: DataFrame, date_reader: Callable[[str], Column] = read_date
 
     To read only some deliveries, filter ``raw``: that filter reaches the scan.
     """
-    lines = typed(raw, TRANSACTIONS)
-    return parsed_once(lines.withColumn("transaction_date", date_reader("transaction_date")))
+    lines, name = typed(raw, TRANSACTIONS), "transaction_date"
+    day = read_stored(name, "date") if (name, "date") in lines.dtypes else date_reader(name)
+    return parsed_once(lines.withColumn(name, day))
 
 
 def is_usable_line() -> Column:

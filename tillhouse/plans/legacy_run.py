@@ -18,6 +18,7 @@ from tillhouse.plans.retries import Retry
 from tillhouse.session import materialize, run_together, small_frame
 from tillhouse.sources import files, landing
 from tillhouse.sources.feeds import FEEDS, PRODUCTS, STORES, TRANSACTIONS, Feed
+from tillhouse.sources.raw import read_typed
 from tillhouse.sources.warehouse import stamped
 
 log = logging.getLogger(__name__)
@@ -91,13 +92,20 @@ def _replace_folder(rows: DataFrame, folder: str) -> None:
 
 
 def _read_feed(spark: SparkSession, source: Source, feed: Feed, output_path: str) -> DataFrame:
-    """A feed's typed rows. Malformed records go to ``<output_path>/quarantine/<entity>``."""
+    """A feed's typed rows. Malformed records go to ``<output_path>/quarantine/<entity>``.
+
+    Text is parsed once into scratch space. Parquet that leaves nothing to parse is read in place.
+    """
     records, folder = source.parsed(spark, feed), f"{output_path}/quarantine/{feed.entity}"
     malformed = records.where(F.col("is_malformed") & (F.col("reason") == MALFORMED))
     if count := malformed.count():
         log.warning("%d malformed %s records are set aside in %s", count, feed.entity, folder)
     if count or files.exists(spark, folder):
         _replace_folder(malformed.select("drop_id", "line_no", "record", "reason"), folder)
+    if source.file_format == "parquet":
+        stored = read_typed(spark, source.path_of(feed), feed, keep_types=True)
+        if feed.columns.items() <= set(stored.dtypes):
+            return legacy.uncleaned_records(stored, feed)
     typed = legacy.uncleaned_records(landing.well_formed(records, feed), feed)
     return materialize(typed, feed.entity)
 

@@ -63,7 +63,9 @@ def column_differences(gold: DataFrame, older: DataFrame) -> DataFrame:
         if data_type == "string":
             excess, differs = F.lit(None).cast("double"), ~ours.eqNullSafe(theirs)
         else:
-            gap = at_sum_precision(F.abs(ours - theirs))
+            # Rounding is slow and cannot lift a gap over the tolerance, so most gaps are spared it.
+            unrounded = F.abs(ours - theirs)
+            gap = F.when(unrounded > TOLERANCE, at_sum_precision(unrounded))
             excess = F.when(gap > TOLERANCE, gap)
             differs = (ours.isNull() != theirs.isNull()) | excess.isNotNull()
         return F.struct(

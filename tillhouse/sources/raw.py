@@ -54,11 +54,12 @@ def read_raw(
     return reader.schema(feed.raw_schema).load(path)
 
 
-def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, feed: Feed, keep_types: bool = False) -> DataFrame:
     """Read Parquet with a feed's columns, of any types and in any order, as a raw table.
 
     A column that is missing is null, and missing delivery columns are taken from the files. Whole
-    numbers stored as floats count as integers, and timestamps as their days.
+    numbers stored as floats count as integers, and timestamps as their days. With ``keep_types``, a
+    column that has the type it is meant to hold is not turned into text.
     """
     stored = spark.read.option("mergeSchema", True).parquet(*files.matching(spark, path))
     types = {field.name.lower(): field.dataType for field in stored.schema}
@@ -79,9 +80,11 @@ def read_typed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
             return column.cast("date")
         return column
 
-    return stored.select(
-        *(value(field.name).cast(field.dataType).alias(field.name) for field in feed.raw_schema)
-    )
+    wanted = {field.name: field.dataType for field in feed.raw_schema}
+    if keep_types:
+        stored_as = {(name, kind.simpleString()) for name, kind in types.items()}
+        wanted.update(stored_as & feed.columns.items())
+    return stored.select(*(value(name).cast(kind).alias(name) for name, kind in wanted.items()))
 
 
 def write_raw(
