@@ -1,10 +1,13 @@
 import math
 import random
+import re
 
 import pytest
 
 from tests.support import assert_rows, frame
+from tillhouse.operators import neighbours
 from tillhouse.operators.neighbours import nearest_stores
+from tillhouse.plans.benchmark import plan_text
 
 
 def distance_km(here: tuple, there: tuple) -> float:
@@ -33,3 +36,15 @@ def test_nearest_stores_match_comparing_all_pairs(spark, reach_km):
     rows = [*((store, *place) for store, place in stores.items()), *unplaced]
     located = frame(spark, "store_id bigint, latitude double, longitude double", rows)
     assert_rows(nearest_stores(located, reach_km), expected)
+
+
+def test_more_stores_make_more_tasks_and_no_grid_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STORES_PER_TASK", 10)
+    rows = [(store, 40.0 + store // 2, 2.0) for store in range(62)]
+    located = frame(spark, "store_id bigint, latitude double, longitude double", rows)
+    nearest = nearest_stores(located, 25)
+    plan = plan_text(nearest)
+    assert plan.count("RoundRobinPartitioning(7)") >= 2
+    joins = re.findall(r"^\(\d+\) (\w+Join).*\nLeft keys .*_sought_", plan, re.MULTILINE)
+    assert joins == ["SortMergeJoin"] * 3
+    assert_rows(nearest, [(store, store ^ 1, 0.0) for store in range(62)])

@@ -17,6 +17,9 @@ from tillhouse.session import materialize
 
 DISTANCE_DECIMALS = 3
 
+# A store becomes a row for every grid level, so it takes far more memory than its bytes suggest.
+STORES_PER_TASK = 20_000
+
 # Any two points in a cube this small are at a rounded distance of zero.
 _SPOT_KM = 0.25 * 10**-DISTANCE_DECIMALS
 # How many spots farther than the nearest store another can be and still tie with it when rounded.
@@ -38,12 +41,21 @@ def _in_cells(rows: DataFrame, levels: range) -> DataFrame:
     return rows.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(cells)
 
 
+def _shuffled_lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """A lookup whose tasks are sized by the rows that they really get.
+
+    Spark takes exploded rows to be no more than those they came from. It would broadcast them, and
+    leave every later step to the few tasks that suffice for the stores alone.
+    """
+    return lookup(rows, table.hint("merge"), *keys, how=how)
+
+
 def _search_cells(spots: DataFrame, reach: int, top_level: int) -> DataFrame:
     """For each spot, the cells in which the nearest neighbours of its stores must lie."""
     placed = _in_cells(spots, range(_FINEST_LEVEL, top_level))
     crowds = placed.groupBy(*_CELL).agg(F.sum("stores").alias("crowd")).where("crowd > 1")
     bounded = (
-        lookup(placed, crowds, *_CELL)
+        _shuffled_lookup(placed, crowds, *_CELL)
         .groupBy(*_SPOT, "second_id")
         .agg(F.min(F.when(F.col("crowd").isNotNull(), F.col("level"))).alias("shared_level"))
     )
@@ -79,6 +91,7 @@ def nearest_stores(stores: DataFrame, reach_km: float) -> DataFrame:
         .withColumns({axis: F.floor(km / _SPOT_KM) for axis, km in position_km(place).items()}),
         "located-stores",
     )
+    tasks = located.count() // STORES_PER_TASK + 1
     spots = (
         _two_smallest_ids(located, *_SPOT)
         .groupBy(*_SPOT)
@@ -86,19 +99,21 @@ def nearest_stores(stores: DataFrame, reach_km: float) -> DataFrame:
             F.count("*").alias("stores"),
             F.max(F.when(F.col("position") == 2, F.col("store_id"))).alias("second_id"),
         )
+        .repartition(tasks)
     )
     # Among stores at one address only the two smallest ids can be anybody's nearest.
-    rivals = _in_cells(_two_smallest_ids(located, "place"), range(_FINEST_LEVEL + 1, top_level + 1))
+    rivals = _two_smallest_ids(located, "place").repartition(tasks)
+    rivals = _in_cells(rivals, range(_FINEST_LEVEL + 1, top_level + 1))
     rivals = rivals.select(*_CELL, F.col("store_id").alias("rival_id"), place.alias("rival_place"))
     # Stores that share a spot are at distance zero already; only a smaller id can do better.
     candidates = (
-        lookup(rivals, _search_cells(spots, reach, top_level), *_CELL, how="inner")
+        _shuffled_lookup(rivals, _search_cells(spots, reach, top_level), *_CELL, how="inner")
         .where(F.col("second_id").isNull() | (F.col("rival_id") <= F.col("second_id")))
         .select(*_SPOT, "rival_id", "rival_place")
     )
     distance = F.round(great_circle_km(place, F.col("rival_place")), DISTANCE_DECIMALS)
     nearest = (
-        lookup(located, candidates, *_SPOT, how="inner")
+        _shuffled_lookup(located, candidates, *_SPOT, how="inner")
         .where(F.col("rival_id") != F.col("store_id"))
         .groupBy("store_id")
         .agg(*_closest(distance))
