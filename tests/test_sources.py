@@ -1,18 +1,21 @@
 import random
 from datetime import date, datetime
 from itertools import product
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, in_order, raw_frame, settings
+from tests.support import NOON, assert_rows, frame, in_order, raw_frame, settings
+from tillhouse.operators import cleaning
+from tillhouse.plans import intake
 from tillhouse.plans.benchmark import plan_text
 from tillhouse.plans.intake import Source
 from tillhouse.queries.archive import Archive
 from tillhouse.sources import blocks, bulk
-from tillhouse.sources.feeds import CLIENTS, FEEDS, PRODUCTS, TRANSACTIONS
-from tillhouse.sources.landing import well_formed
+from tillhouse.sources.feeds import CLIENTS, FEEDS, LANDING_FILES_SCHEMA, PRODUCTS, TRANSACTIONS
+from tillhouse.sources.landing import deposit, well_formed
 from tillhouse.sources.raw import read_raw, write_raw
 
 
@@ -159,3 +162,25 @@ def test_typed_parquet_is_read_by_column_name(spark, tmp_path, day):
         ("100000000000000000", "7", "2026-03-07", None, "1.0E-7", 9),
         ("2", "7.5", None, None, None, 9),
     ]
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.entity)
+def test_sifting_stages_read_values_and_quarantines_the_text(spark, odd_archive, tmp_path, feed):
+    archive, source = Archive(spark, odd_archive), Source(str(tmp_path))
+    raw = archive.raw(feed)
+    write_raw(raw, source.path_of(feed))
+    with mock.patch.object(intake, "materialize", wraps=intake.materialize) as staging:
+        cleaned, rejected = source.sift(spark, feed, archive.brand_mapping)
+    (staged,) = staging.call_args_list
+    assert feed.columns.items() <= set(staged.args[0].dtypes)
+    assert not staged.kwargs.get("partition_by")
+    assert_rows(cleaned, in_order(archive.records(feed)))
+    assert rejected.columns == [*feed.columns, *CLIENTS.delivery_columns, "record", "reason"]
+    assert_rows(rejected.select(*raw.columns, "reason"), in_order(cleaning.rejected(raw, feed)))
+
+
+def test_a_deposit_creates_one_file_for_each_drop(spark, tmp_path):
+    drops = [(n, "clients", f"clients_{n}.csv", NOON, f"id\n{n}") for n in range(3)]
+    deposit(frame(spark, LANDING_FILES_SCHEMA, drops), CLIENTS, str(tmp_path / "new"))
+    written = sorted(file.read_bytes() for file in tmp_path.glob("new/*/*"))
+    assert written == [b"id\n0\n", b"id\n1\n", b"id\n2\n"]
