@@ -172,17 +172,24 @@ def trend_distribution(trends: DataFrame) -> DataFrame:
 
 
 def brand_trend_by_store_type(product_trend: DataFrame) -> DataFrame:
-    """Product trends rolled up to brands; the trend rule is applied again to the summed sales."""
+    """Product trends rolled up to brands; the trend rule is applied again to the summed sales.
+
+    A store is counted on its first row of each brand. With a second distinct count, the task that
+    sums up the pairs would triple them and keep nearly two more hash entries for each.
+    """
     direction = F.col("trend_direction")
+    in_store = Window.partitionBy("store_id", "brand", "store_type").orderBy("product_id")
+    store_once = F.when(F.row_number().over(in_store) == 1, F.col("store_id"))
     counts = {
         "product_count": F.count_distinct("product_id"),
-        "store_count": F.count_distinct("store_id"),
+        "store_count": F.count("store_once"),
         "increasing_pairs": F.count_if(direction == "Increasing"),
         "decreasing_pairs": F.count_if(direction == "Decreasing"),
     }
     trend = trend_columns()
     return (
-        product_trend.groupBy("brand", "store_type")
+        product_trend.withColumn("store_once", store_once)
+        .groupBy("brand", "store_type")
         .agg(
             *(total(name).alias(name) for name in WINDOW_DAYS),
             *(count.alias(name) for name, count in counts.items()),
